@@ -1,0 +1,116 @@
+"""Per-trip predictions. Each model learns from pickups before a day and is judged on the rest.
+
+The trips are read more than once, so pass a stored table such as silver.
+"""
+
+import math
+from datetime import date
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.functions.money import from_cents
+from tripmill.functions.trips import (
+    CARD,
+    CASH,
+    PAYMENT_LABELS,
+    UNKNOWN_PAYMENT,
+    charged_cents,
+    duration_seconds,
+)
+from tripmill.models.evaluation import Scored, against_median
+from tripmill.models.features import is_weekend, known_rate_code, picked_up_before, with_districts
+from tripmill.models.regression import FactorModel, category, log_band
+from tripmill.operators.cleaning import fails
+from tripmill.operators.quantiles import exact_quantiles, percentile
+from tripmill.schema import CHARGES, DESTINATION, ORIGIN, PICKUP
+from tripmill.sources.scratch import materialize
+
+# Readings beyond these are meter faults and say nothing about traffic.
+PLAUSIBLE_SECONDS = (30, 3 * 3600)
+PLAUSIBLE_MILES = (0.01, 100)
+
+_DEFAULT_SECONDS = 600
+_ALL_TRIPS = "all"
+
+
+def predict_duration(trips: DataFrame, zones: DataFrame, held_out_from: date) -> Scored:
+    """`predicted_seconds` for each held-out trip, from what is known when it starts.
+
+    Distance, districts and time of the week each multiply the duration by a learned factor.
+    """
+    miles = F.when(F.col("trip_distance").between(*PLAUSIBLE_MILES), F.col("trip_distance"))
+    corridor = category("pickup_district", "dropoff_district", F.col(ORIGIN) == F.col(DESTINATION))
+    factors = {
+        "distance": category(log_band(miles, 8)),
+        "rough_distance": category(log_band(miles, 1)),
+        "corridor": category(corridor, miles.isNull()),
+        "hour": category(is_weekend(), F.hour(PICKUP)),
+        "rate": category(known_rate_code()),
+    }
+    seconds, is_training = duration_seconds(), picked_up_before(held_out_from)
+    located = with_districts(trips, zones, "pickup", "dropoff")
+    examples = located.where(is_training & seconds.between(*PLAUSIBLE_SECONDS))
+    model = FactorModel.fit(examples, factors, F.log(seconds), "gaussian", math.log(_DEFAULT_SECONDS))
+    predictions = model.predict(located.where(~is_training)).select(
+        *trips.columns, F.exp("prediction").alias("predicted_seconds")
+    )
+    return against_median(predictions, "predicted_seconds", seconds, trips.where(is_training))
+
+
+def predict_card_tip(
+    trips: DataFrame, zones: DataFrame, held_out_from: date, min_trips: int = 50
+) -> Scored:
+    """`predicted_tip` for each held-out card trip with a recorded tip.
+
+    Riders tip a share of the bill, so the model is the median share per pickup district and size
+    of bill. Where that rests on fewer than `min_trips` trips, the median of all trips stands in.
+    """
+    tip, is_training = F.col("tip_amount"), picked_up_before(held_out_from)
+    bill = from_cents(charged_cents(name for name in CHARGES if name != "tip_amount"))
+    tipped = trips.where((F.col("payment_type") == CARD) & (tip >= 0))
+    segmented = with_districts(tipped, zones, "pickup").withColumn(
+        "segment", category("pickup_district", log_band(bill, 1))
+    )
+    examples = segmented.where(is_training & (bill > 0)).withColumn(
+        "segment", F.explode(F.array("segment", F.lit(_ALL_TRIPS)))
+    )
+    shares = exact_quantiles(examples, ["segment"], F.round(tip / bill, 4), {"share": percentile(50)})
+    shares = materialize(shares, "tip-shares")
+    overall = shares.where(F.col("segment") == _ALL_TRIPS).first()
+    share = F.coalesce("share", F.lit(overall.share if overall else 0.0))
+    predictions = (
+        segmented.where(~is_training)
+        .join(shares.where(F.col("value_count") >= min_trips), "segment", "left")
+        .select(*trips.columns, F.round(F.greatest(bill, F.lit(0)) * share, 2).alias("predicted_tip"))
+    )
+    return against_median(predictions, "predicted_tip", tip, tipped.where(is_training))
+
+
+def infer_cash_payment(trips: DataFrame, zones: DataFrame, held_out_from: date) -> Scored:
+    """`cash_probability` for held-out card and cash trips, and for all trips of unknown payment.
+
+    The tip and the total would give the answer away, so the model does not see them.
+    """
+    payment, is_training = F.col("payment_type"), picked_up_before(held_out_from)
+    labelled, paid_cash = payment.isin(CARD, CASH), (payment == CASH).cast("double")
+    unlabelled = fails(payment.isin([code for code in PAYMENT_LABELS if code != UNKNOWN_PAYMENT]))
+    factors = {
+        "origin": category("pickup_district"),
+        "destination": category("dropoff_district"),
+        "hour": category(F.hour(PICKUP)),
+        "fare": category(log_band(F.least(F.col("fare_amount"), F.lit(200)), 2)),
+        "party": category(F.col("passenger_count") >= 3),
+        "rate": category(known_rate_code()),
+    }
+    located = with_districts(trips, zones, "pickup", "dropoff")
+    model = FactorModel.fit(located.where(labelled & is_training), factors, paid_cash, "binomial", 0.5)
+    predictions = model.predict(located.where(unlabelled | (labelled & ~is_training))).select(
+        *trips.columns, F.col("prediction").alias("cash_probability")
+    )
+    outcomes = predictions.where(labelled).select("cash_probability", paid_cash.alias("label"))
+    kinds = trips.where(labelled & ~is_training).agg(F.count_distinct(payment)).first()[0]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cash_probability")
+    area = evaluator.evaluate(outcomes) if kinds == 2 else None
+    return Scored(predictions, "area under the ROC curve", area, 0.5).report()
