@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import charged_cents, has_route
+from tripmill.functions.money import added_cents, from_cents, to_cents
+from tripmill.functions.trips import has_route
 from tripmill.operators.joins import null_safe_join
 from tripmill.operators.quantiles import exact_quantiles, percentile
-from tripmill.schema import INGESTED_AT, RIDE, ROUTE
+from tripmill.schema import CHARGES, INGESTED_AT, RIDE, ROUTE
 
 
 def fare_total_mismatches(trips: DataFrame) -> DataFrame:
     """The trips whose total is missing or differs from the sum of their charges."""
-    difference = to_cents("total_amount") - charged_cents()
+    charged = added_cents(*CHARGES)
+    difference = to_cents("total_amount") - charged
     return trips.where(~difference.eqNullSafe(0)).withColumns(
-        {"charges_sum": from_cents(charged_cents()), "difference": from_cents(difference)}
+        {"charges_sum": from_cents(charged), "difference": from_cents(difference)}
     )
 
 

@@ -69,7 +69,11 @@ def card_tip_rates(trips: DataFrame) -> DataFrame:
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     paid_by_card = trips.where((F.col("payment_type") == CARD) & (fare > 0) & tip.isNotNull())
     keys = ["pickup_borough", "pickup_hour"]
-    sums = {"tipped": (tip > 0).cast("int"), "tips": to_cents(tip), "fares": to_cents(fare)}
+    sums = {
+        "tipped": (tip > 0).cast("int"),
+        "tips": to_cents("tip_amount"),
+        "fares": to_cents("fare_amount"),
+    }
     return exact_median(paid_by_card.select("*", pickup_hour()), keys, tip / fare, sums).select(
         *keys,
         F.col("value_count").alias("trip_count"),
@@ -87,7 +91,7 @@ def fares_by_distance(trips: DataFrame, band_starts: Sequence[int] = DISTANCE_BA
     sums = {
         "revenue": to_cents("total_amount"),
         "fares": to_cents("fare_amount"),
-        "miles": to_cents(miles),
+        "miles": to_cents("trip_distance"),
     }
     return exact_median(trips.withColumn("band_start", band), keys, F.col("fare_amount"), sums).select(
         *keys,

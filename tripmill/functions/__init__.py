@@ -1 +1,5 @@
-"""Column expressions for money, local time and trip attributes."""
+"""Column expressions for money, local time and trip attributes.
+
+Those that nearly every job uses are written as SQL text. Spark parses a text in one call to the
+JVM, where the same expression put together from Column operators takes hundreds.
+"""

@@ -1,11 +1,11 @@
-"""Arithmetic on the meters' local clock.
+"""Arithmetic on the meters' local clock. Moments are given by column name or as SQL text.
 
 Trip times are `timestamp_ntz`. Several built-ins (`date_trunc`, `timestampdiff`, `date_format`,
 Python datetime literals) convert through the session time zone and go wrong around daylight
 saving. The expressions here never do.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ MINUTES_PER_DAY = 24 * 60
 
 def local_time(moment: date) -> Column:
     """A date (at midnight) or naive datetime as a literal on the local clock."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def minutes(count: int) -> Column:
@@ -27,14 +27,14 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
 
 
-def midnight(moment: Column | str) -> Column:
+def midnight(moment: str) -> Column:
     """The start of the day of a date or local time."""
-    return F.to_date(moment).cast("timestamp_ntz")
+    return F.expr(f"CAST(to_date({moment}) AS TIMESTAMP_NTZ)")
 
 
-def hour_start(moment: Column | str) -> Column:
+def hour_start(moment: str) -> Column:
     """The start of the clock hour of a local time."""
-    return midnight(moment) + minutes(60) * F.hour(moment)
+    return midnight(moment) + F.expr(f"hour({moment}) * INTERVAL 1 HOUR")
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -47,15 +47,14 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def days_of(month: Month) -> Column:
     """An array of the month's dates."""
-    return F.sequence(F.lit(month.start), F.lit(month.end - timedelta(days=1)))
+    return F.expr(f"sequence(DATE '{month.start}', DATE '{month.days[-1]}')")
 
 
-def month_label(moment: Column | str) -> Column:
+def month_label(moment: str) -> Column:
     """Zero-padded `YYYY-MM` of a date or local time."""
-    day = F.to_date(moment)
-    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
+    return F.substring_index(day_label(moment), "-", 2)
 
 
-def day_label(moment: Column | str) -> Column:
+def day_label(moment: str) -> Column:
     """Zero-padded `YYYY-MM-DD` of a date or local time."""
-    return F.to_date(moment).cast("string")
+    return F.expr(f"CAST(to_date({moment}) AS STRING)")

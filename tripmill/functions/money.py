@@ -1,39 +1,44 @@
-"""Exact sums and means of meter readings.
+"""Exact sums and means of meter readings, given by column name.
 
 Amounts and distances are stored as doubles but measured in hundredths. Adding doubles gives
 results that depend on the order of the rows, so they are added as 64-bit counts of hundredths
-("cents"). That is exact up to 9e16 whole units per group and far cheaper than decimals.
+("cents"). That is exact up to 4e16 whole units per group and far cheaper than decimals.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.integers import floor_div
+_CENTS = "CAST(rint({} * 100) AS BIGINT)"
 
 
-def to_cents(amount: Column | str) -> Column:
+def to_cents(amount: str) -> Column:
     """A reading as a whole number of hundredths."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(column * 100).cast("long")
+    return F.expr(_CENTS.format(amount))
+
+
+def added_cents(*amounts: str) -> Column:
+    """The sum of several readings of one row in hundredths; a missing one counts as 0."""
+    return F.expr(" + ".join(f"coalesce({_CENTS.format(amount)}, 0)" for amount in amounts))
 
 
 def from_cents(cents: Column | str) -> Column:
     """The double nearest to a number of hundredths."""
-    return (F.col(cents) if isinstance(cents, str) else cents) / 100
+    return F.expr(f"{cents} / 100") if isinstance(cents, str) else cents / 100
 
 
-def exact_sum(amount: Column | str) -> Column:
+def exact_sum(amount: str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null if there is no value."""
-    return from_cents(F.sum(to_cents(amount)))
+    return F.expr(f"sum({_CENTS.format(amount)}) / 100")
 
 
-def exact_sum_or_zero(amount: Column | str) -> Column:
+def exact_sum_or_zero(amount: str) -> Column:
     """Aggregate: like `exact_sum`, but 0 if there is no value."""
-    return F.coalesce(exact_sum(amount), F.lit(0.0))
+    return F.expr(f"coalesce(sum({_CENTS.format(amount)}), 0) / 100")
 
 
-def exact_mean(amount: Column | str) -> Column:
+def exact_mean(amount: str) -> Column:
     """Aggregate: the mean to two places, halves away from zero; null if there is no value."""
-    total, count = F.sum(to_cents(amount)), F.count(amount)
-    magnitude = floor_div(F.abs(total) * 2 + count, count * 2)
-    return from_cents(F.when(total < 0, -magnitude).when(total >= 0, magnitude))
+    total, count = f"sum({_CENTS.format(amount)})", f"count({amount})"
+    # Half a cent is added away from zero, and DIV cuts off towards it.
+    half = f"if({total} < 0, -{count}, {count})"
+    return F.expr(f"((2 * {total} + {half}) DIV (2 * greatest({count}, 1))) / 100")

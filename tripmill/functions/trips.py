@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import MICROS_PER_SECOND, micros_between
-from tripmill.functions.money import exact_mean, exact_sum, to_cents
-from tripmill.schema import CHARGES, DESTINATION, DROPOFF, ORIGIN, PICKUP
+from tripmill.functions.money import exact_mean, exact_sum
+from tripmill.schema import DESTINATION, DROPOFF, INGESTED_AT, ORIGIN, PICKUP
 
 # The publisher's payment codes and what reports call them.
 PAYMENT_LABELS = {
@@ -25,26 +25,30 @@ METERED_RATE = 1
 
 def trip_date() -> Column:
     """The date of pickup."""
-    return F.to_date(PICKUP).alias("trip_date")
+    return F.expr(f"to_date({PICKUP}) AS trip_date")
 
 
 def pickup_hour() -> Column:
     """The hour of pickup, 0 to 23."""
-    return F.hour(PICKUP).alias("pickup_hour")
+    return F.expr(f"hour({PICKUP}) AS pickup_hour")
 
 
 def period_start() -> Column:
     """The quarter of the day of pickup, named by its first hour: 0, 6, 12 or 18."""
-    return (F.hour(PICKUP) - F.hour(PICKUP) % 6).alias("period_start")
+    return F.expr(f"hour({PICKUP}) - hour({PICKUP}) % 6 AS period_start")
+
+
+def ingest_date() -> Column:
+    """The date on which a row reached bronze."""
+    return F.expr(f"to_date({INGESTED_AT}) AS ingest_date")
 
 
 def payment_type_label(
     labels: Mapping[int, str] = PAYMENT_LABELS, default: str = OTHER_PAYMENT
 ) -> Column:
     """The readable payment type; `default` stands for null and unlisted codes."""
-    codes = F.lit(list(labels)).cast("array<bigint>")
-    lookup = F.map_from_arrays(codes, F.lit(list(labels.values())))
-    label = F.try_element_at(lookup, F.col("payment_type"))
+    lookup = F.create_map(*(F.lit(part) for entry in labels.items() for part in entry))
+    label = F.try_element_at(lookup, "payment_type")
     return F.coalesce(label, F.lit(default)).alias("payment_type_label")
 
 
@@ -58,14 +62,9 @@ def duration_seconds() -> Column:
     return duration_micros() / MICROS_PER_SECOND
 
 
-def charged_cents(charges: Iterable[str] = CHARGES) -> Column:
-    """The sum of a trip's charges in cents; a missing charge counts as 0."""
-    return sum((F.coalesce(to_cents(name), F.lit(0)) for name in charges), F.lit(0))
-
-
 def has_route() -> Column:
     """Whether both location ids are present."""
-    return F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull()
+    return F.expr(f"{ORIGIN} IS NOT NULL AND {DESTINATION} IS NOT NULL")
 
 
 def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
@@ -73,8 +72,8 @@ def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
 
     `xxhash64` skips nulls, so (null, 5) and (5, null) would collide without the null flags.
     """
-    names = list(columns)
-    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"xxhash64({seed:d}, {parts})")
 
 
 def measures(*names: str) -> list[Column]:

@@ -8,11 +8,11 @@ outliers that it is meant to find, and the aspect that surprises most explains t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import charged_cents, duration_seconds, period_start
+from tripmill.functions.money import added_cents, from_cents, to_cents
+from tripmill.functions.trips import duration_seconds, period_start
 from tripmill.models.features import is_weekend, with_districts
 from tripmill.models.regression import log_band
-from tripmill.schema import DESTINATION, ORIGIN, PICKUP
+from tripmill.schema import CHARGES, DESTINATION, ORIGIN, PICKUP
 from tripmill.sources.scratch import materialize
 
 # In circumstances seen only a few times, a value is judged mostly by how common it is overall.
@@ -46,7 +46,7 @@ def score_anomalies(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def _aspects() -> dict[str, tuple[list[Column | str], list[Column | str]]]:
     """For each aspect, the circumstances and the value that is judged in them."""
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
-    unexplained = from_cents(to_cents("total_amount") - charged_cents())
+    unexplained = from_cents(to_cents("total_amount") - added_cents(*CHARGES))
     tip_share = F.try_divide("tip_amount", fare)
     fees = ("tolls_amount", "congestion_surcharge", "airport_fee")
     return {

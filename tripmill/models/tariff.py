@@ -31,9 +31,8 @@ def fit_fare_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
         & ((fare > 0) & (fare < MAX_FARE))
         & (duration_micros() <= MAX_MINUTES * MICROS_PER_MINUTE)
     )
-    terms = [
-        value.cast("decimal(11)") for value in (to_cents(miles), duration_micros(), to_cents(fare))
-    ]
+    whole_units = to_cents("trip_distance"), duration_micros(), to_cents("fare_amount")
+    terms = [value.cast("decimal(11)") for value in whole_units]
     products = [left * right for left, right in combinations_with_replacement(terms, 2)]
     sums = F.array(*(F.sum(term.cast("decimal(38)")) for term in terms + products))
     ship_with_tasks(_solve_all)

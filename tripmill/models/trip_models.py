@@ -10,15 +10,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import from_cents
-from tripmill.functions.trips import (
-    CARD,
-    CASH,
-    PAYMENT_LABELS,
-    UNKNOWN_PAYMENT,
-    charged_cents,
-    duration_seconds,
-)
+from tripmill.functions.money import added_cents, from_cents
+from tripmill.functions.trips import CARD, CASH, PAYMENT_LABELS, UNKNOWN_PAYMENT, duration_seconds
 from tripmill.models.evaluation import Scored, against_median
 from tripmill.models.features import is_weekend, known_rate_code, picked_up_before, with_districts
 from tripmill.models.regression import FactorModel, category, log_band
@@ -68,7 +61,7 @@ def predict_card_tip(
     of bill. Where that rests on fewer than `min_trips` trips, the median of all trips stands in.
     """
     tip, is_training = F.col("tip_amount"), picked_up_before(held_out_from)
-    bill = from_cents(charged_cents(name for name in CHARGES if name != "tip_amount"))
+    bill = from_cents(added_cents(*(name for name in CHARGES if name != "tip_amount")))
     tipped = trips.where((F.col("payment_type") == CARD) & (tip >= 0))
     segmented = with_districts(tipped, zones, "pickup").withColumn(
         "segment", category("pickup_district", log_band(bill, 1))

@@ -1,13 +1,10 @@
 """What makes a trip clean: picked up in a wanted month, valid, and counted once."""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import local_time
 from tripmill.months import Month
 from tripmill.schema import DROPOFF, INGESTED_AT, PICKUP, SOURCE_FILE, business_columns
 
@@ -24,14 +21,16 @@ TRIP_RULES: Rules = {
 
 def in_months(months: Iterable[Month]) -> Column:
     """Whether pickup lies in one of the months, as ranges that can be pushed to the scan."""
-    pickup = F.col(PICKUP)
-    ranges = ((pickup >= local_time(m.start)) & (pickup < local_time(m.end)) for m in months)
-    return reduce(operator.or_, ranges, F.lit(False))
+    ranges = (
+        f"{PICKUP} >= TIMESTAMP_NTZ '{month.start}' AND {PICKUP} < TIMESTAMP_NTZ '{month.end}'"
+        for month in months
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def is_valid(rules: Rules = TRIP_RULES) -> Column:
     """Whether a row passes every rule."""
-    return reduce(operator.and_, map(F.expr, rules.values()), F.lit(True))
+    return F.expr(" AND ".join(f"({rule})" for rule in rules.values()) or "true")
 
 
 def fails(test: Column) -> Column:

@@ -23,7 +23,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """`node_weights` with each node's `score`; the scores' errors add up to under `tolerance`.
 
     Every jump, also from a node without outgoing edges, lands on all nodes alike. Its size then
-    only scales the result, so it can stay fixed between checks and a step is a single shuffle.
+    only scales the result, so a step can add 1 to every node and needs no total over the graph.
     """
     edges = materialize(edges, "edges")
     nodes = materialize(node_weights(edges), "nodes")
@@ -37,25 +37,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     links = materialize(shares.union(loops), "links")
 
-    scores, jump = nodes.select("node", F.lit(1 / node_count).alias("score")), 1 - damping
+    step = [
+        F.expr("1 + sum(score * share) AS score"),
+        F.expr("max(if(src = dst, score, NULL)) AS previous"),
+        F.expr("max(if(src = dst, is_dead_end, NULL)) AS is_dead_end"),
+    ]
+    scores = nodes.selectExpr(
+        "node AS src", f"{1 / (1 - damping)}D AS score", "weight_out = 0 AS is_dead_end"
+    )
     while True:
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            scores = (
-                scores.join(links, F.col("node") == F.col("src"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    (jump / node_count + F.sum(F.col("score") * F.col("share"))).alias("score"),
-                    F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous"),
-                )
-            )
-        ranked = materialize(scores.join(nodes, "node"), "scores")
-        total, moving, change = ranked.selectExpr(
-            "sum(score)", "sum(if(weight_out > 0, score, 0))", "sum(abs(score - previous))"
+            scores = scores.join(links, "src").groupBy(F.expr("dst AS src")).agg(*step)
+        scores = materialize(scores, "scores")
+        total, moving, change = scores.selectExpr(
+            "sum(score)", "sum(if(is_dead_end, 0, score))", "sum(abs(score - previous))"
         ).first()
-        scores = ranked.withColumn("score", F.col("score") / total).drop("previous")
         if 2 * change / total * damping <= tolerance * (1 - damping):
-            return scores
-        jump = 1 - damping * moving / total
+            return nodes.join(scores.selectExpr("src AS node", f"score / {total}D AS score"), "node")
+        # Rescale so that as much jumps off as the steps put back.
+        scores = scores.withColumn("score", F.col("score") * (node_count / (total - damping * moving)))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

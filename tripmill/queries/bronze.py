@@ -60,9 +60,11 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's business columns after the monthly files and then one that adds columns."""
     lake = Lake.at(scratch_folder(spark, "lake"), evolve_schema=True)
     for name in ("trips_monthly", "trips_extended"):
-        lake.landing.write(read_table(spark, data_dir, name), replace=True)
+        source = read_table(spark, data_dir, name)
+        lake.landing.write(source, replace=True)
         lake.bronze.ingest()
-    rows = lake.bronze.read()
+    # A source without rows lands no file, so its columns may not have reached bronze.
+    rows = union_all([lake.bronze.read(), source.limit(0)])
     return rows.select(business_columns(rows))
 
 

@@ -24,10 +24,15 @@ class Folder:
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        """Whether the path turns out to name a single file."""
+        """Whether the path names a single file."""
         file_system, path = self._open()
         return file_system.isFile(path)
 
+    def size_bytes(self) -> int:
+        """The size of all files at or under the path."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of what lies directly inside; none if the folder is absent."""
         file_system, path = self._open()

@@ -9,6 +9,9 @@ from tripmill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A table this small is declared a single partition, so that grouping it needs no shuffle.
+_ONE_PARTITION_BYTES = 1 << 20
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused folder under the cluster's shared checkpoint folder."""
@@ -22,9 +25,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also gives Spark the true
     size of the result, so a join broadcasts it only if it is under the broadcast threshold.
     """
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    table = folder.spark.read.schema(rows.schema).parquet(folder.path)
+    return table.coalesce(1) if folder.size_bytes() <= _ONE_PARTITION_BYTES else table
 
 
 def _shared_root(spark: SparkSession) -> str:
