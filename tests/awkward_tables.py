@@ -53,7 +53,7 @@ def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
 
 
 def _tables(rng: random.Random) -> dict[str, pa.Table]:
-    raw = _trips(rng, 900)
+    raw = _trips(rng, 2000)
     monthly = [trip | {"month": rng.choice(["2024-01", "2024-02"])} for trip in _trips(rng, 150)]
     reissued = [
         trip | {"tip_amount": rng.choice([trip["tip_amount"], 9.99])}

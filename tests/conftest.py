@@ -10,9 +10,16 @@ from tripmill.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # An offset of 13:45 with daylight saving exposes any conversion through the time zone.
-    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # An offset of 13:45 with daylight saving exposes any conversion through the time zone.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
     session = build_session("tripmill-tests", LOCAL_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -1,4 +1,4 @@
-"""Incremental ingestion, schema tracking and the run through all layers."""
+"""Incremental ingestion and schema tracking."""
 
 import os
 import shutil
@@ -8,14 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEBRUARY, JANUARY, bag, source_of, trip, trips_of, values, zones_of
-from tripmill.plans.all_layers import (
-    Lake,
-    StageFailedError,
-    layer_totals,
-    run_all_layers,
-    run_stages,
-)
+from tests.builders import bag, source_of, trip, trips_of, values
+from tripmill.plans.lake import Lake
 from tripmill.schema import TRIP_COLUMNS, SchemaDriftError
 from tripmill.streaming.bronze import Bronze
 from tripmill.streaming.files import ProgressMismatchError
@@ -116,39 +110,3 @@ def test_a_failed_batch_stays_invisible_and_is_made_good(spark, lake):
     lake.bronze.ingest()
 
     assert bag(lake.bronze.read(), *TRIP_COLUMNS) == bag(trips_of(spark, *FIRST, *later))
-
-
-def test_a_second_run_of_all_layers_changes_nothing(spark, folder):
-    source, zones = source_of(spark, *FIRST, *LATER), zones_of(spark)
-    first, second = (
-        bag(layer_totals(run_all_layers(source, zones, folder, [JANUARY], load_months=[JANUARY])))
-        for _ in range(2)
-    )
-    assert first == second
-    assert {("bronze", 4, 4, 52.0), ("silver", 1, 1, 13.0)} <= set(first)
-
-
-def test_an_added_column_reaches_silver_if_the_schema_may_evolve(spark, folder):
-    later = source_of(spark, *LATER).withColumn("access_fee", F.lit(0.75))
-    for source in (source_of(spark, *FIRST), later):
-        lake = run_all_layers(
-            source, zones_of(spark), folder, [JANUARY, FEBRUARY], None, True, retry_delay_seconds=0
-        )
-    assert values(lake.silver.read(), "access_fee") == [None, 0.75]
-
-
-@pytest.mark.parametrize("failures, expected", [(2, "abbbc"), (3, "abbb!")])
-def test_a_stage_is_retried_twice_and_then_stops_the_run(failures, expected):
-    calls = []
-
-    def flaky():
-        calls.append("b")
-        if calls.count("b") <= failures:
-            raise OSError("storage is away")
-
-    stages = {"a": lambda: calls.append("a"), "b": flaky, "c": lambda: calls.append("c")}
-    try:
-        run_stages(stages, delay_seconds=0)
-    except StageFailedError:
-        calls.append("!")
-    assert "".join(calls) == expected

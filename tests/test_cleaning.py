@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY, at, bag, bronze_of, trip, values, zones_of
 from tripmill.analytics.quality import quality_funnel, rule_failures
 from tripmill.operators import marts
-from tripmill.operators.cleaning import clean_trips, earliest_copies, passing_rows, rejected_rows
+from tripmill.operators.cleaning import (
+    clean_trips,
+    earliest_copies,
+    on_days,
+    passing_rows,
+    rejected_rows,
+)
 from tripmill.operators.zones import with_zone_names
 
 
@@ -84,8 +90,7 @@ def test_passing_and_rejected_rows_make_up_the_input(bronze):
 @pytest.mark.parametrize("mart", marts.MARTS, ids=lambda mart: mart.name)
 def test_gold_rows_alone_and_together(spark, bronze, mart):
     trips = with_zone_names(clean_trips(bronze, [JANUARY]), zones_of(spark))
-    together = marts.aggregate_together(trips).where(F.col("gold_table") == mart.name)
-    for rows in (mart.aggregate(trips), together.select(*mart.keys, *mart.measures)):
+    for rows in (mart.aggregate(trips), mart.roll_up(marts.daily_totals(trips))):
         assert list(map(tuple, rows.orderBy(mart.order()).collect())) == GOLD[mart]
 
 
@@ -96,6 +101,13 @@ def test_months_and_rules_are_parameters(bronze):
     assert values(clean_trips(bronze, [JANUARY], rules), "fare_amount") == [0.0, 15.0]
 
 
+def test_days_are_selected_whether_or_not_they_adjoin(bronze):
+    days = [date(2024, 2, 1), date(2024, 1, 1), date(2024, 1, 31), date(2024, 1, 14)]
+    found = values(bronze.where(on_days(days)), "tpep_pickup_datetime")
+    assert found == [at("2024-01-01"), at("2024-01-31 23:59:59"), at("2024-02-01")]
+    assert bronze.where(on_days([])).count() == 0
+
+
 def test_lineage_comes_whole_from_the_earliest_copy(spark):
     copies = bronze_of(
         spark,

@@ -1,7 +1,8 @@
 """Fleet size and rebalancing against exhaustive search."""
 
 from collections import Counter
-from itertools import permutations
+from datetime import timedelta
+from itertools import groupby, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from tests.comparison import connect
 from tripmill.analytics.fleet import minimum_fleet_size
 from tripmill.analytics.rebalancing import least_cost_flow, plan_empty_moves
 from tripmill.operators.handovers import Cells, match_cabs
-from tripmill.queries import demand, network
+from tripmill.queries import demand, network, sql
+from tripmill.schema import DROPOFF, PICKUP
 
 # Three trips on January 2 for each leg: zone 1 to 2 takes 10 minutes, and 2 to 3 takes 5.
 ROADS = [
@@ -83,7 +85,7 @@ def test_a_cab_is_reused_only_if_it_can_get_there_in_time(spark):
     ]
     days = minimum_fleet_size(trips_of(spark, *ROADS, *trips), zones_of(spark)).collect()
     found = {d.trip_date.day: (d.fleet_size, d.peak_busy_cabs, d.empty_minutes) for d in days}
-    assert [found[day] for day in (10, 11, 12, 13)] == [(1, 1, 15), (2, 1, 0), (2, 1, 0), (1, 1, 60)]
+    assert [found[day] for day in range(10, 14)] == [(1, 1, 15), (2, 1, 0), (2, 1, 0), (1, 1, 60)]
 
 
 def test_a_spare_cab_goes_to_the_nearer_shortage(spark):
@@ -114,3 +116,25 @@ def test_moves_fit_every_hours_surplus_and_shortage(spark, request, tables):
 def test_fleet_lies_between_the_peak_and_the_trips(spark, request, tables):
     days = network.minimum_fleet_size(spark, request.getfixturevalue(tables)).collect()
     assert days and all(0 < d.peak_busy_cabs <= d.fleet_size <= d.trip_count for d in days)
+
+
+@TABLES
+def test_schedules_are_possible_and_use_exactly_the_smallest_fleet(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    days = network.minimum_fleet_size(spark, data_dir).collect()
+    trips = network.vehicle_schedules(spark, data_dir).orderBy("vehicle_id", "position").collect()
+
+    assert Counter(row[:-3] for row in trips) == Counter(
+        connect(data_dir).sql(f"SELECT * FROM {sql.CLEAN}").fetchall()
+    )
+    vehicles, empty_minutes = Counter(), Counter()
+    for _, rows in groupby(trips, key=lambda row: row.vehicle_id):
+        schedule = list(rows)
+        (day,) = {row[PICKUP].date() for row in schedule}
+        assert [row.position for row in schedule] == list(range(1, len(schedule) + 1))
+        for earlier, later in pairwise(schedule):
+            assert earlier[DROPOFF] + timedelta(minutes=later.empty_minutes) <= later[PICKUP]
+        vehicles[day] += 1
+        empty_minutes[day] += sum(row.empty_minutes for row in schedule)
+    assert vehicles == {day.trip_date: day.fleet_size for day in days}
+    assert empty_minutes == {day.trip_date: day.empty_minutes for day in days}

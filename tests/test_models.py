@@ -65,7 +65,8 @@ def test_forecast_beats_the_mean_and_never_sees_the_last_week(trips, zones):
     means = training.toPandas()["pulocationid"].value_counts() / 576
 
     assert len(rows) == 168 * len(means)
-    for guess, reported in zip([rows["predicted_trips"], rows["pulocationid"].map(means)], scored[2:]):
+    guesses = rows["predicted_trips"], rows["pulocationid"].map(means)
+    for guess, reported in zip(guesses, (scored.model, scored.baseline)):
         assert reported == pytest.approx(((guess - rows["actual_trips"]) ** 2).mean() ** 0.5)
     assert scored.model <= 0.95 * scored.baseline
     expected = pytest.approx(sorted(rows["predicted_trips"]))
@@ -178,8 +179,8 @@ def test_planted_oddities_rank_first_and_are_explained(spark, trips, zones):
     scored = score_anomalies(trips, zones)
     plain = scored.where("payment_type = 1").orderBy("anomaly_score", PICKUP).first().asDict()
     planted = {
-        "fare": {"fare_amount": plain["fare_amount"] + 9e3, "total_amount": plain["total_amount"] + 9e3},
-        "tip": {"tip_amount": plain["tip_amount"] + 9e4, "total_amount": plain["total_amount"] + 9e4},
+        "fare": {name: plain[name] + 9e3 for name in ("fare_amount", "total_amount")},
+        "tip": {name: plain[name] + 9e4 for name in ("tip_amount", "total_amount")},
         "total": {"total_amount": -7e3},
         "duration": {DROPOFF: plain[DROPOFF].replace(year=2025)},
     }

@@ -6,7 +6,7 @@ import pytest
 from tests.builders import table_of
 from tests.comparison import connect
 from tripmill.operators.communities import find_communities
-from tripmill.operators.graphs import page_rank, shortest_paths
+from tripmill.operators.graphs import follow_chains, page_rank, shortest_paths
 from tripmill.queries import network, sql
 
 TRIP_COUNTS = f"""
@@ -48,7 +48,8 @@ def test_flow_rank_solves_the_linear_system(spark, request, tables):
 def test_page_rank_converges_on_cycles_dead_ends_and_islands(spark):
     edges = [(1, 2, 1), (2, 1, 1), (3, 1, 5), (3, 4, 1), (7, 7, 2)]
     found = page_rank(edges_of(spark, *edges), tolerance=1e-6).orderBy("node").collect()
-    assert np.abs([row.score for row in found] - stationary_shares(as_matrix(edges)[1])).sum() < 1e-6
+    exact = stationary_shares(as_matrix(edges)[1])
+    assert np.abs([row.score for row in found] - exact).sum() < 1e-6
 
 
 @TABLES
@@ -74,6 +75,19 @@ def test_equally_fast_paths_go_to_the_one_with_fewer_hops(spark):
     assert len(found) == 6
 
 
+def test_a_long_line_is_followed_to_its_end(spark):
+    edges = edges_of(spark, *((node, node + 1, 2) for node in range(9)))
+    expected = {(a, b): (2 * (b - a), b - a) for a in range(10) for b in range(a + 1, 10)}
+    assert {row[:2]: row[2:4] for row in shortest_paths(edges).collect()} == expected
+
+
+def test_every_link_of_a_chain_finds_its_head(spark):
+    line = [(0, None), *((node, node - 1) for node in range(1, 9))]
+    links = table_of(spark, "node bigint, previous bigint", *line, (20, None), (30, 31), (31, None))
+    expected = [*((node, 0, node) for node in range(9)), (20, 20, 0), (30, 31, 1), (31, 31, 0)]
+    assert sorted(map(tuple, follow_chains(links).collect())) == expected
+
+
 @TABLES
 def test_no_move_or_merger_improves_the_communities(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,17 +1,23 @@
 """Maintaining silver and gold: every path must end where a rebuild would."""
 
+import shutil
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import FEBRUARY, JANUARY, at, bag, bronze_of, trip, values, zones_of
-from tripmill.operators.marts import DAILY_SUMMARY
+from tripmill.operators.changes import with_action
+from tripmill.operators.cleaning import TRIP_RULES
+from tripmill.operators.marts import DAILY_SUMMARY, Mart
 from tripmill.plans.corrections import RideVersions
 from tripmill.plans.gold import Gold
 from tripmill.plans.silver import Silver, rebuild_silver
 from tripmill.plans.silver_updates import (
     backfill_month,
+    compact_days,
     merge_new_rows,
     refresh_zone_names,
     retract_delivery,
@@ -33,6 +39,13 @@ LATE = [
 RESENT = [trip(total_amount=3.0, ingested="2024-01-30")]
 
 
+class ForgetfulSilver(Silver):
+    """Dies after a job has stored its rows and before it has recorded the load."""
+
+    def record(self, load):
+        raise OSError("storage is away")
+
+
 @pytest.fixture
 def zones(spark):
     return zones_of(spark)
@@ -77,12 +90,8 @@ def test_merge_follows_ingest_times_that_carry_a_time_zone(bronze, zones, folder
 
 
 def test_a_merge_that_dies_before_noting_its_progress_doubles_nothing(bronze, zones, silver):
-    class Forgetful(Silver):
-        def record(self, load):
-            raise OSError("storage is away")
-
     with pytest.raises(OSError):
-        merge_new_rows(bronze, zones, Forgetful(silver.folder))
+        merge_new_rows(bronze, zones, ForgetfulSilver(silver.folder))
     merge_new_rows(bronze, zones, silver)
 
     assert totals(silver) == [1.0, 2.0, 3.0, 4.0]
@@ -135,15 +144,58 @@ def test_new_names_rewrite_only_the_days_that_use_them(spark, silver):
     assert untouched and untouched < set(silver.read().inputFiles())
 
 
+def test_a_merge_ignores_the_tasks_of_a_killed_one(bronze, zones, silver):
+    location = Path(silver.table.location().path)
+    day = "trip_date=2024-01-10"
+    leftover = location / "_temporary" / "0" / "task_202401280200_0001_m_000000" / day
+    leftover.mkdir(parents=True)
+    shutil.copy(next((location / day).glob("*.parquet")), leftover / "part-killed.parquet")
+
+    merge_new_rows(bronze, zones, silver)
+
+    assert totals(silver) == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_rules_given_to_a_rebuild_hold_for_later_jobs(spark, bronze, zones, silver):
+    rules = {**TRIP_RULES, "odd_total": "total_amount % 2 = 1"}
+    rebuild_silver(bronze_of(spark, *EARLY), zones, silver, [JANUARY], rules=rules)
+    assert totals(silver) == [1.0]
+    merge_new_rows(bronze, zones, silver)
+    assert totals(silver) == [1.0, 3.0]
+    backfill_month(bronze, zones, silver, JANUARY)
+    assert totals(silver) == [1.0, 3.0]
+    rebuild_silver(bronze, zones, silver, [JANUARY])
+    assert totals(silver) == [1.0, 3.0]
+
+
+def test_compaction_joins_small_files_and_changes_no_row(bronze, zones, silver):
+    merge_new_rows(bronze, zones, silver)
+    before = bag(silver.read())
+
+    assert compact_days(silver, max_small_files=1) == [date(2024, 1, 15)]
+
+    assert compact_days(silver, max_small_files=1) == []
+    assert bag(silver.read()) == before
+    assert len(silver.read().inputFiles()) == len(silver.table.days())
+
+
+def refreshed_days(gold, silver):
+    days = gold.refresh(silver)
+    for mart in gold.marts:
+        assert bag(gold.table(mart).read()) == bag(mart.aggregate(silver.read()))
+    return [day.day for day in days]
+
+
 def test_daily_summary_follows_merges_and_retractions(bronze, zones, silver, folder):
-    gold = Gold(folder / "gold")
+    gold = Gold(folder / "gold", [DAILY_SUMMARY])
 
     def refresh():
-        refreshed = gold.refresh_daily_summary(silver)
-        assert bag(refreshed.drop("action")) == bag(DAILY_SUMMARY.aggregate(silver.read()))
-        return {row.trip_date.day: row.action for row in refreshed.collect()}
+        before = gold.table(DAILY_SUMMARY).read()
+        refreshed_days(gold, silver)
+        after = with_action(gold.table(DAILY_SUMMARY).read(), before, ["trip_date"])
+        return {row.trip_date.day: row.action for row in after.collect()}
 
-    assert refresh() == {10: "inserted", 15: "inserted"}
+    assert refreshed_days(gold, silver) == [10, 15]
     merge_new_rows(bronze, zones, silver)
     assert refresh() == {10: "unchanged", 15: "updated", 27: "inserted"}
     assert set(refresh().values()) == {"unchanged"}
@@ -151,6 +203,30 @@ def test_daily_summary_follows_merges_and_retractions(bronze, zones, silver, fol
     assert refresh() == {10: "unchanged", 15: "unchanged"}
 
 
+def test_all_gold_tables_follow_from_the_changed_days(spark, bronze, zones, silver, folder):
+    gold = Gold(folder / "gold")
+    assert refreshed_days(gold, silver) == [10, 15]
+
+    merge_new_rows(bronze, zones, silver)
+    assert refreshed_days(gold, silver) == [15, 27]
+
+    renamed = zones_of(spark, (1, "North", "Alpha"), (2, "North", "Beta"), (3, "South", "Gamma"))
+    with pytest.raises(OSError):
+        refresh_zone_names(renamed, ForgetfulSilver(silver.folder))
+    refresh_zone_names(renamed, silver)
+    assert refreshed_days(gold, silver) == [15]
+
+    rebuild_silver(bronze, zones, silver, [FEBRUARY])
+    assert refreshed_days(gold, silver) == [1]
+
+
+def test_a_new_mart_is_computed_from_all_days(silver, folder):
+    Gold(folder / "gold").refresh(silver)
+    by_vendor = Mart("by_vendor", ("vendor_id",), ("trip_count", "avg_tip"), preview_rows=3)
+    by_vendor_and_day = replace(by_vendor, name="daily", keys=("trip_date", "vendor_id"))
+    assert refreshed_days(Gold(folder / "gold", [by_vendor, by_vendor_and_day]), silver) == [10, 15]
+
+
 @pytest.mark.parametrize("loads", [[[0, 1, 2, 3, 4]], [[0], [1, 2], [3, 4]], [[3, 4], [1], [2, 0]]])
 def test_corrections_do_not_depend_on_how_deliveries_are_loaded(spark, folder, loads):
     ride = {"vendor_id": None, "route": (None, 2)}

@@ -42,7 +42,9 @@ def test_an_open_reader_outlives_a_replacement(spark, folder):
     assert table.superseded_folders() == [old_location]
 
 
-@pytest.mark.parametrize("columns", [["CAST(id AS INT) AS id"], ["id", "1 AS more"], ["1 AS other"]])
+@pytest.mark.parametrize(
+    "columns", [["CAST(id AS INT) AS id"], ["id", "1 AS more"], ["1 AS other"]]
+)
 def test_a_changed_schema_is_refused(spark, folder, columns):
     table = Table(folder)
     table.replace(spark.range(3))

@@ -1,14 +1,22 @@
 """Trips that pass cleaning but whose amounts deserve a second look."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import added_cents, from_cents, to_cents
-from tripmill.functions.trips import has_route
+from tripmill.functions.trips import has_route, trip_date
+from tripmill.months import Month
+from tripmill.operators.cleaning import passing_rows
 from tripmill.operators.joins import null_safe_join
 from tripmill.operators.quantiles import exact_quantiles, percentile
+from tripmill.operators.versions import ride_versions
 from tripmill.schema import CHARGES, INGESTED_AT, RIDE, ROUTE
 
+_REVERSED_AMOUNTS = ("fare_amount", "total_amount")
+_REVERSAL_KEY = (*RIDE, *_REVERSED_AMOUNTS)
+
 
 def fare_total_mismatches(trips: DataFrame) -> DataFrame:
     """The trips whose total is missing or differs from the sum of their charges."""
@@ -24,13 +32,30 @@ def reversed_trips(trips: DataFrame, bronze: DataFrame) -> DataFrame:
 
     Cleaning drops the negative row but keeps the trip, which then still counts as revenue.
     """
-    amounts = ["fare_amount", "total_amount"]
-    reversals = (
-        bronze.where((F.col("fare_amount") < 0) & F.col("total_amount").isNotNull())
-        .groupBy(*RIDE, *((-F.col(name)).alias(name) for name in amounts))
-        .agg(F.min(INGESTED_AT).alias("reversed_at"))
-    )
-    return null_safe_join(trips, reversals, [*RIDE, *amounts])
+    return null_safe_join(trips, _reversals(bronze), _REVERSAL_KEY)
+
+
+def net_revenue_by_day(bronze: DataFrame, months: Collection[Month]) -> DataFrame:
+    """Per day, the published trips and revenue, and what is left of them after later notices.
+
+    Gold counts every version of a corrected ride and keeps reversed trips. Here `gold` is split
+    into `superseded` versions, current ones that were `reversed`, and the `net` rest.
+    """
+    versions = ride_versions(passing_rows(bronze, months))
+    current, cancelled = F.col("is_current"), F.col("reversed_at").isNotNull()
+    kinds = {
+        "gold": F.lit(True),
+        "superseded": ~current,
+        "reversed": current & cancelled,
+        "net": current & ~cancelled,
+    }
+    totals = []
+    for name, belongs in kinds.items():
+        cents = F.sum(F.when(belongs, added_cents("total_amount")).otherwise(0))
+        totals.append(F.count_if(belongs).alias(f"{name}_trips"))
+        totals.append(from_cents(cents).alias(f"{name}_revenue"))
+    marked = null_safe_join(versions, _reversals(bronze), _REVERSAL_KEY, "left")
+    return marked.groupBy(trip_date()).agg(*totals)
 
 
 def route_fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
@@ -46,3 +71,12 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3)
         .select(*trips.columns, *positions, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
+
+
+def _reversals(bronze: DataFrame) -> DataFrame:
+    """Each reversed ride once per pair of amounts, made positive again, with `reversed_at`."""
+    return (
+        bronze.where((F.col("fare_amount") < 0) & F.col("total_amount").isNotNull())
+        .groupBy(*RIDE, *((-F.col(name)).alias(name) for name in _REVERSED_AMOUNTS))
+        .agg(F.min(INGESTED_AT).alias("reversed_at"))
+    )

@@ -13,7 +13,8 @@ from tripmill.functions.clock import (
     minutes,
 )
 from tripmill.functions.integers import ceil_div, floor_div
-from tripmill.functions.trips import measures, trip_date
+from tripmill.functions.measures import measures
+from tripmill.functions.trips import trip_date
 from tripmill.months import Month
 from tripmill.operators.series import fill_gaps
 from tripmill.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
@@ -62,41 +63,31 @@ def zone_hour_balance(trips: DataFrame) -> DataFrame:
 def trips_under_way(trips: DataFrame, month: Month) -> DataFrame:
     """How many cabs are occupied at every whole minute of the month.
 
-    A trip adds 1 at its first minute and takes 1 off after its last. One that runs past midnight
-    adds its 1 again there, so each day's running total stands alone.
+    A trip adds 1 at its first minute and takes 1 off after its last, however long it is. These
+    steps are summed per minute first, so the running total never sees single trips.
     """
     start, minute_count = local_time(month.start), month.day_count * MINUTES_PER_DAY
-
-    def next_minute(moment: str) -> Column:
-        return ceil_div(micros_between(start, F.col(moment)), MICROS_PER_MINUTE)
-
-    def day_of(minute: Column) -> Column:
-        return floor_div(minute, MINUTES_PER_DAY)
-
-    first, end, day_start = F.col("first"), F.col("end"), F.col("day") * MINUTES_PER_DAY
-    pieces = (
-        trips.select(
-            F.greatest(next_minute(PICKUP), F.lit(0)).alias("first"),
-            F.least(next_minute(DROPOFF), F.lit(minute_count)).alias("end"),
-        )
-        .withColumn("days", F.when(first < end, F.sequence(day_of(first), day_of(end - 1))))
-        .withColumn("day", F.explode("days"))
-    )
-    steps = F.stack(
-        F.lit(2),
-        *(F.greatest(first, day_start), F.lit(1)),
-        *(F.when(end < day_start + MINUTES_PER_DAY, end), F.lit(-1)),
-    )
+    next_minute = ceil_div(micros_between(start, F.col("moment")), MICROS_PER_MINUTE)
     every_minute = trips.sparkSession.range(minute_count).select("id", F.lit(0))
-    within_day = Window.partitionBy(day_of(F.col("minute"))).orderBy("minute")
-    return (
-        pieces.select(steps.alias("minute", "step"))
-        .where(F.col("minute").isNotNull())
+    minute = F.col("minute")
+    steps = (
+        trips.selectExpr(f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (moment, step)")
+        .where(F.col("moment") <= local_time(month.end) - minutes(1))
+        .select(F.greatest(next_minute, F.lit(0)).alias("minute"), "step")
         .union(every_minute)
-        .groupBy("minute")
+        .groupBy(minute)
+        .agg(F.sum("step").alias("step"))
+    )
+    # A step is repeated at each later midnight, so that every day's running total stands alone.
+    midnights = F.lit(list(range(0, minute_count, MINUTES_PER_DAY))).cast("array<bigint>")
+    applies_at = F.array_append(F.filter(midnights, lambda midnight: midnight > minute), minute)
+    within_day = Window.partitionBy(floor_div(minute, MINUTES_PER_DAY)).orderBy(minute)
+    return (
+        steps.select(F.explode(applies_at).alias("minute"), "step")
+        .groupBy(minute)
         .agg(F.sum("step").alias("step"))
         .select(
-            (start + minutes(1) * F.col("minute")).alias("at_time"),
+            (start + minutes(1) * minute).alias("at_time"),
             F.sum("step").over(within_day).alias("active_trips"),
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.analytics.network import leg_times
 from tripmill.operators.graphs import shortest_paths
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.schema import DESTINATION, ORIGIN, ROUTE
 from tripmill.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def drive_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     listed = zones.select(F.col("locationid").alias("location_id"))
     for end in ROUTE:
-        trips = trips.join(listed.toDF(end), end, "semi")
+        trips = trips.join(broadcast_if_small(listed.toDF(end)), end, "semi")
     pooled = trips.withColumns({ORIGIN: F.least(*ROUTE), DESTINATION: F.greatest(*ROUTE)})
     legs = leg_times(pooled).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     reach = (

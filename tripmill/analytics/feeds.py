@@ -15,7 +15,7 @@ from tripmill.functions.clock import (
 )
 from tripmill.functions.integers import floor_div
 from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import trip_date
+from tripmill.functions.trips import ingest_date, trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import in_months, passing_rows
 from tripmill.operators.joins import union_all
@@ -51,7 +51,7 @@ def ingest_latency(bronze: DataFrame, late_after_hours: int = 48) -> DataFrame:
     micros = micros_between(F.col(DROPOFF), F.col(INGESTED_AT).cast("timestamp_ntz"))
     latency = F.col("latency")
     rows = bronze.select(
-        F.to_date(INGESTED_AT).alias("ingest_date"),
+        ingest_date(),
         "vendor_id",
         F.when(micros >= 0, floor_div(micros, MICROS_PER_SECOND)).alias("latency"),
     )
@@ -66,7 +66,8 @@ def ingest_latency(bronze: DataFrame, late_after_hours: int = 48) -> DataFrame:
         "p95_seconds": percentile(95),
         "max_seconds": percentile(100),
     }
-    return exact_quantiles(rows, keys, latency, positions, counts).select(*keys, *counts, *positions)
+    quantiles = exact_quantiles(rows, keys, latency, positions, counts)
+    return quantiles.select(*keys, *counts, *positions)
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 
     cells = F.stack(F.lit(len(fields)), *(part for f in enumerate(fields) for part in cell(*f)))
     values = (
-        bronze.select(F.to_date(INGESTED_AT).alias("ingest_date"), *business_columns(bronze))
+        bronze.select(ingest_date(), *business_columns(bronze))
         .select("ingest_date", cells.alias("column_no", *slots))
         .groupBy("ingest_date", "column_no", *slots)
         .count()

@@ -19,6 +19,7 @@ from tripmill.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_DAY, micros_
 from tripmill.functions.integers import ceil_div, floor_div
 from tripmill.functions.trips import trip_date
 from tripmill.operators.handovers import Cells, match_cabs
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 from tripmill.shipping import ship_with_tasks
 from tripmill.sources.scratch import materialize
@@ -76,7 +77,7 @@ def minimum_fleet_size(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def with_cells(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the place and the minute of its day at which each trip needs a cab, and frees it."""
     for end, place in ((ORIGIN, "pickup_place"), (DESTINATION, "free_place")):
-        listed = zones.select(F.col("locationid").alias(place))
+        listed = broadcast_if_small(zones.select(F.col("locationid").alias(place)))
         trips = trips.join(listed, F.col(end) == F.col(place), "left")
         trips = trips.withColumn(place, F.coalesce(place, F.lit(UNPLACED)))
     pickup, dropoff = (micros_between(midnight(PICKUP), F.col(end)) for end in (PICKUP, DROPOFF))

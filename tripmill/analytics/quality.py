@@ -6,8 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.measures import measures
 from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import measures, trip_date
+from tripmill.functions.trips import fingerprint, trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import (
     TRIP_RULES,
@@ -23,6 +24,7 @@ from tripmill.operators.cleaning import (
 from tripmill.operators.joins import union_all
 from tripmill.operators.zones import TRIP_ENDS
 from tripmill.schema import INGESTED_AT, SOURCE_FILE, business_columns
+from tripmill.sources.scratch import materialize
 
 
 def quality_funnel(
@@ -69,9 +71,16 @@ def rule_failures(
 
 
 def duplicate_trips(bronze: DataFrame) -> DataFrame:
-    """The trips, valid or not, that occur more than once, and where their copies came from."""
+    """The trips, valid or not, that occur more than once, and where their copies came from.
+
+    Most trips occur once. A count of hashes sets those aside, and only the rest are compared
+    column by column, so a collision of hashes changes nothing.
+    """
     identity = trip_identity(bronze)
-    per_file = bronze.groupBy(*identity, SOURCE_FILE).agg(
+    hashed = bronze.withColumn("_hash", fingerprint(identity))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    suspects = hashed.join(materialize(repeated, "repeated-hashes"), "_hash", "semi")
+    per_file = suspects.groupBy(*identity, SOURCE_FILE).agg(
         F.count("*").alias("copies"),
         F.min(INGESTED_AT).alias("first"),
         F.max(INGESTED_AT).alias("last"),
@@ -138,9 +147,9 @@ def revenue_reconciliation(bronze: DataFrame, months: Collection[Month]) -> Data
 
 def unmatched_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The location ids that the lookup cannot name, with the trips and revenue behind them."""
-    ends = F.stack(F.lit(2), *(part for end, id_ in TRIP_ENDS.items() for part in (F.lit(end), id_)))
+    ends = [F.col(location).alias(end) for end, location in TRIP_ENDS.items()]
     used = (
-        trips.select(ends.alias("trip_end", "location_id"), "total_amount")
+        trips.unpivot("total_amount", ends, "trip_end", "location_id")
         .groupBy("trip_end", "location_id")
         .agg(*measures("trip_count", "total_revenue"))
     )

@@ -26,7 +26,7 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Only zones of the lookup send or receive cabs.
     """
     ship_with_tasks(_plan_hour, drive_matrix)
-    # A fixed partition count keeps Spark from merging hours that are small in bytes but not in work.
+    # A fixed partition count keeps Spark from merging hours, which are few bytes but much work.
     tasks = trips.sparkSession.sparkContext.defaultParallelism
     moves = (
         hourly_flows(trips)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import days_of
+from tripmill.functions.measures import measures
 from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import CARD, measures, payment_type_label, pickup_hour, trip_date
+from tripmill.functions.trips import CARD, payment_type_label, pickup_hour, trip_date
 from tripmill.months import Month
 from tripmill.operators.quantiles import exact_median
 from tripmill.operators.series import fill_gaps
@@ -93,7 +94,8 @@ def fares_by_distance(trips: DataFrame, band_starts: Sequence[int] = DISTANCE_BA
         "fares": to_cents("fare_amount"),
         "miles": to_cents("trip_distance"),
     }
-    return exact_median(trips.withColumn("band_start", band), keys, F.col("fare_amount"), sums).select(
+    banded = trips.withColumn("band_start", band)
+    return exact_median(banded, keys, F.col("fare_amount"), sums).select(
         *keys,
         F.col("value_count").alias("trip_count"),
         from_cents("revenue").alias("total_revenue"),

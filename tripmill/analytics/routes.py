@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import duration_seconds, has_route, measures, period_start
+from tripmill.functions.measures import measures
+from tripmill.functions.trips import duration_seconds, has_route, period_start
 from tripmill.operators.quantiles import exact_quantiles, percentile
 from tripmill.operators.zones import with_zone_names
 from tripmill.schema import DESTINATION, ORIGIN, ROUTE
@@ -18,9 +19,7 @@ def route_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_destinations(trips: DataFrame, count: int = 3) -> DataFrame:
     """The most frequent destinations from each location, per quarter of the day."""
-    routes = (
-        trips.where(has_route()).groupBy(*ROUTE, period_start()).agg(*measures("trip_count"))
-    )
+    routes = trips.where(has_route()).groupBy(*ROUTE, period_start()).agg(*measures("trip_count"))
     origin = Window.partitionBy(ORIGIN, "period_start")
     return routes.select(
         ORIGIN,
@@ -35,17 +34,20 @@ def top_destinations(trips: DataFrame, count: int = 3) -> DataFrame:
 def route_travel_times(trips: DataFrame) -> DataFrame:
     """Exact median and 90th-percentile duration and median speed, per route and quarter of day."""
     keys = [*ROUTE, "period_start"]
-    seconds = F.col("seconds")
+    # Durations and speeds are ranked in one pass, as two groups per route and period.
     readings = (
         trips.where(has_route())
         .select(*ROUTE, period_start(), "trip_distance", duration_seconds().alias("seconds"))
-        .withColumn("mph", F.col("trip_distance") * 3600 / seconds)
-        .unpivot(keys, ["seconds", "mph"], "unit", "reading")
+        .selectExpr(
+            *keys, "stack(2, false, seconds, true, trip_distance * 3600 / seconds) AS (is_speed, x)"
+        )
     )
     positions = {"p50": percentile(50), "p90": percentile(90)}
-    quantiles = exact_quantiles(readings, [*keys, "unit"], F.col("reading"), positions)
-    wanted = [("p50", "seconds"), ("p90", "seconds"), ("p50", "mph")]
+    quantiles = exact_quantiles(readings, [*keys, "is_speed"], F.col("x"), positions)
+    is_speed = F.col("is_speed")
     return quantiles.groupBy(keys).agg(
         F.max("value_count").alias("trip_count"),
-        *(F.max(F.when(F.col("unit") == unit, F.col(p))).alias(f"{p}_{unit}") for p, unit in wanted),
+        F.max(F.when(~is_speed, F.col("p50"))).alias("p50_seconds"),
+        F.max(F.when(~is_speed, F.col("p90"))).alias("p90_seconds"),
+        F.max(F.when(is_speed, F.col("p50"))).alias("p50_mph"),
     )

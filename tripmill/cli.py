@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.months import Month
+from tripmill.operators.cleaning import TRIP_RULES
 from tripmill.operators.marts import dashboard_datasets
 from tripmill.plans import all_layers, silver_updates
-from tripmill.plans.all_layers import Lake
+from tripmill.plans.lake import Lake
+from tripmill.plans.quarantine import quarantine
 from tripmill.plans.zone_lookup import apply_zone_updates, store_zones, zones_from_csv
 from tripmill.queries.catalog import all_queries
 from tripmill.session import build_session
@@ -19,23 +21,6 @@ from tripmill.sources.folders import Folder
 from tripmill.sources.monthly import read_months
 from tripmill.sources.zone_csv import read_lines
 
-_OPTIONS = {
-    "root": {"required": True, "help": "the folder that holds all layers"},
-    "source": {"required": True, "help": "path of a monthly file; {month} stands for YYYY-MM"},
-    "zones": {"required": True, "help": "the zone lookup, as a .csv file or Parquet"},
-    "updates": {"required": True, "help": "revised lookup rows, as Parquet"},
-    "months": {"required": True, "nargs": "+", "type": Month.parse, "metavar": "YYYY-MM"},
-    "target": {"nargs": "+", "type": Month.parse, "help": "months to report; default --months"},
-    "ingest-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    "replace": {"action": "store_true", "help": "replace days that have landed before"},
-    "evolve-schema": {"action": "store_true", "help": "accept added and missing columns"},
-    "retry-delay": {"type": float, "default": all_layers.RETRY_DELAY_SECONDS, "help": "seconds"},
-    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see `list`"},
-    "data": {"required": True, "help": "the folder that holds the query's tables"},
-    "month": {"type": Month.parse, "metavar": "YYYY-MM", "help": "for queries that take one"},
-    "output": {"help": "a new folder for the result, as Parquet; otherwise its start is shown"},
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -47,45 +32,103 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     commands = {
-        "run": (_run, "root source months zones target evolve-schema retry-delay"),
+        "run": (_run, "root source months zones target evolve-schema retry-delay views"),
+        "update": (_update, "root source months target evolve-schema retry-delay views"),
         "land": (_land, "root source months replace"),
         "bronze": (_bronze, "root evolve-schema"),
-        "silver": (_silver, "root zones months evolve-schema"),
-        "gold": (_gold, "root"),
+        "silver": (_silver, "root zones months rule evolve-schema"),
+        "gold": (_gold, "root changed-days views"),
         "merge": (_merge, "root"),
         "backfill": (_backfill, "root months"),
         "retract": (_retract, "root ingest-date"),
         "update-zones": (_update_zones, "root updates"),
+        "quarantine": (_quarantine, "root"),
+        "compact": (_compact, "root"),
+        "superseded": (_superseded, "root"),
         "dashboard": (_dashboard, "root output"),
+        "sql": (_sql, "root statement output"),
         "query": (_query, "name data month output"),
         "list": (_list, ""),
     }
+    options = _options()
     parser = argparse.ArgumentParser(prog="tripmill")
     parser.set_defaults(evolve_schema=False)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (command, options) in commands.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__)
+    for name, (command, own_options) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in options.split():
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in [*own_options.split(), "conf"]:
+            subparser.add_argument(f"--{option}", **options[option])
     return parser
 
 
+def _options() -> dict[str, dict]:
+    month = {"type": Month.parse, "metavar": "YYYY-MM"}
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    return {
+        "root": {"required": True, "help": "the folder that holds all layers"},
+        "source": {"required": True, "help": "path of a monthly file; {month} stands for YYYY-MM"},
+        "zones": {"required": True, "help": "the zone lookup, as a .csv file or Parquet"},
+        "updates": {"required": True, "help": "revised lookup rows, as Parquet"},
+        "months": {"required": True, "nargs": "+", **month},
+        "target": {"nargs": "+", "help": "months to report; default --months", **month},
+        "ingest-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+        "replace": {"action": "store_true", "help": "replace days that have landed before"},
+        "evolve-schema": {"action": "store_true", "help": "accept added and missing columns"},
+        "changed-days": {"action": "store_true", "help": "read only what has changed in silver"},
+        "rule": {"help": "add or replace a validity rule, as a SQL condition", **assignments},
+        "retry-delay": {
+            "type": float,
+            "default": all_layers.RETRY_DELAY_SECONDS,
+            "help": "seconds before a failed stage is tried again",
+        },
+        "views": {"metavar": "SCHEMA", "help": "keep views of the gold tables in this schema"},
+        "statement": {"required": True, "help": "Spark SQL over bronze, silver and the rest"},
+        "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see list"},
+        "data": {"required": True, "help": "the folder that holds the query's tables"},
+        "month": {"help": "for queries that take one", **month},
+        "output": {"help": "a new folder for the result, as Parquet; otherwise its start is shown"},
+        "conf": {"help": "a Spark setting", **assignments},
+    }
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _run(args: argparse.Namespace) -> None:
-    """Carry monthly files through landing, bronze, silver and gold."""
-    all_layers.run_all_layers(
-        read_months(_spark(), args.source, args.months),
-        _read_zones(args.zones),
-        Folder(_spark(), args.root),
+    """Carry monthly files through landing and bronze, and rebuild silver and gold."""
+    spark = _spark(args)
+    lake = all_layers.run_all_layers(
+        read_months(spark, args.source, args.months),
+        _read_zones(spark, args.zones),
+        Folder(spark, args.root),
         target_months=args.target or args.months,
         evolve_schema=args.evolve_schema,
         retry_delay_seconds=args.retry_delay,
     )
+    _point_views(lake, args)
+
+
+def _update(args: argparse.Namespace) -> None:
+    """Like run, but silver and gold take in only what is new."""
+    spark = _spark(args)
+    lake = all_layers.update_all_layers(
+        read_months(spark, args.source, args.months),
+        Folder(spark, args.root),
+        add_months=args.target or args.months,
+        evolve_schema=args.evolve_schema,
+        retry_delay_seconds=args.retry_delay,
+    )
+    _point_views(lake, args)
 
 
 def _land(args: argparse.Namespace) -> None:
     """Split monthly files into the landing folder."""
-    source = read_months(_spark(), args.source, args.months)
+    source = read_months(_spark(args), args.source, args.months)
     all_layers.land(source, _lake(args).landing, args.replace)
 
 
@@ -96,14 +139,16 @@ def _bronze(args: argparse.Namespace) -> None:
 
 def _silver(args: argparse.Namespace) -> None:
     """Store the zone lookup and rebuild silver."""
-    store_zones(_read_zones(args.zones), _lake(args).zones)
-    all_layers.clean(_lake(args), args.months)
+    lake = _lake(args)
+    store_zones(_read_zones(_spark(args), args.zones), lake.zones)
+    all_layers.clean(lake, args.months, {**TRIP_RULES, **dict(args.rule)} if args.rule else None)
 
 
 def _gold(args: argparse.Namespace) -> None:
-    """Rebuild the four gold tables."""
+    """Replace the four gold tables."""
     lake = _lake(args)
-    lake.gold.rebuild(lake.silver.read())
+    lake.gold.refresh(lake.silver, everything=not args.changed_days)
+    _point_views(lake, args)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -129,21 +174,47 @@ def _retract(args: argparse.Namespace) -> None:
 def _update_zones(args: argparse.Namespace) -> None:
     """Revise the zone lookup and the names in silver."""
     lake = _lake(args)
-    apply_zone_updates(_spark().read.parquet(args.updates), lake.zones)
+    apply_zone_updates(_spark(args).read.parquet(args.updates), lake.zones)
     silver_updates.refresh_zone_names(lake.zones.read(), lake.silver)
 
 
+def _quarantine(args: argparse.Namespace) -> None:
+    """Store the bronze rows that silver's months and rules reject, with the reasons."""
+    lake = _lake(args)
+    load = lake.silver.built()
+    quarantine(lake.bronze.read(), lake.quarantine, load.months, load.rules)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the days of silver that have many small files."""
+    silver_updates.compact_days(_lake(args).silver)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of earlier table versions, which are safe to remove."""
+    for folder in _lake(args).superseded_folders():
+        print(folder.path)
+
+
 def _dashboard(args: argparse.Namespace) -> None:
     """Read the dashboard's data from the gold tables."""
     _emit(dashboard_datasets(_lake(args).gold.read()), args.output)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run Spark SQL over the stored tables."""
+    for name, rows in _lake(args).read().items():
+        rows.createOrReplaceTempView(name)
+    _emit(_spark(args).sql(args.statement), args.output)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
     if args.month and "month" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} takes no --month")
-    _emit(query(_spark(), args.data, **({"month": args.month} if args.month else {})), args.output)
+    month = {"month": args.month} if args.month else {}
+    _emit(query(_spark(args), args.data, **month), args.output)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -152,18 +223,23 @@ def _list(_args: argparse.Namespace) -> None:
         print(f"{name:30} {query.__doc__}")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _spark(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake.at(Folder(_spark(), args.root), args.evolve_schema)
+    return Lake.at(Folder(_spark(args), args.root), args.evolve_schema)
 
 
-def _read_zones(path: str) -> DataFrame:
+def _read_zones(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
-        return zones_from_csv(read_lines(_spark(), path))
-    return _spark().read.parquet(path)
+        return zones_from_csv(read_lines(spark, path))
+    return spark.read.parquet(path)
+
+
+def _point_views(lake: Lake, args: argparse.Namespace) -> None:
+    if args.views:
+        lake.gold.create_views(args.views)
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:

@@ -39,10 +39,7 @@ def hour_start(moment: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in microseconds, exactly, however far apart they are."""
-    elapsed = end - start
-    whole_seconds = elapsed.cast("long")
-    fraction = elapsed - F.expr("INTERVAL 1 SECOND") * whole_seconds
-    return whole_seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
+    return ((end - start).cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("long")
 
 
 def days_of(month: Month) -> Column:

@@ -38,7 +38,11 @@ def exact_sum_or_zero(amount: str) -> Column:
 
 def exact_mean(amount: str) -> Column:
     """Aggregate: the mean to two places, halves away from zero; null if there is no value."""
-    total, count = f"sum({_CENTS.format(amount)})", f"count({amount})"
+    return rounded_mean(f"sum({_CENTS.format(amount)})", f"count({amount})")
+
+
+def rounded_mean(cents: str, count: str) -> Column:
+    """`exact_mean` from a sum in hundredths and a count, both given as SQL text."""
     # Half a cent is added away from zero, and DIV cuts off towards it.
-    half = f"if({total} < 0, -{count}, {count})"
-    return F.expr(f"((2 * {total} + {half}) DIV (2 * greatest({count}, 1))) / 100")
+    half = f"if({cents} < 0, -{count}, {count})"
+    return F.expr(f"((2 * {cents} + {half}) DIV (2 * greatest({count}, 1))) / 100")

@@ -1,4 +1,4 @@
-"""Attributes of a trip, and the measures that every report defines the same way."""
+"""Attributes of a trip."""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import MICROS_PER_SECOND, micros_between
-from tripmill.functions.money import exact_mean, exact_sum
 from tripmill.schema import DESTINATION, DROPOFF, INGESTED_AT, ORIGIN, PICKUP
 
 # The publisher's payment codes and what reports call them.
@@ -72,18 +71,5 @@ def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
 
     `xxhash64` skips nulls, so (null, 5) and (5, null) would collide without the null flags.
     """
-    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
-    return F.expr(f"xxhash64({seed:d}, {parts})")
-
-
-def measures(*names: str) -> list[Column]:
-    """The named aggregates: trip_count, total_revenue, avg_fare, avg_distance or avg_tip."""
-    definitions = {
-        "trip_count": (F.count, "*"),
-        "total_revenue": (exact_sum, "total_amount"),
-        "avg_fare": (exact_mean, "fare_amount"),
-        "avg_distance": (exact_mean, "trip_distance"),
-        "avg_tip": (exact_mean, "tip_amount"),
-    }
-    chosen = {name: definitions[name] for name in names}
-    return [aggregate(column).alias(name) for name, (aggregate, column) in chosen.items()]
+    parts = "".join(f", `{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"xxhash64({seed:d}{parts})")

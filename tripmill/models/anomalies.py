@@ -5,16 +5,37 @@ distance given the route, the fare given the distance, and so on. Counting is ro
 outliers that it is meant to find, and the aspect that surprises most explains the score.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import added_cents, from_cents, to_cents
-from tripmill.functions.trips import duration_seconds, period_start
-from tripmill.models.features import is_weekend, with_districts
-from tripmill.models.regression import log_band
-from tripmill.schema import CHARGES, DESTINATION, ORIGIN, PICKUP
+from tripmill.functions.trips import duration_seconds, fingerprint, period_start, pickup_hour
+from tripmill.models.features import is_weekend, log_band, with_districts
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.schema import CHARGES, DESTINATION, ORIGIN
 from tripmill.sources.scratch import materialize
 
+
+class Aspect(NamedTuple):
+    """The features that are judged, and those that they are judged in the light of."""
+
+    judged: tuple[str, ...]
+    given: tuple[str, ...] = ()
+
+
+ASPECTS = {
+    "route": Aspect(("dropoff_district",), given=(ORIGIN,)),
+    "time": Aspect(("pickup_hour",), given=("pickup_district", "weekend")),
+    "distance": Aspect(("rough_miles",), given=(ORIGIN, DESTINATION)),
+    "duration": Aspect(("rough_seconds",), given=("miles_band", "period_start")),
+    "fare": Aspect(("fare_band",), given=("miles_band", "rate_code")),
+    "tip": Aspect(("tip_sign", "tip_band"), given=("payment_type",)),
+    "fees": Aspect(("fee_signs",), given=("pickup_district", "dropoff_district")),
+    "total": Aspect(("gap_sign", "gap_band")),
+}
+
 # In circumstances seen only a few times, a value is judged mostly by how common it is overall.
 _PRIOR_TRIPS = 10
 
@@ -25,52 +46,54 @@ def score_anomalies(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The score adds up, in bits, how much more surprising than usual each aspect is. The trips are
     read twice, so pass a stored table such as silver.
     """
-    aspects = _aspects()
-    cells = {f"_{name}": F.struct(_code(*given), _code(*value)) for name, (given, value) in aspects.items()}
-    described = with_districts(trips, zones, "pickup", "dropoff").withColumns(cells)
-    surprises = materialize(_surprises(described.unpivot([], list(cells), "aspect", "cell")), "surprises")
-    for name, cell in zip(aspects, cells):
-        known = surprises.where(F.col("aspect") == cell).select("given", "value", F.col("excess").alias(name))
-        matches = [F.col(f"{cell}.col1") == F.col("given"), F.col(f"{cell}.col2") == F.col("value")]
-        described = described.join(known, matches, "left").drop("given", "value")
-
-    oddest = F.greatest(*(F.struct(F.col(n).alias("bits"), F.lit(n).alias("name")) for n in aspects))
+    described = _with_features(trips, zones)
+    surprises = broadcast_if_small(materialize(_surprises(described), "surprises"))
+    for name, aspect in ASPECTS.items():
+        known = surprises.where(F.col("aspect") == name).select("given", "value", "excess")
+        cell = {"given": fingerprint(aspect.given), "value": fingerprint(aspect.judged)}
+        described = described.withColumns(cell).join(known.toDF(*cell, name), list(cell), "left")
+
+    by_bits = (F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in ASPECTS)
     scored = described.select(
         *trips.columns,
-        F.round(sum(map(F.col, aspects)), 2).alias("anomaly_score"),
-        oddest["name"].alias("oddest_aspect"),
+        (F.rint(sum(map(F.col, ASPECTS)) * 100) / 100).alias("anomaly_score"),
+        F.greatest(*by_bits)["name"].alias("oddest_aspect"),
     )
     return _with_rank(materialize(scored, "scored-trips"))
 
 
-def _aspects() -> dict[str, tuple[list[Column | str], list[Column | str]]]:
-    """For each aspect, the circumstances and the value that is judged in them."""
-    miles, fare = F.col("trip_distance"), F.col("fare_amount")
+def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    tip_share = F.try_divide("tip_amount", "fare_amount")
     unexplained = from_cents(to_cents("total_amount") - added_cents(*CHARGES))
-    tip_share = F.try_divide("tip_amount", fare)
     fees = ("tolls_amount", "congestion_surcharge", "airport_fee")
-    return {
-        "route": ([ORIGIN], ["dropoff_district"]),
-        "time": (["pickup_district", is_weekend()], [F.hour(PICKUP)]),
-        "distance": ([ORIGIN, DESTINATION], [log_band(miles, 1)]),
-        "duration": ([log_band(miles, 2), period_start()], [log_band(duration_seconds(), 1)]),
-        "fare": ([log_band(miles, 2), "rate_code"], [log_band(fare, 2)]),
-        "tip": (["payment_type"], [F.signum(tip_share), log_band(tip_share, 1)]),
-        "fees": (["pickup_district", "dropoff_district"], [F.signum(fee) for fee in fees]),
-        "total": ([F.lit(0)], [F.signum(unexplained), log_band(F.abs(unexplained), 1)]),
-    }
-
-
-def _code(*parts: Column | str) -> Column:
-    return F.xxhash64(*parts, *map(F.isnull, parts))
+    return with_districts(trips, zones, "pickup", "dropoff").withColumns(
+        {
+            "pickup_hour": pickup_hour(),
+            "period_start": period_start(),
+            "weekend": is_weekend(),
+            "rough_miles": log_band(F.col("trip_distance"), 1),
+            "miles_band": log_band(F.col("trip_distance"), 2),
+            "rough_seconds": log_band(duration_seconds(), 1),
+            "fare_band": log_band(F.col("fare_amount"), 2),
+            "tip_sign": F.signum(tip_share),
+            "tip_band": log_band(tip_share, 1),
+            "fee_signs": F.struct(*map(F.signum, fees)),
+            "gap_sign": F.signum(unexplained),
+            "gap_band": log_band(F.abs(unexplained), 1),
+        }
+    )
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
+def _surprises(described: DataFrame) -> DataFrame:
     """Per aspect, circumstance and value: the bits by which it is more surprising than usual.
 
-    A trip is left out of its own counts, or a one-off would vouch for itself.
+    A trip is left out of its own counts, or a one-off would vouch for itself. The windows run
+    over the histograms' cells, whose number the routes and bands bound.
     """
-    cells = observations.selectExpr("aspect", "cell.col1 AS given", "cell.col2 AS value")
+    cells = [
+        F.struct(fingerprint(given).alias("given"), fingerprint(judged).alias("value")).alias(name)
+        for name, (judged, given) in ASPECTS.items()
+    ]
     count = F.col("count")
 
     def total(amount: Column, *keys: str) -> Column:
@@ -80,7 +103,8 @@ def _surprises(observations: DataFrame) -> DataFrame:
     chance = (count - 1 + _PRIOR_TRIPS * overall) / (total(count, "given") - 1 + _PRIOR_TRIPS)
     excess = F.col("bits") - total(count * F.col("bits")) / total(count)
     return (
-        cells.groupBy("aspect", "given", "value")
+        described.unpivot([], cells, "aspect", "cell")
+        .groupBy("aspect", "cell.given", "cell.value")
         .count()
         .withColumn("bits", -F.log2(chance))
         .select("aspect", "given", "value", F.greatest(excess, F.lit(0.0)).alias("excess"))
@@ -91,6 +115,5 @@ def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank without sorting the trips: scores in hundredths of a bit take few distinct values."""
     higher = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
     ranks = scored.groupBy("anomaly_score").count().withColumn("anomaly_rank", higher + 1)
-    return scored.join(materialize(ranks, "score-ranks"), "anomaly_score").select(
-        *scored.columns, "anomaly_rank"
-    )
+    ranks = broadcast_if_small(materialize(ranks, "score-ranks"))
+    return scored.join(ranks, "anomaly_score").select(*scored.columns, "anomaly_rank")

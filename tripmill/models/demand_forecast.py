@@ -39,7 +39,8 @@ def forecast_zone_demand(
         .groupBy(ORIGIN, hour_start(PICKUP).alias("hour_start"))
         .agg(F.count("*").alias("actual_trips"))
     )
-    every_hour = F.sequence(local_time(month.start), local_time(month.end) - minutes(60), minutes(60))
+    hour = minutes(60)
+    every_hour = F.sequence(local_time(month.start), local_time(month.end) - hour, hour)
     is_training = F.col("hour_start") < local_time(forecast_from)
 
     def in_training(name: str) -> Column:

@@ -34,6 +34,7 @@ def against_median(
     The medians come from sketches and lie within 0.01% of the true middle rank.
     """
     usual = training.agg(F.percentile_approx(target, 0.5)).scalar()
-    errors = (F.percentile_approx(F.abs(target - guess), 0.5) for guess in (F.col(predicted), usual))
+    guesses = F.col(predicted), usual
+    errors = (F.percentile_approx(F.abs(target - guess), 0.5) for guess in guesses)
     metric = f"median absolute error of {predicted}"
     return Scored(predictions, metric, *predictions.agg(*errors).first()).report()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import local_time
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.zones import TRIP_ENDS
 from tripmill.schema import PICKUP
 
@@ -25,9 +26,20 @@ def known_rate_code() -> Column:
     return F.when(F.col("rate_code").between(1, 6), F.col("rate_code"))
 
 
+def category(*parts: Column | str) -> Column:
+    """A factor made of one or more values, in which null is a level like any other."""
+    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
+    return F.concat_ws("|", F.lit(""), *(F.coalesce(c.cast("string"), F.lit("?")) for c in columns))
+
+
+def log_band(value: Column, per_doubling: int) -> Column:
+    """The number of a band that widens with the value; null unless the value is positive."""
+    return F.floor(F.log2(value) * per_doubling)
+
+
 def with_districts(rows: DataFrame, zones: DataFrame, *ends: str) -> DataFrame:
     """Add `pickup_district` or `dropoff_district`: the zone's borough and service area."""
-    district = F.concat_ws(" / ", "borough", "service_zone")
+    zones, district = broadcast_if_small(zones), F.concat_ws(" / ", "borough", "service_zone")
     for end in ends:
         districts = zones.select("locationid", district).toDF(TRIP_ENDS[end], f"{end}_district")
         rows = rows.join(districts, TRIP_ENDS[end], "left")

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from tripmill.functions.money import added_cents, from_cents
 from tripmill.functions.trips import CARD, CASH, PAYMENT_LABELS, UNKNOWN_PAYMENT, duration_seconds
 from tripmill.models.evaluation import Scored, against_median
-from tripmill.models.features import is_weekend, known_rate_code, picked_up_before, with_districts
-from tripmill.models.regression import FactorModel, category, log_band
+from tripmill.models.features import (
+    category,
+    is_weekend,
+    known_rate_code,
+    log_band,
+    picked_up_before,
+    with_districts,
+)
+from tripmill.models.regression import FactorModel
 from tripmill.operators.cleaning import fails
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.quantiles import exact_quantiles, percentile
 from tripmill.schema import CHARGES, DESTINATION, ORIGIN, PICKUP
 from tripmill.sources.scratch import materialize
@@ -24,7 +32,8 @@ from tripmill.sources.scratch import materialize
 PLAUSIBLE_SECONDS = (30, 3 * 3600)
 PLAUSIBLE_MILES = (0.01, 100)
 
-_DEFAULT_SECONDS = 600
+# Predicted when there is no trip to learn from.
+_DEFAULT_LOG_SECONDS = math.log(600)
 _ALL_TRIPS = "all"
 
 
@@ -45,7 +54,7 @@ def predict_duration(trips: DataFrame, zones: DataFrame, held_out_from: date) ->
     seconds, is_training = duration_seconds(), picked_up_before(held_out_from)
     located = with_districts(trips, zones, "pickup", "dropoff")
     examples = located.where(is_training & seconds.between(*PLAUSIBLE_SECONDS))
-    model = FactorModel.fit(examples, factors, F.log(seconds), "gaussian", math.log(_DEFAULT_SECONDS))
+    model = FactorModel.fit(examples, factors, F.log(seconds), "gaussian", _DEFAULT_LOG_SECONDS)
     predictions = model.predict(located.where(~is_training)).select(
         *trips.columns, F.exp("prediction").alias("predicted_seconds")
     )
@@ -69,14 +78,17 @@ def predict_card_tip(
     examples = segmented.where(is_training & (bill > 0)).withColumn(
         "segment", F.explode(F.array("segment", F.lit(_ALL_TRIPS)))
     )
-    shares = exact_quantiles(examples, ["segment"], F.round(tip / bill, 4), {"share": percentile(50)})
+    median = {"share": percentile(50)}
+    shares = exact_quantiles(examples, ["segment"], F.round(tip / bill, 4), median)
     shares = materialize(shares, "tip-shares")
     overall = shares.where(F.col("segment") == _ALL_TRIPS).first()
+    reliable = broadcast_if_small(shares.where(F.col("value_count") >= min_trips))
     share = F.coalesce("share", F.lit(overall.share if overall else 0.0))
+    expected = F.round(F.greatest(bill, F.lit(0)) * share, 2)
     predictions = (
         segmented.where(~is_training)
-        .join(shares.where(F.col("value_count") >= min_trips), "segment", "left")
-        .select(*trips.columns, F.round(F.greatest(bill, F.lit(0)) * share, 2).alias("predicted_tip"))
+        .join(reliable, "segment", "left")
+        .select(*trips.columns, expected.alias("predicted_tip"))
     )
     return against_median(predictions, "predicted_tip", tip, tipped.where(is_training))
 
@@ -98,7 +110,8 @@ def infer_cash_payment(trips: DataFrame, zones: DataFrame, held_out_from: date)
         "rate": category(known_rate_code()),
     }
     located = with_districts(trips, zones, "pickup", "dropoff")
-    model = FactorModel.fit(located.where(labelled & is_training), factors, paid_cash, "binomial", 0.5)
+    examples = located.where(labelled & is_training)
+    model = FactorModel.fit(examples, factors, paid_cash, "binomial", 0.5)
     predictions = model.predict(located.where(unlabelled | (labelled & ~is_training))).select(
         *trips.columns, F.col("prediction").alias("cash_probability")
     )

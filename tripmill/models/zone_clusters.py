@@ -21,16 +21,16 @@ def cluster_zones_by_demand(
 
     A cluster is named by its smallest location, and `distance` is that to the cluster's mean.
     """
-    counts = (
+    shares = (F.count_if(F.col("hour") == hour) / F.count("*") for hour in _HOURS)
+    profiles = (
         trips.where(F.col(ORIGIN).isNotNull())
         .select(ORIGIN, F.hour(PICKUP).alias("hour"))
         .groupBy(ORIGIN)
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.array(*(F.count_if(F.col("hour") == h) / F.count("*") for h in _HOURS)).alias("profile"),
-        )
+        .agg(F.count("*").alias("trip_count"), F.array(*shares).alias("profile"))
+        .where(F.col("trip_count") >= min_trips)
     )
-    profiles = materialize(counts.where(F.col("trip_count") >= min_trips).orderBy(ORIGIN), "profiles")
+    # K-means draws its starting points by position, so a fixed order makes it repeatable.
+    profiles = materialize(profiles.orderBy(ORIGIN), "profiles")
     if profiles.select("profile").distinct().count() <= clusters:
         assigned = profiles.withColumn("prediction", F.col("profile"))
     else:

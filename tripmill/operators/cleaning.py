@@ -1,6 +1,7 @@
 """What makes a trip clean: picked up in a wanted month, valid, and counted once."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ TRIP_RULES: Rules = {
 
 def in_months(months: Iterable[Month]) -> Column:
     """Whether pickup lies in one of the months, as ranges that can be pushed to the scan."""
-    ranges = (
-        f"{PICKUP} >= TIMESTAMP_NTZ '{month.start}' AND {PICKUP} < TIMESTAMP_NTZ '{month.end}'"
-        for month in months
-    )
-    return F.expr(" OR ".join(ranges) or "false")
+    return _picked_up_within((month.start, month.end) for month in months)
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Like `in_months` for single days; consecutive ones share a range."""
+    starts = set(days)
+    ends = {day + timedelta(days=1) for day in starts}
+    return _picked_up_within(zip(sorted(starts - ends), sorted(ends - starts)))
 
 
 def is_valid(rules: Rules = TRIP_RULES) -> Column:
@@ -78,3 +82,11 @@ def earliest_copies(rows: DataFrame) -> DataFrame:
     metadata = [*lineage, *(name for name in rows.columns if name not in identity + lineage)]
     first = rows.groupBy(identity).agg(F.min(F.struct(*metadata)).alias("_first"))
     return first.select(*identity, "_first.*").select(rows.columns)
+
+
+def _picked_up_within(ranges: Iterable[tuple[date, date]]) -> Column:
+    tests = (
+        f"{PICKUP} >= TIMESTAMP_NTZ '{start}' AND {PICKUP} < TIMESTAMP_NTZ '{end}'"
+        for start, end in ranges
+    )
+    return F.expr(" OR ".join(tests) or "false")

@@ -86,7 +86,9 @@ class _Search(NamedTuple):
         )
         at_home = F.col("community") == F.col("home")
         weight, degree, size = (F.col(n) / self.total_degree for n in ("weight", "degree", "size"))
-        pull = weight - degree * F.when(at_home, size - degree).otherwise(size)
+        # A whole community takes its inner links along, so nothing holds it back.
+        home_pull = weight - degree * (size - degree) if unit == "node" else F.lit(0.0)
+        pull = F.when(at_home, home_pull).otherwise(weight - degree * size)
         option = F.struct(pull.alias("pull"), F.struct("size", "community").alias("rank"))
         best, stay = F.max(option), F.max(F.when(at_home, option))
         moves = materialize(

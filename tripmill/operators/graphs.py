@@ -1,4 +1,4 @@
-"""PageRank and shortest paths as repeated joins over an edge table (`src`, `dst`, `weight`)."""
+"""PageRank, shortest paths and chains as repeated joins. Edges are `src`, `dst` and `weight`."""
 
 from itertools import count
 
@@ -9,6 +9,7 @@ from tripmill.operators.joins import union_all
 from tripmill.sources.scratch import materialize
 
 _STEPS_BETWEEN_CHECKS = 8
+_HOPS_BETWEEN_CHECKS = 4
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -53,37 +54,66 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             "sum(score)", "sum(if(is_dead_end, 0, score))", "sum(abs(score - previous))"
         ).first()
         if 2 * change / total * damping <= tolerance * (1 - damping):
-            return nodes.join(scores.selectExpr("src AS node", f"score / {total}D AS score"), "node")
+            normalized = scores.selectExpr("src AS node", f"score / {total}D AS score")
+            return nodes.join(normalized, "node")
         # Rescale so that as much jumps off as the steps put back.
-        scores = scores.withColumn("score", F.col("score") * (node_count / (total - damping * moving)))
+        scale = node_count / (total - damping * moving)
+        scores = scores.withColumn("score", F.col("score") * scale)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For each two connected nodes: the least `distance`, the fewest `hops` that achieve it, and
-    the weight of their `direct` edge. Weights must not be negative.
+    """Each two connected nodes with their least `distance`. Weights must not be negative.
 
-    Pass n extends only the paths that pass n - 1 improved, so they all have n - 1 hops.
+    `hops` is the fewest edges that achieve that distance, and `direct` the weight of the pair's
+    own edge, if it has one.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")), "edges")
-    onward = edges.selectExpr("src AS dst", "dst AS next", "weight")
+    # An edge without a weight leads nowhere, and so keeps a path beside its extensions.
+    stops = edges.selectExpr("dst AS via").distinct()
+    onward = union_all([edges.selectExpr("src AS via", "dst AS next", "weight"), stops])
     paths = edges.selectExpr("src", "dst", "weight AS distance", "1 AS hops", "weight AS direct")
-    for hops in count(1):
-        improved = paths.where(F.col("hops") == hops)
-        if improved.isEmpty():
+    for first in count(1, _HOPS_BETWEEN_CHECKS):
+        if paths.where(F.col("hops") == first).isEmpty():
             return paths
-        extended = (
-            improved.join(onward, "dst")
-            .where(F.col("src") != F.col("next"))
-            .selectExpr("src", "next AS dst", "distance + weight AS detour")
+        # Paths never change their source, so while the edges are broadcast one shuffle serves all.
+        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "src")
+        for hops in range(first, first + _HOPS_BETWEEN_CHECKS):
+            paths = _extend(paths, onward, hops)
+        paths = materialize(paths, "paths")
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Each `node` with the `head` of its chain and its `steps` from there.
+
+    `links` names each node's `previous` one, null for a head. It must hold no cycle. Every pass
+    doubles how far back a node can see, so a chain of a thousand takes ten joins.
+    """
+    chains = links.selectExpr(
+        "node", "coalesce(previous, node) AS head", "if(previous IS NULL, 0, 1) AS steps"
+    )
+    for doublings in count():
+        chains = materialize(chains, "chains")
+        if chains.where(F.col("steps") == 2**doublings).isEmpty():
+            return chains
+        chains = chains.join(chains.toDF("head", "further", "more"), "head").selectExpr(
+            "node", "further AS head", "steps + more AS steps"
         )
-        known, detour = F.min("distance"), F.min("detour")
-        stays = known <= F.coalesce(detour, known)
-        merged = union_all([paths, extended]).groupBy("src", "dst")
-        paths = materialize(
-            merged.agg(
-                F.least(known, detour).alias("distance"),
-                F.when(stays, F.min("hops")).otherwise(hops + 1).alias("hops"),
-                F.min("direct").alias("direct"),
-            ),
-            "paths",
+
+
+def _extend(paths: DataFrame, onward: DataFrame, hops: int) -> DataFrame:
+    """Add an edge to the paths of `hops` hops, the only ones that the last pass has improved."""
+    frontier = F.when(F.col("hops") == hops, F.col("dst"))
+    known, known_hops, direct = (
+        F.expr(f"min(if(weight IS NULL, {name}, NULL))") for name in ("distance", "hops", "direct")
+    )
+    detour = F.expr("min(distance + weight)")
+    return (
+        paths.join(onward, frontier == F.col("via"), "left")
+        .where("src IS DISTINCT FROM next")
+        .groupBy("src", F.coalesce("next", "dst").alias("dst"))
+        .agg(
+            F.least(known, detour).alias("distance"),
+            F.when(known == F.least(known, detour), known_hops).otherwise(hops + 1).alias("hops"),
+            direct.alias("direct"),
         )
+    )

@@ -1,5 +1,7 @@
 """Inside a task: matching one day's freed cabs to its later pickups, on counts per cell."""
 
+from bisect import bisect_right
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,80 +16,85 @@ class Cells(NamedTuple):
     minute: np.ndarray
     cabs: np.ndarray
 
+    def at(self, indexes: np.ndarray, cabs: np.ndarray) -> "Cells":
+        """Some of the cells, with other numbers of cabs."""
+        return Cells(self.place[indexes], self.minute[indexes], cabs)
+
 
 def match_cabs(freed: Cells, pickups: Cells, drive: np.ndarray) -> np.ndarray:
     """A maximum matching, as three rows: index of the freed cell, of the pickup cell, and cabs.
 
-    Dispatching the nearest idle cab finds most of it and keeps empty drives short. Augmenting
-    paths then find the rest.
+    This is push-relabel in waves. An unserved pickup takes the cab of a pickup that is one
+    reassignment closer to an idle cab, which then does the same. The first wave simply dispatches
+    the nearest idle cabs, which finds most of the matching and keeps empty drives short.
     """
-    spare, unserved = freed.cabs.copy(), pickups.cabs.copy()
-    links = _dispatch_nearest(freed, pickups, drive, spare, unserved)
-    while (path := _augmenting_path(freed, pickups, drive, links, spare, unserved)) is not None:
-        givers, takers, undone = path
-        cabs = min(spare[givers[0]], unserved[takers[-1]], *links[2, undone])
-        spare[givers[0]] -= cabs
-        unserved[takers[-1]] -= cabs
-        links[2, undone] -= cabs
-        links = np.hstack([links[:, links[2] > 0], [givers, takers, [cabs] * len(givers)]])
-    return links
-
-
-def _dispatch_nearest(
-    freed: Cells, pickups: Cells, drive: np.ndarray, spare: np.ndarray, unserved: np.ndarray
+    idle, cells = len(pickups.cabs), np.arange(len(freed.cabs))
+    # Idle cabs are linked to an extra pickup that does not miss them.
+    links = np.array([cells, np.full_like(cells, idle), freed.cabs])
+    unserved = np.append(pickups.cabs, 0)
+    while True:
+        steps = _steps_to_idle_cab(freed, pickups, drive, links)
+        farthest = steps[(unserved > 0) & (steps < _NEVER)].max(initial=0)
+        if not farthest:
+            return links[:, links[1] != idle]
+        for step in range(farthest, 0, -1):
+            wanting = np.flatnonzero((unserved > 0) & (steps == step))
+            offered = np.flatnonzero(steps[links[1]] == step - 1)
+            offered = offered[np.argsort(links[0, offered], kind="stable")]
+            offers = freed.at(links[0, offered], links[2, offered])
+            offer, want, cabs = _dispatch(offers, pickups.at(wanting, unserved[wanting]), drive)
+            taken, takers = offered[offer], wanting[want]
+            np.subtract.at(links[2], taken, cabs)
+            np.subtract.at(unserved, takers, cabs)
+            np.add.at(unserved, links[1, taken], cabs)
+            links = np.hstack([links[:, links[2] > 0], [links[0, taken], takers, cabs]])
+
+
+def _steps_to_idle_cab(
+    freed: Cells, pickups: Cells, drive: np.ndarray, links: np.ndarray
 ) -> np.ndarray:
-    """Serve pickups in time order, each from the nearest place with a cab that can make it."""
-    bounds = np.searchsorted(freed.place, np.arange(len(drive) + 1))
-    oldest, ends = bounds[:-1].copy(), bounds[1:]
-    idle_since = np.where(oldest < ends, np.append(freed.minute, 0)[oldest], _NEVER)
-    links = []
-    for taker in np.argsort(pickups.minute, kind="stable"):
-        approach = drive[:, pickups.place[taker]]
-        while unserved[taker]:
-            in_time = idle_since + approach <= pickups.minute[taker]
-            place = np.where(in_time, approach, _NEVER).argmin()
-            if not in_time[place]:
-                break
-            giver = oldest[place]
-            cabs = min(spare[giver], unserved[taker])
-            links.append((giver, taker, cabs))
-            spare[giver] -= cabs
-            unserved[taker] -= cabs
-            if not spare[giver]:
-                oldest[place] += 1
-                idle_since[place] = freed.minute[giver + 1] if giver + 1 < ends[place] else _NEVER
-    return np.array(links, dtype=np.int64).reshape(-1, 3).T.copy()
-
-
-def _augmenting_path(
-    freed: Cells,
-    pickups: Cells,
-    drive: np.ndarray,
-    links: np.ndarray,
-    spare: np.ndarray,
-    unserved: np.ndarray,
-) -> tuple[list[int], list[int], list[int]] | None:
-    """A shortest chain of reassignments from a spare cab to an unserved pickup, if there is one.
+    """Per pickup cell, the fewest reassignments that would get it one more cab.
 
     A cab that can reach a pickup can reach any later one at that place, so each level of the
-    search looks only at the latest pickup per place.
+    search needs only the earliest cab per place.
     """
-    wanted_by = np.full(len(spare), -1)
-    robbed_by = np.full(len(unserved), -1)
-    frontier = unserved.nonzero()[0]
-    while len(frontier):
-        latest = frontier[np.append(np.diff(pickups.place[frontier]) != 0, True)]
-        deadlines = pickups.minute[latest] - drive[:, pickups.place[latest]]
-        reached = (wanted_by < 0) & (freed.minute <= deadlines.max(axis=1)[freed.place])
-        wanted_by[reached] = latest[deadlines.argmax(axis=1)][freed.place[reached]]
-        if (found := (reached & (spare > 0)).nonzero()[0]).size:
-            givers, undone = [found[0]], []
-            while (link := robbed_by[wanted_by[givers[-1]]]) >= 0:
-                undone.append(link)
-                givers.append(links[0, link])
-            return givers, wanted_by[givers].tolist(), undone
-        used = reached[links[0]].nonzero()[0]
-        used = used[(robbed_by[links[1, used]] < 0) & (unserved[links[1, used]] == 0)]
-        robbed_by[links[1, used]] = used
-        frontier = np.sort(links[1, used])
-    return None
+    steps = np.append(np.full(len(pickups.cabs), _NEVER), 0)
+    for step in count(1):
+        givers = links[0, steps[links[1]] == step - 1]
+        if not len(givers):
+            return steps
+        earliest = np.full(len(drive), _NEVER)
+        np.minimum.at(earliest, freed.place[givers], freed.minute[givers])
+        arrival = (earliest[:, None] + drive).min(axis=0)
+        reached = np.flatnonzero(pickups.minute >= arrival[pickups.place])
+        steps[reached] = np.minimum(steps[reached], step)
+
+
+def _dispatch(offers: Cells, wants: Cells, drive: np.ndarray) -> np.ndarray:
+    """Serve pickups in time order, each from the nearest place with a cab that can make it.
+
+    Of those cabs the one freed last goes, because the others can reach more.
+    """
+    freed_at, spare = offers.minute.tolist(), offers.cabs.tolist()
+    bounds = np.searchsorted(offers.place, np.arange(len(drive) + 1))
+    queues = [list(range(start, end)) for start, end in pairwise(bounds)]
+    earliest = np.array([freed_at[queue[0]] if queue else _NEVER for queue in queues])
+    approaches, links = drive.T.copy(), []
+    for want in np.argsort(wants.minute, kind="stable").tolist():
+        approach, missing = approaches[wants.place[want]], int(wants.cabs[want])
+        leave_by = wants.minute[want] - approach
+        while missing:
+            place = np.where(earliest <= leave_by, approach, _NEVER).argmin()
+            queue = queues[place]
+            in_time = bisect_right(queue, int(leave_by[place]), key=freed_at.__getitem__)
+            if not in_time:
+                break
+            offer = queue[in_time - 1]
+            cabs = min(spare[offer], missing)
+            links.append((offer, want, cabs))
+            spare[offer] -= cabs
+            missing -= cabs
+            if not spare[offer]:
+                del queue[in_time - 1]
+                earliest[place] = freed_at[queue[0]] if queue else _NEVER
+    return np.array(links, dtype=np.int64).reshape(-1, 3).T

@@ -1,16 +1,29 @@
-"""Joins and unions on columns in which null is an ordinary value.
-
-Nothing in this package forces a broadcast. Spark broadcasts a side whose file size or measured
-shuffle size is under `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles both sides
-and splits hot keys adaptively.
-"""
+"""Joins and unions: lookups broadcast behind a size check, and keys for which null is a value."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.sources.folders import Folder
+
+BROADCAST_BYTES = 4 << 20
+_BROADCAST_FILES = 64
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast if the files behind it are small. It must not outgrow them.
+
+    Trips then stay where they are, so a busy key costs nothing, also where automatic broadcasts
+    are switched off. A larger lookup is left to Spark, which shuffles and splits hot keys.
+    """
+    files = [Folder(lookup.sparkSession, unquote(uri)) for uri in lookup.inputFiles()]
+    if 0 < len(files) <= _BROADCAST_FILES and sum(map(Folder.size_bytes, files)) <= max_bytes:
+        return F.broadcast(lookup)
+    return lookup
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

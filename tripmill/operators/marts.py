@@ -1,13 +1,14 @@
 """The four gold aggregates, and the dashboard data that is read from them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_label
-from tripmill.functions.trips import measures, payment_type_label, pickup_hour, trip_date
+from tripmill.functions.measures import measure_parts, measures, measures_from_parts
+from tripmill.functions.trips import payment_type_label, pickup_hour, trip_date
 from tripmill.operators.joins import union_all
 
 TOP_ZONE_COUNT = 10
@@ -23,10 +24,20 @@ class Mart:
     preview_rows: int
     ranked_by: str | None = None
 
+    @property
+    def daily_keys(self) -> tuple[str, ...]:
+        """The keys and the date, by which `daily_totals` groups trips for this table."""
+        return tuple(sorted({"trip_date", *self.keys}))
+
     def aggregate(self, trips: DataFrame) -> DataFrame:
         """Compute the table from clean trips, batch or streaming."""
         return _with_keys(trips).groupBy(*self.keys).agg(*measures(*self.measures))
 
+    def roll_up(self, totals: DataFrame) -> DataFrame:
+        """Compute the table from `daily_totals`."""
+        own = totals.where(F.col("grain") == ",".join(self.daily_keys))
+        return own.groupBy(*self.keys).agg(*measures_from_parts(*self.measures))
+
     def order(self) -> list[Column]:
         """The total order of presentation: the ranking measure, if any, then the keys."""
         ranking = [F.desc_nulls_last(self.ranked_by)] if self.ranked_by else []
@@ -57,15 +68,27 @@ PAYMENT_TYPE_BREAKDOWN = Mart(
     ranked_by="trip_count",
 )
 MARTS = (DAILY_SUMMARY, REVENUE_BY_ZONE, HOURLY_PATTERNS, PAYMENT_TYPE_BREAKDOWN)
-ALL_KEYS = tuple(key for mart in MARTS for key in mart.keys)
-ALL_MEASURES = tuple(dict.fromkeys(name for mart in MARTS for name in mart.measures))
 
 
-def aggregate_together(trips: DataFrame) -> DataFrame:
-    """The rows of all marts from one scan and one shuffle, told apart by `gold_table`."""
-    table = F.coalesce(*(F.when(F.grouping(mart.keys[0]) == 0, mart.name) for mart in MARTS))
-    grouped = _with_keys(trips).groupingSets([mart.keys for mart in MARTS], *ALL_KEYS)
-    return grouped.agg(table.alias("gold_table"), *measures(*ALL_MEASURES))
+def daily_totals(trips: DataFrame, marts: Iterable[Mart] = MARTS) -> DataFrame:
+    """The sums behind all the marts per day, from one scan and one shuffle.
+
+    These few hundred rows a day add up exactly, so a day that changes can be recomputed alone.
+    `grain` lists the keys that a row is grouped by.
+    """
+    grains = sorted({mart.daily_keys for mart in marts})
+    keys = sorted({key for grain in grains for key in grain})
+    grain = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys))
+    grouped = _with_keys(trips).groupingSets(grains, *keys)
+    return grouped.agg(grain.alias("grain"), *measure_parts())
+
+
+def stacked(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """The four gold tables as one, told apart by `gold_table`; columns they lack are null."""
+    keys = [key for mart in MARTS for key in mart.keys]
+    figures = dict.fromkeys(name for mart in MARTS for name in mart.measures)
+    rows = union_all(rows.withColumn("gold_table", F.lit(name)) for name, rows in gold.items())
+    return rows.select("gold_table", *keys, *figures)
 
 
 def top_zones(revenue_by_zone: DataFrame, count: int = TOP_ZONE_COUNT) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import union_all
+from tripmill.operators.joins import broadcast_if_small, null_safe_join, union_all
 from tripmill.schema import DESTINATION, ORIGIN, PICKUP, ZONE_ATTRIBUTES
 
 TRIP_ENDS = {"pickup": ORIGIN, "dropoff": DESTINATION}
@@ -21,6 +21,7 @@ def with_zone_names(
     trips: DataFrame, zones: DataFrame, ends: Iterable[str] = TRIP_ENDS
 ) -> DataFrame:
     """Add borough and zone for the given ends. A null or unlisted id gives null names."""
+    zones = broadcast_if_small(zones)
     for end in ends:
         trips = trips.join(zone_role(zones, end), TRIP_ENDS[end], "left")
     return trips
@@ -61,13 +62,21 @@ def zone_history(zones: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def with_pickup_names_as_of(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the pickup borough and zone that applied when each trip began."""
+    """Add the pickup borough and zone that applied when each trip began, and their `valid_from`."""
     pickup, start, end = F.col(PICKUP), F.col("valid_from"), F.col("valid_to")
     applies = [
         F.col(ORIGIN) == F.col("locationid"),
         start.isNull() | (start <= pickup),
         end.isNull() | (pickup < end),
     ]
-    return trips.join(history, applies, "left").select(
-        *trips.columns, F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")
-    )
+    names = F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")
+    dated = trips.join(broadcast_if_small(history), applies, "left")
+    return dated.select(*trips.columns, *names, "valid_from")
+
+
+def pickups_per_version(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """`zone_history` with the `trip_count` picked up while each version applied."""
+    dated = with_pickup_names_as_of(trips, history)
+    counts = dated.groupBy(F.col(ORIGIN).alias("locationid"), "valid_from").count()
+    counted = null_safe_join(history, counts, ["locationid", "valid_from"], "left")
+    return counted.select(*history.columns, F.coalesce("count", F.lit(0)).alias("trip_count"))

@@ -1,25 +1,26 @@
-"""The whole job: monthly source rows through landing, bronze, silver and gold."""
+"""The whole job: monthly source rows through landing, bronze, silver and gold.
+
+`run_all_layers` rebuilds silver and gold from all of bronze. `update_all_layers` ends with the
+same tables, but reads only the rows and days that are new.
+"""
 
 import logging
 import time
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import exact_sum, exact_sum_or_zero
 from tripmill.months import Month
-from tripmill.operators.joins import union_all
-from tripmill.plans.gold import Gold
-from tripmill.plans.silver import Silver, rebuild_silver
+from tripmill.operators.cleaning import Rules
+from tripmill.plans.lake import Lake
+from tripmill.plans.silver import rebuild_silver
+from tripmill.plans.silver_updates import backfill_month, merge_new_rows
 from tripmill.plans.zone_lookup import store_zones
-from tripmill.schema import ADDED, PICKUP, SOURCE_MONTH
+from tripmill.schema import ADDED, SOURCE_MONTH, schema_changes
 from tripmill.sources.folders import Folder
-from tripmill.sources.landing import DAY_KEY, Landing
-from tripmill.sources.tables import Table
-from tripmill.streaming.bronze import Bronze
-from tripmill.streaming.files import AppendOnlyTable
+from tripmill.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
@@ -33,27 +34,12 @@ class StageFailedError(RuntimeError):
     """A stage failed on every attempt, so the stages after it were not started."""
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The stored layers."""
-
-    landing: Landing
-    bronze: Bronze
-    zones: Table
-    silver: Silver
-    gold: Gold
+class LandingReport(NamedTuple):
+    """What the landing folder holds."""
 
-    @classmethod
-    def at(cls, root: Folder, evolve_schema: bool = False) -> "Lake":
-        """The standard layout under one root folder."""
-        log_table = AppendOnlyTable(root / "bronze" / "trips", root / "checkpoints" / "bronze")
-        return cls(
-            landing=Landing(root / "landing"),
-            bronze=Bronze(root / "landing", log_table, evolve_schema),
-            zones=Table(root / "silver" / "zones"),
-            silver=Silver(root / "silver" / "trips"),
-            gold=Gold(root / "gold"),
-        )
+    row_count: int
+    day_count: int
+    file_count: int
 
 
 def run_all_layers(
@@ -83,16 +69,39 @@ def run_all_layers(
     return lake
 
 
+def update_all_layers(
+    source: DataFrame,
+    root: Folder,
+    add_months: Collection[Month] = (),
+    evolve_schema: bool = False,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+) -> Lake:
+    """Carry a new delivery through a lake that `run_all_layers` has built.
+
+    Silver keeps its months, rules and zone lookup, and comes to cover `add_months` as well.
+    """
+    lake = Lake.at(root, evolve_schema)
+    months = {*lake.silver.built().months, *add_months}
+    stages = {
+        "landing": lambda: land(source, lake.landing),
+        "bronze": lake.bronze.ingest,
+        "silver": lambda: _catch_up(lake, months),
+        "gold": lambda: lake.gold.refresh(lake.silver),
+    }
+    run_stages(stages, delay_seconds=retry_delay_seconds)
+    return lake
+
+
 def layer_stages(
     source: DataFrame, zones: DataFrame, lake: Lake, months: Collection[Month]
 ) -> Stages:
-    """The stages of the job. They talk to each other only through storage."""
+    """The stages of a full run. They talk to each other only through storage."""
     return {
         "landing": lambda: land(source, lake.landing),
         "bronze": lake.bronze.ingest,
         "zones": lambda: store_zones(zones, lake.zones),
         "silver": lambda: clean(lake, months),
-        "gold": lambda: lake.gold.rebuild(lake.silver.read()),
+        "gold": lambda: lake.gold.refresh(lake.silver, everything=True),
     }
 
 
@@ -112,45 +121,32 @@ def run_stages(
                 time.sleep(delay_seconds)
 
 
-def land(source: DataFrame, landing: Landing, replace: bool = False) -> DataFrame:
-    """Land source rows, then log and return the files, rows and amount of every landed day."""
+def land(source: DataFrame, landing: Landing, replace: bool = False) -> LandingReport:
+    """Land source rows, and log the rows and files of every landed day."""
     landing.write(source, replace)
-    days = landing.day_totals()
-    found = days.orderBy(*DAY_KEY).collect()
-    for day in found:
-        log.info("Landed %s %s: %d rows", day.source_month, day.pickup_date, day.row_count)
-    rows, files = (sum(day[name] for day in found) for name in ("row_count", "file_count"))
-    log.info("landing holds %d rows of %d days in %d files", rows, len(found), files)
-    return days
+    days = landing.day_sizes().collect()
+    for day in sorted(days, key=lambda day: (day.source_month, str(day.pickup_date))):
+        log.info("Landed %s %s: %d rows in %d files", *day)
+    report = LandingReport(
+        sum(day.row_count for day in days), len(days), sum(day.file_count for day in days)
+    )
+    log.info("landing holds %d rows of %d days in %d files", *report)
+    return report
 
 
-def clean(lake: Lake, months: Collection[Month]) -> None:
+def clean(lake: Lake, months: Collection[Month], rules: Rules | None = None) -> None:
     """Rebuild the lake's silver table from its bronze table and its stored zone lookup."""
     allow = [ADDED] if lake.bronze.evolve_schema else []
-    rebuild_silver(lake.bronze.read(), lake.zones.read(), lake.silver, months, allow)
-
-
-def layer_totals(lake: Lake) -> DataFrame:
-    """Per stored table: its rows, the trips that they cover and those trips' billed amount."""
-
-    def totals(name: str, rows: DataFrame, trips: str, amount: str) -> DataFrame:
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(F.expr(trips)), F.lit(0)).alias("trip_count"),
-            exact_sum_or_zero(amount).alias("amount_sum"),
-        )
-
-    silver, gold = lake.silver.read(), lake.gold.read()
-    facts = {"landing": lake.landing.read(), "bronze": lake.bronze.read(), "silver": silver}
-    # The hourly table has no revenue of its own, so that of its hours comes from silver.
-    hourly_revenue = silver.groupBy(F.hour(PICKUP).alias("pickup_hour")).agg(
-        exact_sum("total_amount").alias("total_revenue")
-    )
-    gold["hourly_patterns"] = gold["hourly_patterns"].join(hourly_revenue, "pickup_hour", "left")
-    return union_all(
-        [
-            *(totals(name, rows, "1", "total_amount") for name, rows in facts.items()),
-            *(totals(name, rows, "trip_count", "total_revenue") for name, rows in gold.items()),
-        ]
-    )
+    rebuild_silver(lake.bronze.read(), lake.zones.read(), lake.silver, months, allow, rules)
+
+
+def _catch_up(lake: Lake, months: Collection[Month]) -> None:
+    bronze, zones, silver = lake.bronze.read(), lake.zones.read(), lake.silver
+    changes = schema_changes(silver.read().schema, bronze.schema)
+    # A new column is part of every trip's identity, so it takes a rebuild.
+    if any(change.change == ADDED for change in changes):
+        clean(lake, months)
+        return
+    merge_new_rows(bronze, zones, silver)
+    for month in sorted(set(months) - set(silver.built().months)):
+        backfill_month(bronze, zones, silver, month)

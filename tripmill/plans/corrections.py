@@ -1,22 +1,17 @@
-"""Corrected trip records.
-
-A correction repeats a ride with other amounts, so exact deduplication keeps it beside the record
-that it was meant to replace. Here the version that was first seen last is the current one.
-"""
+"""The stored table of ride versions, in which a correction replaces the record before it."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmill.functions.trips import trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import passing_rows
-from tripmill.operators.joins import null_safe_join
-from tripmill.schema import INGESTED_AT, RIDE, business_columns
+from tripmill.operators.versions import ride_versions
+from tripmill.schema import INGESTED_AT, business_columns
 from tripmill.sources.folders import Folder
-from tripmill.sources.tables import DailyTable
+from tripmill.sources.tables import DailyTable, distinct_days
 
 
 @dataclass(frozen=True)
@@ -40,33 +35,11 @@ class RideVersions:
 
     def upsert(self, bronze: DataFrame, months: Iterable[Month]) -> None:
         """Take in some bronze rows. Neither the order of deliveries nor repeats matter."""
-        trip = business_columns(bronze)
-        rows = passing_rows(bronze, months).select(*trip, F.col(INGESTED_AT).alias("first_seen"))
+        rows = passing_rows(bronze, months).select(*business_columns(bronze), INGESTED_AT)
         if not self.table.exists():
-            self.table.replace(_resolve(rows, trip))
+            self.table.replace(ride_versions(rows).select("*", trip_date()))
             return
-        days = rows.agg(F.collect_set(trip_date())).first()[0]
-        stored = self.table.read_days(days).select(rows.columns)
-        self.table.replace_days(_resolve(stored.unionByName(rows), trip), days)
-
-
-def _resolve(rows: DataFrame, trip: list[str]) -> DataFrame:
-    """Flag the current versions. Aggregates, unlike a window, cope with a huge ride."""
-    versions = rows.groupBy(trip).agg(F.min("first_seen").alias("first_seen"))
-    corrected_rides = (
-        versions.groupBy(*RIDE, "first_seen")
-        .count()
-        .groupBy(*RIDE)
-        .agg(
-            F.max("first_seen").alias("latest"),
-            (F.sum("count") - F.max_by("count", "first_seen")).alias("superseded"),
-        )
-        .where(F.col("superseded") > 0)
-    )
-    return null_safe_join(versions, corrected_rides, RIDE, "left").select(
-        *trip,
-        "first_seen",
-        F.coalesce("superseded", F.lit(0)).alias("superseded"),
-        (F.col("first_seen") == F.coalesce("latest", "first_seen")).alias("is_current"),
-        trip_date(),
-    )
+        days = distinct_days(rows, trip_date())
+        stored = self.table.read_days(days).withColumnRenamed("first_seen", INGESTED_AT)
+        versions = ride_versions(stored.select(rows.columns).unionByName(rows))
+        self.table.replace_days(versions.select("*", trip_date()), days)

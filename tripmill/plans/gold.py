@@ -1,15 +1,17 @@
 """Gold: the small aggregate tables that dashboards read."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.changes import with_action
-from tripmill.operators.marts import DAILY_SUMMARY, MARTS, Mart, aggregate_together
+from tripmill.operators.marts import MARTS, Mart, daily_totals
 from tripmill.plans.silver import Silver
 from tripmill.reporting import TableReport, report_table
+from tripmill.schema import ADDED, MISSING
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.scratch import materialize
 from tripmill.sources.tables import Table
@@ -22,39 +24,66 @@ class Gold:
     """One table per mart, under a common folder."""
 
     folder: Folder
+    marts: Sequence[Mart] = MARTS
 
     def table(self, mart: Mart) -> Table:
         """Where a mart is stored."""
         return Table(self.folder / mart.name)
 
+    @property
+    def totals(self) -> Table:
+        """The `daily_totals` that `refresh` keeps between runs."""
+        return Table(self.folder / "daily_totals")
+
     def read(self) -> dict[str, DataFrame]:
-        """All four tables by name."""
-        return {mart.name: self.table(mart).read() for mart in MARTS}
+        """All tables by name."""
+        return {mart.name: self.table(mart).read() for mart in self.marts}
 
     def publish(self, mart: Mart, rows: DataFrame) -> TableReport:
         """Replace one table with its finished rows."""
         table = self.table(mart)
-        table.replace(rows.select(*mart.keys, *mart.measures))
+        table.replace(rows)
         return report_table(mart.name, table.read(), mart.preview_rows, mart.order())
 
-    def rebuild(self, silver_trips: DataFrame) -> list[TableReport]:
-        """Replace all four tables, scanning silver once."""
-        rows = materialize(aggregate_together(silver_trips), "gold")
-        return [self.publish(mart, rows.where(F.col("gold_table") == mart.name)) for mart in MARTS]
+    def rebuild(self, trips: DataFrame) -> list[TableReport]:
+        """Replace all tables from one scan of any clean trips, keeping nothing for later."""
+        return self._publish_all(materialize(daily_totals(trips, self.marts), "daily-totals"))
 
-    def refresh_daily_summary(self, silver: Silver) -> DataFrame:
-        """Recompute the days that silver's loads have touched since the last refresh.
+    def refresh(self, silver: Silver, everything: bool = False) -> list[date]:
+        """Replace all tables, reading only the days of silver that have changed since last time.
 
-        Returns the table with an `action` per day: inserted, updated or unchanged.
+        Returns those days. All days are read the first time, for other marts than last time, or
+        if `everything` is set.
         """
-        table = self.table(DAILY_SUMMARY)
-        progress = Journal(table.folder / "_progress")
-        loads = silver.loads_after((progress.latest() or {}).get("silver_load", 0))
-        days = sorted({day for load in loads for day in load.days})
-        recomputed = DAILY_SUMMARY.aggregate(silver.table.read_days(days))
-        before = table.read() if table.exists() else recomputed.limit(0)
-        if loads:
-            table.replace(before.where(~F.col("trip_date").isin(days)).unionByName(recomputed))
-            progress.add({"silver_load": loads[-1].number})
-        log.info("Recomputed %d days of %s", len(days), DAILY_SUMMARY.name)
-        return with_action(table.read(), before, DAILY_SUMMARY.keys)
+        progress = Journal(self.totals.folder / "_progress")
+        grains = sorted(list(mart.daily_keys) for mart in self.marts)
+        before, now = progress.latest(), {"silver_load": silver.built().number, "grains": grains}
+        days = silver.table.days()
+        if everything or before is None or before["grains"] != grains:
+            self.totals.replace(daily_totals(silver.read(), self.marts), allow=[ADDED, MISSING])
+        else:
+            loads = silver.loads_after(before["silver_load"])
+            unchanged = set(days).difference(*(load.days for load in loads))
+            days = [day for day in days if day not in unchanged]
+            kept = self.totals.read().where(F.col("trip_date").isin(sorted(unchanged)))
+            recomputed = daily_totals(silver.table.read_days(days), self.marts)
+            self.totals.replace(kept.unionByName(recomputed).hint("rebalance"))
+        progress.add(now)
+        log.info("Recomputed the totals of %d days", len(days))
+        self._publish_all(self.totals.read())
+        return days
+
+    def create_views(self, namespace: str) -> None:
+        """Point a catalog view `<namespace>.<table>` at the current contents of each table.
+
+        This gives dashboards and SQL clients stable names. Call it after each rebuild or refresh.
+        """
+        spark = self.folder.spark
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        for mart in self.marts:
+            path = self.table(mart).location().uri().replace("`", "``")
+            view = f"{namespace}.{mart.name}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
+    def _publish_all(self, totals: DataFrame) -> list[TableReport]:
+        return [self.publish(mart, mart.roll_up(totals)) for mart in self.marts]

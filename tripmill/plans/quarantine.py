@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripmill.months import Month
-from tripmill.operators.cleaning import rejected_rows
+from tripmill.operators.cleaning import TRIP_RULES, Rules, rejected_rows
 from tripmill.schema import ADDED
 from tripmill.sources.tables import Table
 
@@ -21,9 +21,11 @@ class QuarantineReport(NamedTuple):
     quarantined: int
 
 
-def quarantine(bronze: DataFrame, table: Table, months: Iterable[Month]) -> QuarantineReport:
+def quarantine(
+    bronze: DataFrame, table: Table, months: Iterable[Month], rules: Rules = TRIP_RULES
+) -> QuarantineReport:
     """Replace `table` with every rejected row, its lineage and its reasons."""
-    table.replace(rejected_rows(bronze, months), allow=[ADDED])
+    table.replace(rejected_rows(bronze, months, rules), allow=[ADDED])
     quarantined = table.read().count()
     report = QuarantineReport(bronze.count() - quarantined, quarantined)
     log.info("%d rows pass and %d are quarantined", *report)

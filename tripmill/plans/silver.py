@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +12,14 @@ from pyspark.sql.types import TimestampType
 
 from tripmill.functions.trips import trip_date
 from tripmill.months import Month
-from tripmill.operators.cleaning import earliest_copies, in_months, is_valid, passing_rows
+from tripmill.operators.cleaning import (
+    TRIP_RULES,
+    Rules,
+    earliest_copies,
+    in_months,
+    is_valid,
+    passing_rows,
+)
 from tripmill.operators.zones import with_zone_names
 from tripmill.reporting import TableReport, report_table
 from tripmill.schema import INGESTED_AT
@@ -32,6 +39,7 @@ class Load:
         number: Counts the changes from 1.
         days: The pickup dates that this change may have touched.
         months: The months that silver covers.
+        rules: The validity rules that its trips have passed.
         ingested_through: The latest `_ingested_at` that has been processed, as ISO text.
         withdrawn: Ingest dates whose rows must stay out of silver.
         last_rewrite: The latest load that did more than append.
@@ -40,6 +48,7 @@ class Load:
     number: int = 0
     days: Collection[date] = ()
     months: Collection[Month] = ()
+    rules: Rules = field(default_factory=lambda: TRIP_RULES)
     ingested_through: str | None = None
     withdrawn: Collection[date] = ()
     last_rewrite: int = 0
@@ -76,6 +85,13 @@ class Silver:
         record = self._journal.latest()
         return _parse_load(record) if record else Load()
 
+    def built(self) -> Load:
+        """The latest load, for jobs that need the table to exist."""
+        load = self.last_load()
+        if not load.number:
+            raise FileNotFoundError(f"Silver has not been built at {self.folder.path}")
+        return load
+
     def loads_after(self, number: int) -> list[Load]:
         """The loads that follow the given one."""
         return [_parse_load(record) for record in self._journal.records(after=number)]
@@ -83,7 +99,7 @@ class Silver:
     def record(self, load: Load) -> None:
         """Note that a load is complete."""
         lists = {name: sorted(getattr(load, name)) for name in ("days", "months", "withdrawn")}
-        self._journal.add(vars(load) | lists)
+        self._journal.add(vars(load) | lists | {"rules": dict(load.rules)})
 
     @property
     def _journal(self) -> Journal:
@@ -115,22 +131,25 @@ def rebuild_silver(
     silver: Silver,
     months: Iterable[Month],
     allow: Collection[str] = (),
+    rules: Rules | None = None,
 ) -> RebuildReport:
     """Replace silver with the clean trips of the given months, from all of bronze.
 
-    `allow` lists the kinds of schema change to accept. Withdrawn deliveries stay withdrawn.
+    `allow` lists the kinds of schema change to accept. New `rules` also apply to every later job
+    on the table, which starts with `TRIP_RULES`. Withdrawn deliveries stay withdrawn.
     """
     months, previous = sorted(set(months)), silver.last_load()
+    rules = previous.rules if rules is None else rules
     bronze = without_deliveries(bronze, previous.withdrawn)
-    intake = measure_intake(bronze, months)
-    old_days = silver.table.days() if silver.table.exists() else []
+    intake = measure_intake(bronze, months, rules)
     load = previous.next(
         rewrite=True,
-        days={*old_days, *intake.days},
+        days=intake.days,
         months=months,
+        rules=rules,
         ingested_through=intake.ingested_through,
     )
-    trips = earliest_copies(passing_rows(bronze, months))
+    trips = earliest_copies(passing_rows(bronze, months, rules))
     silver.table.replace(as_silver_rows(trips, zones, load), allow)
     silver.record(load)
 
@@ -158,24 +177,33 @@ def without_deliveries(bronze: DataFrame, ingest_dates: Collection[date]) -> Dat
     return bronze.where(~F.to_date(INGESTED_AT).isin(list(ingest_dates)))
 
 
-def measure_intake(bronze: DataFrame, months: Iterable[Month]) -> Intake:
+def measure_intake(bronze: DataFrame, months: Iterable[Month], rules: Rules) -> Intake:
     """Count rows by cleaning stage.
 
     This is a scan of its own because metrics observed during the write would count the rows of
     a lost and repeated task twice.
     """
     in_month = in_months(months)
-    passes = in_month & is_valid()
-    *counts, days, latest = bronze.agg(
-        F.count("*"),
-        F.count_if(in_month),
-        F.count_if(passes),
-        F.collect_set(F.when(passes, trip_date())),
-        F.max(INGESTED_AT),
-    ).first()
-    if latest and isinstance(bronze.schema[INGESTED_AT].dataType, TimestampType):
-        latest = latest.astimezone()
-    return Intake(*counts, days, latest.isoformat() if latest else None)
+    # One group per day of the months, and a null group for all rows that do not pass.
+    groups = (
+        bronze.groupBy(F.when(in_month & is_valid(rules), trip_date()).alias("day"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(in_month).alias("in_month"),
+            F.max(INGESTED_AT).alias("latest"),
+        )
+        .collect()
+    )
+    passing = {group.day: group.rows for group in groups if group.day}
+    zoned = isinstance(bronze.schema[INGESTED_AT].dataType, TimestampType)
+    latest = max((g.latest.astimezone() if zoned else g.latest for g in groups), default=None)
+    return Intake(
+        row_count=sum(group.rows for group in groups),
+        in_month=sum(group.in_month for group in groups),
+        valid=sum(passing.values()),
+        days=sorted(passing),
+        ingested_through=latest.isoformat() if latest else None,
+    )
 
 
 def _parse_load(record: dict) -> Load:

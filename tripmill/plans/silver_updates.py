@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import trip_date
 from tripmill.months import Month
-from tripmill.operators.cleaning import earliest_copies, passing_rows, trip_identity
+from tripmill.operators.cleaning import earliest_copies, on_days, passing_rows, trip_identity
 from tripmill.operators.joins import null_safe_join
 from tripmill.operators.zones import with_zone_names
 from tripmill.plans.silver import (
@@ -22,6 +21,7 @@ from tripmill.plans.silver import (
 )
 from tripmill.schema import INGESTED_AT, ZONE_NAMES
 from tripmill.sources.scratch import materialize
+from tripmill.sources.tables import distinct_days
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class MergeReport(NamedTuple):
 
 def merge_new_rows(bronze: DataFrame, zones: DataFrame | None, silver: Silver) -> MergeReport:
     """Merge the bronze rows that were ingested after those that silver has processed."""
-    return insert_missing_trips(bronze.where(~_processed(bronze, _built(silver))), zones, silver)
+    return insert_missing_trips(bronze.where(~_processed(bronze, silver.built())), zones, silver)
 
 
 def insert_missing_trips(rows: DataFrame, zones: DataFrame | None, silver: Silver) -> MergeReport:
@@ -45,16 +45,16 @@ def insert_missing_trips(rows: DataFrame, zones: DataFrame | None, silver: Silve
     A copy has the pickup date of its original, so only the days that the rows touch are
     searched. Both sides of that search are distinct, which leaves no key that could be hot.
     """
-    previous = _built(silver)
+    previous = silver.built()
     rows = without_deliveries(rows, previous.withdrawn)
-    intake = measure_intake(rows, previous.months)
+    intake = measure_intake(rows, previous.months, previous.rules)
     if not intake.row_count:
         return MergeReport(0, 0, 0)
     load = previous.next(rewrite=False, days=intake.days, ingested_through=intake.ingested_through)
 
     identity = trip_identity(rows)
     known = silver.table.read_days(intake.days)
-    offered = earliest_copies(passing_rows(rows, load.months))
+    offered = earliest_copies(passing_rows(rows, load.months, load.rules))
     missing = null_safe_join(offered, known.select(identity), identity, "anti")
     silver.table.append(as_silver_rows(missing, zones, load))
     silver.record(load)
@@ -69,10 +69,10 @@ def backfill_month(
     bronze: DataFrame, zones: DataFrame | None, silver: Silver, month: Month
 ) -> None:
     """Rebuild one month from all of bronze, or add it; the other months stay as they are."""
-    previous = _built(silver)
+    previous = silver.built()
     load = previous.next(rewrite=True, days=month.days, months={*previous.months, month})
-    trips = earliest_copies(passing_rows(without_deliveries(bronze, load.withdrawn), [month]))
-    silver.table.replace_days(as_silver_rows(trips, zones, load), month.days)
+    rows = passing_rows(without_deliveries(bronze, load.withdrawn), [month], load.rules)
+    silver.table.replace_days(as_silver_rows(earliest_copies(rows), zones, load), month.days)
     silver.record(load)
     log.info("Silver load %d rebuilt %s", load.number, month)
 
@@ -84,15 +84,15 @@ def retract_delivery(
 
     A trip that another delivery also holds stays, under the lineage of that delivery.
     """
-    previous = _built(silver)
+    previous = silver.built()
     from_delivery = F.to_date(INGESTED_AT) == ingest_date
-    days = measure_intake(bronze.where(from_delivery), previous.months).days
+    days = measure_intake(bronze.where(from_delivery), previous.months, previous.rules).days
     load = previous.next(rewrite=True, days=days, withdrawn={*previous.withdrawn, ingest_date})
 
     identity = trip_identity(bronze)
     stored = silver.table.read_days(days)
     withdrawn = stored.where(from_delivery)
-    others = without_deliveries(bronze, load.withdrawn).where(trip_date().isin(days))
+    others = without_deliveries(bronze, load.withdrawn).where(on_days(days))
     copies = null_safe_join(others, withdrawn.select(identity), identity, "semi")
     rescued = materialize(as_silver_rows(earliest_copies(copies), zones, load), "rescued-trips")
     changes = withdrawn.select("trip_date", F.lit(1).alias("deleted")).unionByName(
@@ -109,14 +109,16 @@ def retract_delivery(
 
 def refresh_zone_names(zones: DataFrame, silver: Silver) -> DataFrame:
     """Give stored trips the names in the current lookup; returns the trips that changed."""
-    previous = _built(silver)
+    previous = silver.built()
     names = F.struct(*ZONE_NAMES)
     outdated = F.col("_stored_names") != names
 
     def renamed(trips: DataFrame) -> DataFrame:
         return with_zone_names(trips.withColumn("_stored_names", names).drop(*ZONE_NAMES), zones)
 
-    days = renamed(silver.read()).where(outdated).agg(F.collect_set("trip_date")).first()[0]
+    # Rows that already carry the coming load's number were renamed by a run that then died.
+    affected = outdated | (F.col(LOAD_NO) > previous.number)
+    days = distinct_days(renamed(silver.read()).where(affected), "trip_date")
     load = previous.next(rewrite=True, days=days)
     load_no = F.when(outdated, load.number).otherwise(F.col(LOAD_NO))
     trips = renamed(silver.table.read_days(days)).withColumn(LOAD_NO, load_no)
@@ -126,11 +128,16 @@ def refresh_zone_names(zones: DataFrame, silver: Silver) -> DataFrame:
     return silver.table.read_days(days).where(F.col(LOAD_NO) == load.number)
 
 
-def _built(silver: Silver) -> Load:
-    load = silver.last_load()
-    if not load.number:
-        raise FileNotFoundError(f"Build silver at {silver.folder.path} before updating it")
-    return load
+def compact_days(silver: Silver, max_small_files: int = 8) -> list[date]:
+    """Rewrite the days on which merges have left many small files, and return them."""
+    previous = silver.built()
+    days = silver.table.fragmented_days(max_small_files)
+    if days:
+        # Recorded first: a repeat would find nothing to compact, and streams must hear of it.
+        silver.record(previous.next(rewrite=True, days=()))
+        silver.table.replace_days(silver.table.read_days(days), days)
+    log.info("Compacted %d days of silver", len(days))
+    return days
 
 
 def _processed(bronze: DataFrame, load: Load) -> Column:

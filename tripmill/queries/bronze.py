@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripmill.functions.money import exact_sum_or_zero
 from tripmill.months import Month
 from tripmill.operators.joins import union_all
+from tripmill.operators.marts import stacked
 from tripmill.plans import all_layers
-from tripmill.plans.all_layers import Lake
-from tripmill.queries import sql
+from tripmill.plans.lake import Lake
+from tripmill.queries import gold, sql
 from tripmill.queries.inputs import TARGET_MONTH, read_table
 from tripmill.schema import SOURCE_MONTH, business_columns
 from tripmill.sources.scratch import scratch_folder
@@ -25,7 +26,8 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_resume(spark: SparkSession, data_dir: str, first: Month = TARGET_MONTH) -> DataFrame:
     """Bronze after each of three runs: with one month landed, with the rest, and with no more."""
     lake = Lake.at(scratch_folder(spark, "lake"))
-    source, is_first = read_table(spark, data_dir, "trips_monthly"), F.col(SOURCE_MONTH) == str(first)
+    source = read_table(spark, data_dir, "trips_monthly")
+    is_first = F.col(SOURCE_MONTH) == str(first)
     runs, rows_before = [], 0
     for run_no, delivery in enumerate([source.where(is_first), source.where(~is_first), None], 1):
         if delivery is not None:
@@ -78,8 +80,7 @@ def run_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MON
     """Carry the monthly files through every layer, and total each stored table."""
     source, zones = (read_table(spark, data_dir, name) for name in ("trips_monthly", "zones"))
     root = scratch_folder(spark, "lake")
-    lake = all_layers.run_all_layers(source, zones, root, [month], retry_delay_seconds=0)
-    return all_layers.layer_totals(lake)
+    return all_layers.run_all_layers(source, zones, root, [month], retry_delay_seconds=0).totals()
 
 
 RUN_ALL_LAYERS_SQL = f"""
@@ -97,3 +98,15 @@ FROM trips_monthly
 UNION ALL
 SELECT *, (SELECT count(*) FROM silver), (SELECT coalesce({sql.total()}, 0) FROM silver) FROM sizes
 """
+
+
+def update_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
+    """The gold tables after a full run on the month's file and an update with the other files."""
+    source, zones = (read_table(spark, data_dir, name) for name in ("trips_monthly", "zones"))
+    root, is_own = scratch_folder(spark, "lake"), F.col(SOURCE_MONTH) == str(month)
+    all_layers.run_all_layers(source.where(is_own), zones, root, [month], retry_delay_seconds=0)
+    lake = all_layers.update_all_layers(source.where(~is_own), root, retry_delay_seconds=0)
+    return stacked(lake.gold.read())
+
+
+UPDATE_ALL_LAYERS_SQL = f"WITH trips_raw AS (SELECT * FROM trips_monthly) {gold.BUILD_GOLD_SQL}"

@@ -82,7 +82,8 @@ def zone_hour_balance(spark: SparkSession, data_dir: str, month: Month = TARGET_
 
 ZONE_HOUR_BALANCE_SQL = f"""
 SELECT *, dropoffs - pickups AS net_inflow, CAST(sum(dropoffs - pickups) OVER (
-    PARTITION BY location_id, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS day_balance
+    PARTITION BY location_id, CAST(hour_start AS DATE) ORDER BY hour_start
+    ) AS BIGINT) AS day_balance
 FROM (
     SELECT location_id, date_trunc('hour', moment) AS hour_start,
         count(*) FILTER (leaves) AS pickups, count(*) FILTER (NOT leaves) AS dropoffs

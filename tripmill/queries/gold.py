@@ -3,11 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.months import Month
 from tripmill.operators import marts
-from tripmill.operators.joins import union_all
+from tripmill.operators.changes import with_action
 from tripmill.plans.gold import Gold
 from tripmill.plans.silver import Silver, rebuild_silver
 from tripmill.plans.silver_updates import merge_new_rows
@@ -79,8 +78,7 @@ def build_gold(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH)
     bronze, zones = (read_table(spark, data_dir, name) for name in ("trips_raw", "zones"))
     rebuild_silver(bronze, zones, silver, [month])
     gold.rebuild(silver.read())
-    stacked = union_all(rows.withColumn("gold_table", F.lit(n)) for n, rows in gold.read().items())
-    return stacked.select("gold_table", *marts.ALL_KEYS, *marts.ALL_MEASURES)
+    return marts.stacked(gold.read())
 
 
 BUILD_GOLD_SQL = f"""
@@ -99,12 +97,15 @@ def gold_incremental_upsert(
 ) -> DataFrame:
     """The daily table, built as of the cutoff and then brought up to date day by day."""
     root = scratch_folder(spark, "lake")
-    silver, gold = Silver(root / "silver"), Gold(root / "gold")
+    mart = marts.DAILY_SUMMARY
+    silver, gold = Silver(root / "silver"), Gold(root / "gold", [mart])
     bronze = read_table(spark, data_dir, "trips_raw")
     rebuild_silver(bronze.where(ingested_before(cutoff)), None, silver, [month])
-    gold.refresh_daily_summary(silver)
+    gold.refresh(silver)
+    before = gold.table(mart).read()
     merge_new_rows(bronze, None, silver)
-    return gold.refresh_daily_summary(silver)
+    gold.refresh(silver)
+    return with_action(gold.table(mart).read(), before, mart.keys)
 
 
 GOLD_INCREMENTAL_UPSERT_SQL = f"""

@@ -87,7 +87,8 @@ WHERE s.kind IS DISTINCT FROM f.kind
 def land_months_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly files, and total each landed day from its files."""
     landing = Landing(scratch_folder(spark, "landing"))
-    return land(read_table(spark, data_dir, "trips_monthly"), landing).drop("file_count")
+    land(read_table(spark, data_dir, "trips_monthly"), landing)
+    return landing.day_totals()
 
 
 LAND_MONTHS_BY_DAY_SQL = f"""
@@ -99,10 +100,11 @@ FROM trips_monthly GROUP BY ALL
 
 def reland_reissued_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a corrected delivery over the monthly files, and total the days that are there now."""
-    reissue = read_table(spark, data_dir, "trips_reissued")
-    days = land(reissue, _landed(spark, data_dir), replace=True).drop("file_count")
+    landing, reissue = _landed(spark, data_dir), read_table(spark, data_dir, "trips_reissued")
+    land(reissue, landing, replace=True)
     reissued = reissue.select(SOURCE_MONTH, trip_date(), F.lit(True)).toDF(*DAY_KEY, "reissued")
-    return null_safe_join(days, reissued.distinct(), DAY_KEY, "left").fillna({"reissued": False})
+    days = null_safe_join(landing.day_totals(), reissued.distinct(), DAY_KEY, "left")
+    return days.fillna({"reissued": False})
 
 
 _IS_REISSUED = f"""EXISTS (SELECT 1 FROM trips_reissued r WHERE r._source_month = m._source_month

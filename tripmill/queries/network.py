@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.analytics import fleet, network
+from tripmill.analytics import fleet, network, schedules
 from tripmill.analytics.rebalancing import plan_empty_moves
 from tripmill.months import Month
 from tripmill.queries.inputs import TARGET_MONTH, read_clean_trips, read_table
@@ -42,6 +42,12 @@ def minimum_fleet_size(
     return fleet.minimum_fleet_size(*_movements_and_zones(spark, data_dir, month))
 
 
+def vehicle_schedules(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
+    """Every clean trip with the vehicle of the smallest fleet that serves it."""
+    trips = read_clean_trips(spark, data_dir, month)
+    return schedules.vehicle_schedules(trips, read_table(spark, data_dir, "zones"))
+
+
 def _movements_and_zones(
     spark: SparkSession, data_dir: str, month: Month
 ) -> tuple[DataFrame, DataFrame]:

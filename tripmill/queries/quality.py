@@ -44,7 +44,8 @@ def rule_failures(spark: SparkSession, data_dir: str, month: Month = TARGET_MONT
 RULE_FAILURES_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS rule, count(*) FILTER (({test}) IS NOT TRUE) AS failed_rows,
-    count(*) FILTER (({test}) IS NULL) AS null_rows, failed_rows / nullif(count(*), 0) AS failed_share
+    count(*) FILTER (({test}) IS NULL) AS null_rows,
+    failed_rows / nullif(count(*), 0) AS failed_share
 FROM trips_raw WHERE {sql.IN_MONTH}
 """
     for name, test in _RULES.items()
@@ -154,7 +155,8 @@ SELECT CAST(_ingested_at AS DATE) AS ingest_date, vendor_id, count(*) AS row_cou
     {sql.nearest_rank("latency", 50)} AS p50_seconds,
     {sql.nearest_rank("latency", 95)} AS p95_seconds, max(latency) AS max_seconds
 FROM (SELECT *, CASE WHEN _ingested_at >= {sql.DROPOFF}
-    THEN (epoch_us(_ingested_at) - epoch_us({sql.DROPOFF})) // 1000000 END AS latency FROM trips_raw)
+    THEN (epoch_us(_ingested_at) - epoch_us({sql.DROPOFF})) // 1000000 END AS latency
+    FROM trips_raw)
 GROUP BY ALL
 """
 
@@ -206,7 +208,8 @@ def monthly_distribution_drift(
 MONTHLY_DISTRIBUTION_DRIFT_SQL = " UNION ALL ".join(
     f"""
 SELECT '{feature}' AS feature, count(*) AS bins, sum(abs(shift)) / 2 AS drift FROM (
-    SELECT earlier / nullif(sum(earlier) OVER (), 0) - later / nullif(sum(later) OVER (), 0) AS shift
+    SELECT earlier / nullif(sum(earlier) OVER (), 0)
+        - later / nullif(sum(later) OVER (), 0) AS shift
     FROM (SELECT count(*) FILTER (_source_month = '2024-01') AS earlier,
             count(*) FILTER (_source_month = '2024-02') AS later
         FROM trips_monthly WHERE _source_month IN ('2024-01', '2024-02') GROUP BY {binned}))

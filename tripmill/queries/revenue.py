@@ -118,6 +118,34 @@ GROUP BY ALL
 """
 
 
+def net_revenue_by_day(
+    spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
+) -> DataFrame:
+    """Each day's published revenue, less superseded versions and reversed trips."""
+    return audits.net_revenue_by_day(read_table(spark, data_dir, "trips_raw"), [month])
+
+
+_NET_REVENUE_PARTS = ", ".join(
+    f"""count(*) FILTER (kind = '{kind}') AS {kind}_trips,
+    coalesce({sql.total(f"if(kind = '{kind}', total_amount, 0)")}, 0) AS {kind}_revenue"""
+    for kind in ("superseded", "reversed", "net")
+)
+
+NET_REVENUE_BY_DAY_SQL = f"""
+WITH notices AS (
+    SELECT {sql.TRIP}, max(first_seen) AS seen, max(reversed_at) AS cancelled
+    FROM (FROM {sql.FIRST_SEEN} UNION ALL BY NAME ({MATCH_FARE_REVERSALS_SQL})) GROUP BY ALL
+), classed AS (
+    SELECT *, CASE WHEN seen < max(seen) OVER (PARTITION BY vendor_id, {sql.PICKUP}, {sql.DROPOFF},
+            pulocationid, dolocationid) THEN 'superseded'
+        WHEN cancelled IS NOT NULL THEN 'reversed' ELSE 'net' END AS kind
+    FROM notices)
+SELECT {sql.DAY} AS trip_date, count(*) AS gold_trips, coalesce({sql.total()}, 0) AS gold_revenue,
+    {_NET_REVENUE_PARTS}
+FROM classed GROUP BY ALL
+"""
+
+
 def route_fare_outliers(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_label
+from tripmill.functions.measures import measures
 from tripmill.functions.money import exact_sum_or_zero
-from tripmill.functions.trips import measures
 from tripmill.months import Month
 from tripmill.operators.zones import revised_zones
 from tripmill.plans import silver_updates

@@ -59,7 +59,8 @@ def total(amount: str = "total_amount") -> str:
 def mean(amount: str) -> str:
     """The mean to two places, halves away from zero."""
     summed, count = f"sum({cents(amount)})", f"count({amount})"
-    return f"(CAST(sign({summed}) * ((2 * abs({summed}) + {count}) // (2 * {count})) AS DOUBLE) / 100)"
+    rounded = f"sign({summed}) * ((2 * abs({summed}) + {count}) // (2 * {count}))"
+    return f"(CAST({rounded} AS DOUBLE) / 100)"
 
 
 def nearest_rank(value: str, percent: int) -> str:

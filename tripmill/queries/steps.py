@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_label, month_label
 from tripmill.functions.money import exact_mean, exact_sum
-from tripmill.functions.trips import payment_type_label, pickup_hour, trip_date
+from tripmill.functions.trips import ingest_date, payment_type_label, pickup_hour, trip_date
 from tripmill.months import Month
 from tripmill.operators import cleaning, marts, zones
 from tripmill.operators.joins import union_all
-from tripmill.plans.all_layers import Lake
+from tripmill.plans.lake import Lake
 from tripmill.queries import gold, landing, sql
 from tripmill.queries.inputs import (
     TARGET_MONTH,
@@ -34,7 +34,14 @@ from tripmill.sources.tables import Table
 from tripmill.streaming.bronze import with_lineage
 from tripmill.streaming.files import AppendOnlyTable, upsert_aggregate
 
-_TABLES = ("trips_raw", "trips_monthly", "trips_reissued", "trips_legacy", "trips_extended", "zones")
+_TABLES = (
+    "trips_raw",
+    "trips_monthly",
+    "trips_reissued",
+    "trips_legacy",
+    "trips_extended",
+    "zones",
+)
 
 
 # Reading and writing
@@ -321,8 +328,7 @@ FROM trips_raw GROUP BY ALL
 
 def rows_by_trip_and_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows by the date on which they began and the date on which they arrived."""
-    ingest_date = F.to_date(INGESTED_AT).alias("ingest_date")
-    return _counts(table_scan(spark, data_dir), trip_date(), ingest_date)
+    return _counts(table_scan(spark, data_dir), trip_date(), ingest_date())
 
 
 ROWS_BY_TRIP_AND_INGEST_DATE_SQL = f"""

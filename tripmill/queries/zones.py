@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.months import Month
 from tripmill.operators.marts import REVENUE_BY_ZONE
-from tripmill.operators.zones import with_pickup_names_as_of, zone_history
+from tripmill.operators.zones import pickups_per_version, with_pickup_names_as_of, zone_history
 from tripmill.plans.zone_lookup import apply_zone_updates, store_zones, zones_from_csv
 from tripmill.queries import sql
 from tripmill.queries.inputs import TARGET_MONTH, read_clean_trips, read_table
@@ -52,18 +52,23 @@ FROM {sql.REVISED_ZONES} r LEFT JOIN zones z ON z.locationid = r.locationid
 """
 
 
-def zone_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every location, with the period in which it applied."""
-    return zone_history(*(read_table(spark, data_dir, name) for name in ("zones", "zone_updates")))
+def zone_name_history(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
+    """Every version of every location, with its period and the month's pickups under it."""
+    return pickups_per_version(read_clean_trips(spark, data_dir, month), _history(spark, data_dir))
 
 
-ZONE_NAME_HISTORY_SQL = """
-SELECT *, (SELECT min(effective_at) FROM zone_updates u WHERE u.locationid = v.locationid
-    AND (v.valid_from IS NULL OR u.effective_at > v.valid_from)) AS valid_to
-FROM (
-    SELECT locationid, borough, zone, service_zone, effective_at AS valid_from FROM zone_updates
-    QUALIFY update_id = max(update_id) OVER (PARTITION BY locationid, effective_at)
-    UNION ALL SELECT *, NULL FROM zones) v
+ZONE_NAME_HISTORY_SQL = f"""
+WITH history AS (
+    SELECT *, (SELECT min(effective_at) FROM zone_updates u WHERE u.locationid = v.locationid
+        AND (v.valid_from IS NULL OR u.effective_at > v.valid_from)) AS valid_to
+    FROM (
+        SELECT locationid, borough, zone, service_zone, effective_at AS valid_from FROM zone_updates
+        QUALIFY update_id = max(update_id) OVER (PARTITION BY locationid, effective_at)
+        UNION ALL SELECT *, NULL FROM zones) v)
+SELECT history.*, count(pulocationid) AS trip_count
+FROM history LEFT JOIN {sql.CLEAN} ON pulocationid = locationid
+    AND coalesce(valid_from <= {sql.PICKUP}, true) AND coalesce({sql.PICKUP} < valid_to, true)
+GROUP BY ALL
 """
 
 
@@ -71,7 +76,7 @@ def revenue_by_zone_as_of_pickup(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:
     """Revenue per zone under the names that applied when each trip began."""
-    trips, history = read_clean_trips(spark, data_dir, month), zone_name_history(spark, data_dir)
+    trips, history = read_clean_trips(spark, data_dir, month), _history(spark, data_dir)
     return REVENUE_BY_ZONE.aggregate(with_pickup_names_as_of(trips, history))
 
 
@@ -87,3 +92,7 @@ SELECT place[1] AS pickup_borough, place[2] AS pickup_zone, count(*) AS trip_cou
     {sql.total()} AS total_revenue, {sql.mean("fare_amount")} AS avg_fare
 FROM dated GROUP BY ALL
 """
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_history(*(read_table(spark, data_dir, name) for name in ("zones", "zone_updates")))

@@ -12,12 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column operation costs ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unattended jobs open no web port; use event logs to look into them.
+    "spark.ui.enabled": "false",
 }
 
 # For one machine and small data, where fixed costs outweigh the work.
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     # Listing a local folder is quicker than starting a task to list it.

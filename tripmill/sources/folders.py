@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same to every application."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         file_system, path = self._open()

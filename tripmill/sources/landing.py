@@ -64,13 +64,22 @@ class Landing:
         reader = self.folder.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet((self.folder / pattern).path)
 
+    def day_sizes(self) -> DataFrame:
+        """Per landed day: `row_count` and `file_count`, without reading any column."""
+        return (
+            union_all([self.read().select(*DAY_KEY), self.files()])
+            .groupBy(*DAY_KEY)
+            .agg(
+                F.count_if(F.col("length").isNull()).alias("row_count"),
+                F.count("length").alias("file_count"),
+            )
+        )
+
     def day_totals(self) -> DataFrame:
-        """Per landed day: `row_count`, the billed `amount_sum` and `file_count`."""
-        rows = self.read().withColumn("file", F.input_file_name())
-        return rows.groupBy(*DAY_KEY).agg(
-            F.count("*").alias("row_count"),
-            exact_sum("total_amount").alias("amount_sum"),
-            F.count_distinct("file").alias("file_count"),
+        """Per landed day: `row_count` and the billed `amount_sum`."""
+        days = self.read().groupBy(*DAY_KEY)
+        return days.agg(
+            F.count("*").alias("row_count"), exact_sum("total_amount").alias("amount_sum")
         )
 
     def files(self) -> DataFrame:

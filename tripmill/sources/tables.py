@@ -7,12 +7,13 @@ folders are left for running readers; `superseded_folders` lists them for a rete
 A table takes one writer at a time.
 """
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,13 @@ from tripmill.schema import check_schema
 from tripmill.sources.folders import Folder, Journal
 
 _DATA_PREFIX = "data-"
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+_SMALL_FILE_BYTES = 8 << 20
+
+
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
+    """The dates that some rows fall on, in order."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -55,10 +63,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        if self.exists():
-            self._writer(rows).mode("append").parquet(self._checked_location(rows).path)
-        else:
+        if not self.exists():
             self.replace(rows)
+            return
+        # Hadoop commits all finished tasks of an attempt number, also those of a job that was
+        # killed. A number of its own keeps this write from adding that job's rows to the table.
+        writer = self._writer(rows).option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer.mode("append").parquet(self._checked_location(rows).path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of any stored rows with the same keys. Safe to repeat."""
@@ -112,6 +123,14 @@ class DailyTable(Table):
         names = [name for name in self.location().names() if name.startswith(prefix)]
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
+    def fragmented_days(self, max_small_files: int) -> list[date]:
+        """The days that have more small files than that, found without opening any."""
+        if not self.days():
+            return []
+        files = self.folder.spark.read.format("binaryFile").load(self.location().path)
+        small = files.where(F.col("length") < _SMALL_FILE_BYTES).groupBy(self.day_column).count()
+        return distinct_days(small.where(F.col("count") > max_small_files), self.day_column)
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days; no other partition is scanned."""
         return self.read().where(F.col(self.day_column).isin(list(days)))
@@ -139,6 +158,6 @@ class DailyTable(Table):
         return rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
 
     def _merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        days = rows.agg(F.collect_set(self.day_column)).first()[0]
+        days = distinct_days(rows, self.day_column)
         kept = null_safe_join(self.read_days(days), rows, keys, "anti")
         self.replace_days(kept.unionByName(rows), days)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import MINUTES_PER_DAY, midnight, minutes
+from tripmill.functions.trips import ingest_date
 from tripmill.operators.cleaning import TRIP_RULES, fails, is_valid
 from tripmill.schema import INGESTED_AT, PICKUP
 from tripmill.sources.folders import Folder
@@ -19,7 +20,7 @@ def delivery_quality(bronze: DataFrame, alert_percent: int = 20) -> DataFrame:
     """Rule failures per ingest date and vendor; `alert` marks too high a share of invalid rows."""
     failures = {f"bad_{name}": fails(F.expr(rule)) for name, rule in TRIP_RULES.items()}
     return (
-        bronze.groupBy(F.to_date(INGESTED_AT).alias("ingest_date"), "vendor_id")
+        bronze.groupBy(ingest_date(), "vendor_id")
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(failed).alias(name) for name, failed in failures.items()),
@@ -36,7 +37,7 @@ def monitor_quality(bronze: DataFrame, folder: Folder, alert_percent: int = 20)
     upsert_aggregate(quality, table, ["ingest_date", "vendor_id"], folder / "_checkpoint")
     alerts, latest = table.read().where("alert").agg(F.count("*"), F.max("ingest_date")).first()
     if alerts:
-        log.warning("%d deliveries are over %d%% invalid, last on %s", alerts, alert_percent, latest)
+        log.warning("%d deliveries over %d%% invalid, last on %s", alerts, alert_percent, latest)
     return table.read()
 
 

@@ -15,6 +15,7 @@ from tripmill.sources.tables import Table
 FILES_PER_BATCH = 10_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 16
 
 
 class ProgressMismatchError(RuntimeError):
@@ -136,10 +137,10 @@ def _run_aggregate(
     aggregate: DataFrame, mode: str, store: Callable[[DataFrame, int], None], checkpoint: Folder
 ) -> None:
     # The state has one row per group, not per trip. A partition count chosen for shuffling
-    # trips would open as many state stores for good, so the stream starts with one per core.
+    # trips would open as many state stores for good.
     spark = aggregate.sparkSession
     partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), _STATE_PARTITIONS))
     try:
         query = _start(aggregate.writeStream.outputMode(mode).foreachBatch(store), checkpoint)
     finally:

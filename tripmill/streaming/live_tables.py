@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import measures
+from tripmill.functions.measures import measures
 from tripmill.operators.marts import REVENUE_BY_ZONE, Mart
 from tripmill.operators.spells import pickup_slots, spells_from_slots
 from tripmill.plans.silver import Silver

@@ -36,4 +36,5 @@ def stream_into_silver(
 
     for_each_batch(bronze, checkpoint, store)
     if not silver.last_load().number:
-        rebuild_silver(bronze.sparkSession.createDataFrame([], bronze.schema), zones, silver, months)
+        nothing = bronze.sparkSession.createDataFrame([], bronze.schema)
+        rebuild_silver(nothing, zones, silver, months)
