@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY, bag, source_of, trip, values, zones_of
 from tripmill.plans.all_layers import (
     StageFailedError,
+    clean,
     land,
     run_all_layers,
     run_stages,
     update_all_layers,
 )
+from tripmill.plans.reissues import apply_reissue
 from tripmill.schema import TRIP_COLUMNS, ZONE_NAMES
 from tripmill.sources.landing import Landing
 
@@ -49,6 +51,23 @@ def test_an_update_that_brings_a_new_column_rebuilds_silver(spark, folder):
     assert values(lake.silver.read(), "access_fee") == [None, 0.75]
 
 
+def test_a_reissue_replaces_its_day_but_not_the_copies_in_another_file(spark, folder):
+    first = [trip(total_amount=amount) for amount in (1.0, 2.0, 3.0, 4.0)]
+    others = [trip("2024-01-16 08:00"), trip(total_amount=4.0, _source_month="2024-02")]
+    root = folder / "o'clock"
+    lake = run_all_layers(source_of(spark, *first, *others), zones_of(spark), root, [JANUARY])
+
+    def reissue(*amounts):
+        apply_reissue(source_of(spark, *(trip(total_amount=amount) for amount in amounts)), lake)
+        return values(lake.silver.read(), "total_amount")
+
+    assert reissue(1.0, 2.5) == [1.0, 2.5, 4.0, 13.0]
+    assert reissue(1.0, 3.0) == [1.0, 3.0, 4.0, 13.0]
+    assert values(lake.gold.read()["daily_summary"], "total_revenue") == [8.0, 13.0]
+    clean(lake, [JANUARY])
+    assert values(lake.silver.read(), "total_amount") == [1.0, 3.0, 4.0, 13.0]
+
+
 def test_tasks_that_are_lost_and_repeated_double_nothing(spark, folder):
     @F.udf("boolean")
     def survives(_row_value):

@@ -7,6 +7,7 @@ import pytest
 from tests.builders import at, bag, table_of, trip, trips_of, values
 from tripmill.cli import main
 from tripmill.plans.lake import Lake
+from tripmill.sources.tables import Table
 
 MONTHLY_FILES = {
     "2024-01": [trip(), trip(), trip("2024-01-16 08:00", total_amount=7.0), trip(minutes=0)],
@@ -76,6 +77,20 @@ def test_the_stages_and_repairs_run_one_at_a_time(spark, folder, run, source, zo
     assert all(rows.isEmpty() for rows in lake.gold.read().values())
 
 
+def test_streams_follow_what_bronze_gains(folder, run, source, zones):
+    run("land", *source, "--months", "2024-01")
+    run("bronze")
+    run("silver", *zones, "--months", "2024-01", "2024-02")
+    run("land", *source, "--months", "2024-02")
+    run("bronze")
+    run("retract", "--where", "_source_file LIKE '%pickup_date=2024-01-16%'")
+
+    run("follow")
+
+    assert values(Table(folder / "live" / "zone_revenue").read(), "total_revenue") == [5.0, 13.0]
+    assert sum(values(Table(folder / "live" / "delivery_quality").read(), "row_count")) == 5
+
+
 def test_a_ready_made_query_takes_its_month(spark, small_tables, tmp_path):
     options = ["--data", small_tables, "--month", "2024-02", "--output", str(tmp_path / "days")]
     main(["query", "--name", "daily_summary", *options])

@@ -12,6 +12,7 @@ from tests.comparison import connect
 from tripmill.analytics.fleet import minimum_fleet_size
 from tripmill.analytics.rebalancing import least_cost_flow, plan_empty_moves
 from tripmill.operators.handovers import Cells, match_cabs
+from tripmill.operators.numbering import number_within
 from tripmill.queries import demand, network, sql
 from tripmill.schema import DROPOFF, PICKUP
 
@@ -76,6 +77,13 @@ def test_flow_costs_as_little_as_the_best_of_all_assignments():
         assert (flow * cost).sum() == single[np.arange(size), choices].sum(axis=1).min()
 
 
+def test_salted_groups_are_numbered_without_gaps(spark):
+    rows = spark.range(300).selectExpr("id", "least(id, 3) AS cell")
+    numbered = number_within(rows, ["cell"], "id", "turn", salts=7)
+    expected = [(0, 1), (1, 1), (2, 1), *((3, turn) for turn in range(1, 298))]
+    assert bag(numbered, "cell", "turn") == Counter(expected)
+
+
 def test_a_cab_is_reused_only_if_it_can_get_there_in_time(spark):
     trips = [
         *(trip("2024-01-10 08:00", 10, (2, 3)), trip("2024-01-10 08:25", 10, (1, 1))),

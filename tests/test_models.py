@@ -10,12 +10,16 @@ from tests.builders import JANUARY, bag, trip, trips_of, values, zones_of
 from tests.comparison import connect
 from tripmill.models.anomalies import score_anomalies
 from tripmill.models.demand_forecast import forecast_zone_demand
+from tripmill.models.durations import fit_durations, predict_duration, with_predicted_seconds
+from tripmill.models.payments import infer_cash_payment
+from tripmill.models.regression import MAX_LEVELS, FactorModel
 from tripmill.models.tariff import fit_fare_tariff
-from tripmill.models.trip_models import infer_cash_payment, predict_card_tip, predict_duration
+from tripmill.models.tips import predict_card_tip
 from tripmill.models.zone_clusters import cluster_zones_by_demand
 from tripmill.queries import models, sql
 from tripmill.queries.inputs import read_clean_trips, read_table
 from tripmill.schema import DROPOFF, PICKUP
+from tripmill.sources.folders import Journal
 from tripmill.sources.scratch import materialize
 
 SPLIT = date(2024, 1, 25)
@@ -33,6 +37,29 @@ def zones(spark, medium_tables):
     return read_table(spark, medium_tables, "zones")
 
 
+def test_additive_effects_are_recovered_for_null_and_empty_levels_too(spark):
+    factors = {"number": F.expr("nullif(id % 3, 0)"), "text": F.expr("repeat('x', int(id % 2))")}
+    rows = spark.range(60_000).withColumn("truth", F.expr("7 + id % 3 * 2 - id % 2 * 5"))
+    model = FactorModel.fit(rows, factors, F.col("truth"), "gaussian", default=0.0)
+    assert model.predict(rows, factors).where("abs(prediction - truth) > 0.01").isEmpty()
+
+
+def test_a_factor_with_countless_levels_gives_a_small_model(spark):
+    factors = {"level": F.expr("least(id, 5000)")}
+    rows = spark.range(6000).withColumn("truth", F.expr("double(id >= 5000)"))
+    model = FactorModel.fit(rows, factors, F.col("truth"), "gaussian", default=0.0)
+    assert len(model.effects["level"]) == MAX_LEVELS
+    assert model.predict(rows, factors).where("abs(prediction - truth) < 0.01").count() == 6000
+
+
+def test_a_stored_model_predicts_the_same(trips, zones, folder):
+    model = fit_durations(trips, zones)
+    Journal(folder).add(vars(model))
+    restored = FactorModel(**Journal(folder).latest())
+    first, second = (with_predicted_seconds(trips, zones, m) for m in (model, restored))
+    assert values(first, "predicted_seconds") == values(second, "predicted_seconds")
+
+
 def test_duration_error_is_under_half_the_baselines(trips, zones):
     scored = predict_duration(trips, zones, SPLIT)
     rows = scored.predictions.toPandas()

@@ -13,7 +13,7 @@ from tripmill.plans.silver import Silver, rebuild_silver
 from tripmill.queries import demand, gold, quality, revenue, zones
 from tripmill.queries.inputs import read_clean_trips, read_table
 from tripmill.schema import PICKUP
-from tripmill.sources.tables import DailyTable
+from tripmill.sources.tables import DailyTable, gather_days
 
 
 @pytest.fixture
@@ -115,11 +115,13 @@ def test_reports_stay_parallel_and_in_the_jvm(spark, small_tables, plan, query):
 
 def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, folder, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    day = F.when(F.col("id") > 0, date(2024, 1, 2)).otherwise(date(2024, 1, 1)).alias("day")
+    day = F.when(F.col("id") % 1000 > 0, date(2024, 1, 2)).otherwise(date(2024, 1, 1)).alias("day")
     table = DailyTable(folder, "day")
 
-    table.replace(spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("x"), day))
+    rows = spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("x"), day)
+    table.replace(gather_days(rows, "day"))
 
     files = table.read().inputFiles()
     assert sum("day=2024-01-02" in path for path in files) >= 4
+    assert sum("day=2024-01-01" in path for path in files) == 1
     assert table.read().count() == 100_000

@@ -18,6 +18,7 @@ from tripmill.plans.silver import Silver, rebuild_silver
 from tripmill.plans.silver_updates import (
     backfill_month,
     compact_days,
+    insert_missing_trips,
     merge_new_rows,
     refresh_zone_names,
     retract_delivery,
@@ -98,6 +99,12 @@ def test_a_merge_that_dies_before_noting_its_progress_doubles_nothing(bronze, zo
     assert date(2024, 1, 27) in silver.last_load().days
 
 
+def test_a_merge_takes_the_rows_that_a_stream_has_not_reached(spark, bronze, zones, silver):
+    insert_missing_trips(bronze_of(spark, *RESENT), zones, silver)
+    merge_new_rows(bronze, zones, silver)
+    assert totals(silver) == [1.0, 2.0, 3.0, 4.0]
+
+
 def test_updates_need_a_built_table(bronze, zones, folder):
     with pytest.raises(FileNotFoundError):
         merge_new_rows(bronze, zones, Silver(folder))

@@ -9,10 +9,11 @@ from tripmill.functions.money import added_cents, from_cents, to_cents
 from tripmill.functions.trips import has_route, trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import passing_rows
-from tripmill.operators.joins import null_safe_join
+from tripmill.operators.joins import broadcast_if_small, null_safe_join
 from tripmill.operators.quantiles import exact_quantiles, percentile
 from tripmill.operators.versions import ride_versions
 from tripmill.schema import CHARGES, INGESTED_AT, RIDE, ROUTE
+from tripmill.sources.scratch import materialize
 
 _REVERSED_AMOUNTS = ("fare_amount", "total_amount")
 _REVERSAL_KEY = (*RIDE, *_REVERSED_AMOUNTS)
@@ -58,17 +59,22 @@ def net_revenue_by_day(bronze: DataFrame, months: Collection[Month]) -> DataFram
     return marked.groupBy(trip_date()).agg(*totals)
 
 
-def route_fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
-    """The trips whose fare lies over `spreads` interquartile ranges outside their route's."""
-    routed = trips.where(has_route())
+def route_fare_quartiles(trips: DataFrame, min_trips: int = 10) -> DataFrame:
+    """The exact `q1_fare` and `q3_fare` of every route that has enough trips to be judged."""
     positions = {"q1_fare": percentile(25), "q3_fare": percentile(75)}
-    quartiles = exact_quantiles(routed, ROUTE, F.col("fare_amount"), positions)
-    fare, low, high = map(to_cents, ("fare_amount", *positions))
+    routes = exact_quantiles(trips.where(has_route()), ROUTE, F.col("fare_amount"), positions)
+    judged = routes.where(F.col("value_count") >= min_trips).select(*ROUTE, *positions)
+    return materialize(judged, "fare-quartiles")
+
+
+def fare_outliers(rows: DataFrame, quartiles: DataFrame, spreads: int = 3) -> DataFrame:
+    """The rows whose fare lies over `spreads` interquartile ranges outside their route's."""
+    fare, low, high = map(to_cents, ("fare_amount", "q1_fare", "q3_fare"))
     margin = (high - low) * spreads
     side = F.when(fare > high + margin, "high").when(fare < low - margin, "low")
     return (
-        routed.join(quartiles.where(F.col("value_count") >= min_trips), list(ROUTE))
-        .select(*trips.columns, *positions, side.alias("side"))
+        rows.join(broadcast_if_small(quartiles), list(ROUTE))
+        .select(*rows.columns, "q1_fare", "q3_fare", side.alias("side"))
         .where(F.col("side").isNotNull())
     )
 

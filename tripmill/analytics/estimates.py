@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import fingerprint, has_route, pickup_hour, trip_date
+from tripmill.operators.joins import union_all
 from tripmill.operators.quantiles import exact_quantiles, percentile
 from tripmill.schema import ORIGIN, ROUTE, TRIP_COLUMNS, business_columns
 
@@ -84,10 +85,13 @@ def sampled_hourly_estimate(trips: DataFrame, one_in: int = 10, seed: int = 0) -
     median = {"est_median_fare": percentile(50)}
     sampled = exact_quantiles(sample, ["pickup_hour"], F.col("fare_amount"), median)
     hours = trips.sparkSession.range(24).select(F.col("id").cast("int").alias("pickup_hour"))
-    count = F.coalesce("value_count", F.lit(0))
-    return hours.join(sampled, "pickup_hour", "left").select(
-        "pickup_hour",
-        count.alias("sampled_trips"),
-        (count * one_in).alias("est_trip_count"),
-        "est_median_fare",
+    count = F.coalesce(F.max("value_count"), F.lit(0))
+    return (
+        union_all([hours, sampled])
+        .groupBy("pickup_hour")
+        .agg(
+            count.alias("sampled_trips"),
+            (count * one_in).alias("est_trip_count"),
+            F.max("est_median_fare").alias("est_median_fare"),
+        )
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tripmill.analytics.drive_times import drive_times
 from tripmill.analytics.fleet import minute_cells, plan_handovers, with_cells
 from tripmill.operators.graphs import follow_chains
-from tripmill.schema import business_columns
+from tripmill.operators.numbering import number_within
+from tripmill.schema import DROPOFF, PICKUP, ROUTE
 from tripmill.sources.scratch import materialize
 
-_PICKUP_CELL = ("trip_date", "pickup_place", "pickup_minute")
-_FREE_CELL = ("trip_date", "free_place", "free_minute")
+_PICKUP_CELL = ("pickup_minute", "pickup_place", "trip_date")
+_FREE_CELL = ("free_minute", "free_place", "trip_date")
 # A handover of many cabs is spread into rows a block at a time, to keep arrays small.
 _BLOCK = 10_000
 
@@ -26,28 +27,32 @@ def vehicle_schedules(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     A day has as many vehicles as `minimum_fleet_size` reports. Their ids only tell them apart.
     """
-    columns = business_columns(trips)
-    turns = {
-        "pickup_turn": F.row_number().over(Window.partitionBy(*_PICKUP_CELL).orderBy(columns)),
-        "free_turn": F.row_number().over(Window.partitionBy(*_FREE_CELL).orderBy(columns)),
-    }
-    placed = with_cells(trips, zones).withColumns(turns)
-    placed = materialize(placed.withColumn("node", F.monotonically_increasing_id()), "placed-trips")
-    cabs = _single_cabs(plan_handovers(minute_cells(placed), drive_times(placed, zones)))
-
-    freed = placed.select(*_FREE_CELL, "free_turn", F.col("node").alias("previous"))
-    arriving = cabs.join(freed, [*_FREE_CELL, "free_turn"])
-    links = placed.join(arriving, [*_PICKUP_CELL, "pickup_turn"], "left")
-    links = materialize(links.select("node", "previous", "drive_minutes"), "trip-links")
+    # Stored, so that a repeated task cannot number the trips differently.
+    numbered = trips.withColumn("node", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "numbered-trips")
+    movements = numbered.select("node", PICKUP, DROPOFF, *ROUTE)
+    links = materialize(_previous_trips(movements, zones), "trip-links")
+    return numbered.join(follow_chains(links).join(links, "node"), "node").select(
+        *trips.columns,
+        F.col("head").alias("vehicle_id"),
+        (F.col("steps") + 1).alias("position"),
+        F.coalesce("drive_minutes", F.lit(0)).alias("empty_minutes"),
+    )
+
+
+def _previous_trips(movements: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each trip's `node`, with the `previous` trip of its cab and the `drive_minutes` between."""
+    placed = with_cells(movements, zones)
+
+    def turns(cell: Sequence[str], name: str) -> DataFrame:
+        return number_within(placed.select("node", *cell), cell, "node", name)
+
+    freed = turns(_FREE_CELL, "free_turn").withColumnRenamed("node", "previous")
+    cabs = _single_cabs(plan_handovers(minute_cells(placed), drive_times(movements, zones)))
     return (
-        placed.join(links, "node")
-        .join(follow_chains(links), "node")
-        .select(
-            *trips.columns,
-            F.col("head").alias("vehicle_id"),
-            (F.col("steps") + 1).alias("position"),
-            F.coalesce("drive_minutes", F.lit(0)).alias("empty_minutes"),
-        )
+        turns(_PICKUP_CELL, "pickup_turn")
+        .join(cabs.join(freed, [*_FREE_CELL, "free_turn"]), [*_PICKUP_CELL, "pickup_turn"], "left")
+        .select("node", "previous", "drive_minutes")
     )
 
 

@@ -14,12 +14,14 @@ from tripmill.operators.marts import dashboard_datasets
 from tripmill.plans import all_layers, silver_updates
 from tripmill.plans.lake import Lake
 from tripmill.plans.quarantine import quarantine
+from tripmill.plans.reissues import apply_reissue
 from tripmill.plans.zone_lookup import apply_zone_updates, store_zones, zones_from_csv
 from tripmill.queries.catalog import all_queries
 from tripmill.session import build_session
 from tripmill.sources.folders import Folder
 from tripmill.sources.monthly import read_months
 from tripmill.sources.zone_csv import read_lines
+from tripmill.streaming.follow import follow_bronze
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,7 +42,9 @@ def _parser() -> argparse.ArgumentParser:
         "gold": (_gold, "root changed-days views"),
         "merge": (_merge, "root"),
         "backfill": (_backfill, "root months"),
-        "retract": (_retract, "root ingest-date"),
+        "follow": (_follow, "root"),
+        "reissue": (_reissue, "root source months views"),
+        "retract": (_retract, "root ingest-date where"),
         "update-zones": (_update_zones, "root updates"),
         "quarantine": (_quarantine, "root"),
         "compact": (_compact, "root"),
@@ -72,7 +76,8 @@ def _options() -> dict[str, dict]:
         "updates": {"required": True, "help": "revised lookup rows, as Parquet"},
         "months": {"required": True, "nargs": "+", **month},
         "target": {"nargs": "+", "help": "months to report; default --months", **month},
-        "ingest-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+        "ingest-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+        "where": {"help": "a SQL condition on _ingested_at and _source_file"},
         "replace": {"action": "store_true", "help": "replace days that have landed before"},
         "evolve-schema": {"action": "store_true", "help": "accept added and missing columns"},
         "changed-days": {"action": "store_true", "help": "read only what has changed in silver"},
@@ -164,11 +169,28 @@ def _backfill(args: argparse.Namespace) -> None:
         silver_updates.backfill_month(lake.bronze.read(), lake.zones.read(), lake.silver, month)
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Stream new bronze rows into silver and the demand and quality tables under ROOT/live."""
+    follow_bronze(_lake(args), Folder(_spark(args), args.root) / "live")
+
+
+def _reissue(args: argparse.Namespace) -> None:
+    """Replace days by a second edition, in landing, silver and gold."""
+    lake = _lake(args)
+    apply_reissue(read_months(_spark(args), args.source, args.months), lake)
+    _point_views(lake, args)
+
+
 def _retract(args: argparse.Namespace) -> None:
-    """Withdraw from silver what was ingested on one date."""
+    """Withdraw from silver what was ingested on one date, or what a condition picks."""
+    if bool(args.ingest_date) == bool(args.where):
+        raise SystemExit("retract takes either --ingest-date or --where")
     lake = _lake(args)
     bronze, zones = lake.bronze.read(), lake.zones.read()
-    silver_updates.retract_delivery(bronze, zones, lake.silver, args.ingest_date)
+    if args.where:
+        silver_updates.retract_rows(bronze, zones, lake.silver, args.where)
+    else:
+        silver_updates.retract_delivery(bronze, zones, lake.silver, args.ingest_date)
 
 
 def _update_zones(args: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -38,3 +38,17 @@ def against_median(
     errors = (F.percentile_approx(F.abs(target - guess), 0.5) for guess in guesses)
     metric = f"median absolute error of {predicted}"
     return Scored(predictions, metric, *predictions.agg(*errors).first()).report()
+
+
+def area_under_roc(rows: DataFrame, probability: str, happened: Column) -> float | None:
+    """The chance that a row where it happened has a higher probability than one where it did not.
+
+    Probabilities are counted in steps of 0.0001 instead of being sorted; ties count half. None
+    means that only one of the two outcomes occurs.
+    """
+    steps = rows.groupBy(F.floor(F.col(probability) * 10_000).alias("step")).agg(
+        F.count_if(happened).cast("double").alias("hits"), F.count_if(~happened).alias("misses")
+    )
+    beaten = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
+    pairs_won = steps.withColumn("won", F.col("hits") * beaten)
+    return pairs_won.agg(F.try_divide(F.sum("won"), F.sum("hits") * F.sum("misses"))).first()[0]

@@ -26,12 +26,6 @@ def known_rate_code() -> Column:
     return F.when(F.col("rate_code").between(1, 6), F.col("rate_code"))
 
 
-def category(*parts: Column | str) -> Column:
-    """A factor made of one or more values, in which null is a level like any other."""
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    return F.concat_ws("|", F.lit(""), *(F.coalesce(c.cast("string"), F.lit("?")) for c in columns))
-
-
 def log_band(value: Column, per_doubling: int) -> Column:
     """The number of a band that widens with the value; null unless the value is positive."""
     return F.floor(F.log2(value) * per_doubling)

@@ -2,64 +2,113 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.sources.scratch import materialize
 
+Factors = Mapping[str, Column]
+
+# Only a factor's most common levels get an effect of their own, which bounds the model's size.
+MAX_LEVELS = 500
 # The ridge penalty, as the number of average trips that every category is assumed to have seen.
 _PRIOR_TRIPS = 5.0
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """One additive effect per level of each factor. A level not seen in training has none."""
+    """An intercept and one additive effect per level of each factor; other levels have none.
+
+    These are plain numbers, so `vars(model)` can be stored as JSON and read by people.
+    """
 
-    factors: Mapping[str, Column]
-    mean: float
-    fitted: PipelineModel | None
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+    log_odds: bool = False
 
     @classmethod
     def fit(
         cls,
         rows: DataFrame,
-        factors: Mapping[str, Column],
+        factors: Factors,
         target: Column,
-        family: str,
+        family: Literal["gaussian", "binomial"],
         default: float,
     ) -> "FactorModel":
-        """Learn the mean of `target`; `family` is `gaussian` or `binomial`.
+        """Learn the mean of `target`. Without any rows, the model predicts `default`.
 
         Rows with the same levels are collapsed to their count and mean, which loses nothing for
         these families. The rows are thus read once, and the fit iterates over a table whose size
-        the factors bound. Without any rows, the model predicts `default`.
+        the factors bound.
         """
-        levels = (level.alias(f"_{name}") for name, level in factors.items())
-        cells = rows.groupBy(*levels).agg(F.count("*").alias("trips"), F.avg(target).alias("label"))
+        names = {f"factor_{index}": name for index, name in enumerate(factors)}
+        cells = (
+            rows.groupBy(*(factors[name].alias(column) for column, name in names.items()))
+            .agg(F.count("*").alias("trips"), F.avg(target).alias("label"))
+            .withColumns({column: _as_text(F.col(column)) for column in names})
+        )
         cells = materialize(cells, "model-cells")
         trips, total, spread = cells.selectExpr(
             "sum(trips)", "sum(trips * label)", "max(label) - min(label)"
         ).first()
         if not trips or spread < 1e-9:
-            return cls(factors, total / trips if trips else default, None)
-        names, indexes, flags = ([f"_{n}{step}" for n in factors] for step in ("", "_no", "_flags"))
-        stages = [
-            StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags),
-            VectorAssembler(inputCols=flags, outputCol="features"),
-            GeneralizedLinearRegression(
-                family=family, weightCol="trips", regParam=_PRIOR_TRIPS / trips
-            ),
-        ]
-        return cls(factors, total / trips, Pipeline(stages=stages).fit(cells))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with a `prediction` column."""
-        if self.fitted is None:
-            return rows.withColumn("prediction", F.lit(self.mean))
-        levels = rows.withColumns({f"_{name}": level for name, level in self.factors.items()})
-        return self.fitted.transform(levels).select(*rows.columns, "prediction")
+            return cls(total / trips if trips else default, {})
+
+        levels = _common_levels(cells, list(names))
+        regression = GeneralizedLinearRegression(
+            family=family, weightCol="trips", regParam=_PRIOR_TRIPS / trips
+        )
+        fitted = regression.fit(_one_hot(cells, levels))
+        weights = iter(fitted.coefficients.toArray().tolist())
+        effects = {names[column]: dict(zip(own, weights)) for column, own in levels.items()}
+        return cls(fitted.intercept, effects, log_odds=family == "binomial")
+
+    def predict(self, rows: DataFrame, factors: Factors) -> DataFrame:
+        """The rows with a `prediction` column, from the factors that the model was fitted on.
+
+        Each factor is one lookup in a broadcast table of at most `MAX_LEVELS` rows.
+        """
+        scored, total = rows.withColumn("_total", F.lit(self.intercept)), F.col("_total")
+        for name, effects in self.effects.items():
+            table = pa.table({"_level": list(effects), "_effect": list(effects.values())})
+            known = F.broadcast(rows.sparkSession.createDataFrame(table))
+            scored = (
+                scored.join(known, _as_text(factors[name]) == F.col("_level"), "left")
+                .withColumn("_total", total + F.coalesce("_effect", F.lit(0.0)))
+                .drop("_level", "_effect")
+            )
+        prediction = 1 / (1 + F.exp(-total)) if self.log_odds else total
+        return scored.select(*rows.columns, prediction.alias("prediction"))
+
+
+def _as_text(level: Column) -> Column:
+    """A value or a struct of values as a level's name; null is a level like any other."""
+    return F.array(level).cast("string")
+
+
+def _common_levels(cells: DataFrame, factors: list[str]) -> dict[str, list[str]]:
+    by_trips = Window.partitionBy("factor").orderBy(F.desc("trips"), "level")
+    common = (
+        cells.unpivot("trips", factors, "factor", "level")
+        .groupBy("factor", "level")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("position", F.row_number().over(by_trips))
+        .where(F.col("position") <= MAX_LEVELS)
+        .groupBy("factor")
+        .agg(F.sort_array(F.collect_list("level")))
+    )
+    return dict(sorted(common.collect()))
+
+
+def _one_hot(cells: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
+    """Add `features`, which has one flag for each of the levels, in their order."""
+    indexes, flags = ([f"{name}_{step}" for name in levels] for step in ("index", "flags"))
+    for name, index in zip(levels, indexes):
+        cells = StringIndexerModel.from_labels(levels[name], name, index, "keep").transform(cells)
+    cells = OneHotEncoder(inputCols=indexes, outputCols=flags).fit(cells).transform(cells)
+    return VectorAssembler(inputCols=flags, outputCol="features").transform(cells)

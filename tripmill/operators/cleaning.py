@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.months import Month
+from tripmill.operators.joins import union_all
 from tripmill.schema import DROPOFF, INGESTED_AT, PICKUP, SOURCE_FILE, business_columns
 
 Rules = Mapping[str, str]
@@ -77,11 +78,37 @@ def trip_identity(rows: DataFrame) -> list[str]:
 
 def earliest_copies(rows: DataFrame) -> DataFrame:
     """One row per trip: the copy ingested first, ties going to the smallest source path."""
+    first = rows.groupBy(trip_identity(rows)).agg(F.min(_metadata(rows)).alias("_first"))
+    return first.select("*", "_first.*").select(rows.columns)
+
+
+def earliest_copies_in(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """The `earliest_copies` of those trips among `rows` that `trips` holds too."""
+    return _compared_copies(rows, trips).where("_held").select(rows.columns)
+
+
+def earliest_copies_not_in(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """The `earliest_copies` of those trips among `rows` that `trips` lacks."""
+    return _compared_copies(rows, trips).where("NOT _held").select(rows.columns)
+
+
+def _compared_copies(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Deduplicate and compare in one shuffle; a join would take a second one."""
     identity = trip_identity(rows)
-    lineage = [INGESTED_AT, SOURCE_FILE]
-    metadata = [*lineage, *(name for name in rows.columns if name not in identity + lineage)]
-    first = rows.groupBy(identity).agg(F.min(F.struct(*metadata)).alias("_first"))
-    return first.select(*identity, "_first.*").select(rows.columns)
+    offered = rows.select(*identity, _metadata(rows).alias("_first"))
+    return (
+        union_all([offered, trips.select(identity)])
+        .groupBy(identity)
+        .agg(F.min("_first").alias("_first"), F.bool_or(F.isnull("_first")).alias("_held"))
+        .where(F.col("_first").isNotNull())
+        .select("*", "_first.*")
+    )
+
+
+def _metadata(rows: DataFrame) -> Column:
+    """All other than the business columns, ordered so that the earliest copy sorts first."""
+    lineage, identity = [INGESTED_AT, SOURCE_FILE], business_columns(rows)
+    return F.struct(*lineage, *(name for name in rows.columns if name not in identity + lineage))
 
 
 def _picked_up_within(ranges: Iterable[tuple[date, date]]) -> Column:

@@ -68,6 +68,7 @@ PAYMENT_TYPE_BREAKDOWN = Mart(
     ranked_by="trip_count",
 )
 MARTS = (DAILY_SUMMARY, REVENUE_BY_ZONE, HOURLY_PATTERNS, PAYMENT_TYPE_BREAKDOWN)
+_ALL_KEYS = tuple(key for mart in MARTS for key in mart.keys)
 
 
 def daily_totals(trips: DataFrame, marts: Iterable[Mart] = MARTS) -> DataFrame:
@@ -85,10 +86,9 @@ def daily_totals(trips: DataFrame, marts: Iterable[Mart] = MARTS) -> DataFrame:
 
 def stacked(gold: Mapping[str, DataFrame]) -> DataFrame:
     """The four gold tables as one, told apart by `gold_table`; columns they lack are null."""
-    keys = [key for mart in MARTS for key in mart.keys]
     figures = dict.fromkeys(name for mart in MARTS for name in mart.measures)
     rows = union_all(rows.withColumn("gold_table", F.lit(name)) for name, rows in gold.items())
-    return rows.select("gold_table", *keys, *figures)
+    return rows.select("gold_table", *_ALL_KEYS, *figures)
 
 
 def top_zones(revenue_by_zone: DataFrame, count: int = TOP_ZONE_COUNT) -> DataFrame:
@@ -103,26 +103,28 @@ def dashboard_datasets(gold: Mapping[str, DataFrame]) -> DataFrame:
     zone_label = F.concat_ws(" / ", *(F.coalesce(key, F.lit("?")) for key in REVENUE_BY_ZONE.keys))
     hour_label = F.format_string("%02d", "pickup_hour")
 
-    def panel(
-        name: str, mart: Mart, label: Column, value: str, limit: int | None = None
-    ) -> DataFrame:
-        # The window is not partitioned, but a chart has one point per day at the most.
-        points = gold[mart.name].orderBy(*mart.order()).limit(limit) if limit else gold[mart.name]
-        return points.select(
+    def panel(name: str, mart: Mart, label: Column, value: str) -> DataFrame:
+        return gold[mart.name].select(
             F.lit(name).alias("panel"),
-            F.row_number().over(Window.orderBy(*mart.order())).alias("position"),
             label.alias("label"),
             F.col(value).cast("double").alias("value"),
+            F.expr(mart.ranked_by or "0").alias("ranking"),
+            *mart.keys,
         )
 
-    return union_all(
+    points = union_all(
         [
             panel("daily_revenue", DAILY_SUMMARY, day_label("trip_date"), "total_revenue"),
-            panel("top_zones", REVENUE_BY_ZONE, zone_label, "total_revenue", TOP_ZONE_COUNT),
+            panel("top_zones", REVENUE_BY_ZONE, zone_label, "total_revenue"),
             panel("trips_by_hour", HOURLY_PATTERNS, hour_label, "trip_count"),
             panel("payment_mix", PAYMENT_TYPE_BREAKDOWN, F.col("payment_type_label"), "trip_count"),
         ]
     )
+    order = [F.desc_nulls_last("ranking"), *map(F.asc_nulls_last, _ALL_KEYS)]
+    position = F.row_number().over(Window.partitionBy("panel").orderBy(order))
+    return points.select("panel", position.alias("position"), "label", "value").where(
+        (F.col("panel") != "top_zones") | (F.col("position") <= TOP_ZONE_COUNT)
+    )
 
 
 def _with_keys(trips: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tripmill.operators.cleaning import passing_rows
 from tripmill.operators.versions import ride_versions
 from tripmill.schema import INGESTED_AT, business_columns
 from tripmill.sources.folders import Folder
-from tripmill.sources.tables import DailyTable, distinct_days
+from tripmill.sources.tables import DailyTable, distinct_days, gather_days
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,13 @@ class RideVersions:
         """Take in some bronze rows. Neither the order of deliveries nor repeats matter."""
         rows = passing_rows(bronze, months).select(*business_columns(bronze), INGESTED_AT)
         if not self.table.exists():
-            self.table.replace(ride_versions(rows).select("*", trip_date()))
+            self.table.replace(_versions_by_day(rows))
             return
         days = distinct_days(rows, trip_date())
         stored = self.table.read_days(days).withColumnRenamed("first_seen", INGESTED_AT)
-        versions = ride_versions(stored.select(rows.columns).unionByName(rows))
-        self.table.replace_days(versions.select("*", trip_date()), days)
+        known = stored.select(rows.columns)
+        self.table.replace_days(_versions_by_day(known.unionByName(rows)), days)
+
+
+def _versions_by_day(rows: DataFrame) -> DataFrame:
+    return gather_days(ride_versions(rows).select("*", trip_date()), "trip_date")

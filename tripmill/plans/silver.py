@@ -16,6 +16,7 @@ from tripmill.operators.cleaning import (
     TRIP_RULES,
     Rules,
     earliest_copies,
+    fails,
     in_months,
     is_valid,
     passing_rows,
@@ -24,7 +25,7 @@ from tripmill.operators.zones import with_zone_names
 from tripmill.reporting import TableReport, report_table
 from tripmill.schema import INGESTED_AT
 from tripmill.sources.folders import Folder, Journal
-from tripmill.sources.tables import DailyTable
+from tripmill.sources.tables import DailyTable, gather_days
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ class Load:
         months: The months that silver covers.
         rules: The validity rules that its trips have passed.
         ingested_through: The latest `_ingested_at` that has been processed, as ISO text.
-        withdrawn: Ingest dates whose rows must stay out of silver.
+        withdrawn: SQL conditions that pick the bronze rows which must stay out of silver.
         last_rewrite: The latest load that did more than append.
     """
 
@@ -50,7 +51,7 @@ class Load:
     months: Collection[Month] = ()
     rules: Rules = field(default_factory=lambda: TRIP_RULES)
     ingested_through: str | None = None
-    withdrawn: Collection[date] = ()
+    withdrawn: Collection[str] = ()
     last_rewrite: int = 0
 
     def next(self, rewrite: bool, **changes: object) -> "Load":
@@ -140,7 +141,7 @@ def rebuild_silver(
     """
     months, previous = sorted(set(months)), silver.last_load()
     rules = previous.rules if rules is None else rules
-    bronze = without_deliveries(bronze, previous.withdrawn)
+    bronze = without_withdrawn(bronze, previous)
     intake = measure_intake(bronze, months, rules)
     load = previous.next(
         rewrite=True,
@@ -165,16 +166,18 @@ def rebuild_silver(
 
 
 def as_silver_rows(trips: DataFrame, zones: DataFrame | None, load: Load) -> DataFrame:
-    """Distinct trips with the columns that silver adds to them."""
+    """Distinct trips with the columns that silver adds to them, ready to be written."""
+    trips = gather_days(trips.withColumn("trip_date", trip_date()), "trip_date")
+    # Named after the shuffle, which would otherwise be nearly twice the size.
     named = trips if zones is None else with_zone_names(trips, zones)
-    return named.withColumns({LOAD_NO: F.lit(load.number), "trip_date": trip_date()})
+    return named.withColumn(LOAD_NO, F.lit(load.number))
 
 
-def without_deliveries(bronze: DataFrame, ingest_dates: Collection[date]) -> DataFrame:
-    """The bronze rows that were not ingested on any of the dates."""
-    if not ingest_dates:
-        return bronze
-    return bronze.where(~F.to_date(INGESTED_AT).isin(list(ingest_dates)))
+def without_withdrawn(bronze: DataFrame, load: Load) -> DataFrame:
+    """The bronze rows that had not been withdrawn as of a load."""
+    for condition in load.withdrawn:
+        bronze = bronze.where(fails(F.expr(condition)))
+    return bronze
 
 
 def measure_intake(bronze: DataFrame, months: Iterable[Month], rules: Rules) -> Intake:
@@ -210,6 +213,5 @@ def _parse_load(record: dict) -> Load:
     parsed = {
         "days": [date.fromisoformat(day) for day in record["days"]],
         "months": [Month.parse(month) for month in record["months"]],
-        "withdrawn": [date.fromisoformat(day) for day in record["withdrawn"]],
     }
     return Load(**record | parsed)

@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.months import Month
-from tripmill.operators.cleaning import earliest_copies, on_days, passing_rows, trip_identity
-from tripmill.operators.joins import null_safe_join
+from tripmill.operators.cleaning import (
+    earliest_copies,
+    earliest_copies_in,
+    earliest_copies_not_in,
+    fails,
+    on_days,
+    passing_rows,
+)
 from tripmill.operators.zones import with_zone_names
 from tripmill.plans.silver import (
     LOAD_NO,
@@ -17,11 +23,11 @@ from tripmill.plans.silver import (
     Silver,
     as_silver_rows,
     measure_intake,
-    without_deliveries,
+    without_withdrawn,
 )
 from tripmill.schema import INGESTED_AT, ZONE_NAMES
 from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import distinct_days
+from tripmill.sources.tables import distinct_days, gather_days
 
 log = logging.getLogger(__name__)
 
@@ -36,26 +42,28 @@ class MergeReport(NamedTuple):
 
 def merge_new_rows(bronze: DataFrame, zones: DataFrame | None, silver: Silver) -> MergeReport:
     """Merge the bronze rows that were ingested after those that silver has processed."""
-    return insert_missing_trips(bronze.where(~_processed(bronze, silver.built())), zones, silver)
+    newer = bronze.where(~_processed(bronze, silver.built()))
+    return insert_missing_trips(newer, zones, silver, up_to_date=True)
 
 
-def insert_missing_trips(rows: DataFrame, zones: DataFrame | None, silver: Silver) -> MergeReport:
+def insert_missing_trips(
+    rows: DataFrame, zones: DataFrame | None, silver: Silver, up_to_date: bool = False
+) -> MergeReport:
     """Append those clean trips among some bronze rows that silver lacks.
 
-    A copy has the pickup date of its original, so only the days that the rows touch are
-    searched. Both sides of that search are distinct, which leaves no key that could be hot.
+    A copy has the pickup date of its original, so only the days that the rows touch are searched.
+    Set `up_to_date` if no other row is waiting; later merges then start after these.
     """
     previous = silver.built()
-    rows = without_deliveries(rows, previous.withdrawn)
+    rows = without_withdrawn(rows, previous)
     intake = measure_intake(rows, previous.months, previous.rules)
     if not intake.row_count:
         return MergeReport(0, 0, 0)
-    load = previous.next(rewrite=False, days=intake.days, ingested_through=intake.ingested_through)
+    through = intake.ingested_through if up_to_date else previous.ingested_through
+    load = previous.next(rewrite=False, days=intake.days, ingested_through=through)
 
-    identity = trip_identity(rows)
-    known = silver.table.read_days(intake.days)
-    offered = earliest_copies(passing_rows(rows, load.months, load.rules))
-    missing = null_safe_join(offered, known.select(identity), identity, "anti")
+    offered = passing_rows(rows, load.months, load.rules)
+    missing = earliest_copies_not_in(offered, silver.table.read_days(intake.days))
     silver.table.append(as_silver_rows(missing, zones, load))
     silver.record(load)
 
@@ -71,7 +79,7 @@ def backfill_month(
     """Rebuild one month from all of bronze, or add it; the other months stay as they are."""
     previous = silver.built()
     load = previous.next(rewrite=True, days=month.days, months={*previous.months, month})
-    rows = passing_rows(without_deliveries(bronze, load.withdrawn), [month], load.rules)
+    rows = passing_rows(without_withdrawn(bronze, load), [month], load.rules)
     silver.table.replace_days(as_silver_rows(earliest_copies(rows), zones, load), month.days)
     silver.record(load)
     log.info("Silver load %d rebuilt %s", load.number, month)
@@ -80,30 +88,36 @@ def backfill_month(
 def retract_delivery(
     bronze: DataFrame, zones: DataFrame | None, silver: Silver, ingest_date: date
 ) -> DataFrame:
-    """Withdraw for good what was ingested on one date; returns `trips_deleted` per `trip_date`.
+    """`retract_rows` for everything that was ingested on one date."""
+    return retract_rows(bronze, zones, silver, f"to_date({INGESTED_AT}) = DATE '{ingest_date}'")
+
 
-    A trip that another delivery also holds stays, under the lineage of that delivery.
+def retract_rows(
+    bronze: DataFrame, zones: DataFrame | None, silver: Silver, condition: str
+) -> DataFrame:
+    """Withdraw for good the bronze rows that a SQL condition on their lineage picks.
+
+    A trip that other rows also hold stays, under their lineage. Bronze itself is not changed.
+    Returns `trips_deleted` per `trip_date`.
     """
-    previous = silver.built()
-    from_delivery = F.to_date(INGESTED_AT) == ingest_date
-    days = measure_intake(bronze.where(from_delivery), previous.months, previous.rules).days
-    load = previous.next(rewrite=True, days=days, withdrawn={*previous.withdrawn, ingest_date})
+    previous, picked = silver.built(), F.expr(condition)
+    days = measure_intake(bronze.where(picked), previous.months, previous.rules).days
+    load = previous.next(rewrite=True, days=days, withdrawn={*previous.withdrawn, condition})
 
-    identity = trip_identity(bronze)
     stored = silver.table.read_days(days)
-    withdrawn = stored.where(from_delivery)
-    others = without_deliveries(bronze, load.withdrawn).where(on_days(days))
-    copies = null_safe_join(others, withdrawn.select(identity), identity, "semi")
-    rescued = materialize(as_silver_rows(earliest_copies(copies), zones, load), "rescued-trips")
+    withdrawn = stored.where(picked)
+    others = without_withdrawn(bronze, load).where(on_days(days))
+    rescued = as_silver_rows(earliest_copies_in(others, withdrawn), zones, load)
+    rescued = materialize(rescued, "rescued-trips")
     changes = withdrawn.select("trip_date", F.lit(1).alias("deleted")).unionByName(
         rescued.select("trip_date", F.lit(-1).alias("deleted"))
     )
     deleted = changes.groupBy("trip_date").agg(F.sum("deleted").alias("trips_deleted"))
     deleted = materialize(deleted, "deleted-trips")
 
-    silver.table.replace_days(stored.where(~from_delivery).unionByName(rescued), days)
+    silver.table.replace_days(stored.where(fails(picked)).unionByName(rescued), days)
     silver.record(load)
-    log.info("Silver load %d withdrew the delivery of %s", load.number, ingest_date)
+    log.info("Silver load %d withdrew rows on %d days", load.number, len(days))
     return deleted
 
 
@@ -135,7 +149,7 @@ def compact_days(silver: Silver, max_small_files: int = 8) -> list[date]:
     if days:
         # Recorded first: a repeat would find nothing to compact, and streams must hear of it.
         silver.record(previous.next(rewrite=True, days=()))
-        silver.table.replace_days(silver.table.read_days(days), days)
+        silver.table.replace_days(gather_days(silver.table.read_days(days), "trip_date"), days)
     log.info("Compacted %d days of silver", len(days))
     return days
 

@@ -1,4 +1,4 @@
-"""Ingesting landed files, and the run through all layers."""
+"""Ingesting landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tripmill.functions.money import exact_sum_or_zero
 from tripmill.months import Month
 from tripmill.operators.joins import union_all
-from tripmill.operators.marts import stacked
-from tripmill.plans import all_layers
 from tripmill.plans.lake import Lake
-from tripmill.queries import gold, sql
+from tripmill.queries import sql
 from tripmill.queries.inputs import TARGET_MONTH, read_table
 from tripmill.schema import SOURCE_MONTH, business_columns
 from tripmill.sources.scratch import scratch_folder
@@ -74,39 +72,3 @@ BRONZE_SCHEMA_EVOLUTION_SQL = f"""
 SELECT {sql.TRIP}, access_fee, driver_note
 FROM (SELECT * FROM trips_monthly UNION ALL BY NAME SELECT * FROM trips_extended)
 """
-
-
-def run_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
-    """Carry the monthly files through every layer, and total each stored table."""
-    source, zones = (read_table(spark, data_dir, name) for name in ("trips_monthly", "zones"))
-    root = scratch_folder(spark, "lake")
-    return all_layers.run_all_layers(source, zones, root, [month], retry_delay_seconds=0).totals()
-
-
-RUN_ALL_LAYERS_SQL = f"""
-WITH clean AS (SELECT DISTINCT {sql.TRIP} FROM trips_monthly WHERE {sql.IN_MONTH} AND {sql.VALID}),
-silver AS {sql.named("clean")},
-sizes(table_name, row_count) AS (
-    SELECT 'silver', count(*) FROM silver
-    UNION ALL SELECT 'daily_summary', count(DISTINCT {sql.DAY}) FROM silver
-    UNION ALL SELECT 'revenue_by_zone', count(DISTINCT [pickup_borough, pickup_zone]) FROM silver
-    UNION ALL SELECT 'hourly_patterns', count(DISTINCT {sql.HOUR}) FROM silver
-    UNION ALL SELECT 'payment_type_breakdown', count(DISTINCT {sql.PAYMENT_LABEL}) FROM silver)
-SELECT unnest(['landing', 'bronze']) AS table_name, count(*) AS row_count, count(*) AS trip_count,
-    coalesce({sql.total()}, 0) AS amount_sum
-FROM trips_monthly
-UNION ALL
-SELECT *, (SELECT count(*) FROM silver), (SELECT coalesce({sql.total()}, 0) FROM silver) FROM sizes
-"""
-
-
-def update_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
-    """The gold tables after a full run on the month's file and an update with the other files."""
-    source, zones = (read_table(spark, data_dir, name) for name in ("trips_monthly", "zones"))
-    root, is_own = scratch_folder(spark, "lake"), F.col(SOURCE_MONTH) == str(month)
-    all_layers.run_all_layers(source.where(is_own), zones, root, [month], retry_delay_seconds=0)
-    lake = all_layers.update_all_layers(source.where(~is_own), root, retry_delay_seconds=0)
-    return stacked(lake.gold.read())
-
-
-UPDATE_ALL_LAYERS_SQL = f"WITH trips_raw AS (SELECT * FROM trips_monthly) {gold.BUILD_GOLD_SQL}"

@@ -11,6 +11,7 @@ from tripmill.queries import (
     estimates,
     gold,
     landing,
+    layers,
     models,
     network,
     quality,
@@ -22,6 +23,7 @@ from tripmill.queries import (
 )
 
 _MODULES = (
+    layers,
     landing,
     bronze,
     zones,

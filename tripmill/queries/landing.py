@@ -107,14 +107,11 @@ def reland_reissued_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.fillna({"reissued": False})
 
 
-_IS_REISSUED = f"""EXISTS (SELECT 1 FROM trips_reissued r WHERE r._source_month = m._source_month
-    AND CAST(r.{sql.PICKUP} AS DATE) IS NOT DISTINCT FROM CAST(m.{sql.PICKUP} AS DATE))"""
-
 RELAND_REISSUED_DAYS_SQL = f"""
 SELECT _source_month AS source_month, {sql.DAY} AS pickup_date, count(*) AS row_count,
     {sql.total()} AS amount_sum, reissued
 FROM (SELECT *, true AS reissued FROM trips_reissued
-    UNION ALL SELECT *, false FROM trips_monthly m WHERE NOT {_IS_REISSUED})
+    UNION ALL SELECT *, false FROM trips_monthly m WHERE NOT {sql.is_reissued("m")})
 GROUP BY ALL
 """
 
@@ -129,7 +126,7 @@ REISSUE_DIFF_SQL = f"""
 SELECT _source_month AS source_month, {sql.TRIP},
     count(*) FILTER (NOT is_new) AS old_copies, count(*) FILTER (is_new) AS new_copies
 FROM (SELECT *, true AS is_new FROM trips_reissued
-    UNION ALL SELECT *, false FROM trips_monthly m WHERE {_IS_REISSUED})
+    UNION ALL SELECT *, false FROM trips_monthly m WHERE {sql.is_reissued("m")})
 GROUP BY ALL HAVING old_copies <> new_copies
 """
 

@@ -4,7 +4,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.models import anomalies, demand_forecast, tariff, trip_models, zone_clusters
+from tripmill.models import (
+    anomalies,
+    demand_forecast,
+    durations,
+    payments,
+    tariff,
+    tips,
+    zone_clusters,
+)
 from tripmill.months import Month
 from tripmill.queries.inputs import TARGET_MONTH, read_clean_trips, read_table
 from tripmill.sources.scratch import materialize
@@ -20,13 +28,13 @@ def predict_trip_duration(
 ) -> DataFrame:
     """The last week's trips with the duration that the weeks before would predict."""
     trips, zones = _trips_and_zones(spark, data_dir, month)
-    return trip_models.predict_duration(trips, zones, _last_week(month)).predictions
+    return durations.predict_duration(trips, zones, _last_week(month)).predictions
 
 
 def predict_card_tip(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
     """The last week's card trips with the tip that the weeks before would predict."""
     trips, zones = _trips_and_zones(spark, data_dir, month)
-    return trip_models.predict_card_tip(trips, zones, _last_week(month)).predictions
+    return tips.predict_card_tip(trips, zones, _last_week(month)).predictions
 
 
 def infer_payment_type(
@@ -34,7 +42,7 @@ def infer_payment_type(
 ) -> DataFrame:
     """The chance of cash for the last week's trips and for all whose payment is not known."""
     trips, zones = _trips_and_zones(spark, data_dir, month)
-    return trip_models.infer_cash_payment(trips, zones, _last_week(month)).predictions
+    return payments.infer_cash_payment(trips, zones, _last_week(month)).predictions
 
 
 def forecast_zone_demand(

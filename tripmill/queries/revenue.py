@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.analytics import audits, revenue
 from tripmill.months import Month
+from tripmill.operators.cleaning import clean_trips
 from tripmill.queries import sql
 from tripmill.queries.inputs import TARGET_MONTH, read_clean_trips, read_named_trips, read_table
 from tripmill.schema import CHARGES
@@ -150,7 +151,10 @@ def route_fare_outliers(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:
     """The clean trips whose fare is far outside the usual range of their route."""
-    return audits.route_fare_outliers(read_clean_trips(spark, data_dir, month))
+    bronze = read_table(spark, data_dir, "trips_raw")
+    quartiles = audits.route_fare_quartiles(clean_trips(bronze, [month]))
+    # Copies are judged alike, so only the outliers need to be deduplicated again.
+    return clean_trips(audits.fare_outliers(bronze, quartiles), [month])
 
 
 ROUTE_FARE_OUTLIERS_SQL = f"""

@@ -46,6 +46,12 @@ def named(trips: str = CLEAN, zones: str = "zones") -> str:
         LEFT JOIN {zones} d ON d.locationid = t.dolocationid)"""
 
 
+def is_reissued(row: str) -> str:
+    """Whether the reissue covers the source month and pickup date of a monthly row."""
+    return f"""EXISTS (SELECT 1 FROM trips_reissued r WHERE r._source_month = {row}._source_month
+        AND CAST(r.{PICKUP} AS DATE) IS NOT DISTINCT FROM CAST({row}.{PICKUP} AS DATE))"""
+
+
 def cents(amount: str) -> str:
     """An amount as a whole number of hundredths."""
     return f"CAST(CAST({amount} AS DECIMAL(28, 2)) * 100 AS HUGEINT)"

@@ -7,7 +7,7 @@ column as metadata, which takes no part in that identity.
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 PICKUP = "tpep_pickup_datetime"
@@ -80,6 +80,11 @@ def business_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name[:1] != "_"]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that, so reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def schema_changes(stored: StructType, found: StructType) -> list[SchemaChange]:
     """Added, missing and retyped columns; case, position and nullability do not count."""
     before, after = _types_by_name(stored), _types_by_name(found)

@@ -74,7 +74,7 @@ class Folder:
     def _open(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects, which PySpark has no wrapper for."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 @dataclass(frozen=True)

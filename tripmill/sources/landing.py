@@ -14,12 +14,14 @@ from pyspark.sql.types import DateType, StringType, StructType
 from tripmill.functions.clock import day_label, month_label
 from tripmill.functions.money import exact_sum
 from tripmill.operators.joins import null_safe_join, union_all
-from tripmill.schema import PICKUP, SOURCE_MONTH, TRIP_SCHEMA, business_columns
+from tripmill.schema import PICKUP, SOURCE_MONTH, TRIP_SCHEMA, business_columns, no_rows
 from tripmill.sources.folders import Folder
 from tripmill.sources.scratch import materialize
 
 _DAY_KEY_SCHEMA = StructType().add("source_month", StringType()).add("pickup_date", DateType())
 DAY_KEY = tuple(_DAY_KEY_SCHEMA.names)
+# What follows the folder in the path of a file.
+FILE_NAME = "/[^/]*$"
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _REAL_MONTH = r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])\z"
@@ -41,11 +43,7 @@ class Landing:
         A day that has landed before is skipped, or replaced whole if `replace` is set. Skipping
         is the default because replaced files get new names, which bronze would ingest again.
         """
-        rows = source.select(
-            *business_columns(source),
-            F.col(SOURCE_MONTH).alias("source_month"),
-            F.to_date(PICKUP).alias("pickup_date"),
-        )
+        rows = _with_day_key(source)
         if not replace and not self.is_empty():
             rows = null_safe_join(rows, self._landed_days(), DAY_KEY, "anti")
         # Dynamic overwrite moves each day into place whole, so a day that exists is complete.
@@ -60,7 +58,7 @@ class Landing:
         """The rows of one pickup date from every source month; no other day is even listed."""
         pattern = f"source_month=*/pickup_date={day.isoformat()}"
         if not self.folder.matches(pattern):
-            return self.folder.spark.createDataFrame([], TRIP_SCHEMA)
+            return no_rows(self.folder.spark, TRIP_SCHEMA)
         reader = self.folder.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet((self.folder / pattern).path)
 
@@ -87,6 +85,15 @@ class Landing:
         listing = self._scan("binaryFile", StructType.fromDDL(_BINARY_FILE_COLUMNS))
         return listing.select(*DAY_KEY, "path", "length")
 
+    def folders_of(self, source: DataFrame) -> list[str]:
+        """The folders in which the source's days have landed, spelled as in bronze's lineage."""
+        if self.is_empty():
+            return []
+        days = _with_day_key(source).select(*DAY_KEY).distinct()
+        folder = F.regexp_replace(F.col("_metadata.file_path"), FILE_NAME, "").alias("folder")
+        landed = null_safe_join(self.files().select(*DAY_KEY, folder), days, DAY_KEY, "semi")
+        return sorted(row.folder for row in landed.select("folder").distinct().collect())
+
     def inventory(self) -> DataFrame:
         """Files and bytes per day, marked `landed`, `stray` (outside its month) or `missing`."""
         files = self.files()
@@ -117,7 +124,15 @@ class Landing:
     def _scan(self, file_format: str, schema: StructType) -> DataFrame:
         spark, with_day = self.folder.spark, StructType([*schema, *_DAY_KEY_SCHEMA])
         if self.is_empty():
-            return spark.createDataFrame([], with_day)
+            return no_rows(spark, with_day)
         rows = spark.read.format(file_format).schema(with_day).load(self.folder.path)
         # A path cannot tell empty text from null, and a source month is never null.
         return rows.fillna({"source_month": ""})
+
+
+def _with_day_key(source: DataFrame) -> DataFrame:
+    return source.select(
+        *business_columns(source),
+        F.col(SOURCE_MONTH).alias("source_month"),
+        F.to_date(PICKUP).alias("pickup_date"),
+    )

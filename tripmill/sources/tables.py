@@ -26,6 +26,11 @@ _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 _SMALL_FILE_BYTES = 8 << 20
 
 
+def gather_days(rows: DataFrame, day: str) -> DataFrame:
+    """Bring each day's rows together, in as many tasks as the size of that day calls for."""
+    return rows.hint("rebalance", day)
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The dates that some rows fall on, in order."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
@@ -113,7 +118,11 @@ class Table:
 
 @dataclass(frozen=True)
 class DailyTable(Table):
-    """A table partitioned by a date that is never null, so a change rewrites only its days."""
+    """A table partitioned by a date that is never null, so a change rewrites only its days.
+
+    Each task writes a file for every day that it holds. Rows read from the table can go back as
+    they are; pass others through `gather_days` first.
+    """
 
     day_column: str
 
@@ -154,10 +163,9 @@ class DailyTable(Table):
                 rows.drop(self.day_column).limit(0).write.mode("overwrite").parquet(partition.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Unlike repartition, rebalance spreads a large day over as many tasks as it needs.
-        return rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+        return rows.write.partitionBy(self.day_column)
 
     def _merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         days = distinct_days(rows, self.day_column)
         kept = null_safe_join(self.read_days(days), rows, keys, "anti")
-        self.replace_days(kept.unionByName(rows), days)
+        self.replace_days(gather_days(kept.unionByName(rows), self.day_column), days)

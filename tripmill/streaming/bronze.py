@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tripmill.reporting import TableReport, report_table
-from tripmill.schema import ADDED, INGESTED_AT, MISSING, SOURCE_FILE, TRIP_SCHEMA
+from tripmill.schema import ADDED, INGESTED_AT, MISSING, SOURCE_FILE, TRIP_SCHEMA, no_rows
 from tripmill.sources.folders import Folder
 from tripmill.sources.schema_store import SchemaStore
 from tripmill.streaming.files import FILES_PER_BATCH, AppendOnlyTable, file_stream
@@ -59,4 +59,4 @@ class Bronze:
         """All ingested rows; none if no file has ever landed."""
         if self.table.exists():
             return self.table.read()
-        return self.landing.spark.createDataFrame([], StructType([*TRIP_SCHEMA, *_LINEAGE_SCHEMA]))
+        return no_rows(self.landing.spark, StructType([*TRIP_SCHEMA, *_LINEAGE_SCHEMA]))

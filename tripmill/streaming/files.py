@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmill.schema import no_rows
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.tables import Table
 
@@ -103,7 +104,7 @@ class AppendOnlyTable:
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: Folder, store: Callable[[DataFrame, int], None]
+    stream: DataFrame, checkpoint: Folder, store: Callable[[DataFrame, int], object]
 ) -> None:
     """Hand each available batch of a stateless stream to `store`, which must be safe to repeat."""
     _start(stream.writeStream.foreachBatch(store), checkpoint).awaitTermination()
@@ -147,7 +148,7 @@ def _run_aggregate(
         spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     query.awaitTermination()
     if _last_batch(checkpoint / "commits") < 0:
-        store(spark.createDataFrame([], aggregate.schema), 0)
+        store(no_rows(spark, aggregate.schema), 0)
 
 
 def _start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:

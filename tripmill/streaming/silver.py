@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tripmill.months import Month
 from tripmill.plans.silver import Silver, rebuild_silver
 from tripmill.plans.silver_updates import insert_missing_trips
+from tripmill.schema import no_rows
 from tripmill.sources.folders import Folder
 from tripmill.streaming.files import for_each_batch
 
@@ -24,17 +25,8 @@ def stream_into_silver(
     checkpoint: Folder,
 ) -> None:
     """Validate, deduplicate and name the trips that a stream of bronze rows has available."""
-    built = silver.last_load()
-    if built.number and set(built.months) != set(months):
-        raise ValueError(f"Silver at {silver.folder.path} was built for other months")
-
-    def store(rows: DataFrame, _batch_id: int) -> None:
-        if silver.last_load().number:
-            insert_missing_trips(rows, zones, silver)
-        else:
-            rebuild_silver(rows, zones, silver, months)
-
-    for_each_batch(bronze, checkpoint, store)
     if not silver.last_load().number:
-        nothing = bronze.sparkSession.createDataFrame([], bronze.schema)
-        rebuild_silver(nothing, zones, silver, months)
+        rebuild_silver(no_rows(bronze.sparkSession, bronze.schema), zones, silver, months)
+    if set(silver.built().months) != set(months):
+        raise ValueError(f"Silver at {silver.folder.path} was built for other months")
+    for_each_batch(bronze, checkpoint, lambda rows, _: insert_missing_trips(rows, zones, silver))
