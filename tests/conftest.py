@@ -27,6 +27,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings for one test."""
+    original = {}
+
+    def set_for_test(name, value):
+        original.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_for_test
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An empty folder whose path needs escaping in a URI."""

@@ -97,6 +97,17 @@ def test_lookup_file_is_parsed_and_its_bad_lines_reported(spark, tmp_path):
     assert sorted(rejected) == [(2, "malformed"), (3, "malformed"), (4, "repeated_id")]
 
 
+def test_the_first_line_of_an_id_wins_in_a_file_of_several_blocks(spark, tmp_path, configure):
+    records = [f"{number % 7},North,Line {number},Outer" for number in range(700)]
+    (tmp_path / "zones.csv").write_text("\n".join(["LocationID,Borough,Zone,Area", *records]))
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    lines = zone_csv.read_lines(spark, str(tmp_path / "zones.csv"))
+
+    assert values(zones_from_csv(lines), "zone") == [f"Line {number}" for number in range(7)]
+    reasons = bag(zone_csv.rejected_lines(zone_csv.parse_lines(lines)), "reason")
+    assert reasons == {("header",): 1, ("repeated_id",): 693}
+
+
 def test_a_lookup_that_repeats_a_location_is_not_stored(spark, folder):
     with pytest.raises(ValueError, match="location 1 more than once"):
         store_zones(zones_of(spark, (1, "a"), (1, "b")), Table(folder))

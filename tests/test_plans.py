@@ -25,20 +25,6 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture
-def configure(spark):
-    """Change settings for one test."""
-    original = {}
-
-    def set_for_test(name, value):
-        original.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_for_test
-    for name, value in original.items():
-        spark.conf.set(name, value)
-
-
 def operators(text):
     return re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import trip_date
-from tripmill.operators.joins import null_safe_join, union_all
+from tripmill.operators.joins import broadcast_if_small, null_safe_join, union_all
 from tripmill.schema import SOURCE_MONTH, business_columns
 from tripmill.sources.scratch import materialize
 
@@ -26,7 +26,8 @@ def reissue_diff(original: DataFrame, reissue: DataFrame) -> DataFrame:
     Trips have no id, so a corrected one shows as two rows: one withdrawn and one added.
     """
     day = [SOURCE_MONTH, "trip_date"]
-    reissued_days = materialize(reissue.select(SOURCE_MONTH, trip_date()).distinct(), "days")
+    reissued_days = reissue.select(SOURCE_MONTH, trip_date()).distinct()
+    reissued_days = broadcast_if_small(materialize(reissued_days, "reissued-days"))
     old = null_safe_join(original.select("*", trip_date()), reissued_days, day, "semi")
     rows = union_all(
         [

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import union_all
+from tripmill.operators.joins import broadcast_if_small, union_all
 from tripmill.sources.scratch import materialize
 
 _STEPS_BETWEEN_CHECKS = 8
@@ -68,9 +68,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     own edge, if it has one.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")), "edges")
-    # An edge without a weight leads nowhere, and so keeps a path beside its extensions.
-    stops = edges.selectExpr("dst AS via").distinct()
-    onward = union_all([edges.selectExpr("src AS via", "dst AS next", "weight"), stops])
+    # A step without a weight leads nowhere, and so keeps a path whether or not it is extended.
+    stops = edges.selectExpr("dst", "explode(array(true, false)) AS extended").distinct()
+    onward = edges.selectExpr("src AS dst", "true AS extended", "dst AS next", "weight")
+    steps = broadcast_if_small(union_all([onward, stops]))
     paths = edges.selectExpr("src", "dst", "weight AS distance", "1 AS hops", "weight AS direct")
     for first in count(1, _HOPS_BETWEEN_CHECKS):
         if paths.where(F.col("hops") == first).isEmpty():
@@ -78,7 +79,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         # Paths never change their source, so while the edges are broadcast one shuffle serves all.
         paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "src")
         for hops in range(first, first + _HOPS_BETWEEN_CHECKS):
-            paths = _extend(paths, onward, hops)
+            paths = _extend(paths, steps, hops)
         paths = materialize(paths, "paths")
 
 
@@ -100,15 +101,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
         )
 
 
-def _extend(paths: DataFrame, onward: DataFrame, hops: int) -> DataFrame:
+def _extend(paths: DataFrame, steps: DataFrame, hops: int) -> DataFrame:
     """Add an edge to the paths of `hops` hops, the only ones that the last pass has improved."""
-    frontier = F.when(F.col("hops") == hops, F.col("dst"))
     known, known_hops, direct = (
         F.expr(f"min(if(weight IS NULL, {name}, NULL))") for name in ("distance", "hops", "direct")
     )
     detour = F.expr("min(distance + weight)")
     return (
-        paths.join(onward, frontier == F.col("via"), "left")
+        paths.withColumn("extended", F.col("hops") == hops)
+        .join(steps, ["dst", "extended"])
         .where("src IS DISTINCT FROM next")
         .groupBy("src", F.coalesce("next", "dst").alias("dst"))
         .agg(

@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,4 +88,10 @@ class Gold:
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
     def _publish_all(self, totals: DataFrame) -> list[TableReport]:
-        return [self.publish(mart, mart.roll_up(totals)) for mart in self.marts]
+        # These jobs are tiny and mostly wait for storage, so they run side by side.
+        with ThreadPoolExecutor() as pool:
+            jobs = []
+            for mart in self.marts:
+                publish = inheritable_thread_target(self.folder.spark)(self.publish)
+                jobs.append(pool.submit(publish, mart, mart.roll_up(totals)))
+        return [job.result() for job in jobs]

@@ -13,6 +13,7 @@ from tripmill.operators.cleaning import (
     earliest_copies_in,
     earliest_copies_not_in,
     fails,
+    is_valid,
     on_days,
     passing_rows,
 )
@@ -106,7 +107,7 @@ def retract_rows(
 
     stored = silver.table.read_days(days)
     withdrawn = stored.where(picked)
-    others = without_withdrawn(bronze, load).where(on_days(days))
+    others = without_withdrawn(bronze, load).where(on_days(days) & is_valid(load.rules))
     rescued = as_silver_rows(earliest_copies_in(others, withdrawn), zones, load)
     rescued = materialize(rescued, "rescued-trips")
     changes = withdrawn.select("trip_date", F.lit(1).alias("deleted")).unionByName(

@@ -19,7 +19,7 @@ def zones_from_csv(lines: DataFrame) -> DataFrame:
     parsed = zone_csv.parse_lines(lines)
     rejected = zone_csv.rejected_lines(parsed).groupBy("reason").agg(F.count("*"), F.min("line_no"))
     for reason, count, first_line in rejected.collect():
-        log.info("Rejected %d lookup lines as %s, from line %d on", count, reason, first_line)
+        log.info("Skipped %d lookup lines as %s, first line %d", count, reason, first_line)
     return zone_csv.first_records(parsed).drop("line_no")
 
 

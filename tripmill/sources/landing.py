@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from tripmill.functions.clock import day_label, month_label
 from tripmill.functions.money import exact_sum
-from tripmill.operators.joins import null_safe_join, union_all
+from tripmill.operators.joins import broadcast_if_small, null_safe_join, union_all
 from tripmill.schema import PICKUP, SOURCE_MONTH, TRIP_SCHEMA, business_columns, no_rows
 from tripmill.sources.folders import Folder
 from tripmill.sources.scratch import materialize
@@ -119,7 +119,8 @@ class Landing:
         )
 
     def _landed_days(self) -> DataFrame:
-        return materialize(self.files().select(*DAY_KEY).distinct(), "landed-days")
+        days = self.files().select(*DAY_KEY).distinct()
+        return broadcast_if_small(materialize(days, "landed-days"))
 
     def _scan(self, file_format: str, schema: StructType) -> DataFrame:
         spark, with_day = self.folder.spark, StructType([*schema, *_DAY_KEY_SCHEMA])

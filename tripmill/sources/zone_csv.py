@@ -38,14 +38,19 @@ _ID_FIELD = r'("\d{1,18}"|\d{1,18})'
 # Possessive quantifiers keep very long names from exhausting the stack.
 _TEXT_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_ID_FIELD},{_TEXT_FIELD},{_TEXT_FIELD},{_TEXT_FIELD}\z"
+_HEADER = r'(?i)\A"?locationid"?,'
+# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup file as `line_no` (from 1) and `line_text`."""
-    text = spark.read.text(path, wholetext=True)
-    body = F.regexp_replace("value", r"\A\x{FEFF}|\r?\n\z", "")
-    lines = text.select(F.posexplode(F.split(body, r"\r?\n")).alias("index", "line_text"))
-    return lines.select((F.col("index") + 1).cast("long").alias("line_no"), "line_text")
+    """One lookup file as `line_text` and an ascending `line_no`.
+
+    Numbers count from 1, and have gaps only if the file is large enough to be read in blocks.
+    """
+    in_block = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    line_no = F.col("_metadata.file_block_start") + in_block + 1
+    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line_text"))
 
 
 def parse_lines(lines: DataFrame, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
@@ -67,8 +72,12 @@ def first_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that give no zone, as `malformed` (headers too) or `repeated_id`."""
-    reason = F.when(F.col("locationid").isNull(), "malformed").otherwise("repeated_id")
+    """The lines that give no zone, as `header`, `malformed` or `repeated_id`."""
+    reason = (
+        F.when(F.col("line_text").rlike(_HEADER), "header")
+        .when(F.col("locationid").isNull(), "malformed")
+        .otherwise("repeated_id")
+    )
     rejected = parsed.join(first_records(parsed).select("line_no"), "line_no", "anti")
     return rejected.select("line_no", "line_text", reason.alias("reason"))
 

@@ -45,6 +45,8 @@ def follow_zone_demand(
             "total_revenue",
             F.to_date("window.start").alias("window_date"),
         )
+        # One file per day; a day has a row per location and window, however many trips.
+        .repartition("window_date")
     )
     table = DailyTable(folder, "window_date")
     upsert_aggregate(demand, table, ["window_start", ORIGIN], checkpoint)
