@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests import builders
 from tripmill.schema import CHARGES, DROPOFF, PICKUP, TRIP_SCHEMA
 
 TICK = timedelta(microseconds=1)
@@ -43,6 +44,16 @@ INGEST_TIMES = [
 ]
 FILES = ["/in/a.parquet", "/in/B.parquet", "/in/é %20.parquet", "/in/～", "/in/\U0001f695"]
 LOCATIONS = [1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 999, -1, 2**62, None]
+EXTREMES = [
+    {DROPOFF: datetime.max},
+    {DROPOFF: datetime.min},
+    {PICKUP: datetime(1, 1, 2)},
+    {PICKUP: datetime(9999, 12, 20)},
+    {"fare_amount": -0.0, "trip_distance": -0.0},
+    {"total_amount": 99_999_999_999.99},
+    {"vendor_id": -(2**63), "pulocationid": -(2**63), "dolocationid": 2**63 - 1},
+    dict.fromkeys(TRIP_SCHEMA.names),
+]
 
 
 def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
@@ -53,7 +64,7 @@ def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
 
 
 def _tables(rng: random.Random) -> dict[str, pa.Table]:
-    raw = _trips(rng, 2000)
+    raw = _trips(rng, 2000) + [builders.trip() | values for values in EXTREMES]
     monthly = [trip | {"month": rng.choice(["2024-01", "2024-02"])} for trip in _trips(rng, 150)]
     reissued = [
         trip | {"tip_amount": rng.choice([trip["tip_amount"], 9.99])}

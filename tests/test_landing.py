@@ -86,6 +86,18 @@ def test_months_are_read_each_with_its_own_schema(spark, folder):
     assert found == {("2024-01", 2, 1, None): 1, ("2024-02", 1, 1, 0.75): 1}
 
 
+def test_values_that_a_conversion_loses_are_reported(spark, folder, caplog):
+    halved = trips_of(spark, trip(), trip(passenger_count=2)).withColumn(
+        "passenger_count", F.col("passenger_count") / 2
+    )
+    halved.write.parquet((folder / "2024-01").path)
+
+    rows = read_months(spark, folder.path + "/{month}", [JANUARY])
+
+    assert values(rows, "passenger_count") == [None, 1]
+    assert "passenger_count retyped" in caplog.text and "1 rows of 2024-01" in caplog.text
+
+
 def test_lookup_file_is_parsed_and_its_bad_lines_reported(spark, tmp_path):
     # The stray quote and the repeated id are made up for the test.
     text = '\N{BOM}1,North,"Al,pha",N/A\r\nid,a,b,c\r\n2,No"rth,b,c\r\n01,x,y,z\r\n'

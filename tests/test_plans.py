@@ -83,6 +83,7 @@ def test_a_lookup_over_the_limit_is_shuffled_with_the_same_result(
         demand.zone_hour_balance,
         demand.zone_peak_hour,
         quality.column_profile,
+        quality.duplicate_trips,
         quality.gold_restatement_history,
         quality.ingest_latency,
         quality.source_file_scorecard,

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
-from tripmill.queries.catalog import all_queries, equivalent_sql
+from tests.comparison import assert_matches_sql, equivalent_sql
+from tripmill.queries.catalog import all_queries
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]

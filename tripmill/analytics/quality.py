@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.measures import measures
 from tripmill.functions.money import from_cents, to_cents
-from tripmill.functions.trips import fingerprint, trip_date
+from tripmill.functions.trips import trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import (
     TRIP_RULES,
@@ -24,7 +24,6 @@ from tripmill.operators.cleaning import (
 from tripmill.operators.joins import union_all
 from tripmill.operators.zones import TRIP_ENDS
 from tripmill.schema import INGESTED_AT, SOURCE_FILE, business_columns
-from tripmill.sources.scratch import materialize
 
 
 def quality_funnel(
@@ -73,14 +72,10 @@ def rule_failures(
 def duplicate_trips(bronze: DataFrame) -> DataFrame:
     """The trips, valid or not, that occur more than once, and where their copies came from.
 
-    Most trips occur once. A count of hashes sets those aside, and only the rest are compared
-    column by column, so a collision of hashes changes nothing.
+    Copies are first counted per file, so no task has to hold all the files of one trip.
     """
     identity = trip_identity(bronze)
-    hashed = bronze.withColumn("_hash", fingerprint(identity))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    suspects = hashed.join(materialize(repeated, "repeated-hashes"), "_hash", "semi")
-    per_file = suspects.groupBy(*identity, SOURCE_FILE).agg(
+    per_file = bronze.groupBy(*identity, SOURCE_FILE).agg(
         F.count("*").alias("copies"),
         F.min(INGESTED_AT).alias("first"),
         F.max(INGESTED_AT).alias("last"),

@@ -13,8 +13,9 @@ from tripmill.analytics.demand import hourly_flows
 from tripmill.analytics.drive_times import drive_matrix, drive_times
 from tripmill.shipping import ship_with_tasks
 
+# Hours pass through pandas as text, because its timestamps cannot hold every stray date.
 _MOVES = (
-    "hour_start timestamp_ntz, from_location_id bigint, to_location_id bigint, "
+    "hour_start string, from_location_id bigint, to_location_id bigint, "
     "cabs bigint, drive_seconds bigint"
 )
 
@@ -31,7 +32,7 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     moves = (
         hourly_flows(trips)
         .where(F.col("net_inflow") != 0)
-        .select("hour_start", "location_id", "net_inflow")
+        .select(F.col("hour_start").cast("string"), "location_id", "net_inflow")
         .repartition(tasks, "hour_start")
         .join(drive_times(trips, zones), "location_id")
         .groupBy("hour_start")
@@ -41,7 +42,7 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
         names = zones.select("locationid", "zone").toDF(f"{end}_location_id", f"{end}_zone")
         moves = moves.join(names, f"{end}_location_id")
     return moves.select(
-        "hour_start",
+        F.col("hour_start").cast("timestamp_ntz"),
         "from_location_id",
         "from_zone",
         "to_location_id",

@@ -50,8 +50,3 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
-
-
-def equivalent_sql(query: Callable[..., DataFrame]) -> str | None:
-    """The DuckDB statement that stands beside a query, if SQL can say what it returns."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

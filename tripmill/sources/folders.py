@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_RECORD_NAME = "{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -45,10 +47,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything inside."""
+    def count(self, pattern: str) -> int:
+        """How many files and folders inside match a glob pattern."""
         file_system, path = (self / pattern)._open()
-        return bool(file_system.globStatus(path))
+        return len(file_system.globStatus(path) or ())
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
@@ -85,17 +87,20 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest record, if there is one."""
-        names = self._names()
-        return json.loads(self.folder.read_text(names[-1])) if names else None
+        size = self._size()
+        return self._record(size) if size else None
 
     def records(self, after: int = 0) -> list[dict]:
         """The records that follow the first `after`, oldest first."""
-        return [json.loads(self.folder.read_text(name)) for name in self._names()[after:]]
+        return [self._record(number) for number in range(after + 1, self._size() + 1)]
 
     def add(self, record: dict) -> None:
         """Store a new record; dates and other plain values are written as text."""
-        name = f"{len(self._names()) + 1:010d}.json"
+        name = _RECORD_NAME.format(self._size() + 1)
         self.folder.create_text(name, json.dumps(record, default=str))
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    def _size(self) -> int:
+        return self.folder.count("*.json")
+
+    def _record(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_RECORD_NAME.format(number)))

@@ -35,7 +35,7 @@ class Landing:
 
     def is_empty(self) -> bool:
         """Whether no day has landed yet."""
-        return not self.folder.matches("source_month=*")
+        return not self.folder.count("source_month=*")
 
     def write(self, source: DataFrame, replace: bool = False) -> None:
         """Land rows that carry `_source_month`; days that they do not hold are left alone.
@@ -57,7 +57,7 @@ class Landing:
     def read_day(self, day: date) -> DataFrame:
         """The rows of one pickup date from every source month; no other day is even listed."""
         pattern = f"source_month=*/pickup_date={day.isoformat()}"
-        if not self.folder.matches(pattern):
+        if not self.folder.count(pattern):
             return no_rows(self.folder.spark, TRIP_SCHEMA)
         reader = self.folder.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet((self.folder / pattern).path)

@@ -1,5 +1,6 @@
 """The publisher's monthly files, whose layout has changed over the years."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,9 @@ from pyspark.sql.types import (
 
 from tripmill.months import Month
 from tripmill.operators.joins import union_all
-from tripmill.schema import SOURCE_MONTH, TRIP_COLUMNS, TRIP_SCHEMA
+from tripmill.schema import RETYPED, SOURCE_MONTH, TRIP_COLUMNS, TRIP_SCHEMA, schema_changes
+
+log = logging.getLogger(__name__)
 
 # Spark's cast alone would also accept cut-off times, fractions and zone offsets.
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -25,12 +28,15 @@ _LONG_LIMIT = 2.0**63
 def read_months(spark: SparkSession, path_template: str, months: Iterable[Month]) -> DataFrame:
     """Read one Parquet file or folder per month, each with its own schema, as one data set.
 
-    `{month}` in the template stands for `YYYY-MM`. Rows get that label as `_source_month`.
+    `{month}` in the template stands for `YYYY-MM`. Rows get that label as `_source_month`. A month
+    in another layout is converted, with a warning that says how many rows lost a value by that.
     """
-    return combine_layouts(
-        spark.read.parquet(path_template.format(month=label)).withColumn(SOURCE_MONTH, F.lit(label))
-        for label in sorted({str(month) for month in months})
-    )
+    sources = []
+    for label in sorted({str(month) for month in months}):
+        rows = spark.read.parquet(path_template.format(month=label))
+        _warn_of_layout(label, rows)
+        sources.append(rows.withColumn(SOURCE_MONTH, F.lit(label)))
+    return combine_layouts(sources)
 
 
 def combine_layouts(sources: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +67,15 @@ def conform(source: DataFrame) -> DataFrame:
     return source.select(*columns, *others, F.nullif(unreadable, F.lit("")).alias("unreadable"))
 
 
+def _warn_of_layout(label: str, rows: DataFrame) -> None:
+    changes = schema_changes(TRIP_SCHEMA, rows.schema)
+    for change in changes:
+        log.warning("The file of %s differs from the trip layout: %s", label, change)
+    if any(change.change == RETYPED for change in changes):
+        unreadable = conform(rows).where(F.col("unreadable").isNotNull()).count()
+        log.warning("%d rows of %s hold a value that cannot be converted", unreadable, label)
+
+
 def _convert(field: StructField, target: DataType) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, StringType) and isinstance(target, TimestampNTZType):
