@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         # As on a cluster, a failed task is tried again.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        # The jobs are too short for the JVM's optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An offset of 13:45 with daylight saving exposes any conversion through the time zone.
