@@ -21,7 +21,7 @@ from tripmill.functions.trips import trip_date
 from tripmill.operators.handovers import Cells, match_cabs
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
-from tripmill.shipping import ship_with_tasks
+from tripmill.shipping import ship_package
 from tripmill.sources.scratch import materialize
 
 # Stands for every null or unlisted location; the drive to or from it is always an unknown one.
@@ -105,7 +105,7 @@ def minute_cells(placed_trips: DataFrame) -> DataFrame:
 
 def plan_handovers(cells: DataFrame, reach: DataFrame) -> DataFrame:
     """How many of the cabs freed in one cell take a pickup in another, for as many as can be."""
-    ship_with_tasks(_plan_day, match_cabs, drive_matrix)
+    ship_package(cells.sparkSession)
     tasks = cells.sparkSession.sparkContext.defaultParallelism
     return (
         cells.repartitionByRange(tasks, "trip_date")

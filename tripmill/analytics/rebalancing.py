@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.analytics.demand import hourly_flows
 from tripmill.analytics.drive_times import drive_matrix, drive_times
-from tripmill.shipping import ship_with_tasks
+from tripmill.shipping import ship_package
 
 # Hours pass through pandas as text, because its timestamps cannot hold every stray date.
 _MOVES = (
@@ -26,7 +26,7 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Each hour moves as many cabs as its surpluses and shortages allow, in the least total time.
     Only zones of the lookup send or receive cabs.
     """
-    ship_with_tasks(_plan_hour, drive_matrix)
+    ship_package(trips.sparkSession)
     # A fixed partition count keeps Spark from merging hours, which are few bytes but much work.
     tasks = trips.sparkSession.sparkContext.defaultParallelism
     moves = (

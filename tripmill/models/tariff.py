@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.clock import MICROS_PER_MINUTE
 from tripmill.functions.money import to_cents
 from tripmill.functions.trips import METERED_RATE, duration_micros
-from tripmill.shipping import ship_with_tasks
+from tripmill.shipping import ship_package
 
 MAX_MILES, MAX_FARE, MAX_MINUTES = 100, 200, 180
 
@@ -35,7 +35,7 @@ def fit_fare_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     terms = [value.cast("decimal(11)") for value in whole_units]
     products = [left * right for left, right in combinations_with_replacement(terms, 2)]
     sums = F.array(*(F.sum(term.cast("decimal(38)")) for term in terms + products))
-    ship_with_tasks(_solve_all)
+    ship_package(trips.sparkSession)
     solve = F.pandas_udf(_solve_all, ", ".join(f"{name} double" for name in _FIT))
     return (
         readings.groupBy("vendor_id")

@@ -1,12 +1,30 @@
-"""Getting this package to the executors, for the few jobs that run Python inside tasks."""
+"""Getting this package to the executors, for the jobs that run Python inside tasks."""
 
-import sys
-from collections.abc import Callable
+import io
+import zipfile
+from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
+from tripmill.sources.scratch import scratch_folder
 
-def ship_with_tasks(*functions: Callable) -> None:
-    """Send the code of these functions' modules with each task, so executors need no install."""
-    for function in functions:
-        cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+_PACKAGE = Path(__file__).parent
+_ARCHIVE = "tripmill-tasks.zip"
+
+_served_applications: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Put the package on every executor's path, once per application, so they need no install."""
+    application = spark.sparkContext.applicationId
+    # A package that is imported from an archive was submitted with the application.
+    if application in _served_applications or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    folder = scratch_folder(spark, "package")
+    folder.create_bytes(_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile((folder / _ARCHIVE).escaped_uri())
+    _served_applications.add(application)

@@ -25,6 +25,11 @@ class Folder:
         file_system, path = self._open()
         return file_system.makeQualified(path).toString()
 
+    def escaped_uri(self) -> str:
+        """The same with percent escapes, for libraries that parse it as a URI."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         file_system, path = self._open()
@@ -61,13 +66,25 @@ class Folder:
         finally:
             stream.close()
 
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        file_system, path = self._open()
+        if file_system.exists(path):
+            raise FileExistsError(f"{self.path} was not made by this run")
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
     def create_text(self, name: str, text: str) -> None:
+        """Add a small text file."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either whole or not at all."""
         file_system, target = (self / name)._open()
         _, draft = (self / f".draft-{uuid.uuid4().hex}")._open()
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(target) or not file_system.rename(draft, target):

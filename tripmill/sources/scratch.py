@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from tripmill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A table this small is declared a single partition, so that grouping it needs no shuffle.
-_ONE_PARTITION_BYTES = 1 << 20
+# Nothing but this process can have made a folder of this name.
+_OWN_FOLDER = f"tripmill-{uuid.uuid4().hex}"
+_creating = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, unused folder under the cluster's shared checkpoint folder."""
-    application = Folder(spark, _shared_root(spark)) / spark.sparkContext.applicationId
-    return application / f"{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the cluster's shared checkpoint folder. It lasts as long as the run."""
+    own = Folder(spark, _shared_root(spark)) / _OWN_FOLDER
+    with _creating:
+        if not own.exists():
+            own.create_temporary()
+    return own / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -27,8 +32,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder.path)
-    table = folder.spark.read.schema(rows.schema).parquet(folder.path)
-    return table.coalesce(1) if folder.size_bytes() <= _ONE_PARTITION_BYTES else table
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def _shared_root(spark: SparkSession) -> str:
