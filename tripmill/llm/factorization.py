@@ -9,7 +9,9 @@ from tripmill.llm.arrays import Ragged, owners
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.1
 _DAMPING = 0.02
-_DECAY = 1e-4
+# For bias, weights and factors. Products grow fastest on rows unlike any that were seen, and two
+# bad signs could add up to a good one, so the factors are held back most.
+_DECAYS = (0.0, 1e-4, 1e-2)
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,10 @@ class FactorizationMachine:
         for _ in range(steps if len(labels) else 0):
             chosen = random.integers(len(labels), size=_BATCH_ROWS)
             gradients = model.gradients(rows.take(chosen), labels[chosen])
-            for parameter, gradient, history in zip(parameters, gradients, histories):
-                gradient += _DECAY * parameter
+            for values, gradient, history, decay in zip(parameters, gradients, histories, _DECAYS):
+                gradient += decay * values
                 history += gradient**2
-                parameter -= _LEARNING_RATE * gradient / (np.sqrt(history) + _DAMPING)
+                values -= _LEARNING_RATE * gradient / (np.sqrt(history) + _DAMPING)
         return model
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
