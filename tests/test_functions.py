@@ -31,6 +31,14 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
         assert mean == float((exact / len(groups[key])).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
+@pytest.mark.parametrize("fault", [5e16, -3e30, 1e300])
+def test_an_absurd_reading_neither_overflows_nor_swallows_the_others(spark, fault):
+    amounts = table_of(spark, "amount double", (fault,), *[(1.25,)] * 999).coalesce(1)
+    total, mean = amounts.agg(exact_sum("amount"), exact_mean("amount")).first()
+    expected = Decimal(fault) + Decimal("1248.75")
+    assert (total, mean) == pytest.approx((float(expected), float(expected / 1000)), rel=1e-15)
+
+
 def test_aggregates_of_nothing_but_nulls(spark):
     amounts = table_of(spark, "amount double", (None,))
     found = amounts.agg(exact_sum("amount"), exact_mean("amount"), exact_sum_or_zero("amount"))

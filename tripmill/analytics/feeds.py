@@ -14,7 +14,7 @@ from tripmill.functions.clock import (
     month_label,
 )
 from tripmill.functions.integers import floor_div
-from tripmill.functions.money import from_cents, to_cents
+from tripmill.functions.money import from_cents, sum_cents
 from tripmill.functions.trips import ingest_date, trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import in_months, passing_rows
@@ -27,8 +27,8 @@ def pickup_months(source: DataFrame) -> DataFrame:
     """Which pickup months each source month's file really holds."""
     days = source.groupBy(F.col(SOURCE_MONTH).alias("source_month"), trip_date()).agg(
         F.count("*").alias("row_count"),
-        F.sum(to_cents("total_amount")).alias("amount"),
-        F.sum(to_cents("airport_fee")).alias("airport_fee"),
+        sum_cents("total_amount").alias("amount"),
+        sum_cents("airport_fee").alias("airport_fee"),
     )
     return (
         days.withColumn("pickup_month", month_label("trip_date"))
@@ -172,7 +172,7 @@ def restatement_history(bronze: DataFrame, months: Collection[Month]) -> DataFra
         .groupBy(business_columns(bronze))
         .agg(F.min(INGESTED_AT).alias("known_at"))
         .groupBy(trip_date(), "known_at")
-        .agg(F.count("*").alias("new_trips"), F.sum(to_cents("total_amount")).alias("cents"))
+        .agg(F.count("*").alias("new_trips"), sum_cents("total_amount").alias("cents"))
     )
     so_far = Window.partitionBy("trip_date").orderBy("known_at")
     return gains.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import days_of
 from tripmill.functions.measures import measures
-from tripmill.functions.money import from_cents, to_cents
+from tripmill.functions.money import from_cents, sum_cents, to_cents
 from tripmill.functions.trips import CARD, payment_type_label, pickup_hour, trip_date
 from tripmill.months import Month
 from tripmill.operators.quantiles import exact_median
@@ -24,7 +24,7 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
     over the finest totals, so trips are not multiplied by eight.
     """
     finest = trips.groupBy(trip_date(), "pickup_borough", payment_type_label()).agg(
-        F.count("*").alias("trips"), F.sum(to_cents("total_amount")).alias("cents")
+        F.count("*").alias("trips"), sum_cents("total_amount").alias("cents")
     )
     dimensions = ["trip_date", "pickup_borough", "payment_type_label"]
     cube = finest.cube(dimensions).agg(
@@ -40,7 +40,7 @@ def zone_daily_trend(trips: DataFrame, month: Month) -> DataFrame:
     days = (
         trips.where(F.col(ORIGIN).isNotNull())
         .groupBy(ORIGIN, trip_date())
-        .agg(F.count("*").alias("trip_count"), F.sum(to_cents("total_amount")).alias("cents"))
+        .agg(F.count("*").alias("trip_count"), sum_cents("total_amount").alias("cents"))
     )
     in_time = Window.partitionBy(ORIGIN).orderBy("trip_date")
     week_total = from_cents(F.sum("cents").over(in_time.rowsBetween(-6, 0)))

@@ -7,7 +7,7 @@ from trips in one step, or from stored parts that add up across days.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import exact_mean, exact_sum, from_cents, rounded_mean, to_cents
+from tripmill.functions.money import exact_mean, exact_sum, from_cents, rounded_mean, sum_cents
 
 _AVERAGED = {"avg_fare": "fare_amount", "avg_distance": "trip_distance", "avg_tip": "tip_amount"}
 
@@ -27,9 +27,9 @@ def measures(*names: str) -> list[Column]:
 
 def measure_parts() -> list[Column]:
     """Aggregates: the whole-number sums and counts behind all measures, from trips."""
-    parts = [F.count("*").alias("trips"), F.sum(to_cents("total_amount")).alias("revenue_cents")]
+    parts = [F.count("*").alias("trips"), sum_cents("total_amount").alias("revenue_cents")]
     for reading in _AVERAGED.values():
-        parts.append(F.sum(to_cents(reading)).alias(f"{reading}_cents"))
+        parts.append(sum_cents(reading).alias(f"{reading}_cents"))
         parts.append(F.count(reading).alias(f"{reading}_count"))
     return parts
 

@@ -1,14 +1,18 @@
 """Exact sums and means of meter readings, given by column name.
 
-Amounts and distances are stored as doubles but measured in hundredths. Adding doubles gives
-results that depend on the order of the rows, so they are added as 64-bit counts of hundredths
-("cents"). That is exact up to 4e16 whole units per group and far cheaper than decimals.
+Amounts and distances are stored as doubles but measured in hundredths. Adding them as they are
+gives results that depend on the order of the rows, so they are added as whole numbers of hundredths
+("cents"). Those are doubles too: they are exact for as long as the result could tell one cent from
+the next, far cheaper than decimals, and no reading is too large for them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CENTS = "CAST(rint({} * 100) AS BIGINT)"
+_CENTS = "rint({} * 100)"
+# Larger readings are meter faults. They are added apart, so that they cannot swallow the others.
+_ORDINARY_LIMIT = 1e9
+_EXACT_CENTS = 2**53
 
 
 def to_cents(amount: str) -> Column:
@@ -26,23 +30,35 @@ def from_cents(cents: Column | str) -> Column:
     return F.expr(f"{cents} / 100") if isinstance(cents, str) else cents / 100
 
 
+def sum_cents(amount: str) -> Column:
+    """Aggregate: the sum in hundredths, skipping nulls; null if there is no value."""
+    return F.expr(_sum_cents(amount))
+
+
 def exact_sum(amount: str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null if there is no value."""
-    return F.expr(f"sum({_CENTS.format(amount)}) / 100")
+    return from_cents(_sum_cents(amount))
 
 
 def exact_sum_or_zero(amount: str) -> Column:
     """Aggregate: like `exact_sum`, but 0 if there is no value."""
-    return F.expr(f"coalesce(sum({_CENTS.format(amount)}), 0) / 100")
+    return from_cents(f"coalesce({_sum_cents(amount)}, 0)")
 
 
 def exact_mean(amount: str) -> Column:
     """Aggregate: the mean to two places, halves away from zero; null if there is no value."""
-    return rounded_mean(f"sum({_CENTS.format(amount)})", f"count({amount})")
+    return rounded_mean(_sum_cents(amount), f"count({amount})")
 
 
 def rounded_mean(cents: str, count: str) -> Column:
     """`exact_mean` from a sum in hundredths and a count, both given as SQL text."""
     # Half a cent is added away from zero, and DIV cuts off towards it.
     half = f"if({cents} < 0, -{count}, {count})"
-    return F.expr(f"((2 * {cents} + {half}) DIV (2 * greatest({count}, 1))) / 100")
+    exact = f"(2 * bigint({cents}) + {half}) DIV (2 * {count})"
+    nearest = f"rint(try_divide({cents}, {count}))"
+    return from_cents(f"if(abs({cents}) <= {_EXACT_CENTS}, {exact}, {nearest})")
+
+
+def _sum_cents(amount: str) -> str:
+    cents, is_fault = _CENTS.format(amount), f"abs({amount}) > {_ORDINARY_LIMIT:e}"
+    return f"(sum(if({is_fault}, 0, {cents})) + sum(if({is_fault}, {cents}, 0)))"

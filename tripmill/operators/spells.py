@@ -9,25 +9,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import minutes
-from tripmill.functions.money import from_cents, to_cents
+from tripmill.functions.money import from_cents, sum_cents
+from tripmill.functions.trips import trip_date
 from tripmill.schema import ORIGIN, PICKUP
 
 
-def pickup_slots(trips: DataFrame, gap_minutes: int) -> DataFrame:
-    """Per location and slot, the first and last pickup, trips and cents; batch or streaming."""
+def pickup_slots(trips: DataFrame, slot_minutes: int) -> DataFrame:
+    """Per location, day and time slot: the first and last pickup, the trips and their cents."""
     return (
-        trips.where(F.col(ORIGIN).isNotNull())
-        .groupBy(ORIGIN, F.window(PICKUP, f"{gap_minutes} minutes"))
+        trips.groupBy(ORIGIN, trip_date(), F.window(PICKUP, f"{slot_minutes} minutes"))
         .agg(
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
             F.count("*").alias("trip_count"),
-            F.sum(to_cents("total_amount")).alias("cents"),
+            sum_cents("total_amount").alias("cents"),
         )
         .drop("window")
     )
 
 
+def windows_from_slots(slots: DataFrame, window_minutes: int, step_minutes: int) -> DataFrame:
+    """Trips and revenue per location and sliding window. No window may begin or end in a slot."""
+    window = F.window("first_pickup", f"{window_minutes} minutes", f"{step_minutes} minutes")
+    return (
+        slots.groupBy(ORIGIN, window)
+        .agg(F.sum("trip_count").alias("trip_count"), F.sum("cents").alias("cents"))
+        .select(
+            ORIGIN,
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "trip_count",
+            from_cents("cents").alias("total_revenue"),
+        )
+    )
+
+
 def spells_from_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
     """Join neighbouring slots whose pickups are at most the gap apart."""
     in_time = Window.partitionBy(ORIGIN).orderBy("first_pickup")
