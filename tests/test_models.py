@@ -6,21 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import JANUARY, bag, trip, trips_of, values, zones_of
+from tests.builders import JANUARY, bag, table_of, trip, trips_of, values, zones_of
 from tests.comparison import connect
 from tripmill.models.anomalies import score_anomalies
 from tripmill.models.demand_forecast import forecast_zone_demand
 from tripmill.models.durations import fit_durations, predict_duration, with_predicted_seconds
 from tripmill.models.payments import infer_cash_payment
-from tripmill.models.regression import MAX_LEVELS, FactorModel
+from tripmill.models.regression import FactorModel
 from tripmill.models.tariff import fit_fare_tariff
 from tripmill.models.tips import predict_card_tip
-from tripmill.models.zone_clusters import cluster_zones_by_demand
+from tripmill.models.zone_clusters import cluster_zones_by_demand, settle_clusters
 from tripmill.queries import models, sql
 from tripmill.queries.inputs import read_clean_trips, read_table
 from tripmill.schema import DROPOFF, PICKUP
-from tripmill.sources.folders import Journal
 from tripmill.sources.scratch import materialize
+from tripmill.sources.tables import Table
 
 SPLIT = date(2024, 1, 25)
 HELD_OUT = f"day({PICKUP}) >= 25"
@@ -44,18 +44,25 @@ def test_additive_effects_are_recovered_for_null_and_empty_levels_too(spark):
     assert model.predict(rows, factors).where("abs(prediction - truth) > 0.01").isEmpty()
 
 
-def test_a_factor_with_countless_levels_gives_a_small_model(spark):
-    factors = {"level": F.expr("least(id, 5000)")}
-    rows = spark.range(6000).withColumn("truth", F.expr("double(id >= 5000)"))
+def test_every_level_gets_its_effect_however_many_there_are(spark):
+    factors = {"level": F.expr("id % 700")}
+    rows = spark.range(700_000).withColumn("truth", F.expr("id % 700 / 700"))
     model = FactorModel.fit(rows, factors, F.col("truth"), "gaussian", default=0.0)
-    assert len(model.effects["level"]) == MAX_LEVELS
-    assert model.predict(rows, factors).where("abs(prediction - truth) < 0.01").count() == 6000
+    assert model.effects.count() == 700
+    assert model.predict(rows, factors).where("abs(prediction - truth) > 0.01").isEmpty()
+
+
+def test_wild_readings_are_learned_from_but_barely_count(spark):
+    factors = {"level": F.expr("id % 3")}
+    rows = spark.range(30_000).withColumn("reading", F.expr("if(id % 100 = 0, 20, id % 3)"))
+    model = FactorModel.fit(rows, factors, F.col("reading"), "gaussian", default=0.0)
+    assert model.predict(rows, factors).where("abs(prediction - id % 3) > 0.01").isEmpty()
 
 
 def test_a_stored_model_predicts_the_same(trips, zones, folder):
     model = fit_durations(trips, zones)
-    Journal(folder).add(vars(model))
-    restored = FactorModel(**Journal(folder).latest())
+    Table(folder).replace(model.effects)
+    restored = FactorModel(model.intercept, Table(folder).read())
     first, second = (with_predicted_seconds(trips, zones, m) for m in (model, restored))
     assert values(first, "predicted_seconds") == values(second, "predicted_seconds")
 
@@ -202,6 +209,15 @@ def test_few_distinct_profiles_each_form_a_cluster(spark):
     assert sorted(bag(found)) == [(1, 1, 1, 0.0), (2, 2, 1, 0.0), (3, 2, 3, 0.0)]
 
 
+def test_a_cluster_that_falls_empty_is_reseeded(spark):
+    shares = {1: 0.0, 2: 0.1, 3: 0.5, 4: 1.0}
+    rows = ((zone, [share] * 24) for zone, share in shares.items())
+    profiles = table_of(spark, "pulocationid long, profile array<double>", *rows)
+    settled = settle_clusters(profiles, [[0.0] * 24, [9.0] * 24, [9.0] * 24])
+    clusters = settled.groupBy("prediction").agg(F.sort_array(F.collect_list("pulocationid")))
+    assert sorted(zones for _, zones in clusters.collect()) == [[1, 2], [3], [4]]
+
+
 def test_planted_oddities_rank_first_and_are_explained(spark, trips, zones):
     scored = score_anomalies(trips, zones)
     plain = scored.where("payment_type = 1").orderBy("anomaly_score", PICKUP).first().asDict()

@@ -47,9 +47,11 @@ def score_anomalies(trips: DataFrame, zones: DataFrame) -> DataFrame:
     read twice, so pass a stored table such as silver.
     """
     described = _with_features(trips, zones)
-    surprises = broadcast_if_small(materialize(_surprises(described), "surprises"))
+    surprises = materialize(_surprises(described), "surprises")
     for name, aspect in ASPECTS.items():
         known = surprises.where(F.col("aspect") == name).select("given", "value", "excess")
+        # Sized on its own: the small histograms are the ones whose commonest cell is a hot key.
+        known = broadcast_if_small(materialize(known, f"surprises-{name}"))
         cell = {"given": fingerprint(aspect.given), "value": fingerprint(aspect.judged)}
         described = described.withColumns(cell).join(known.toDF(*cell, name), list(cell), "left")
 

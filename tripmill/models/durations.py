@@ -19,22 +19,19 @@ from tripmill.models.features import (
     with_districts,
 )
 from tripmill.models.regression import FactorModel, Factors
-from tripmill.schema import DESTINATION, ORIGIN, PICKUP
+from tripmill.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 
-# Readings beyond these are meter faults and say nothing about traffic.
-PLAUSIBLE_SECONDS = (30, 3 * 3600)
-PLAUSIBLE_MILES = (0.01, 100)
+# All that the model reads of a trip that it learns from.
+TRAINING_COLUMNS = (PICKUP, DROPOFF, ORIGIN, DESTINATION, "trip_distance", "rate_code")
 
 # Predicted when there is no trip to learn from.
 _DEFAULT_LOG_SECONDS = math.log(600)
 
 
 def fit_durations(trips: DataFrame, zones: DataFrame) -> FactorModel:
-    """Learn from finished trips, reading them once."""
-    seconds = duration_seconds()
-    plausible = trips.where(seconds.between(*PLAUSIBLE_SECONDS))
-    examples = with_districts(plausible, zones, "pickup", "dropoff")
-    return FactorModel.fit(examples, _factors(), F.log(seconds), "gaussian", _DEFAULT_LOG_SECONDS)
+    """Learn from all of some clean trips, reading them once. Meter faults get little weight."""
+    examples, target = with_districts(trips, zones, "pickup", "dropoff"), F.log(duration_seconds())
+    return FactorModel.fit(examples, _factors(), target, "gaussian", _DEFAULT_LOG_SECONDS)
 
 
 def with_predicted_seconds(trips: DataFrame, zones: DataFrame, model: FactorModel) -> DataFrame:
@@ -55,12 +52,11 @@ def predict_duration(trips: DataFrame, zones: DataFrame, held_out_from: date) ->
 
 
 def _factors() -> Factors:
-    miles = F.when(F.col("trip_distance").between(*PLAUSIBLE_MILES), F.col("trip_distance"))
-    same_zone = F.col(ORIGIN) == F.col(DESTINATION)
+    miles, same_zone = F.col("trip_distance"), F.col(ORIGIN) == F.col(DESTINATION)
     return {
         "distance": log_band(miles, 8),
         "rough_distance": log_band(miles, 1),
-        "corridor": F.struct("pickup_district", "dropoff_district", same_zone, miles.isNull()),
+        "corridor": F.struct("pickup_district", "dropoff_district", same_zone, miles > 0),
         "hour": F.struct(is_weekend(), F.hour(PICKUP)),
         "rate": known_rate_code(),
     }

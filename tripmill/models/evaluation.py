@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.sources.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 
@@ -33,6 +35,7 @@ def against_median(
 
     The medians come from sketches and lie within 0.01% of the true middle rank.
     """
+    predictions = materialize(predictions, "predictions")
     usual = training.agg(F.percentile_approx(target, 0.5)).scalar()
     guesses = F.col(predicted), usual
     errors = (F.percentile_approx(F.abs(target - guess), 0.5) for guess in guesses)

@@ -14,9 +14,7 @@ from tripmill.models.features import known_rate_code, log_band, picked_up_before
 from tripmill.models.regression import FactorModel, Factors
 from tripmill.operators.cleaning import fails
 from tripmill.schema import PICKUP
-
-# Dearer trips are too few to tell apart.
-_TOP_FARE = 200
+from tripmill.sources.scratch import materialize
 
 
 def fit_cash_odds(trips: DataFrame, zones: DataFrame) -> FactorModel:
@@ -42,7 +40,7 @@ def infer_cash_payment(trips: DataFrame, zones: DataFrame, held_out_from: date)
     is_training = picked_up_before(held_out_from)
     model = fit_cash_odds(trips.where(is_training), zones)
     wanted = trips.where(unknown | (_is_labelled() & ~is_training))
-    predictions = with_cash_probability(wanted, zones, model)
+    predictions = materialize(with_cash_probability(wanted, zones, model), "predictions")
     area = area_under_roc(predictions.where(_is_labelled()), "cash_probability", _paid_cash())
     return Scored(predictions, "area under the ROC curve", area, 0.5).report()
 
@@ -60,7 +58,7 @@ def _factors() -> Factors:
         "origin": F.col("pickup_district"),
         "destination": F.col("dropoff_district"),
         "hour": F.hour(PICKUP),
-        "fare": log_band(F.least(F.col("fare_amount"), F.lit(_TOP_FARE)), 2),
+        "fare": log_band(F.col("fare_amount"), 2),
         "party": F.col("passenger_count") >= 3,
         "rate": known_rate_code(),
     }

@@ -1,34 +1,35 @@
 """A generalised linear model on categories, fitted to counts instead of to trips."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.scratch import materialize
 
 Factors = Mapping[str, Column]
 
-# Only a factor's most common levels get an effect of their own, which bounds the model's size.
-MAX_LEVELS = 500
 # The ridge penalty, as the number of average trips that every category is assumed to have seen.
 _PRIOR_TRIPS = 5.0
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """An intercept and one additive effect per level of each factor; other levels have none.
+    """An intercept, and a stored table with the additive `effect` of every `level` that was seen.
 
-    These are plain numbers, so `vars(model)` can be stored as JSON and read by people.
+    Levels are named like `hour=[17]`, so people can read the table. Others have no effect.
     """
 
     intercept: float
-    effects: Mapping[str, Mapping[str, float]]
+    effects: DataFrame
     log_odds: bool = False
 
     @classmethod
@@ -39,46 +40,54 @@ class FactorModel:
         target: Column,
         family: Literal["gaussian", "binomial"],
         default: float,
+        outlier_scale: float = 0.5,
     ) -> "FactorModel":
-        """Learn the mean of `target`. Without any rows, the model predicts `default`.
+        """Learn the usual value of `target` from all rows. Without any, predict `default`.
 
-        Rows with the same levels are collapsed to their count and mean, which loses nothing for
-        these families. The rows are thus read once, and the fit iterates over a table whose size
-        the factors bound.
+        Rows with the same levels and a similar target are collapsed to their count and mean. They
+        are thus read once, and the fit iterates over a table whose size the factors bound. A
+        Gaussian fit is repeated with Cauchy weights, under which a row that was `outlier_scale` off
+        counts half, and a meter fault next to nothing.
         """
-        names = {f"factor_{index}": name for index, name in enumerate(factors)}
+        spark = rows.sparkSession
+        levels = F.array(*(_level(name, F.col(name)) for name in factors)).alias("levels")
+        keys = [factor.alias(name) for name, factor in factors.items()]
         cells = (
-            rows.groupBy(*(factors[name].alias(column) for column, name in names.items()))
+            rows.groupBy(*keys, F.floor(target / min(outlier_scale, 1)))
             .agg(F.count("*").alias("trips"), F.avg(target).alias("label"))
-            .withColumns({column: _as_text(F.col(column)) for column in names})
+            .select(levels, "trips", "label")
         )
         cells = materialize(cells, "model-cells")
-        trips, total, spread = cells.selectExpr(
-            "sum(trips)", "sum(trips * label)", "max(label) - min(label)"
-        ).first()
-        if not trips or spread < 1e-9:
-            return cls(total / trips if trips else default, {})
-
-        levels = _common_levels(cells, list(names))
-        regression = GeneralizedLinearRegression(
-            family=family, weightCol="trips", regParam=_PRIOR_TRIPS / trips
+        trips, mean, spread, names = (
+            cells.select(F.explode("levels").alias("level"), "trips", "label")
+            .selectExpr(
+                f"sum(trips) / {len(factors)}",
+                "sum(trips * label) / sum(trips)",
+                "max(label) - min(label)",
+                "sort_array(collect_set(level))",
+            )
+            .first()
         )
-        fitted = regression.fit(_one_hot(cells, levels))
-        weights = iter(fitted.coefficients.toArray().tolist())
-        effects = {names[column]: dict(zip(own, weights)) for column, own in levels.items()}
+        if not trips or math.isclose(spread, 0, abs_tol=1e-9):
+            nothing = spark.createDataFrame([], "level string, effect double")
+            return cls(mean if trips else default, nothing)
+
+        cells = CountVectorizerModel.from_vocabulary(names, "levels", "features").transform(cells)
+        if family == "binomial":
+            fitted = _fit_odds(cells, _PRIOR_TRIPS / trips)
+        else:
+            fitted = _fit_robustly(cells, _PRIOR_TRIPS / trips, outlier_scale)
+        effects = pa.table({"level": names, "effect": fitted.coefficients.toArray()})
+        effects = materialize(spark.createDataFrame(effects).hint("rebalance"), "model-effects")
         return cls(fitted.intercept, effects, log_odds=family == "binomial")
 
     def predict(self, rows: DataFrame, factors: Factors) -> DataFrame:
-        """The rows with a `prediction` column, from the factors that the model was fitted on.
-
-        Each factor is one lookup in a broadcast table of at most `MAX_LEVELS` rows.
-        """
+        """The rows with a `prediction` column, from the factors that the model was fitted on."""
+        known = broadcast_if_small(self.effects).toDF("_level", "_effect")
         scored, total = rows.withColumn("_total", F.lit(self.intercept)), F.col("_total")
-        for name, effects in self.effects.items():
-            table = pa.table({"_level": list(effects), "_effect": list(effects.values())})
-            known = F.broadcast(rows.sparkSession.createDataFrame(table))
+        for name, factor in factors.items():
             scored = (
-                scored.join(known, _as_text(factors[name]) == F.col("_level"), "left")
+                scored.join(known, _level(name, factor) == F.col("_level"), "left")
                 .withColumn("_total", total + F.coalesce("_effect", F.lit(0.0)))
                 .drop("_level", "_effect")
             )
@@ -86,29 +95,18 @@ class FactorModel:
         return scored.select(*rows.columns, prediction.alias("prediction"))
 
 
-def _as_text(level: Column) -> Column:
+def _level(factor: str, value: Column) -> Column:
     """A value or a struct of values as a level's name; null is a level like any other."""
-    return F.array(level).cast("string")
-
-
-def _common_levels(cells: DataFrame, factors: list[str]) -> dict[str, list[str]]:
-    by_trips = Window.partitionBy("factor").orderBy(F.desc("trips"), "level")
-    common = (
-        cells.unpivot("trips", factors, "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("trips").alias("trips"))
-        .withColumn("position", F.row_number().over(by_trips))
-        .where(F.col("position") <= MAX_LEVELS)
-        .groupBy("factor")
-        .agg(F.sort_array(F.collect_list("level")))
-    )
-    return dict(sorted(common.collect()))
-
-
-def _one_hot(cells: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
-    """Add `features`, which has one flag for each of the levels, in their order."""
-    indexes, flags = ([f"{name}_{step}" for name in levels] for step in ("index", "flags"))
-    for name, index in zip(levels, indexes):
-        cells = StringIndexerModel.from_labels(levels[name], name, index, "keep").transform(cells)
-    cells = OneHotEncoder(inputCols=indexes, outputCols=flags).fit(cells).transform(cells)
-    return VectorAssembler(inputCols=flags, outputCol="features").transform(cells)
+    return F.concat(F.lit(f"{factor}="), F.array(value).cast("string"))
+
+
+def _fit_odds(cells: DataFrame, penalty: float) -> LogisticRegressionModel:
+    return LogisticRegression(weightCol="trips", regParam=penalty, standardization=False).fit(cells)
+
+
+def _fit_robustly(cells: DataFrame, penalty: float, scale: float) -> LinearRegressionModel:
+    regression = LinearRegression(weightCol="trips", regParam=penalty, standardization=False)
+    miss = (F.col("label") - F.col("prediction")) / scale
+    weighed = regression.fit(cells).transform(cells)
+    weighed = weighed.withColumn("trips", F.col("trips") / (1 + miss * miss)).drop("prediction")
+    return regression.fit(weighed)

@@ -1,17 +1,15 @@
 """Grouping pickup locations by the shape of their day."""
 
-from itertools import islice
-
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.schema import ORIGIN, PICKUP
 from tripmill.sources.scratch import materialize
 
 _HOURS = range(24)
-_MAX_SEEDS = 50
 
 
 def cluster_zones_by_demand(
@@ -34,22 +32,48 @@ def cluster_zones_by_demand(
     if profiles.select("profile").distinct().count() <= clusters:
         assigned = profiles.withColumn("prediction", F.col("profile"))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = _best_k_means(points, clusters, restarts).transform(points)
+        assigned = settle_clusters(profiles, _tightest_centres(profiles, clusters, restarts))
     centres = assigned.groupBy("prediction").agg(
-        F.min(ORIGIN).alias("cluster_id"),
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("centre"),
+        F.min(ORIGIN).alias("cluster_id"), _mean_profile().alias("centre")
     )
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(centres, "prediction").select(
-        ORIGIN, "trip_count", "cluster_id", distance.alias("distance")
+        ORIGIN, "trip_count", "cluster_id", _distance_to(F.col("centre")).alias("distance")
     )
 
 
-def _best_k_means(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """The tightest of several runs to convergence, passing over any that loses a cluster."""
+def settle_clusters(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add each profile's cluster as `prediction`, once every centre is the mean of some profiles.
+
+    A centre that nothing is nearest to moves to the profile that lies farthest from all of them.
+    There must be at least as many distinct profiles as centres.
+    """
+    while True:
+        distances = F.transform(F.lit(centres), _distance_to)
+        nearest = F.array_position(distances, F.array_min(distances))
+        assigned = profiles.withColumn("prediction", nearest)
+        by_cluster = assigned.groupBy("prediction").agg(_mean_profile())
+        means = [mean for _, mean in sorted(by_cluster.collect())]
+        if n_empty := len(centres) - len(means):
+            farthest = profiles.orderBy(F.array_min(distances).desc(), ORIGIN).first()
+            means += [farthest.profile] * n_empty
+        elif np.allclose(means, centres, rtol=0, atol=1e-12):
+            return assigned
+        centres = means
+
+
+def _tightest_centres(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    points = profiles.withColumn("features", array_to_vector("profile"))
     estimator = KMeans(k=clusters, maxIter=1000, tol=1e-9)
-    models = (estimator.setSeed(seed).fit(points) for seed in range(_MAX_SEEDS))
-    complete = (m for m in models if sum(map(bool, m.summary.clusterSizes)) == clusters)
-    return min(islice(complete, restarts), key=lambda model: model.summary.trainingCost)
+    models = (estimator.setSeed(seed).fit(points) for seed in range(restarts))
+    centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    # Spark may return fewer centres than it was asked for. A repeated one gets moved.
+    return [centres[number % len(centres)].tolist() for number in range(clusters)]
+
+
+def _mean_profile() -> Column:
+    return F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+
+
+def _distance_to(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

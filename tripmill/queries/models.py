@@ -1,8 +1,10 @@
 """Models of fares, durations, tips, payments and demand. The month's last week is held out."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.models import (
     anomalies,
@@ -13,6 +15,7 @@ from tripmill.models import (
     tips,
     zone_clusters,
 )
+from tripmill.models.features import picked_up_before
 from tripmill.months import Month
 from tripmill.queries.inputs import TARGET_MONTH, read_clean_trips, read_table
 from tripmill.sources.scratch import materialize
@@ -27,7 +30,7 @@ def predict_trip_duration(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:
     """The last week's trips with the duration that the weeks before would predict."""
-    trips, zones = _trips_and_zones(spark, data_dir, month)
+    trips, zones = _trips_and_zones(spark, data_dir, month, durations.TRAINING_COLUMNS)
     return durations.predict_duration(trips, zones, _last_week(month)).predictions
 
 
@@ -72,8 +75,15 @@ def _last_week(month: Month) -> date:
 
 
 def _trips_and_zones(
-    spark: SparkSession, data_dir: str, month: Month
+    spark: SparkSession, data_dir: str, month: Month, training_columns: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """A model reads the trips to learn, to predict and to judge, so they are cleaned only once."""
-    trips = materialize(read_clean_trips(spark, data_dir, month), "clean-trips")
+    """A model reads the trips to learn, to predict and to judge, so they are cleaned only once.
+
+    If `training_columns` are named, nothing else is stored of the trips before the last week.
+    """
+    trips = read_clean_trips(spark, data_dir, month)
+    held_out = ~picked_up_before(_last_week(month))
+    unused = set(trips.columns).difference(training_columns or trips.columns)
+    trips = trips.withColumns({name: F.when(held_out, F.col(name)) for name in unused})
+    trips = materialize(trips, "clean-trips")
     return trips, read_table(spark, data_dir, "zones")
