@@ -6,11 +6,13 @@ from itertools import groupby, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, bag, trip, trips_of, zones_of
 from tests.comparison import connect
 from tripmill.analytics.fleet import minimum_fleet_size
 from tripmill.analytics.rebalancing import least_cost_flow, plan_empty_moves
+from tripmill.analytics.schedules import vehicle_schedules
 from tripmill.operators.handovers import Cells, match_cabs
 from tripmill.operators.numbering import number_within
 from tripmill.queries import demand, network, sql
@@ -91,33 +93,53 @@ def test_a_cab_is_reused_only_if_it_can_get_there_in_time(spark):
         *(trip("2024-01-12 08:00", 10, (1, None)), trip("2024-01-12 08:30", 10, (None, 1))),
         *(trip("2024-01-13 08:00", 10, (1, 999)), trip("2024-01-13 09:10", 3000, (1, 1))),
     ]
-    days = minimum_fleet_size(trips_of(spark, *ROADS, *trips), zones_of(spark)).collect()
+    days = minimum_fleet_size(trips_of(spark, *ROADS, *trips)).collect()
     found = {d.trip_date.day: (d.fleet_size, d.peak_busy_cabs, d.empty_minutes) for d in days}
     assert [found[day] for day in range(10, 14)] == [(1, 1, 15), (2, 1, 0), (2, 1, 0), (1, 1, 60)]
+    assert {day.trip_date.day for day in days if day.assumed_moves} == {13}
 
 
 def test_a_spare_cab_goes_to_the_nearer_shortage(spark):
     trips = [trip(route=(None, 3)), trip(route=(1, 999)), trip(route=(2, None))]
     moves = plan_empty_moves(trips_of(spark, *ROADS, *trips), zones_of(spark))
     found = bag(moves.where("day(hour_start) = 15"))
-    assert found == {(at("2024-01-15 08:00"), 3, None, 2, "Beta", 1, 300, 300): 1}
+    assert found == {
+        (at("2024-01-15 08:00"), 3, None, 2, "Beta", 1, 300, 300, False): 1,
+        (at("2024-01-15 08:00"), 999, None, 1, "Alpha", 1, 3600, 3600, True): 1,
+    }
+
+
+def test_locations_that_the_lookup_lacks_use_their_observed_routes(spark):
+    trips = [trip(route=(None, 3)), trip(route=(None, 3), extra=2.0), trip(route=(1, None))]
+    moves = plan_empty_moves(trips_of(spark, *ROADS, *trips), zones_of(spark, (7, "Elsewhere")))
+    columns = "from_location_id", "to_location_id", "cabs", "drive_seconds"
+    assert set(bag(moves.where("day(hour_start) = 15"), *columns)) == {
+        (3, 1, 1, 900),
+        (3, None, 1, None),
+    }
+
+
+def test_schedules_do_not_depend_on_partitioning(spark):
+    rush = [trip(f"2024-01-15 {8 + n % 3:02d}:00", route=(1, 1), extra=float(n)) for n in range(30)]
+    trips = trips_of(spark, *ROADS, *rush)
+    reordered = trips.repartition(5).sortWithinPartitions(F.desc("extra"))
+    assert bag(vehicle_schedules(trips)) == bag(vehicle_schedules(reordered))
 
 
 @TABLES
 def test_moves_fit_every_hours_surplus_and_shortage(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""SELECT hour_start, location_id, net_inflow FROM ({demand.ZONE_HOUR_BALANCE_SQL})
-        JOIN zones ON locationid = location_id"""
+    statement = f"SELECT hour_start, location_id, net_inflow FROM ({demand.ZONE_HOUR_BALANCE_SQL})"
     balance = {row[:2]: row[2] for row in connect(data_dir).sql(statement).fetchall()}
-    left = Counter(balance)
+    sent, received = Counter(), Counter()
 
     for move in network.empty_cab_rebalancing(spark, data_dir).collect():
-        left[move.hour_start, move.from_location_id] -= move.cabs
-        left[move.hour_start, move.to_location_id] += move.cabs
+        sent[move.hour_start, move.from_location_id] += move.cabs
+        received[move.hour_start, move.to_location_id] += move.cabs
 
-    assert all(min(0, cabs) <= left[key] <= max(0, cabs) for key, cabs in balance.items())
-    spare, short = ({h for (h, _), cabs in left.items() if cabs * sign > 0} for sign in (1, -1))
-    assert not spare & short
+    for (hour, place), cabs in balance.items():
+        assert (sent[hour, place], received[hour, place]) == (max(cabs, 0), max(-cabs, 0))
+        assert not (sent[hour, None] and received[hour, None])
 
 
 @TABLES
@@ -132,7 +154,7 @@ def test_schedules_are_possible_and_use_exactly_the_smallest_fleet(spark, reques
     days = network.minimum_fleet_size(spark, data_dir).collect()
     trips = network.vehicle_schedules(spark, data_dir).orderBy("vehicle_id", "position").collect()
 
-    assert Counter(row[:-3] for row in trips) == Counter(
+    assert Counter(row[:-4] for row in trips) == Counter(
         connect(data_dir).sql(f"SELECT * FROM {sql.CLEAN}").fetchall()
     )
     vehicles, empty_minutes = Counter(), Counter()

@@ -5,7 +5,7 @@ saves a vehicle, so the smallest fleet is the number of trips less a maximum mat
 to later pickups (Vazifeh et al. 2018).
 
 Trips are never compared in pairs. Spark counts dropoffs and pickups per zone and minute, and each
-day is matched on those counts, whose size depends on the lookup and the clock alone. Dropoffs and
+day is matched on those counts, whose size depends on the locations and the clock alone. Dropoffs and
 drives are rounded up and pickups down, so every handover is possible in true time as well.
 """
 
@@ -24,22 +24,22 @@ from tripmill.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 from tripmill.shipping import ship_package
 from tripmill.sources.scratch import materialize
 
-# Stands for every null or unlisted location; the drive to or from it is always an unknown one.
+# Stands for every null location; the drive to or from it is always an unknown one.
 UNPLACED = -(2**63)
 
 _HANDOVERS = (
     "trip_date date, free_place bigint, free_minute bigint, pickup_place bigint, "
-    "pickup_minute bigint, cabs bigint, drive_minutes bigint"
+    "pickup_minute bigint, cabs bigint, drive_minutes bigint, drive_is_assumed boolean"
 )
 
 
-def minimum_fleet_size(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def minimum_fleet_size(trips: DataFrame) -> DataFrame:
     """Per day: the smallest fleet, and the empty driving in the schedules that achieve it.
 
     `peak_busy_cabs`, the most cabs in use in any one minute, is the fleet that would do if empty
-    moves took no time.
+    moves took no time. `assumed_moves` are those between places that no observed legs connect.
     """
-    cells = materialize(minute_cells(with_cells(trips, zones)), "minute-cells")
+    cells = materialize(minute_cells(with_cells(trips)), "minute-cells")
     so_far = Window.partitionBy("trip_date").orderBy("minute")
     days = (
         cells.groupBy("trip_date", "minute")
@@ -49,12 +49,13 @@ def minimum_fleet_size(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.sum("pickups").alias("trip_count"), F.max("busy").alias("peak_busy_cabs"))
     )
     chained = (
-        plan_handovers(cells, drive_times(trips, zones))
+        plan_handovers(cells, drive_times(trips))
         .groupBy("trip_date")
         .agg(
             F.sum("cabs").alias("chained_trips"),
             F.sum(F.when(F.col("drive_minutes") > 0, F.col("cabs"))).alias("empty_moves"),
             F.sum(F.col("cabs") * F.col("drive_minutes")).alias("empty_minutes"),
+            F.sum(F.when(F.col("drive_is_assumed"), F.col("cabs"))).alias("assumed_moves"),
         )
     )
     return (
@@ -69,21 +70,20 @@ def minimum_fleet_size(trips: DataFrame, zones: DataFrame) -> DataFrame:
             "chained_trips",
             "empty_moves",
             "empty_minutes",
+            "assumed_moves",
             (F.col("trip_count") / F.col("fleet_size")).alias("trips_per_vehicle"),
         )
     )
 
 
-def with_cells(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_cells(trips: DataFrame) -> DataFrame:
     """Add the place and the minute of its day at which each trip needs a cab, and frees it."""
-    for end, place in ((ORIGIN, "pickup_place"), (DESTINATION, "free_place")):
-        listed = broadcast_if_small(zones.select(F.col("locationid").alias(place)))
-        trips = trips.join(listed, F.col(end) == F.col(place), "left")
-        trips = trips.withColumn(place, F.coalesce(place, F.lit(UNPLACED)))
     pickup, dropoff = (micros_between(midnight(PICKUP), F.col(end)) for end in (PICKUP, DROPOFF))
     return trips.withColumns(
         {
             "trip_date": trip_date(),
+            "pickup_place": F.coalesce(ORIGIN, F.lit(UNPLACED)),
+            "free_place": F.coalesce(DESTINATION, F.lit(UNPLACED)),
             "pickup_minute": floor_div(pickup, MICROS_PER_MINUTE),
             "free_minute": F.least(ceil_div(dropoff, MICROS_PER_MINUTE), F.lit(MINUTES_PER_DAY)),
         }
@@ -112,7 +112,7 @@ def plan_handovers(cells: DataFrame, reach: DataFrame) -> DataFrame:
         .groupBy("trip_date", "location_id")
         .agg(F.sort_array(F.collect_list(F.struct("minute", "pickups", "freed"))).alias("cell"))
         .select("trip_date", "location_id", "cell.minute", "cell.pickups", "cell.freed")
-        .join(reach, "location_id", "left")
+        .join(broadcast_if_small(reach), "location_id", "left")
         .groupBy("trip_date")
         .applyInPandas(_plan_day, _HANDOVERS)
     )
@@ -121,8 +121,8 @@ def plan_handovers(cells: DataFrame, reach: DataFrame) -> DataFrame:
 def _plan_day(places: pd.DataFrame) -> pd.DataFrame:
     places = places.sort_values("location_id")
     ids = places["location_id"].to_numpy()
-    seconds = np.full((len(ids), len(ids)), UNKNOWN_DRIVE_SECONDS)
-    seconds[ids != UNPLACED] = drive_matrix(places[ids != UNPLACED], ids)
+    seconds, assumed = drive_matrix(places, ids)
+    seconds[ids == UNPLACED], assumed[ids == UNPLACED] = UNKNOWN_DRIVE_SECONDS, True
     drive = -(-seconds // 60)
 
     place = np.repeat(np.arange(len(ids)), places["minute"].map(len))
@@ -138,5 +138,6 @@ def _plan_day(places: pd.DataFrame) -> pd.DataFrame:
             "pickup_minute": pickups.minute[taker],
             "cabs": cabs,
             "drive_minutes": drive[freed.place[giver], pickups.place[taker]],
+            "drive_is_assumed": assumed[freed.place[giver], pickups.place[taker]],
         }
     )

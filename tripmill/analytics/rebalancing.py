@@ -1,7 +1,7 @@
 """Hourly moves of empty cabs from zones that gain them to zones that run short.
 
 Spark reduces the trips to one surplus or shortage per zone and hour. Each hour is then a small
-transportation problem of its own, whose size depends on the lookup and not on the trips.
+transportation problem of its own, whose size depends on the locations and not on the trips.
 """
 
 import numpy as np
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmill.analytics.demand import hourly_flows
 from tripmill.analytics.drive_times import drive_matrix, drive_times
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.shipping import ship_package
 
 # Hours pass through pandas as text, because its timestamps cannot hold every stray date.
 _MOVES = (
     "hour_start string, from_location_id bigint, to_location_id bigint, "
-    "cabs bigint, drive_seconds bigint"
+    "cabs bigint, drive_seconds bigint, drive_is_assumed boolean"
 )
 
 
@@ -24,7 +25,10 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per hour, how many cabs to send from which zone to which, and what the drive takes.
 
     Each hour moves as many cabs as its surpluses and shortages allow, in the least total time.
-    Only zones of the lookup send or receive cabs.
+    Every location takes part; one that the lookup lacks has no name. Where no observed legs connect
+    two, the drive is taken to last an hour and `drive_is_assumed`. Spare cabs that nobody needs get
+    a row without a destination, and a shortage that stays one without an origin, so each location's
+    rows add up to its balance.
     """
     ship_package(trips.sparkSession)
     # A fixed partition count keeps Spark from merging hours, which are few bytes but much work.
@@ -34,13 +38,13 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .where(F.col("net_inflow") != 0)
         .select(F.col("hour_start").cast("string"), "location_id", "net_inflow")
         .repartition(tasks, "hour_start")
-        .join(drive_times(trips, zones), "location_id")
+        .join(broadcast_if_small(drive_times(trips)), "location_id", "left")
         .groupBy("hour_start")
         .applyInPandas(_plan_hour, _MOVES)
     )
     for end in ("from", "to"):
         names = zones.select("locationid", "zone").toDF(f"{end}_location_id", f"{end}_zone")
-        moves = moves.join(names, f"{end}_location_id")
+        moves = moves.join(names, f"{end}_location_id", "left")
     return moves.select(
         F.col("hour_start").cast("timestamp_ntz"),
         "from_location_id",
@@ -50,6 +54,7 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "cabs",
         "drive_seconds",
         (F.col("cabs") * F.col("drive_seconds")).alias("total_drive_seconds"),
+        "drive_is_assumed",
     )
 
 
@@ -103,17 +108,16 @@ def _cheapest_path(
 def _plan_hour(balances: pd.DataFrame) -> pd.DataFrame:
     balances = balances.sort_values("location_id")
     spare, short = balances[balances["net_inflow"] > 0], balances[balances["net_inflow"] < 0]
-    if spare.empty or short.empty:
-        return pd.DataFrame()
-    seconds = drive_matrix(spare, short["location_id"].to_numpy())
-    cabs = least_cost_flow(spare["net_inflow"].to_numpy(), -short["net_inflow"].to_numpy(), seconds)
-    senders, receivers = cabs.nonzero()
-    return pd.DataFrame(
-        {
-            "hour_start": spare["hour_start"].to_numpy()[senders],
-            "from_location_id": spare["location_id"].to_numpy()[senders],
-            "to_location_id": short["location_id"].to_numpy()[receivers],
-            "cabs": cabs[senders, receivers],
-            "drive_seconds": seconds[senders, receivers],
-        }
-    )
+    origins, destinations = spare["location_id"].to_numpy(), short["location_id"].to_numpy()
+    supply, demand, rows = spare["net_inflow"].to_numpy(), -short["net_inflow"].to_numpy(), []
+    if len(supply) and len(demand):
+        seconds, assumed = drive_matrix(spare, destinations)
+        cabs = least_cost_flow(supply, demand, seconds)
+        moved = senders, receivers = cabs.nonzero()
+        ends = origins[senders], destinations[receivers]
+        rows += zip(*ends, cabs[moved], seconds[moved], assumed[moved])
+        supply, demand = supply - cabs.sum(axis=1), demand - cabs.sum(axis=0)
+    rows += [(origin, None, left, None, None) for origin, left in zip(origins, supply) if left]
+    rows += [(None, place, left, None, None) for place, left in zip(destinations, demand) if left]
+    hour = balances["hour_start"].iloc[0]
+    return pd.DataFrame([(hour, *row) for row in rows], dtype=object)

@@ -12,47 +12,48 @@ from pyspark.sql import functions as F
 from tripmill.analytics.drive_times import drive_times
 from tripmill.analytics.fleet import minute_cells, plan_handovers, with_cells
 from tripmill.operators.graphs import follow_chains
-from tripmill.operators.numbering import number_within
+from tripmill.operators.numbering import number_by_content, number_within
 from tripmill.schema import DROPOFF, PICKUP, ROUTE
 from tripmill.sources.scratch import materialize
 
 _PICKUP_CELL = ("pickup_minute", "pickup_place", "trip_date")
 _FREE_CELL = ("free_minute", "free_place", "trip_date")
+_DRIVE = ("drive_minutes", "drive_is_assumed")
 # A handover of many cabs is spread into rows a block at a time, to keep arrays small.
 _BLOCK = 10_000
 
 
-def vehicle_schedules(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add `vehicle_id`, the trip's `position` in that vehicle's day, and `empty_minutes` before it.
+def vehicle_schedules(trips: DataFrame) -> DataFrame:
+    """Add `vehicle_id`, the trip's `position` in that vehicle's day, and the empty drive before it.
 
-    A day has as many vehicles as `minimum_fleet_size` reports. Their ids only tell them apart.
+    A day has as many vehicles as `minimum_fleet_size` reports. Their ids only tell them apart, but
+    the same trips get the same ones however they are partitioned.
     """
-    # Stored, so that a repeated task cannot number the trips differently.
-    numbered = trips.withColumn("node", F.monotonically_increasing_id())
-    numbered = materialize(numbered, "numbered-trips")
+    numbered = materialize(number_by_content(trips, "node"), "numbered-trips")
     movements = numbered.select("node", PICKUP, DROPOFF, *ROUTE)
-    links = materialize(_previous_trips(movements, zones), "trip-links")
+    links = materialize(_previous_trips(movements), "trip-links")
     return numbered.join(follow_chains(links).join(links, "node"), "node").select(
         *trips.columns,
         F.col("head").alias("vehicle_id"),
         (F.col("steps") + 1).alias("position"),
         F.coalesce("drive_minutes", F.lit(0)).alias("empty_minutes"),
+        F.coalesce("drive_is_assumed", F.lit(False)).alias("drive_is_assumed"),
     )
 
 
-def _previous_trips(movements: DataFrame, zones: DataFrame) -> DataFrame:
+def _previous_trips(movements: DataFrame) -> DataFrame:
     """Each trip's `node`, with the `previous` trip of its cab and the `drive_minutes` between."""
-    placed = with_cells(movements, zones)
+    placed = with_cells(movements)
 
     def turns(cell: Sequence[str], name: str) -> DataFrame:
         return number_within(placed.select("node", *cell), cell, "node", name)
 
     freed = turns(_FREE_CELL, "free_turn").withColumnRenamed("node", "previous")
-    cabs = _single_cabs(plan_handovers(minute_cells(placed), drive_times(movements, zones)))
+    cabs = _single_cabs(plan_handovers(minute_cells(placed), drive_times(movements)))
     return (
         turns(_PICKUP_CELL, "pickup_turn")
         .join(cabs.join(freed, [*_FREE_CELL, "free_turn"]), [*_PICKUP_CELL, "pickup_turn"], "left")
-        .select("node", "previous", "drive_minutes")
+        .select("node", "previous", *_DRIVE)
     )
 
 
@@ -65,7 +66,7 @@ def _single_cabs(handovers: DataFrame) -> DataFrame:
         return F.sum(cabs).over(so_far) - cabs
 
     return (
-        handovers.groupBy(*_PICKUP_CELL, "free_place", "free_minute", "drive_minutes")
+        handovers.groupBy(*_PICKUP_CELL, "free_place", "free_minute", *_DRIVE)
         .agg(F.sum(cabs).alias("cabs"))
         .withColumn("free_turn", cabs_before(_FREE_CELL, _PICKUP_CELL))
         .withColumn("pickup_turn", cabs_before(_PICKUP_CELL, _FREE_CELL))

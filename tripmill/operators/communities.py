@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.scratch import materialize
 
 
@@ -61,25 +62,26 @@ class _Search(NamedTuple):
         """Improve a grouping until neither nodes nor communities gain by moving."""
         by_node = self.propose(members, "node")
         while True:
+            # The nodes' stored moves hold the grouping that they start from, which cuts lineage.
+            members = by_node.moves.selectExpr("unit AS node", "degree", "home AS community")
             unit = "node" if by_node.total_gain >= self.tolerance else "community"
             proposal = by_node if unit == "node" else self.propose(members, unit)
             if proposal.total_gain < self.tolerance:
                 return members, by_node.modularity
             for chosen in _ever_fewer_moves(proposal):
-                moved = _apply(members, unit, proposal.moves.where(chosen))
-                by_node = self.propose(moved, "node")
+                by_node = self.propose(_apply(members, unit, proposal.moves, chosen), "node")
                 if by_node.modularity > proposal.modularity + 1e-12:
                     break
-            members = moved
 
     def propose(self, members: DataFrame, unit: str) -> _Proposal:
         """Find the best move of each node, or of each community, as `unit` says."""
-        source = members.selectExpr("node AS src", f"{unit} AS unit", "community AS home")
         sizes = members.groupBy("community").agg(F.sum("degree").alias("size"))
-        target = members.join(sizes, "community").selectExpr("node AS dst", "community", "size")
-        degrees = members.groupBy(F.col(unit).alias("unit")).agg(F.sum("degree").alias("degree"))
+        sized = broadcast_if_small(members.join(sizes, "community"))
+        source = sized.select("node", unit, "community", "degree" if unit == "node" else "size")
+        source = source.toDF("src", "unit", "home", "degree")
+        target = sized.selectExpr("node AS dst", "community", "size")
         options = (
-            self.links.join(source.join(degrees, "unit"), "src")
+            self.links.join(source, "src")
             .join(target, "dst")
             .groupBy("unit", "home", "degree", "community", "size")
             .agg(F.sum("weight").alias("weight"))
@@ -92,7 +94,7 @@ class _Search(NamedTuple):
         option = F.struct(pull.alias("pull"), F.struct("size", "community").alias("rank"))
         best, stay = F.max(option), F.max(F.when(at_home, option))
         moves = materialize(
-            options.groupBy("unit").agg(
+            options.groupBy("unit", "home", "degree").agg(
                 best["rank"]["community"].alias("target"),
                 (2 * (best["pull"] - stay["pull"])).alias("gain"),
                 (best["rank"] > stay["rank"]).alias("upward"),
@@ -133,10 +135,12 @@ def _ever_fewer_moves(proposal: _Proposal) -> list[Column]:
     return [one_way, *thinned, F.col("unit") == proposal.best_unit]
 
 
-def _apply(members: DataFrame, unit: str, moves: DataFrame) -> DataFrame:
-    moved = members.join(moves, F.col(unit) == F.col("unit"), "left")
-    community = F.coalesce("target", "community").alias("community")
-    return materialize(moved.select("node", "degree", community), "members")
+def _apply(members: DataFrame, unit: str, moves: DataFrame, chosen: Column) -> DataFrame:
+    community = F.when(chosen, F.col("target")).otherwise(F.col("home")).alias("community")
+    if unit == "node":
+        return moves.select(F.col("unit").alias("node"), "degree", community)
+    by_unit = members.withColumnRenamed("community", "unit")
+    return by_unit.join(moves.select("unit", community), "unit").drop("unit")
 
 
 def _named_by_smallest(members: DataFrame, group: Column) -> DataFrame:

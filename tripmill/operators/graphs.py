@@ -87,16 +87,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """Each `node` with the `head` of its chain and its `steps` from there.
 
     `links` names each node's `previous` one, null for a head. It must hold no cycle. Every pass
-    doubles how far back a node can see, so a chain of a thousand takes ten joins.
+    doubles how far back a node can see, so a chain of a thousand takes ten joins. A node that has
+    seen its head is stored once and takes no further part, but for being looked up.
     """
     chains = links.selectExpr(
         "node", "coalesce(previous, node) AS head", "if(previous IS NULL, 0, 1) AS steps"
     )
+    finished = []
     for doublings in count():
-        chains = materialize(chains, "chains")
-        if chains.where(F.col("steps") == 2**doublings).isEmpty():
-            return chains
-        chains = chains.join(chains.toDF("head", "further", "more"), "head").selectExpr(
+        chains, goes_on = materialize(chains, "chains"), F.col("steps") == 2**doublings
+        known, unfinished = union_all([*finished, chains]), chains.where(goes_on)
+        if unfinished.isEmpty():
+            return known
+        finished.append(chains.where(~goes_on))
+        chains = unfinished.join(known.toDF("head", "further", "more"), "head").selectExpr(
             "node", "further AS head", "steps + more AS steps"
         )
 

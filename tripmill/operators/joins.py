@@ -4,13 +4,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.sources.folders import Folder
 
 BROADCAST_BYTES = 4 << 20
 _BROADCAST_FILES = 64
+# This many hashes take some tens of megabytes to broadcast.
+_BROADCAST_HASHES = 2_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -25,6 +27,19 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return lookup
 
 
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, wanted_count: int, key_hash: Column
+) -> DataFrame:
+    """The rows that hash like a wanted one, so that the others stay out of a shuffle that follows.
+
+    If too many are wanted for their hashes to be broadcast, any row may match.
+    """
+    if wanted_count > _BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted_hash")))
+    return rows.join(hashes, key_hash == F.col("_wanted_hash"), "semi")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

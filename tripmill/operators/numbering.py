@@ -5,6 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import fingerprint
+
+
+def number_by_content(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: a unique number that depends on the rows, not on their partitioning.
+
+    Its upper half is a hash of the row. The lower half counts the few rows that share it, in the
+    order of their columns. The rows should be distinct.
+    """
+    bucket = F.shiftrightunsigned(fingerprint(rows.columns), 33)
+    turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*rows.columns))
+    return rows.withColumn(name, F.shiftleft(bucket, 32) + turn)
+
 
 def number_within(
     rows: DataFrame, keys: Sequence[str], unique: str, name: str, salts: int = 256

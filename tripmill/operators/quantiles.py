@@ -2,7 +2,7 @@
 
 Values are first counted in narrow bands that keep their order. A group has a bounded number of
 bands however many rows it has, and their counts tell which band holds each wanted position. Only
-the distinct values inside those bands are then put in order, each band on its own.
+the distinct values inside those bands are then shuffled and put in order, each band on its own.
 """
 
 import operator
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.integers import ceil_div, floor_div
+from tripmill.operators.joins import possible_matches
+from tripmill.sources.scratch import materialize
 
 # Given the number of values in a group, a position among them, counted from 1.
 Position = Callable[[Column], Column]
@@ -39,11 +41,14 @@ def exact_quantiles(
     quantiles. Each expression in `sums` is added up over all the group's rows in the same pass.
     """
     sums = sums or {}
-    group = F.struct(*keys).alias("_group")
+    # Both passes read these few columns, and whatever it took to get them runs once.
+    terms = (term.alias(name) for name, term in sums.items())
+    rows = materialize(rows.select(*keys, value.alias("_value"), *terms), "ranked-values")
+    rows, group = rows.select("*", _band(F.col("_value"))), F.struct(*keys).alias("_group")
     whole_group = Window.partitionBy(*keys)
     bands = (
-        rows.groupBy(*keys, _band(value))
-        .agg(F.count(value).alias("_rows"), *(F.sum(sums[name]).alias(name) for name in sums))
+        rows.groupBy(*keys, "_band")
+        .agg(F.count("_value").alias("_rows"), *(F.sum(name).alias(name) for name in sums))
         .select(
             group,
             "_band",
@@ -56,8 +61,11 @@ def exact_quantiles(
     targets = {name: at(F.col("value_count")) - F.col("_before") for name, at in positions.items()}
     holds_target = (target.between(1, F.col("_rows")) for target in targets.values())
     wanted = bands.where(reduce(operator.or_, holds_target, F.col("value_count") == 0))
+    wanted = materialize(wanted, "wanted-bands")
 
-    values = rows.groupBy(*keys, value.alias("_value")).count()
+    band_hash = F.xxhash64("_group", "_band")
+    values = possible_matches(rows.select("*", group), wanted, wanted.count(), band_hash)
+    values = values.groupBy(*keys, "_value").count()
     in_band = Window.partitionBy("_band", "_group").orderBy("_value")
     reached = {name: F.col("_through") >= target for name, target in targets.items()}
     return (
@@ -82,10 +90,6 @@ def exact_median(
 
 
 def _band(value: Column) -> Column:
-    """A whole number that never falls as `value` rises.
-
-    It is never null, so joining on it adds no filter to just one side, and both sides can share
-    the shuffles that produced the input.
-    """
+    """A whole number that never falls as `value` rises, and is never null."""
     scaled = F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT
     return F.coalesce(F.floor(scaled), F.lit(2**62)).alias("_band")

@@ -32,25 +32,23 @@ def empty_cab_rebalancing(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:
     """Hourly moves of empty cabs from surplus to shortage, at the least total driving time."""
-    return plan_empty_moves(*_movements_and_zones(spark, data_dir, month))
+    zones = read_table(spark, data_dir, "zones")
+    return plan_empty_moves(_movements(spark, data_dir, month), zones)
 
 
 def minimum_fleet_size(
     spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH
 ) -> DataFrame:
     """The smallest fleet that could have served each day's clean trips."""
-    return fleet.minimum_fleet_size(*_movements_and_zones(spark, data_dir, month))
+    return fleet.minimum_fleet_size(_movements(spark, data_dir, month))
 
 
 def vehicle_schedules(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
     """Every clean trip with the vehicle of the smallest fleet that serves it."""
-    trips = read_clean_trips(spark, data_dir, month)
-    return schedules.vehicle_schedules(trips, read_table(spark, data_dir, "zones"))
+    return schedules.vehicle_schedules(read_clean_trips(spark, data_dir, month))
 
 
-def _movements_and_zones(
-    spark: SparkSession, data_dir: str, month: Month
-) -> tuple[DataFrame, DataFrame]:
+def _movements(spark: SparkSession, data_dir: str, month: Month) -> DataFrame:
     """Planning reads the trips' times and places several times, so they are cleaned only once."""
     movements = read_clean_trips(spark, data_dir, month).select(PICKUP, DROPOFF, *ROUTE)
-    return materialize(movements, "movements"), read_table(spark, data_dir, "zones")
+    return materialize(movements, "movements")
