@@ -1,5 +1,7 @@
 """The full run and the incremental update through all layers."""
 
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,9 +15,12 @@ from tripmill.plans.all_layers import (
     run_stages,
     update_all_layers,
 )
+from tripmill.plans.lake import Lake
+from tripmill.plans.quarantine import quarantine
 from tripmill.plans.reissues import apply_reissue
-from tripmill.schema import TRIP_COLUMNS, ZONE_NAMES
+from tripmill.schema import PICKUP, TRIP_COLUMNS, ZONE_NAMES, SchemaDriftError
 from tripmill.sources.landing import Landing
+from tripmill.sources.monthly import combine_layouts
 
 FIRST = [trip(), trip(), trip(None), trip("2024-01-16 08:00", fare_amount=-1.0)]
 LATER = [trip("2024-01-03 08:00", _source_month="2024-02")]
@@ -25,6 +30,44 @@ def test_landing_reports_rows_days_and_files(spark, folder):
     assert land(source_of(spark, *FIRST, *LATER), Landing(folder)) == (5, 4, 4)
 
 
+def test_a_later_landing_reports_and_opens_only_its_own_days(spark, folder):
+    landing = Landing(folder)
+    land(source_of(spark, *FIRST, trip("2024-01-03 08:00")), landing)
+    # Damage made for the test, on a day that the next delivery does not hold.
+    (other_day,) = Path(folder.path).glob("*/pickup_date=2024-01-16/*.parquet")
+    other_day.write_bytes(b"unreadable")
+    assert land(source_of(spark, *LATER, trip(None, extra=5.0)), landing) == (3, 2, 3)
+
+
+def test_late_rows_for_landed_days_reach_every_layer_once(spark, folder):
+    late = [trip(), trip(total_amount=5.0), trip(None, extra=2.0), trip("2024-01-16 09:00")]
+    latest = [trip(total_amount=6.0), trip("2024-01-17 09:00")]
+    zones, everything = zones_of(spark), source_of(spark, *FIRST, *late, *latest)
+    full = run_all_layers(everything, zones, folder / "full", [JANUARY])
+    run_all_layers(source_of(spark, *FIRST), zones, folder / "updated", [JANUARY])
+
+    for delivery in (late, latest, late):
+        source = source_of(spark, *delivery)
+        lake = update_all_layers(source, folder / "updated", retry_delay_seconds=0)
+
+    assert bag(lake.bronze.read(), *TRIP_COLUMNS) == bag(everything, *TRIP_COLUMNS)
+    assert list(map(bag, lake.gold.read().values())) == list(map(bag, full.gold.read().values()))
+
+
+def test_raw_values_reach_the_quarantine_and_stay_out_of_silver(spark, folder):
+    run_all_layers(source_of(spark, *FIRST), zones_of(spark), folder, [JANUARY])
+    # The unreadable pickup is made up for the test.
+    as_text = F.when(F.col("extra") == 9, " N/A ").otherwise(F.col(PICKUP).cast("string"))
+    legacy = source_of(spark, *LATER, trip(extra=9.0)).withColumn(PICKUP, as_text)
+
+    lake = update_all_layers(combine_layouts([legacy]), folder, retry_delay_seconds=0)
+    quarantine(lake.bronze.read(), lake.quarantine, [JANUARY])
+
+    rejected = lake.quarantine.read().where("_has_unreadable")
+    assert bag(rejected, PICKUP, "_raw_pickup") == {(None, " N/A "): 1}
+    assert "_raw_pickup" not in lake.silver.read().columns and lake.silver.read().count() == 2
+
+
 def test_an_update_ends_where_a_full_run_would(spark, folder):
     first = [*FIRST, trip("2024-02-01 00:00")]
     later = [*LATER, *(trip(day, _source_month="2024-02") for day in ("2024-02-01", "2024-02-02"))]
@@ -46,9 +89,12 @@ def test_an_update_ends_where_a_full_run_would(spark, folder):
 
 def test_an_update_that_brings_a_new_column_rebuilds_silver(spark, folder):
     run_all_layers(source_of(spark, *FIRST), zones_of(spark), folder, [JANUARY])
+    Lake.serve(folder, "evolving")
     later = source_of(spark, *LATER).withColumn("access_fee", F.lit(0.75))
     lake = update_all_layers(later, folder, evolve_schema=True, retry_delay_seconds=0)
     assert values(lake.silver.read(), "access_fee") == [None, 0.75]
+    for name, rows in {"raw": lake.bronze.read(), "clean": lake.silver.read()}.items():
+        assert bag(spark.table(f"evolving.taxi_trips_{name}")) == bag(rows)
 
 
 def test_a_reissue_replaces_its_day_but_not_the_copies_in_another_file(spark, folder):
@@ -64,6 +110,7 @@ def test_a_reissue_replaces_its_day_but_not_the_copies_in_another_file(spark, fo
     assert reissue(1.0, 2.5) == [1.0, 2.5, 4.0, 13.0]
     assert reissue(1.0, 3.0) == [1.0, 3.0, 4.0, 13.0]
     assert values(lake.gold.read()["daily_summary"], "total_revenue") == [8.0, 13.0]
+    assert (lake.silver.withdrawn_files.read().count(), lake.silver.built().withdrawn) == (2, [])
     clean(lake, [JANUARY])
     assert values(lake.silver.read(), "total_amount") == [1.0, 3.0, 4.0, 13.0]
 
@@ -115,3 +162,15 @@ def test_a_stage_is_retried_twice_and_then_stops_the_run(failures, expected):
     except StageFailedError:
         calls.append("!")
     assert "".join(calls) == expected
+
+
+def test_an_error_that_waiting_cannot_mend_is_not_retried():
+    calls = []
+
+    def drifted():
+        calls.append("a")
+        raise SchemaDriftError("a column is missing")
+
+    with pytest.raises(StageFailedError, match="a column is missing"):
+        run_stages({"a": drifted, "b": lambda: calls.append("b")}, delay_seconds=0)
+    assert calls == ["a"]

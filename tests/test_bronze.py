@@ -5,6 +5,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,32 @@ def test_drift_stops_ingestion_before_any_row(spark, lake, evolve, change):
     assert lake.bronze.read().count() == len(FIRST)
 
 
+@pytest.mark.parametrize("written_by", ["spark", "another tool"])
+def test_a_complete_file_does_not_hide_what_another_lacks(spark, lake, written_by):
+    good, lacking = source_of(spark, *LATER), source_of(spark, trip("2024-01-04")).drop("fare_amount")
+    for name, rows in {"a": good, "b": lacking, "c": good.limit(0)}.items():
+        if written_by == "spark":
+            lake.landing.write(rows)
+        else:
+            path = Path(lake.landing.folder.path, f"{name}.parquet")
+            pq.write_table(rows.drop("_source_month").toArrow(), path)
+
+    with pytest.raises(SchemaDriftError, match="fare_amount missing"):
+        lake.bronze.ingest()
+    assert lake.bronze.read().count() == len(FIRST)
+    assert replace(lake.bronze, evolve_schema=True).ingest().row_count == len(FIRST) + 2
+    assert lake.bronze.ingest().row_count == len(FIRST) + 2
+
+
+def test_files_of_earlier_runs_are_not_opened_again(spark, lake):
+    for number in range(1, 3):
+        # Damage made for the test, to all that has been ingested.
+        for path in Path(lake.landing.folder.path).rglob("*.parquet"):
+            path.write_bytes(b"unreadable")
+        lake.landing.write(source_of(spark, trip(f"2024-01-0{number}")))
+        assert lake.bronze.ingest().row_count == len(FIRST) + number
+
+
 def test_new_files_that_disagree_with_each_other_are_drift_too(spark, folder):
     lake = Lake.at(folder)
     lake.landing.write(source_of(spark, *FIRST))

@@ -35,12 +35,15 @@ def run(folder):
 
 
 def test_a_run_and_an_update_keep_the_views_current(spark, run, source, zones, capsys):
-    common = [*source, "--views", "reports", "--retry-delay", "0"]
+    common = [*source, "--retry-delay", "0"]
 
+    run("serve", "--schema", "reports")
     run("run", *common, *zones, "--months", "2024-01")
     assert values(spark.table("reports.daily_summary"), "total_revenue") == [7.0, 13.0]
     run("update", *common, "--months", "2024-02")
     assert values(spark.table("reports.daily_summary"), "total_revenue") == [5.0, 7.0, 13.0]
+    layers = ("taxi_trips_raw", "taxi_zone_lookup", "taxi_trips_clean")
+    assert [spark.table(f"reports.{name}").count() for name in layers] == [5, 2, 3]
 
     run("dashboard")
     assert "North / Beta" in capsys.readouterr().out
@@ -64,6 +67,7 @@ def test_the_stages_and_repairs_run_one_at_a_time(spark, folder, run, source, zo
     run("update-zones", "--updates", updates)
     run("compact")
     run("quarantine")
+    run("audit", "--repair")
     run("gold")
 
     statement = "SELECT pickup_zone, total_revenue FROM revenue_by_zone"

@@ -43,6 +43,23 @@ def test_landing_again_adds_only_the_new_days(spark, landing):
     assert before < after and len(after - before) == 1
 
 
+@pytest.mark.parametrize(
+    "deliveries, expected",
+    [
+        ([[1, 1, 2], [1, 1, 1, 2, 3], [1, 1, 2], [1, 1, 1, 2, 3]], [1, 1, 1, 2, 3]),
+        ([[1, 2], [2], [3, 4], [2], [1, 2, 2, 3, 4]], [1, 2, 2, 3, 4]),
+    ],
+    ids=["a file that grows", "late rows, one of them a copy"],
+)
+def test_each_row_lands_once_however_it_is_delivered(spark, folder, deliveries, expected):
+    landing = Landing(folder)
+    for amounts in deliveries:
+        landing.write(source_of(spark, *(trip(None, total_amount=amount) for amount in amounts)))
+    assert values(landing.read(), "total_amount") == expected
+    landing.write(source_of(spark, trip(None, total_amount=9.0)), replace=True)
+    assert values(landing.read(), "total_amount") == [9.0]
+
+
 def test_replacing_a_day_spares_that_day_of_another_month(spark, landing):
     before = set(values(landing.files(), "path"))
     landing.write(source_of(spark, trip(total_amount=1.0)), replace=True)

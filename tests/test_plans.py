@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import JANUARY, bag
+from tripmill.operators import joins
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.marts import daily_totals
 from tripmill.plans.silver import Silver, rebuild_silver
+from tripmill.plans.silver_updates import insert_missing_trips
 from tripmill.queries import demand, gold, quality, revenue, zones
 from tripmill.queries.inputs import read_clean_trips, read_table
 from tripmill.schema import PICKUP
@@ -58,8 +60,8 @@ def test_gold_reads_a_few_columns_of_the_wanted_days_once(spark, small_tables, f
 )
 def test_trips_are_never_shuffled_by_zone_to_be_named(spark, small_tables, plan, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joins = {name for name in operators(plan(query(spark, small_tables))) if "Join" in name}
-    assert joins == {"BroadcastHashJoin"}
+    kinds = {name for name in operators(plan(query(spark, small_tables))) if "Join" in name}
+    assert kinds == {"BroadcastHashJoin"}
 
 
 def test_a_lookup_over_the_limit_is_shuffled_with_the_same_result(
@@ -100,6 +102,28 @@ def test_reports_stay_parallel_and_in_the_jvm(spark, small_tables, plan, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", text)
 
 
+def test_a_merge_shuffles_only_the_stored_trips_that_its_rows_may_repeat(
+    spark, small_tables, folder, plan, monkeypatch
+):
+    silver, bronze = Silver(folder), read_table(spark, small_tables, "trips_raw")
+    rebuild_silver(bronze, None, silver, [JANUARY])
+    plans = []
+    monkeypatch.setattr(DailyTable, "append", lambda _table, rows: plans.append(plan(rows)))
+
+    insert_missing_trips(bronze, None, silver)
+    monkeypatch.setattr(joins, "_BROADCAST_HASHES", 10)
+    insert_missing_trips(bronze, None, silver)
+
+    assert ["BroadcastHashJoin LeftSemi" in text for text in plans] == [True, False]
+    assert operators(plans[0]).index("BroadcastHashJoin") < operators(plans[0]).index("Exchange")
+
+
+def test_quantiles_drop_unwanted_bands_before_they_shuffle_values(spark, small_tables, plan):
+    text = plan(demand.route_travel_times(spark, small_tables))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert operators(text).index("BroadcastHashJoin") < operators(text).index("Exchange")
+
+
 def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, folder, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     day = F.when(F.col("id") % 1000 > 0, date(2024, 1, 2)).otherwise(date(2024, 1, 1)).alias("day")

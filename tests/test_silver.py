@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from tests.builders import FEBRUARY, JANUARY, at, bag, bronze_of, trip, values,
 from tripmill.operators.changes import with_action
 from tripmill.operators.cleaning import TRIP_RULES
 from tripmill.operators.marts import DAILY_SUMMARY, Mart
+from tripmill.plans.audit import audit_silver, repair_layers
 from tripmill.plans.corrections import RideVersions
 from tripmill.plans.gold import Gold
 from tripmill.plans.silver import Silver, rebuild_silver
@@ -23,6 +25,9 @@ from tripmill.plans.silver_updates import (
     refresh_zone_names,
     retract_delivery,
 )
+from tripmill.schema import MISSING
+from tripmill.sources.scratch import materialize
+from tripmill.sources.tables import DailyTable, UnfinishedSwapError
 
 EARLY = [
     trip(total_amount=1.0, route=(None, 3)),
@@ -179,13 +184,47 @@ def test_compaction_joins_small_files_and_changes_no_row(bronze, zones, silver):
     merge_new_rows(bronze, zones, silver)
     before = bag(silver.read())
 
-    assert compact_days(silver, max_small_files=1) == [date(2024, 1, 15)]
+    assert compact_days(silver) == [date(2024, 1, 15)]
 
-    assert compact_days(silver, max_small_files=1) == []
+    assert compact_days(silver) == []
     assert bag(silver.read()) == before
     assert len(silver.read().inputFiles()) == len(silver.table.days())
 
 
+def test_a_large_day_is_compacted_into_as_many_files_as_it_fills(spark, silver):
+    many = bronze_of(spark, *(trip(total_amount=float(amount)) for amount in range(3000)))
+    rebuild_silver(many, None, silver, [JANUARY], allow=[MISSING])
+    silver.table.replace(silver.read().repartition(40))
+
+    assert compact_days(silver, target_bytes=15_000) == [date(2024, 1, 15)]
+
+    _, files, size = silver.table.day_sizes().first()
+    assert 1 < files <= -(-size // 15_000)
+    assert (compact_days(silver, target_bytes=15_000), len(totals(silver))) == ([], 3000)
+
+
+@pytest.mark.parametrize("job", ["renaming", "compaction"])
+def test_a_swap_that_is_killed_halfway_loses_no_trip(spark, bronze, zones, silver, monkeypatch, job):
+    merge_new_rows(bronze, zones, silver)
+    revised = zones_of(spark, (1, "West", "Alpha"))
+    run = compact_days if job == "compaction" else partial(refresh_zone_names, revised)
+
+    def die_before_moving_the_new_day_in(table, _rows, days):
+        shutil.rmtree((table.location() / f"trip_date={min(days)}").path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DailyTable, "_overwrite_days", die_before_moving_the_new_day_in)
+        run(silver)
+    with pytest.raises(UnfinishedSwapError):
+        silver.read()
+
+    run(silver)
+
+    assert totals(silver) == [1.0, 2.0, 3.0, 4.0]
+    assert ("West" in values(silver.read(), "pickup_borough")) == (job == "renaming")
+
+
 def refreshed_days(gold, silver):
     days = gold.refresh(silver)
     for mart in gold.marts:
@@ -197,7 +236,7 @@ def test_daily_summary_follows_merges_and_retractions(bronze, zones, silver, fol
     gold = Gold(folder / "gold", [DAILY_SUMMARY])
 
     def refresh():
-        before = gold.table(DAILY_SUMMARY).read()
+        before = materialize(gold.table(DAILY_SUMMARY).read(), "test")
         refreshed_days(gold, silver)
         after = with_action(gold.table(DAILY_SUMMARY).read(), before, ["trip_date"])
         return {row.trip_date.day: row.action for row in after.collect()}
@@ -224,7 +263,44 @@ def test_all_gold_tables_follow_from_the_changed_days(spark, bronze, zones, silv
     assert refreshed_days(gold, silver) == [15]
 
     rebuild_silver(bronze, zones, silver, [FEBRUARY])
-    assert refreshed_days(gold, silver) == [1]
+    assert refreshed_days(gold, silver) == [10, 15, 27, 1]
+
+
+def test_gold_keeps_the_files_of_other_dates_and_an_idle_refresh_writes_nothing(
+    bronze, zones, silver, folder
+):
+    gold = Gold(folder / "gold")
+
+    def files(pattern):
+        return set(Path(gold.folder.path).rglob(pattern))
+
+    gold.refresh(silver)
+    untouched, touched = (files(f"trip_date=2024-01-{day}/*.parquet") for day in (10, 15))
+    merge_new_rows(bronze, zones, silver)
+    gold.refresh(silver)
+    refreshed = files("*")
+    assert len(untouched) == 2 and untouched < refreshed and not touched & refreshed
+
+    compact_days(silver)
+    assert gold.refresh(silver) == gold.refresh(silver) == []
+    assert files("*.parquet") < refreshed
+
+
+def test_an_audit_counts_the_damage_and_a_repair_spares_sound_days(bronze, zones, silver, folder):
+    merge_new_rows(bronze, zones, silver)
+    sound, trips, gold = bag(silver.read().drop("_load_no")), silver.read(), Gold(folder / "gold")
+    misfiled = trips.where("total_amount = 3").withColumn("trip_date", F.lit(date(2024, 1, 20)))
+    silver.table.replace(trips.where("total_amount != 4").union(misfiled))
+    gold.refresh(silver)
+    files = {path for path in silver.read().inputFiles() if "2024-01-20" not in path}
+
+    findings = repair_layers(bronze, zones, silver, gold).collect()
+
+    counts = {day.day: (missing, surplus) for day, missing, surplus, _ in findings}
+    assert counts == {10: (0, 0), 15: (0, 0), 20: (0, 1), 27: (1, 0)}
+    assert bag(silver.read().drop("_load_no")) == sound and files < set(silver.read().inputFiles())
+    assert refreshed_days(gold, silver) == []
+    assert audit_silver(bronze, silver).where("damaged").isEmpty()
 
 
 def test_a_new_mart_is_computed_from_all_days(silver, folder):

@@ -10,7 +10,7 @@ import pytest
 from tests.builders import FEBRUARY, JANUARY, bag, bronze_of, trip, zones_of
 from tests.comparison import assert_matches_sql
 from tripmill.plans.silver import Silver, rebuild_silver
-from tripmill.plans.silver_updates import merge_new_rows, retract_delivery
+from tripmill.plans.silver_updates import compact_days, merge_new_rows, retract_delivery
 from tripmill.queries import streams
 from tripmill.queries.inputs import read_table
 from tripmill.schema import TRIP_COLUMNS, ZONE_NAMES
@@ -75,6 +75,32 @@ def test_a_late_trip_joins_two_spells_and_its_withdrawal_parts_them(spark, folde
     assert spell_sizes() == {(1,): 2}
 
 
+@pytest.mark.parametrize("follow", [follow_zone_demand, follow_busy_spells])
+def test_a_batch_redoes_only_its_own_days_and_a_compaction_none(spark, folder, follow):
+    early = [trip("2024-01-05 08:00"), trip("2024-01-15 08:00")]
+    silver, live = Silver(folder / "silver"), folder / "live"
+
+    def files_after_following():
+        follow(silver, live)
+        return set(Path(live.path).rglob("*.parquet"))
+
+    rebuild_silver(bronze_of(spark, *early), None, silver, [JANUARY])
+    first = files_after_following()
+    merge_new_rows(bronze_of(spark, trip("2024-01-15 08:05", ingested="2024-01-28")), None, silver)
+    second = files_after_following()
+
+    assert first & second == {path for path in first if "2024-01-05" in str(path)} != set()
+    assert compact_days(silver) and files_after_following() == second
+    assert bag(follow(silver, live)) == bag(follow(silver, folder / "afresh"))
+
+
+def test_other_settings_start_the_count_afresh(spark, folder):
+    silver = Silver(folder / "silver")
+    rebuild_silver(bronze_of(spark, trip(), trip("2024-01-15 08:20")), None, silver, [JANUARY])
+    spells = (follow_busy_spells(silver, folder / "spells", gap).count() for gap in (15, 20, 15))
+    assert list(spells) == [2, 1, 2]
+
+
 def test_a_stream_cannot_change_the_months_of_silver(spark, awkward, folder):
     silver = Silver(folder / "silver")
     rebuild_silver(bronze_of(spark, trip()), zones_of(spark), silver, [JANUARY])

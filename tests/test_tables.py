@@ -120,17 +120,18 @@ def test_materialized_rows_are_read_from_storage(spark):
     assert rows.inputFiles() and values(rows, "id") == [0, 1, 2, 3, 4]
 
 
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
-
-
-def test_scratch_lies_in_the_folder_that_the_cluster_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    first, second = (scratch_folder(session, "work").path for _ in range(2))
-    assert first.startswith("hdfs:///shared/app/work-") and first != second
+def test_scratch_lies_in_the_folder_that_the_cluster_names(spark):
+    first, second = (scratch_folder(spark, "work").path for _ in range(2))
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir")) and first != second
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "work")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+
+
+def test_a_folder_that_exists_is_never_marked_for_removal(folder):
+    folder.create_text("precious", "")
+    with pytest.raises(FileExistsError):
+        folder.create_temporary()

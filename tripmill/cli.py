@@ -12,6 +12,7 @@ from tripmill.months import Month
 from tripmill.operators.cleaning import TRIP_RULES
 from tripmill.operators.marts import dashboard_datasets
 from tripmill.plans import all_layers, silver_updates
+from tripmill.plans.audit import audit_silver, repair_layers
 from tripmill.plans.lake import Lake
 from tripmill.plans.quarantine import quarantine
 from tripmill.plans.reissues import apply_reissue
@@ -34,20 +35,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     commands = {
-        "run": (_run, "root source months zones target evolve-schema retry-delay views"),
-        "update": (_update, "root source months target evolve-schema retry-delay views"),
+        "run": (_run, "root source months zones target evolve-schema retry-delay"),
+        "update": (_update, "root source months target evolve-schema retry-delay"),
         "land": (_land, "root source months replace"),
         "bronze": (_bronze, "root evolve-schema"),
         "silver": (_silver, "root zones months rule evolve-schema"),
-        "gold": (_gold, "root changed-days views"),
+        "gold": (_gold, "root changed-days"),
         "merge": (_merge, "root"),
         "backfill": (_backfill, "root months"),
         "follow": (_follow, "root"),
-        "reissue": (_reissue, "root source months views"),
+        "reissue": (_reissue, "root source months"),
         "retract": (_retract, "root ingest-date where"),
         "update-zones": (_update_zones, "root updates"),
         "quarantine": (_quarantine, "root"),
-        "compact": (_compact, "root"),
+        "compact": (_compact, "root file-bytes"),
+        "audit": (_audit, "root repair output"),
+        "serve": (_serve, "root schema"),
         "superseded": (_superseded, "root"),
         "dashboard": (_dashboard, "root output"),
         "sql": (_sql, "root statement output"),
@@ -87,7 +90,13 @@ def _options() -> dict[str, dict]:
             "default": all_layers.RETRY_DELAY_SECONDS,
             "help": "seconds before a failed stage is tried again",
         },
-        "views": {"metavar": "SCHEMA", "help": "keep views of the gold tables in this schema"},
+        "file-bytes": {
+            "type": int,
+            "default": silver_updates.TARGET_FILE_BYTES,
+            "help": "the size of file to aim for",
+        },
+        "repair": {"action": "store_true", "help": "replay the damaged days from bronze"},
+        "schema": {"required": True, "help": "the schema of the catalog that gets the names"},
         "statement": {"required": True, "help": "Spark SQL over bronze, silver and the rest"},
         "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see list"},
         "data": {"required": True, "help": "the folder that holds the query's tables"},
@@ -107,7 +116,7 @@ def _assignment(text: str) -> tuple[str, str]:
 def _run(args: argparse.Namespace) -> None:
     """Carry monthly files through landing and bronze, and rebuild silver and gold."""
     spark = _spark(args)
-    lake = all_layers.run_all_layers(
+    all_layers.run_all_layers(
         read_months(spark, args.source, args.months),
         _read_zones(spark, args.zones),
         Folder(spark, args.root),
@@ -115,20 +124,18 @@ def _run(args: argparse.Namespace) -> None:
         evolve_schema=args.evolve_schema,
         retry_delay_seconds=args.retry_delay,
     )
-    _point_views(lake, args)
 
 
 def _update(args: argparse.Namespace) -> None:
     """Like run, but silver and gold take in only what is new."""
     spark = _spark(args)
-    lake = all_layers.update_all_layers(
+    all_layers.update_all_layers(
         read_months(spark, args.source, args.months),
         Folder(spark, args.root),
         add_months=args.target or args.months,
         evolve_schema=args.evolve_schema,
         retry_delay_seconds=args.retry_delay,
     )
-    _point_views(lake, args)
 
 
 def _land(args: argparse.Namespace) -> None:
@@ -153,7 +160,6 @@ def _gold(args: argparse.Namespace) -> None:
     """Replace the four gold tables."""
     lake = _lake(args)
     lake.gold.refresh(lake.silver, everything=not args.changed_days)
-    _point_views(lake, args)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -176,9 +182,7 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _reissue(args: argparse.Namespace) -> None:
     """Replace days by a second edition, in landing, silver and gold."""
-    lake = _lake(args)
-    apply_reissue(read_months(_spark(args), args.source, args.months), lake)
-    _point_views(lake, args)
+    apply_reissue(read_months(_spark(args), args.source, args.months), _lake(args))
 
 
 def _retract(args: argparse.Namespace) -> None:
@@ -208,8 +212,23 @@ def _quarantine(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the days of silver that have many small files."""
-    silver_updates.compact_days(_lake(args).silver)
+    """Rewrite the days of silver that have more files than their size calls for."""
+    silver_updates.compact_days(_lake(args).silver, args.file_bytes)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Compare each day of silver with the clean trips of bronze."""
+    lake = _lake(args)
+    if args.repair:
+        findings = repair_layers(lake.bronze.read(), lake.zones.read(), lake.silver, lake.gold)
+    else:
+        findings = audit_silver(lake.bronze.read(), lake.silver)
+    _emit(findings.orderBy("trip_date"), args.output)
+
+
+def _serve(args: argparse.Namespace) -> None:
+    """Give all tables lasting names in the catalog, which every later command keeps current."""
+    Lake.serve(Folder(_spark(args), args.root), args.schema)
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -242,7 +261,7 @@ def _query(args: argparse.Namespace) -> None:
 def _list(_args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
-        print(f"{name:30} {query.__doc__}")
+        print(f"{name:30} {query.__doc__.splitlines()[0]}")
 
 
 def _spark(args: argparse.Namespace) -> SparkSession:
@@ -259,11 +278,6 @@ def _read_zones(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _point_views(lake: Lake, args: argparse.Namespace) -> None:
-    if args.views:
-        lake.gold.create_views(args.views)
-
-
 def _emit(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -128,10 +128,7 @@ def dashboard_datasets(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_keys(trips: DataFrame) -> DataFrame:
-    return trips.withColumns(
-        {
-            "trip_date": trip_date(),
-            "pickup_hour": pickup_hour(),
-            "payment_type_label": payment_type_label(),
-        }
-    )
+    """A stored trip counts on the day that it is filed under, so days can be redone one by one."""
+    dated = trips if "trip_date" in trips.columns else trips.withColumn("trip_date", trip_date())
+    keys = {"pickup_hour": pickup_hour(), "payment_type_label": payment_type_label()}
+    return dated.withColumns(keys)

@@ -18,24 +18,27 @@ from tripmill.plans.lake import Lake
 from tripmill.plans.silver import rebuild_silver
 from tripmill.plans.silver_updates import backfill_month, merge_new_rows
 from tripmill.plans.zone_lookup import store_zones
-from tripmill.schema import ADDED, SOURCE_MONTH, schema_changes
+from tripmill.schema import ADDED, SOURCE_MONTH, SchemaDriftError, business_columns, schema_changes
 from tripmill.sources.folders import Folder
 from tripmill.sources.landing import Landing
+from tripmill.streaming.files import ProgressMismatchError
 
 log = logging.getLogger(__name__)
 
 RETRIES = 2
 RETRY_DELAY_SECONDS = 300
+# Waiting does not mend these.
+_PERMANENT_ERRORS = (SchemaDriftError, ProgressMismatchError)
 
 Stages = Mapping[str, Callable[[], object]]
 
 
 class StageFailedError(RuntimeError):
-    """A stage failed on every attempt, so the stages after it were not started."""
+    """A stage failed for good, so the stages after it were not started."""
 
 
 class LandingReport(NamedTuple):
-    """What the landing folder holds."""
+    """What the landing folder holds of the days that were delivered."""
 
     row_count: int
     day_count: int
@@ -114,6 +117,8 @@ def run_stages(
             try:
                 stage()
                 break
+            except _PERMANENT_ERRORS as error:
+                raise StageFailedError(f"Stage {name} cannot succeed: {error}") from error
             except Exception as error:
                 if not retries_left:
                     raise StageFailedError(f"Stage {name} failed {retries + 1} times") from error
@@ -122,15 +127,14 @@ def run_stages(
 
 
 def land(source: DataFrame, landing: Landing, replace: bool = False) -> LandingReport:
-    """Land source rows, and log the rows and files of every landed day."""
-    landing.write(source, replace)
-    days = landing.day_sizes().collect()
+    """Land source rows, and log the rows and files of each day that they fall on."""
+    days = landing.write(source, replace).day_sizes().collect()
     for day in sorted(days, key=lambda day: (day.source_month, str(day.pickup_date))):
         log.info("Landed %s %s: %d rows in %d files", *day)
     report = LandingReport(
         sum(day.row_count for day in days), len(days), sum(day.file_count for day in days)
     )
-    log.info("landing holds %d rows of %d days in %d files", *report)
+    log.info("landing holds %d rows of the %d delivered days, in %d files", *report)
     return report
 
 
@@ -142,7 +146,8 @@ def clean(lake: Lake, months: Collection[Month], rules: Rules | None = None) ->
 
 def _catch_up(lake: Lake, months: Collection[Month]) -> None:
     bronze, zones, silver = lake.bronze.read(), lake.zones.read(), lake.silver
-    changes = schema_changes(silver.read().schema, bronze.schema)
+    silver.begin()
+    changes = schema_changes(silver.read().schema, bronze.select(business_columns(bronze)).schema)
     # A new column is part of every trip's identity, so it takes a rebuild.
     if any(change.change == ADDED for change in changes):
         clean(lake, months)

@@ -39,6 +39,7 @@ class RideVersions:
         if not self.table.exists():
             self.table.replace(_versions_by_day(rows))
             return
+        self.table.recover()
         days = distinct_days(rows, trip_date())
         stored = self.table.read_days(days).withColumnRenamed("first_seen", INGESTED_AT)
         known = stored.select(rows.columns)

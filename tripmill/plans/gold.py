@@ -13,85 +13,89 @@ from pyspark.sql import functions as F
 from tripmill.operators.marts import MARTS, Mart, daily_totals
 from tripmill.plans.silver import Silver
 from tripmill.reporting import TableReport, report_table
-from tripmill.schema import ADDED, MISSING
+from tripmill.schema import ADDED, MISSING, RETYPED
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import Table
+from tripmill.sources.tables import DailyTable, Table, gather_days
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Gold:
-    """One table per mart, under a common folder."""
+    """One table per mart, under a common folder, each with a view in `namespace` if there is one."""
 
     folder: Folder
     marts: Sequence[Mart] = MARTS
+    namespace: str | None = None
 
     def table(self, mart: Mart) -> Table:
-        """Where a mart is stored."""
-        return Table(self.folder / mart.name)
+        """Where a mart is stored. One with a row per date is kept by date, to be upserted."""
+        folder, view = self.folder / mart.name, self.namespace and f"{self.namespace}.{mart.name}"
+        if "trip_date" in mart.keys:
+            return DailyTable(folder, "trip_date", view=view)
+        return Table(folder, view=view)
 
     @property
-    def totals(self) -> Table:
+    def totals(self) -> DailyTable:
         """The `daily_totals` that `refresh` keeps between runs."""
-        return Table(self.folder / "daily_totals")
+        return DailyTable(self.folder / "daily_totals", "trip_date")
 
     def read(self) -> dict[str, DataFrame]:
         """All tables by name."""
         return {mart.name: self.table(mart).read() for mart in self.marts}
 
-    def publish(self, mart: Mart, rows: DataFrame) -> TableReport:
-        """Replace one table with its finished rows."""
+    def publish(self, mart: Mart, rows: DataFrame, days: list[date] | None = None) -> TableReport:
+        """Store one table's finished rows. If only `days` have changed, other dates are spared."""
         table = self.table(mart)
-        table.replace(rows)
+        if days is not None and isinstance(table, DailyTable):
+            table.replace_days(rows.where(F.col("trip_date").isin(days)), days)
+        else:
+            table.replace(rows)
         return report_table(mart.name, table.read(), mart.preview_rows, mart.order())
 
     def rebuild(self, trips: DataFrame) -> list[TableReport]:
         """Replace all tables from one scan of any clean trips, keeping nothing for later."""
+        if self._progress.latest():
+            self._progress.add({})
         return self._publish_all(materialize(daily_totals(trips, self.marts), "daily-totals"))
 
     def refresh(self, silver: Silver, everything: bool = False) -> list[date]:
-        """Replace all tables, reading only the days of silver that have changed since last time.
+        """Bring all tables up to date from the days of silver that have changed, and return those.
 
-        Returns those days. All days are read the first time, for other marts than last time, or
-        if `everything` is set.
+        Tables by date have those dates upserted, or emptied, and keep the files of all others. The
+        few rows of the other tables are rolled up anew. If no day has changed, no data is written.
+        All days are read the first time, for other marts than last time, or with `everything`.
         """
-        progress = Journal(self.totals.folder / "_progress")
-        grains = sorted(list(mart.daily_keys) for mart in self.marts)
-        before, now = progress.latest(), {"silver_load": silver.built().number, "grains": grains}
-        days = silver.table.days()
-        if everything or before is None or before["grains"] != grains:
-            self.totals.replace(daily_totals(silver.read(), self.marts), allow=[ADDED, MISSING])
+        marts = [[mart.name, *mart.keys, *mart.measures] for mart in self.marts]
+        before, now = self._progress.latest(), {"silver_load": silver.built().number, "marts": marts}
+        if everything or not before or before.get("marts") != marts:
+            days = silver.table.days()
+            self.totals.replace(self._totals_of(silver.read()), allow=[ADDED, MISSING, RETYPED])
+            self._publish_all(self.totals.read())
         else:
-            loads = silver.loads_after(before["silver_load"])
-            unchanged = set(days).difference(*(load.days for load in loads))
-            days = [day for day in days if day not in unchanged]
-            kept = self.totals.read().where(F.col("trip_date").isin(sorted(unchanged)))
-            recomputed = daily_totals(silver.table.read_days(days), self.marts)
-            self.totals.replace(kept.unionByName(recomputed).hint("rebalance"))
-        progress.add(now)
+            touched = {day for load in silver.loads_after(before["silver_load"]) for day in load.days}
+            days = sorted(touched & {*silver.table.days(), *self.totals.days()})
+            if days:
+                self.totals.replace_days(self._totals_of(silver.table.read_days(days)), days)
+                self._publish_all(self.totals.read(), days)
+        if now != before:
+            self._progress.add(now)
         log.info("Recomputed the totals of %d days", len(days))
-        self._publish_all(self.totals.read())
         return days
 
-    def create_views(self, namespace: str) -> None:
-        """Point a catalog view `<namespace>.<table>` at the current contents of each table.
+    @property
+    def _progress(self) -> Journal:
+        return Journal(self.totals.folder / "_progress")
+
+    def _totals_of(self, trips: DataFrame) -> DataFrame:
+        return gather_days(daily_totals(trips, self.marts), "trip_date")
 
-        This gives dashboards and SQL clients stable names. Call it after each rebuild or refresh.
-        """
-        spark = self.folder.spark
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        for mart in self.marts:
-            path = self.table(mart).location().uri().replace("`", "``")
-            view = f"{namespace}.{mart.name}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-
-    def _publish_all(self, totals: DataFrame) -> list[TableReport]:
+    def _publish_all(self, totals: DataFrame, days: list[date] | None = None) -> list[TableReport]:
         # These jobs are tiny and mostly wait for storage, so they run side by side.
         with ThreadPoolExecutor() as pool:
             jobs = []
             for mart in self.marts:
                 publish = inheritable_thread_target(self.folder.spark)(self.publish)
-                jobs.append(pool.submit(publish, mart, mart.roll_up(totals)))
+                jobs.append(pool.submit(publish, mart, mart.roll_up(totals), days))
         return [job.result() for job in jobs]

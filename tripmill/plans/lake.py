@@ -12,12 +12,18 @@ from tripmill.operators.joins import union_all
 from tripmill.operators.marts import HOURLY_PATTERNS
 from tripmill.plans.gold import Gold
 from tripmill.plans.silver import Silver
-from tripmill.sources.folders import Folder
+from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.landing import Landing
 from tripmill.sources.tables import Table
 from tripmill.streaming.bronze import Bronze
 from tripmill.streaming.files import AppendOnlyTable
 
+# The names in the catalog; the gold tables go by those of their marts.
+BRONZE_NAME = "taxi_trips_raw"
+ZONES_NAME = "taxi_zone_lookup"
+SILVER_NAME = "taxi_trips_clean"
+QUARANTINE_NAME = "taxi_trips_quarantined"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -33,16 +39,37 @@ class Lake:
     @classmethod
     def at(cls, root: Folder, evolve_schema: bool = False) -> "Lake":
         """The standard layout. With `evolve_schema`, source files may add or leave out columns."""
-        log_table = AppendOnlyTable(root / "bronze" / "trips", root / "checkpoints" / "bronze")
+        namespace = (_naming(root).latest() or {}).get("namespace")
+
+        def view(name: str) -> str | None:
+            return namespace and f"{namespace}.{name}"
+
+        log_table = AppendOnlyTable(
+            root / "bronze" / "trips", root / "checkpoints" / "bronze", view(BRONZE_NAME)
+        )
         return cls(
             landing=Landing(root / "landing"),
             bronze=Bronze(root / "landing", log_table, evolve_schema),
-            zones=Table(root / "silver" / "zones"),
-            silver=Silver(root / "silver" / "trips"),
-            quarantine=Table(root / "silver" / "quarantine"),
-            gold=Gold(root / "gold"),
+            zones=Table(root / "silver" / "zones", view=view(ZONES_NAME)),
+            silver=Silver(root / "silver" / "trips", view(SILVER_NAME)),
+            quarantine=Table(root / "silver" / "quarantine", view=view(QUARANTINE_NAME)),
+            gold=Gold(root / "gold", namespace=namespace),
         )
 
+    @classmethod
+    def serve(cls, root: Folder, namespace: str) -> "Lake":
+        """Give every table a lasting name in a schema of the catalog, for dashboards and SQL.
+
+        The lake remembers the schema, so each later write shows under these names by itself.
+        """
+        root.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        if _naming(root).latest() != {"namespace": namespace}:
+            _naming(root).add({"namespace": namespace})
+        lake = cls.at(root)
+        for table in (lake.bronze.table, *lake._tables().values()):
+            table.point_view()
+        return lake
+
     def read(self) -> dict[str, DataFrame]:
         """The tables that have been written so far, by name."""
         stored = {name: table.read() for name, table in self._tables().items() if table.exists()}
@@ -74,6 +101,10 @@ class Lake:
         } | {mart.name: self.gold.table(mart) for mart in self.gold.marts}
 
 
+def _naming(root: Folder) -> Journal:
+    return Journal(root / "_naming")
+
+
 def _totals(name: str, rows: DataFrame, trips: str, amount: str) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("table_name"),

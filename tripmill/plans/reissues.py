@@ -1,41 +1,29 @@
 """Carrying a second edition of some days through all layers.
 
 A reissue does not mark what it corrects or withdraws, and bronze keeps both editions. Silver must
-hold only the new one, so the rows that came from the replaced files are retracted from it.
+hold only the new one, so the replaced files go on its list of withdrawn files.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmill.plans.all_layers import land
 from tripmill.plans.lake import Lake
-from tripmill.plans.silver_updates import merge_new_rows, retract_rows
-from tripmill.schema import INGESTED_AT, SOURCE_FILE
-from tripmill.sources.landing import FILE_NAME
+from tripmill.plans.silver_updates import merge_new_rows, rebuild_days
+from tripmill.schema import SOURCE_FILE
 
 
 def apply_reissue(reissue: DataFrame, lake: Lake) -> None:
     """Leave silver and gold as if the reissued days had been delivered in the first place.
 
-    A run that fails is safe to repeat: whatever it had ingested counts as an earlier edition.
+    A run that fails is safe to repeat: whatever it had landed counts as an earlier edition.
     """
-    zones = lake.zones.read()
+    zones, silver, reissued = lake.zones.read(), lake.silver, lake.landing.days_of(reissue)
     # An unfinished batch must not find its files replaced.
     lake.bronze.ingest()
-    cutoff = lake.bronze.read().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
+    silver.withdrawn_files.upsert(reissued.files().select(SOURCE_FILE), [SOURCE_FILE])
 
     land(reissue, lake.landing, replace=True)
     lake.bronze.ingest()
-    merge_new_rows(lake.bronze.read(), zones, lake.silver)
-    folders = lake.landing.folders_of(reissue)
-    if folders and cutoff is not None:
-        retract_rows(lake.bronze.read(), zones, lake.silver, _earlier_editions(folders, cutoff))
-    lake.gold.refresh(lake.silver)
-
-
-def _earlier_editions(folders: list[str], cutoff_micros: int) -> str:
-    listed = ", ".join("'" + folder.replace("'", r"\'") + "'" for folder in folders)
-    return (
-        f"{INGESTED_AT} <= timestamp_micros({cutoff_micros})"
-        f" AND regexp_replace({SOURCE_FILE}, '{FILE_NAME}', '') IN ({listed})"
-    )
+    merge_new_rows(lake.bronze.read(), zones, silver)
+    rebuild_days(lake.bronze.read(), zones, silver, {day for _, day in reissued.days})
+    lake.gold.refresh(silver)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -21,11 +21,12 @@ from tripmill.operators.cleaning import (
     is_valid,
     passing_rows,
 )
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.zones import with_zone_names
 from tripmill.reporting import TableReport, report_table
-from tripmill.schema import INGESTED_AT
+from tripmill.schema import INGESTED_AT, SOURCE_FILE, raw_columns
 from tripmill.sources.folders import Folder, Journal
-from tripmill.sources.tables import DailyTable, gather_days
+from tripmill.sources.tables import DailyTable, Table, gather_days
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,6 @@ class Load:
         rules: The validity rules that its trips have passed.
         ingested_through: The latest `_ingested_at` that has been processed, as ISO text.
         withdrawn: SQL conditions that pick the bronze rows which must stay out of silver.
-        last_rewrite: The latest load that did more than append.
     """
 
     number: int = 0
@@ -52,13 +52,10 @@ class Load:
     rules: Rules = field(default_factory=lambda: TRIP_RULES)
     ingested_through: str | None = None
     withdrawn: Collection[str] = ()
-    last_rewrite: int = 0
 
-    def next(self, rewrite: bool, **changes: object) -> "Load":
+    def next(self, **changes: object) -> "Load":
         """The load that follows this one."""
-        number = self.number + 1
-        last_rewrite = number if rewrite else self.last_rewrite
-        return replace(self, number=number, last_rewrite=last_rewrite, **changes)
+        return replace(self, number=self.number + 1, **changes)
 
 
 @dataclass(frozen=True)
@@ -71,11 +68,17 @@ class Silver:
     """
 
     folder: Folder
+    view: str | None = None
 
     @property
     def table(self) -> DailyTable:
         """The trips themselves."""
-        return DailyTable(self.folder, "trip_date")
+        return DailyTable(self.folder, "trip_date", view=self.view)
+
+    @property
+    def withdrawn_files(self) -> Table:
+        """The `_source_file` of each landed file that a reissue has replaced."""
+        return Table(self.folder / "_withdrawn_files")
 
     def read(self) -> DataFrame:
         """All stored trips."""
@@ -93,6 +96,26 @@ class Silver:
             raise FileNotFoundError(f"Silver has not been built at {self.folder.path}")
         return load
 
+    def begin(self) -> Load:
+        """Like `built`, for jobs that change the table: undoes what a killed one left half done."""
+        self.table.recover()
+        return self.built()
+
+    def admitted(self, bronze: DataFrame, load: Load) -> DataFrame:
+        """The bronze rows that had not been withdrawn as of a load, without their raw values."""
+        for condition in load.withdrawn:
+            bronze = bronze.where(fails(F.expr(condition)))
+        if self.withdrawn_files.exists():
+            withdrawn = broadcast_if_small(self.withdrawn_files.read())
+            bronze = bronze.join(withdrawn, SOURCE_FILE, "anti").select(bronze.columns)
+        return bronze.drop(*raw_columns(bronze.columns))
+
+    def load_stream(self) -> DataFrame:
+        """The `days` of each load, as a stream."""
+        self.built()
+        reader = self.folder.spark.readStream.option("maxFileAge", "36500d")
+        return reader.schema("days array<date>").json(self._journal.folder.path)
+
     def loads_after(self, number: int) -> list[Load]:
         """The loads that follow the given one."""
         return [_parse_load(record) for record in self._journal.records(after=number)]
@@ -141,11 +164,10 @@ def rebuild_silver(
     """
     months, previous = sorted(set(months)), silver.last_load()
     rules = previous.rules if rules is None else rules
-    bronze = without_withdrawn(bronze, previous)
+    bronze = silver.admitted(bronze, previous)
     intake = measure_intake(bronze, months, rules)
     load = previous.next(
-        rewrite=True,
-        days=intake.days,
+        days={*intake.days, *(day for month in previous.months for day in month.days)},
         months=months,
         rules=rules,
         ingested_through=intake.ingested_through,
@@ -173,13 +195,6 @@ def as_silver_rows(trips: DataFrame, zones: DataFrame | None, load: Load) -> Dat
     return named.withColumn(LOAD_NO, F.lit(load.number))
 
 
-def without_withdrawn(bronze: DataFrame, load: Load) -> DataFrame:
-    """The bronze rows that had not been withdrawn as of a load."""
-    for condition in load.withdrawn:
-        bronze = bronze.where(fails(F.expr(condition)))
-    return bronze
-
-
 def measure_intake(bronze: DataFrame, months: Iterable[Month], rules: Rules) -> Intake:
     """Count rows by cleaning stage.
 
@@ -214,4 +229,4 @@ def _parse_load(record: dict) -> Load:
         "days": [date.fromisoformat(day) for day in record["days"]],
         "months": [Month.parse(month) for month in record["months"]],
     }
-    return Load(**record | parsed)
+    return Load(**{known.name: record[known.name] for known in fields(Load)} | parsed)

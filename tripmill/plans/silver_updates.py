@@ -1,12 +1,16 @@
 """Changing silver without rebuilding it. Each job reads and writes only the days it concerns."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.integers import ceil_div
+from tripmill.functions.trips import fingerprint
 from tripmill.months import Month
 from tripmill.operators.cleaning import (
     earliest_copies,
@@ -17,21 +21,17 @@ from tripmill.operators.cleaning import (
     on_days,
     passing_rows,
 )
+from tripmill.operators.joins import possible_matches
 from tripmill.operators.zones import with_zone_names
-from tripmill.plans.silver import (
-    LOAD_NO,
-    Load,
-    Silver,
-    as_silver_rows,
-    measure_intake,
-    without_withdrawn,
-)
-from tripmill.schema import INGESTED_AT, ZONE_NAMES
+from tripmill.plans.silver import LOAD_NO, Load, Silver, as_silver_rows, measure_intake
+from tripmill.schema import INGESTED_AT, ZONE_NAMES, business_columns
 from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import distinct_days, gather_days
+from tripmill.sources.tables import distinct_days
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 class MergeReport(NamedTuple):
     """What became of the rows offered to silver; `skipped` are copies of known trips."""
@@ -43,7 +43,7 @@ class MergeReport(NamedTuple):
 
 def merge_new_rows(bronze: DataFrame, zones: DataFrame | None, silver: Silver) -> MergeReport:
     """Merge the bronze rows that were ingested after those that silver has processed."""
-    newer = bronze.where(~_processed(bronze, silver.built()))
+    newer = bronze.where(~_processed(bronze, silver.begin()))
     return insert_missing_trips(newer, zones, silver, up_to_date=True)
 
 
@@ -55,16 +55,22 @@ def insert_missing_trips(
     A copy has the pickup date of its original, so only the days that the rows touch are searched.
     Set `up_to_date` if no other row is waiting; later merges then start after these.
     """
-    previous = silver.built()
-    rows = without_withdrawn(rows, previous)
+    previous = silver.begin()
+    rows = silver.admitted(rows, previous)
     intake = measure_intake(rows, previous.months, previous.rules)
     if not intake.row_count:
         return MergeReport(0, 0, 0)
     through = intake.ingested_through if up_to_date else previous.ingested_through
-    load = previous.next(rewrite=False, days=intake.days, ingested_through=through)
+    load = previous.next(days=intake.days, ingested_through=through)
 
     offered = passing_rows(rows, load.months, load.rules)
-    missing = earliest_copies_not_in(offered, silver.table.read_days(intake.days))
+    if set(intake.days).isdisjoint(silver.table.days()):
+        missing = earliest_copies(offered)
+    else:
+        trip_hash = fingerprint(business_columns(offered))
+        stored = silver.table.read_days(intake.days)
+        stored = possible_matches(stored, offered, intake.valid, trip_hash)
+        missing = earliest_copies_not_in(offered, stored)
     silver.table.append(as_silver_rows(missing, zones, load))
     silver.record(load)
 
@@ -74,13 +80,30 @@ def insert_missing_trips(
     return report
 
 
+def rebuild_days(
+    bronze: DataFrame, zones: DataFrame | None, silver: Silver, days: Collection[date]
+) -> None:
+    """Rebuild from bronze those of the days that silver covers; the others stay as they are."""
+    previous = silver.begin()
+    days = {day for month in previous.months for day in month.days}.intersection(days)
+    if not days:
+        return
+    # Also recorded first: gold must hear of these days, even if a repeat finds nothing amiss.
+    silver.record(announced := previous.next(days=days))
+    load = announced.next()
+    rows = silver.admitted(bronze, load).where(on_days(days) & is_valid(load.rules))
+    silver.table.replace_days(as_silver_rows(earliest_copies(rows), zones, load), days)
+    silver.record(load)
+    log.info("Silver load %d rebuilt %d days", load.number, len(days))
+
+
 def backfill_month(
     bronze: DataFrame, zones: DataFrame | None, silver: Silver, month: Month
 ) -> None:
     """Rebuild one month from all of bronze, or add it; the other months stay as they are."""
-    previous = silver.built()
-    load = previous.next(rewrite=True, days=month.days, months={*previous.months, month})
-    rows = passing_rows(without_withdrawn(bronze, load), [month], load.rules)
+    previous = silver.begin()
+    load = previous.next(days=month.days, months={*previous.months, month})
+    rows = passing_rows(silver.admitted(bronze, load), [month], load.rules)
     silver.table.replace_days(as_silver_rows(earliest_copies(rows), zones, load), month.days)
     silver.record(load)
     log.info("Silver load %d rebuilt %s", load.number, month)
@@ -101,13 +124,13 @@ def retract_rows(
     A trip that other rows also hold stays, under their lineage. Bronze itself is not changed.
     Returns `trips_deleted` per `trip_date`.
     """
-    previous, picked = silver.built(), F.expr(condition)
+    previous, picked = silver.begin(), F.expr(condition)
     days = measure_intake(bronze.where(picked), previous.months, previous.rules).days
-    load = previous.next(rewrite=True, days=days, withdrawn={*previous.withdrawn, condition})
+    load = previous.next(days=days, withdrawn={*previous.withdrawn, condition})
 
     stored = silver.table.read_days(days)
     withdrawn = stored.where(picked)
-    others = without_withdrawn(bronze, load).where(on_days(days) & is_valid(load.rules))
+    others = silver.admitted(bronze, load).where(on_days(days) & is_valid(load.rules))
     rescued = as_silver_rows(earliest_copies_in(others, withdrawn), zones, load)
     rescued = materialize(rescued, "rescued-trips")
     changes = withdrawn.select("trip_date", F.lit(1).alias("deleted")).unionByName(
@@ -124,7 +147,7 @@ def retract_rows(
 
 def refresh_zone_names(zones: DataFrame, silver: Silver) -> DataFrame:
     """Give stored trips the names in the current lookup; returns the trips that changed."""
-    previous = silver.built()
+    previous = silver.begin()
     names = F.struct(*ZONE_NAMES)
     outdated = F.col("_stored_names") != names
 
@@ -134,7 +157,7 @@ def refresh_zone_names(zones: DataFrame, silver: Silver) -> DataFrame:
     # Rows that already carry the coming load's number were renamed by a run that then died.
     affected = outdated | (F.col(LOAD_NO) > previous.number)
     days = distinct_days(renamed(silver.read()).where(affected), "trip_date")
-    load = previous.next(rewrite=True, days=days)
+    load = previous.next(days=days)
     load_no = F.when(outdated, load.number).otherwise(F.col(LOAD_NO))
     trips = renamed(silver.table.read_days(days)).withColumn(LOAD_NO, load_no)
     silver.table.replace_days(trips.drop("_stored_names"), days)
@@ -143,16 +166,30 @@ def refresh_zone_names(zones: DataFrame, silver: Silver) -> DataFrame:
     return silver.table.read_days(days).where(F.col(LOAD_NO) == load.number)
 
 
-def compact_days(silver: Silver, max_small_files: int = 8) -> list[date]:
-    """Rewrite the days on which merges have left many small files, and return them."""
-    previous = silver.built()
-    days = silver.table.fragmented_days(max_small_files)
-    if days:
-        # Recorded first: a repeat would find nothing to compact, and streams must hear of it.
-        silver.record(previous.next(rewrite=True, days=()))
-        silver.table.replace_days(gather_days(silver.table.read_days(days), "trip_date"), days)
-    log.info("Compacted %d days of silver", len(days))
-    return days
+def compact_days(silver: Silver, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+    """Rewrite the days that have more files than their size calls for, and return them.
+
+    No row changes, so gold and the streams have nothing to do. The files that are replaced go.
+    """
+    silver.begin()
+    compacted: dict[date, int] = {}
+    # Larger files compress better, so a day may then fit into fewer still.
+    while wanted := _fewer_files(silver, target_bytes).items() - compacted.items():
+        days, counts = zip(*sorted(wanted))
+        place = F.array_position(F.lit(list(days)), F.col("trip_date")) - 1
+        first_file, n_files = F.lit([0, *accumulate(counts)])[place], F.lit(list(counts))[place]
+        trips = silver.table.read_days(days)
+        file = first_file + F.pmod(F.hash(*trips.columns), n_files)
+        silver.table.replace_days(trips.repartitionById(sum(counts), file), days)
+        compacted.update(wanted)
+    log.info("Compacted %d days of silver", len(compacted))
+    return sorted(compacted)
+
+
+def _fewer_files(silver: Silver, target_bytes: int) -> dict[date, int]:
+    """The number of files that each day with too many should have."""
+    sizes = silver.table.day_sizes().withColumn("wanted", ceil_div(F.col("bytes"), target_bytes))
+    return dict(sizes.where("files > wanted").select("trip_date", "wanted").collect())
 
 
 def _processed(bronze: DataFrame, load: Load) -> Column:

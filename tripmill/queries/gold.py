@@ -19,7 +19,7 @@ from tripmill.queries.inputs import (
     read_named_trips,
     read_table,
 )
-from tripmill.sources.scratch import scratch_folder
+from tripmill.sources.scratch import materialize, scratch_folder
 
 
 def daily_summary(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
@@ -102,7 +102,7 @@ def gold_incremental_upsert(
     bronze = read_table(spark, data_dir, "trips_raw")
     rebuild_silver(bronze.where(ingested_before(cutoff)), None, silver, [month])
     gold.refresh(silver)
-    before = gold.table(mart).read()
+    before = materialize(gold.table(mart).read(), "first-summary")
     merge_new_rows(bronze, None, silver)
     gold.refresh(silver)
     return with_action(gold.table(mart).read(), before, mart.keys)

@@ -18,7 +18,7 @@ from tripmill.sources.monthly import combine_layouts, conform
 from tripmill.sources.schema_store import SchemaStore
 from tripmill.sources.scratch import scratch_folder
 
-_CONFORMED_LEGACY = f"""(
+CONFORMED_LEGACY = f"""(
 SELECT * REPLACE (
         {sql.timestamp_from_text(sql.PICKUP)} AS {sql.PICKUP},
         {sql.timestamp_from_text(sql.DROPOFF)} AS {sql.DROPOFF},
@@ -40,7 +40,7 @@ SELECT _source_month AS source_month, strftime({sql.PICKUP}, '%Y-%m') AS pickup_
     strftime({sql.PICKUP}, '%Y-%m') IS DISTINCT FROM _source_month AS stray,
     count(*) AS row_count, count(DISTINCT {sql.DAY}) AS pickup_dates,
     {sql.total()} AS amount_sum, {sql.total("airport_fee")} AS airport_fee_sum
-FROM (SELECT * FROM {_CONFORMED_LEGACY} UNION ALL BY NAME SELECT * FROM trips_monthly
+FROM (SELECT * FROM {CONFORMED_LEGACY} UNION ALL BY NAME SELECT * FROM trips_monthly
     UNION ALL BY NAME SELECT * FROM trips_extended)
 GROUP BY ALL
 """
@@ -57,7 +57,7 @@ SELECT {sql.TRIP}, nullif(concat_ws(',',
     if({sql.DROPOFF} IS NULL AND original.{sql.DROPOFF} IS NOT NULL, '{sql.DROPOFF}', NULL),
     if({sql.PICKUP} IS NULL AND original.{sql.PICKUP} IS NOT NULL, '{sql.PICKUP}', NULL)
     ), '') AS unreadable
-FROM {_CONFORMED_LEGACY}
+FROM {CONFORMED_LEGACY}
 """
 
 

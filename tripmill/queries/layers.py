@@ -1,15 +1,35 @@
 """Runs through all layers, from the monthly files to gold."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.months import Month
-from tripmill.operators.marts import stacked
+from tripmill.operators.cleaning import fails
+from tripmill.operators.joins import union_all
+from tripmill.operators.marts import MARTS, stacked
 from tripmill.plans import all_layers, reissues
-from tripmill.queries import gold, sql
-from tripmill.queries.inputs import TARGET_MONTH, read_table
-from tripmill.schema import SOURCE_MONTH
-from tripmill.sources.scratch import scratch_folder
+from tripmill.plans.lake import BRONZE_NAME, SILVER_NAME, ZONES_NAME, Lake
+from tripmill.plans.quarantine import quarantine
+from tripmill.plans.zone_lookup import apply_zone_updates, store_zones
+from tripmill.queries import gold, landing, sql
+from tripmill.queries.inputs import SECOND_LOAD_FROM, TARGET_MONTH, ingested_before, read_table
+from tripmill.schema import (
+    DROPOFF,
+    HAS_UNREADABLE,
+    PICKUP,
+    SOURCE_FILE,
+    SOURCE_MONTH,
+    TRIP_COLUMNS,
+    raw_column,
+)
+from tripmill.sources.monthly import combine_layouts
+from tripmill.sources.scratch import materialize, scratch_folder
+from tripmill.streaming.files import file_stream
+
+_LEGACY_MONTH = Month(2023, 12)
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
@@ -37,11 +57,15 @@ SELECT *, (SELECT count(*) FROM silver), (SELECT coalesce({sql.total()}, 0) FROM
 
 
 def update_all_layers(spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH) -> DataFrame:
-    """The gold tables after a full run on the month's file and an update with the other files."""
+    """The gold tables after a full run and an update that brings late rows and further files.
+
+    The full run sees the month's file while the trips that end in the evening are still missing.
+    """
     source, zones = (read_table(spark, data_dir, name) for name in ("trips_monthly", "zones"))
-    root, is_own = scratch_folder(spark, "lake"), F.col(SOURCE_MONTH) == str(month)
-    all_layers.run_all_layers(source.where(is_own), zones, root, [month], retry_delay_seconds=0)
-    lake = all_layers.update_all_layers(source.where(~is_own), root, retry_delay_seconds=0)
+    root = scratch_folder(spark, "lake")
+    is_late = fails((F.col(SOURCE_MONTH) == str(month)) & (F.hour(DROPOFF) < 21))
+    all_layers.run_all_layers(source.where(~is_late), zones, root, [month], retry_delay_seconds=0)
+    lake = all_layers.update_all_layers(source.where(is_late), root, retry_delay_seconds=0)
     return stacked(lake.gold.read())
 
 
@@ -63,3 +87,98 @@ WITH trips_raw AS (
     UNION ALL SELECT * FROM trips_monthly m WHERE NOT {sql.is_reissued("m")})
 {gold.BUILD_GOLD_SQL}
 """
+
+
+def preserve_raw_values(
+    spark: SparkSession, data_dir: str, month: Month = _LEGACY_MONTH
+) -> DataFrame:
+    """The rejected rows of the file in the older layout, from bronze, with what the source sent."""
+    lake = Lake.at(scratch_folder(spark, "lake"))
+    for name in ("trips_monthly", "trips_legacy"):
+        source = combine_layouts([read_table(spark, data_dir, name)])
+        lake.landing.write(source)
+        lake.bronze.ingest()
+    # A source without rows lands no file, so its columns may not have reached bronze.
+    bronze = union_all([lake.bronze.read(), source.drop(SOURCE_MONTH).limit(0)])
+    quarantine(bronze.where(F.col(HAS_UNREADABLE).isNotNull()), lake.quarantine, [month])
+    return lake.quarantine.read().select(
+        *TRIP_COLUMNS,
+        "reasons",
+        raw_column(PICKUP),
+        raw_column(DROPOFF),
+        F.col(raw_column("passenger_count")).cast("double"),
+        HAS_UNREADABLE,
+        SOURCE_FILE,
+    )
+
+
+# All columns but the path of the landed file.
+QUARANTINED_RAW_VALUES_SQL = f"""
+SELECT {sql.TRIP}, concat_ws(',',
+        if(strftime({sql.PICKUP}, '%Y-%m') = '2023-12', NULL, 'month'),
+        if({sql.DROPOFF} > {sql.PICKUP}, NULL, 'time_order'),
+        if(trip_distance >= 0, NULL, 'distance'), if(fare_amount >= 0, NULL, 'fare'),
+        if(passenger_count >= 1, NULL, 'passengers')) AS reasons,
+    original.{sql.PICKUP} AS _raw_pickup, original.{sql.DROPOFF} AS _raw_dropoff,
+    original.passenger_count AS _raw_passenger_count,
+    {sql.PICKUP} IS NULL AND _raw_pickup IS NOT NULL
+        OR {sql.DROPOFF} IS NULL AND _raw_dropoff IS NOT NULL
+        OR passenger_count IS NULL AND _raw_passenger_count IS NOT NULL AS _has_unreadable
+FROM {landing.CONFORMED_LEGACY} WHERE reasons <> ''
+"""
+
+
+def serve_layers_by_name(
+    spark: SparkSession, data_dir: str, month: Month = TARGET_MONTH, cutoff: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """What each table holds, read by its name, after a first load and after a second."""
+    root, namespace = scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex}"
+    location = (root / "schema").uri().replace("'", r"\'")
+    spark.sql(f"CREATE SCHEMA {namespace} LOCATION '{location}'")
+    lake, raw = Lake.serve(root, namespace), read_table(spark, data_dir, "trips_raw")
+
+    def run(run_no: int, rows: DataFrame) -> DataFrame:
+        # These rows have their lineage already, so they enter bronze without being landed.
+        rows.write.mode("append").parquet((root / "inbox").path)
+        lake.bronze.table.append(file_stream(root / "inbox"))
+        all_layers.clean(lake, [month])
+        lake.gold.refresh(lake.silver, everything=True)
+        sizes = _sizes_by_name(spark, namespace)
+        return materialize(sizes.select(F.lit(run_no).alias("run_no"), "*"), "table-sizes")
+
+    store_zones(read_table(spark, data_dir, "zones"), lake.zones)
+    first = run(1, raw.where(ingested_before(cutoff)))
+    apply_zone_updates(read_table(spark, data_dir, "zone_updates"), lake.zones)
+    return first.union(run(2, raw.where(~ingested_before(cutoff))))
+
+
+SERVE_LAYERS_BY_NAME_SQL = " UNION ALL ".join(
+    f"""(
+WITH loaded AS (SELECT * FROM trips_raw WHERE {loaded}),
+clean AS (SELECT DISTINCT {sql.TRIP} FROM loaded WHERE {sql.IN_MONTH} AND {sql.VALID})
+SELECT {run_no} AS run_no, 'taxi_trips_raw' AS table_name, count(*) AS row_count,
+    count(*) AS trip_count FROM loaded
+UNION ALL SELECT {run_no}, 'taxi_zone_lookup', count(*), NULL FROM {zones}
+UNION ALL SELECT {run_no},
+    unnest(['taxi_trips_clean', 'daily_summary', 'revenue_by_zone', 'hourly_patterns',
+        'payment_type_breakdown']),
+    unnest([count(*), count(DISTINCT {sql.DAY}), count(DISTINCT [pickup_borough, pickup_zone]),
+        count(DISTINCT {sql.HOUR}), count(DISTINCT {sql.PAYMENT_LABEL})]),
+    count(*)
+FROM {sql.named("clean", zones)})"""
+    for run_no, loaded, zones in (
+        (1, "_ingested_at < '2024-01-20'", "zones"),
+        (2, "true", sql.REVISED_ZONES),
+    )
+)
+
+
+def _sizes_by_name(spark: SparkSession, namespace: str) -> DataFrame:
+    trips_in = {BRONZE_NAME: "count(*)", ZONES_NAME: "bigint(NULL)", SILVER_NAME: "count(*)"}
+    trips_in |= {mart.name: "coalesce(sum(trip_count), 0)" for mart in MARTS}
+    return union_all(
+        spark.table(f"{namespace}.{name}").selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"{trips} AS trip_count"
+        )
+        for name, trips in trips_in.items()
+    )

@@ -21,14 +21,17 @@ from tripmill.queries.inputs import (
 )
 from tripmill.reporting import preview
 from tripmill.schema import (
+    ADDED,
     CHARGES,
     INGESTED_AT,
+    MISSING,
     PICKUP,
+    RETYPED,
     SOURCE_FILE,
     SOURCE_MONTH,
     business_columns,
 )
-from tripmill.sources.schema_store import SchemaStore
+from tripmill.sources.schema_store import SchemaStore, describe_changes
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.tables import Table
 from tripmill.streaming.bronze import with_lineage
@@ -41,6 +44,8 @@ _TABLES = (
     "trips_legacy",
     "trips_extended",
     "zones",
+    "zone_updates",
+    "zone_csv_lines",
 )
 
 
@@ -151,7 +156,7 @@ def stream_append_sink(spark: SparkSession, data_dir: str, runs: int = 1) -> Dat
     root = scratch_folder(spark, "appended")
     table = AppendOnlyTable(root / "table", root / "checkpoint")
     for _ in range(runs):
-        table.start(stream_table(spark, data_dir, "trips_monthly")).awaitTermination()
+        table.append(stream_table(spark, data_dir, "trips_monthly"))
     return table.read()
 
 
@@ -167,10 +172,11 @@ STREAM_INCREMENTAL_RESUME_SQL = STREAM_APPEND_SINK_SQL
 
 
 def stream_schema_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store the schema of the monthly files, and check the newer layout against it."""
+    """Infer and store the schema of the monthly files, then track the newer files with it."""
     store = SchemaStore(scratch_folder(spark, "schema"))
-    store.track(table_location(spark, data_dir, "trips_monthly"))
-    return store.drift_report({"trips_extended": read_table(spark, data_dir, "trips_extended")})
+    for name in ("trips_monthly", "trips_extended"):
+        store.track(table_location(spark, data_dir, name), allow=[ADDED, MISSING, RETYPED])
+    return describe_changes(name, read_table(spark, data_dir, name), store.latest_changes())
 
 
 STREAM_SCHEMA_TRACKING_SQL = f"""

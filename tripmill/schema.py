@@ -4,7 +4,7 @@ A trip has no id: it is identified by all its business columns. A leading unders
 column as metadata, which takes no part in that identity.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ DESTINATION = "dolocationid"
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
 SOURCE_MONTH = "_source_month"
+# Rows that came in another layout keep what was delivered, as text, through landing and bronze.
+HAS_UNREADABLE = "_has_unreadable"
+_RAW_PREFIX = "_raw_"
 
 TRIP_SCHEMA = (
     StructType()
@@ -80,6 +83,16 @@ def business_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name[:1] != "_"]
 
 
+def raw_column(name: str) -> str:
+    """The column that holds what was delivered for a converted one."""
+    return _RAW_PREFIX + {PICKUP: "pickup", DROPOFF: "dropoff"}.get(name, name)
+
+
+def raw_columns(names: Iterable[str]) -> list[str]:
+    """Those of the columns that record a conversion."""
+    return [name for name in names if name.startswith(_RAW_PREFIX) or name == HAS_UNREADABLE]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. The limit lets the optimizer see that, so reading it starts no task."""
     return spark.createDataFrame([], schema).limit(0)

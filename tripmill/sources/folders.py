@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same to every application."""
         file_system, path = self._open()
@@ -74,21 +81,37 @@ class Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["Folder"]:
+        """A newly made subfolder, removed again if the work in it succeeds."""
+        own = self / f"{prefix}{uuid.uuid4().hex}"
+        file_system, path = own._open()
+        file_system.mkdirs(path)
+        yield own
+        file_system.delete(path, True)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename to a path that is not in use, in one step."""
+        file_system, path = self._open()
+        _, new_path = target._open()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise FileExistsError(f"Another job has just written {target.path}")
+
     def create_text(self, name: str, text: str) -> None:
         """Add a small text file."""
         self.create_bytes(name, text.encode())
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either whole or not at all."""
-        file_system, target = (self / name)._open()
-        _, draft = (self / f".draft-{uuid.uuid4().hex}")._open()
-        stream = file_system.create(draft, False)
+        draft = self / f".draft-{uuid.uuid4().hex}"
+        file_system, path = draft._open()
+        stream = file_system.create(path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise FileExistsError(f"Another job has just written {self.path}/{name}")
+        draft.move_to(self / name)
 
     def _open(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects, which PySpark has no wrapper for."""

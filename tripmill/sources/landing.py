@@ -1,62 +1,84 @@
-"""The landing folder: source rows, untouched, in Parquet files per source month and pickup date.
+"""The landing folder: every source row, in Parquet files per source month and pickup date.
 
 The source month is part of the path so that a stray January trip in February's file cannot
 replace January's own delivery of that day.
 """
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tripmill.functions.clock import day_label, month_label
 from tripmill.functions.money import exact_sum
-from tripmill.operators.joins import broadcast_if_small, null_safe_join, union_all
-from tripmill.schema import PICKUP, SOURCE_MONTH, TRIP_SCHEMA, business_columns, no_rows
+from tripmill.operators.joins import null_safe_join, union_all
+from tripmill.schema import (
+    PICKUP,
+    SOURCE_FILE,
+    SOURCE_MONTH,
+    TRIP_SCHEMA,
+    business_columns,
+    no_rows,
+    raw_columns,
+)
 from tripmill.sources.folders import Folder
-from tripmill.sources.scratch import materialize
 
 _DAY_KEY_SCHEMA = StructType().add("source_month", StringType()).add("pickup_date", DateType())
 DAY_KEY = tuple(_DAY_KEY_SCHEMA.names)
-# What follows the folder in the path of a file.
-FILE_NAME = "/[^/]*$"
+Day = tuple[str, date | None]
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _REAL_MONTH = r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])\z"
+_NULL_IN_PATHS = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Daily files under `source_month=.../pickup_date=...`."""
+    """Daily files under `source_month=.../pickup_date=...`; with `days`, only those are read.
+
+    What a later delivery adds to a day lies in a subfolder of its own.
+    """
 
     folder: Folder
+    days: Collection[Day] | None = None
 
     def is_empty(self) -> bool:
         """Whether no day has landed yet."""
         return not self.folder.count("source_month=*")
 
-    def write(self, source: DataFrame, replace: bool = False) -> None:
-        """Land rows that carry `_source_month`; days that they do not hold are left alone.
+    def write(self, source: DataFrame, replace: bool = False) -> "Landing":
+        """Land rows that carry `_source_month`, and return their days. Others are left alone.
 
-        A day that has landed before is skipped, or replaced whole if `replace` is set. Skipping
-        is the default because replaced files get new names, which bronze would ingest again.
+        With `replace`, a day that has landed before is replaced whole; bronze then ingests it
+        again. Otherwise landed files stay, and the delivered rows are added to them, less those of
+        each earlier delivery of that day that they repeat in full. So a repeated delivery adds
+        nothing, a file that has grown adds its new rows, and late rows all land.
         """
-        rows = _with_day_key(source)
-        if not replace and not self.is_empty():
-            rows = null_safe_join(rows, self._landed_days(), DAY_KEY, "anti")
-        # Dynamic overwrite moves each day into place whole, so a day that exists is complete.
-        writer = rows.hint("rebalance", *DAY_KEY).write.partitionBy(*DAY_KEY).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        rows, is_first = _with_day_key(source), self.is_empty()
+        sizes = None if is_first else _day_sizes(rows)
+        delivered = Landing(self.folder, sizes)
+        if is_first or replace:
+            # Dynamic overwrite moves each day into place whole, so a day that exists is complete.
+            writer = _by_day(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder.path)
+        else:
+            self._add(delivered._without_repeats(rows, sizes))
+        return delivered
+
+    def days_of(self, source: DataFrame) -> "Landing":
+        """The days that some source rows fall on."""
+        return Landing(self.folder, _day_sizes(_with_day_key(source)))
 
     def read(self, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         """The columns in `schema` of every landed row, with source_month and pickup_date."""
-        return self._scan("parquet", schema)
+        return self._scan("parquet", schema).drop(SOURCE_FILE)
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one pickup date from every source month; no other day is even listed."""
-        pattern = f"source_month=*/pickup_date={day.isoformat()}"
+        pattern = _folders_of([day])
         if not self.folder.count(pattern):
             return no_rows(self.folder.spark, TRIP_SCHEMA)
         reader = self.folder.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
@@ -64,13 +86,9 @@ class Landing:
 
     def day_sizes(self) -> DataFrame:
         """Per landed day: `row_count` and `file_count`, without reading any column."""
-        return (
-            union_all([self.read().select(*DAY_KEY), self.files()])
-            .groupBy(*DAY_KEY)
-            .agg(
-                F.count_if(F.col("length").isNull()).alias("row_count"),
-                F.count("length").alias("file_count"),
-            )
+        days = self._scan("parquet", TRIP_SCHEMA).groupBy(*DAY_KEY)
+        return days.agg(
+            F.count("*").alias("row_count"), F.count_distinct(SOURCE_FILE).alias("file_count")
         )
 
     def day_totals(self) -> DataFrame:
@@ -81,18 +99,9 @@ class Landing:
         )
 
     def files(self) -> DataFrame:
-        """The day, path and length of each data file. No file is opened."""
+        """The day, path, length and lineage name of each data file. No file is opened."""
         listing = self._scan("binaryFile", StructType.fromDDL(_BINARY_FILE_COLUMNS))
-        return listing.select(*DAY_KEY, "path", "length")
-
-    def folders_of(self, source: DataFrame) -> list[str]:
-        """The folders in which the source's days have landed, spelled as in bronze's lineage."""
-        if self.is_empty():
-            return []
-        days = _with_day_key(source).select(*DAY_KEY).distinct()
-        folder = F.regexp_replace(F.col("_metadata.file_path"), FILE_NAME, "").alias("folder")
-        landed = null_safe_join(self.files().select(*DAY_KEY, folder), days, DAY_KEY, "semi")
-        return sorted(row.folder for row in landed.select("folder").distinct().collect())
+        return listing.select(*DAY_KEY, "path", "length", SOURCE_FILE)
 
     def inventory(self) -> DataFrame:
         """Files and bytes per day, marked `landed`, `stray` (outside its month) or `missing`."""
@@ -118,22 +127,71 @@ class Landing:
             .drop("pickup_date")
         )
 
-    def _landed_days(self) -> DataFrame:
-        days = self.files().select(*DAY_KEY).distinct()
-        return broadcast_if_small(materialize(days, "landed-days"))
+    def _without_repeats(self, rows: DataFrame, sizes: dict[Day, int]) -> DataFrame:
+        """The rows less every earlier delivery that they hold in full, copy for copy."""
+        landed = self._scan("parquet", rows.drop(*DAY_KEY).schema)
+        landed = landed.withColumn("_delivery", F.regexp_replace(SOURCE_FILE, "/[^/]*$", ""))
+        # Footers rule out what is larger than the delivery, so late rows do not read their day.
+        earlier = landed.groupBy(*DAY_KEY, "_delivery").count().collect()
+        fitting = [name for *day, name, size in earlier if size <= sizes[tuple(day)]]
+        if not fitting:
+            return rows
+        offered = rows.groupBy(rows.columns).agg(F.count("*").alias("_offered"))
+        held = landed.where(F.col("_delivery").isin(fitting)).groupBy(*rows.columns, "_delivery")
+        repeated = (
+            null_safe_join(held.agg(F.count("*").alias("_held")), offered, rows.columns, "left")
+            .groupBy("_delivery")
+            .agg(F.expr("every(coalesce(_offered, 0) >= _held) AS in_full"))
+            .where("in_full")
+        )
+        is_repeated = F.col("_delivery").isin([name for name, _ in repeated.collect()])
+        return rows.exceptAll(landed.where(is_repeated).select(rows.columns))
+
+    def _add(self, rows: DataFrame) -> None:
+        """Each day's rows appear in one step, so a rerun adds just the days that are missing."""
+        with self.folder.working_folder("_delivery-") as staged:
+            _by_day(rows).mode("append").parquet(staged.path)
+            for month in (name for name in staged.names() if name.startswith("source_month=")):
+                for day in (staged / month).names():
+                    target = self.folder / month / day
+                    target = target / staged.name.lstrip("_") if target.exists() else target
+                    (staged / month / day).move_to(target)
 
     def _scan(self, file_format: str, schema: StructType) -> DataFrame:
         spark, with_day = self.folder.spark, StructType([*schema, *_DAY_KEY_SCHEMA])
-        if self.is_empty():
-            return no_rows(spark, with_day)
-        rows = spark.read.format(file_format).schema(with_day).load(self.folder.path)
+        is_whole = self.days is None
+        pattern = "source_month=*" if is_whole else _folders_of(day for _, day in self.days)
+        if not self.folder.count(pattern):
+            return no_rows(spark, with_day.add(SOURCE_FILE, StringType()))
+        reader = spark.read.format(file_format).schema(with_day).option("basePath", self.folder.path)
+        rows = reader.load((self.folder if is_whole else self.folder / pattern).path)
         # A path cannot tell empty text from null, and a source month is never null.
-        return rows.fillna({"source_month": ""})
+        rows = rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path")).fillna("", "source_month")
+        return rows if is_whole else rows.where(_is_one_of(self.days))
 
 
 def _with_day_key(source: DataFrame) -> DataFrame:
     return source.select(
         *business_columns(source),
+        *raw_columns(source.columns),
         F.col(SOURCE_MONTH).alias("source_month"),
         F.to_date(PICKUP).alias("pickup_date"),
     )
+
+
+def _day_sizes(rows: DataFrame) -> dict[Day, int]:
+    return {(month, day): size for month, day, size in rows.groupBy(*DAY_KEY).count().collect()}
+
+
+def _by_day(rows: DataFrame) -> DataFrameWriter:
+    return rows.hint("rebalance", *DAY_KEY).write.partitionBy(*DAY_KEY)
+
+
+def _folders_of(dates: Iterable[date | None]) -> str:
+    names = sorted({str(day or _NULL_IN_PATHS) for day in dates})
+    return "source_month=*/pickup_date={" + ",".join(names) + "}"
+
+
+def _is_one_of(days: Iterable[Day]) -> Column:
+    label = F.concat_ws("/", F.coalesce(day_label("pickup_date"), F.lit("")), "source_month")
+    return label.isin([f"{day or ''}/{month}" for month, day in days])

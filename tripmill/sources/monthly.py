@@ -16,7 +16,15 @@ from pyspark.sql.types import (
 
 from tripmill.months import Month
 from tripmill.operators.joins import union_all
-from tripmill.schema import RETYPED, SOURCE_MONTH, TRIP_COLUMNS, TRIP_SCHEMA, schema_changes
+from tripmill.schema import (
+    HAS_UNREADABLE,
+    RETYPED,
+    SOURCE_MONTH,
+    TRIP_COLUMNS,
+    TRIP_SCHEMA,
+    raw_column,
+    schema_changes,
+)
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +56,11 @@ def conform(source: DataFrame) -> DataFrame:
     """Give the trip columns their current names and types; other columns pass through.
 
     A column that the source lacks is null. A value that cannot be converted becomes null too,
-    and its column is named in `unreadable` (alphabetical, comma-separated, null if none).
+    and its column is named in `unreadable` (alphabetical, comma-separated, null if none). Each
+    converted column stays as text in its `raw_column`, and `_has_unreadable` flags those rows.
     """
     found = {field.name.lower(): field for field in source.schema}
-    columns, lost = [], {}
+    columns, lost, delivered = [], {}, []
     for wanted in TRIP_SCHEMA:
         field = found.get(wanted.name)
         if field is None:
@@ -61,9 +70,12 @@ def conform(source: DataFrame) -> DataFrame:
         else:
             value = _convert(field, wanted.dataType)
             lost[wanted.name] = F.col(field.name).isNotNull() & value.isNull()
+            delivered.append(F.col(field.name).cast("string").alias(raw_column(wanted.name)))
         columns.append(value.alias(wanted.name))
     others = [field.name for name, field in found.items() if name not in TRIP_COLUMNS]
     unreadable = F.concat_ws(",", *(F.when(lost[name], name) for name in sorted(lost)))
+    if delivered:
+        others += [*delivered, (unreadable != "").alias(HAS_UNREADABLE)]
     return source.select(*columns, *others, F.nullif(unreadable, F.lit("")).alias("unreadable"))
 
 

@@ -1,30 +1,35 @@
 """The layout that ingestion expects, kept in storage so that drift in later files is noticed."""
 
-import hashlib
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.operators.joins import union_all
 from tripmill.schema import (
+    ADDED,
     MISSING,
     SchemaChange,
-    SchemaDriftError,
     check_schema,
+    raw_columns,
     schema_changes,
     widened,
 )
+from tripmill.shipping import ship_package
 from tripmill.sources.folders import Folder, Journal
+from tripmill.sources.tables import Table
+from tripmill.sources.task_files import open_file
 
 log = logging.getLogger(__name__)
 
+# Spark names all files of one write after it, and gives them one layout.
+_WRITE_ID = r"/part-\d+-(\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12})[^/]*$"
 _DRIFT_ENTRIES = """array<struct<
     column_name string, change string, stored_type string, found_type string, filled_rows bigint
 >>"""
@@ -41,69 +46,101 @@ class SchemaStore:
         record = Journal(self.folder).latest()
         return StructType.fromJson(record["schema"]) if record else None
 
-    def save(self, schema: StructType, checked: Mapping[str, str] | None = None) -> None:
+    def save(self, schema: StructType, changes: Sequence[SchemaChange] = ()) -> None:
         """Make `schema` the stored one."""
-        Journal(self.folder).add({"schema": schema.jsonValue(), "checked": checked or {}})
+        Journal(self.folder).add({"schema": schema.jsonValue(), "changes": changes})
 
     def track(self, files: Folder, allow: Collection[str] = ()) -> StructType | None:
         """Check newly arrived Parquet files and return the schema to read them with.
 
-        The first files define the schema. Later ones may differ from it only in the ways listed
-        in `allow`; columns that they add are added to it. Footers are read, by the executors,
-        only in subfolders whose listing has changed. None means that no file has arrived yet.
+        The widest of the first files defines the schema. Each other layout is checked on its own,
+        so that a complete file cannot hide what another lacks. It may differ only in the ways
+        listed in `allow`, and in the raw values that it keeps; columns that it adds are added to
+        the schema. None means that no file has arrived yet.
         """
-        record, stored = Journal(self.folder).latest(), self.load()
-        checked = record["checked"] if record else {}
-        listed = _listing_digests(files)
-        changed = [folder for folder, digest in listed.items() if checked.get(folder) != digest]
-        if not changed:
+        stored, checked = self.load(), Table(self.folder / "checked")
+        if not files.exists():
             return stored
-        found = _merged_schema(files, changed if len(changed) < len(listed) else [files.path])
-        if stored is not None:
-            for change in check_schema(stored, found, allow):
-                log.warning("Accepted schema change: %s", change)
-        schema = found if stored is None else widened(stored, found)
-        self.save(schema, listed)
+        writes = _writes(files)
+        writes = writes.join(checked.read(), "write", "anti") if checked.exists() else writes
+        layouts = _layouts(writes)
+        if not layouts:
+            return stored
+        schema = stored or max(map(_without_raw_values, layouts), key=len)
+        expected, changes = _without_raw_values(schema), {}
+        for layout in layouts:
+            changes |= dict.fromkeys(check_schema(expected, _without_raw_values(layout), allow))
+            # Two layouts must also agree about a column that both add.
+            check_schema(schema, layout, [ADDED, MISSING, *allow])
+            schema = widened(schema, layout)
+        for change in changes:
+            log.warning("Accepted schema change: %s", change)
+        self.save(schema, list(changes))
+        checked.append(writes.select("write"))
         return schema
 
+    def latest_changes(self) -> list[SchemaChange]:
+        """How the files that were tracked last differed from the schema as it then stood."""
+        record = Journal(self.folder).latest()
+        return [SchemaChange(*change) for change in record["changes"]] if record else []
+
     def drift_report(self, sources: Mapping[str, DataFrame]) -> DataFrame:
         """Per source and column that differs from the stored schema: how, and in how many rows."""
         stored = self.load()
         if stored is None:
             raise FileNotFoundError(f"No schema has been stored at {self.folder.path}")
-        return union_all(_drift(name, rows, stored) for name, rows in sources.items())
+        return union_all(
+            describe_changes(name, rows, schema_changes(stored, rows.schema))
+            for name, rows in sources.items()
+        )
 
 
-def _listing_digests(files: Folder) -> dict[str, str]:
-    """For each subfolder that holds data files, a digest of their names."""
-    if not files.exists():
-        return {}
-    reader = files.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    digests = defaultdict(hashlib.sha256)
-    for uri in sorted(reader.load(files.path).inputFiles()):
-        folder, _, name = unquote(uri).rpartition("/")
-        digests[folder].update(f"{name}/".encode())
-    return {folder: digest.hexdigest() for folder, digest in digests.items()}
-
+def describe_changes(
+    source_name: str, rows: DataFrame, changes: Sequence[SchemaChange]
+) -> DataFrame:
+    """A row for each change in a source's layout, with the number of rows that fill that column."""
 
-def _merged_schema(files: Folder, paths: list[str]) -> StructType:
-    reader = files.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    try:
-        return reader.parquet(*paths).schema
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" in str(error):
-            raise SchemaDriftError("New files disagree about the type of a column") from error
-        raise
-
-
-def _drift(source_name: str, rows: DataFrame, stored: StructType) -> DataFrame:
     def entry(change: SchemaChange) -> Column:
         quoted = "`" + change.column_name.replace("`", "``") + "`"
         filled = F.count(F.lit(None) if change.change == MISSING else quoted)
         fields = (F.lit(text).cast("string").alias(name) for name, text in change._asdict().items())
         return F.struct(*fields, filled.alias("filled_rows"))
 
-    entries = F.array(*map(entry, schema_changes(stored, rows.schema))).cast(_DRIFT_ENTRIES)
+    entries = F.array(*map(entry, changes)).cast(_DRIFT_ENTRIES)
     return rows.agg(entries.alias("entries")).select(
         F.lit(source_name).alias("source_table"), F.inline("entries")
     )
+
+
+def _writes(files: Folder) -> DataFrame:
+    """One `path` for each `write`: a Spark job's files, or a single file of any other origin."""
+    reader = files.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    path = F.col("_metadata.file_path")
+    write = F.coalesce(F.nullif(F.regexp_extract(path, _WRITE_ID, 1), F.lit("")), path)
+    return reader.load(files.path).groupBy(write.alias("write")).agg(F.min(path).alias("path"))
+
+
+def _layouts(writes: DataFrame) -> list[StructType]:
+    """The schema of one file for each layout. The executors read the footers of single files."""
+    is_single = F.col("write") == F.col("path")
+    groups = writes.groupBy(F.when(~is_single, F.col("write"))).agg(F.min("path"), F.count("*"))
+    sizes = {path: size for _, path, size in groups.collect()}
+    examples = set(sizes)
+    if max(sizes.values(), default=0) > 1:
+        ship_package(writes.sparkSession)
+        layouts = writes.where(is_single).groupBy(F.arrow_udf(_read_layouts, "string")("path"))
+        examples |= {path for _, path in layouts.agg(F.min("path")).collect()}
+    reader = writes.sparkSession.read.option("recursiveFileLookup", True)
+    return [reader.parquet(unquote(path)).schema for path in sorted(examples)]
+
+
+def _read_layouts(paths: pa.Array) -> pa.Array:
+    def layout(path: str) -> str:
+        with open_file(path) as file:
+            return str([(field.name, str(field.type)) for field in pq.read_schema(file)])
+
+    return pa.array(map(layout, paths.to_pylist()), pa.string())
+
+
+def _without_raw_values(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name not in raw_columns(schema.names)])

@@ -7,10 +7,11 @@ folders are left for running readers; `superseded_folders` lists them for a rete
 A table takes one writer at a time.
 """
 
+import hashlib
 import secrets
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.operators.joins import null_safe_join
-from tripmill.schema import check_schema
+from tripmill.schema import check_schema, no_rows
 from tripmill.sources.folders import Folder, Journal
+from tripmill.sources.views import point_view
 
 _DATA_PREFIX = "data-"
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
-_SMALL_FILE_BYTES = 8 << 20
+
+
+class UnfinishedSwapError(RuntimeError):
+    """Some days of a table are being replaced, or the job that replaced them was killed."""
 
 
 def gather_days(rows: DataFrame, day: str) -> DataFrame:
@@ -38,9 +43,10 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
 
 @dataclass(frozen=True)
 class Table:
-    """An unpartitioned table, for dimensions and aggregates."""
+    """An unpartitioned table, for dimensions and aggregates. Writes keep its `view` current."""
 
     folder: Folder
+    view: str | None = field(default=None, kw_only=True)
 
     def exists(self) -> bool:
         """Whether a write has ever succeeded."""
@@ -65,6 +71,7 @@ class Table:
         name = _DATA_PREFIX + uuid.uuid4().hex
         self._writer(rows).parquet((self.folder / name).path)
         self._versions.add({"folder": name, "schema": rows.schema.jsonValue()})
+        self.point_view()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -75,19 +82,25 @@ class Table:
         # killed. A number of its own keeps this write from adding that job's rows to the table.
         writer = self._writer(rows).option(_ATTEMPT_NUMBER, secrets.randbits(31))
         writer.mode("append").parquet(self._checked_location(rows).path)
+        self.point_view()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of any stored rows with the same keys. Safe to repeat."""
         if not self.exists():
             self.replace(rows)
             return
-        check_schema(self._current()[1], rows.schema)
+        self._checked_location(rows)
         rows.persist()
         try:
             self._merge(rows, keys)
         finally:
             rows.unpersist()
 
+    def point_view(self) -> None:
+        """Make the view, if the table has one, show the current contents."""
+        if self.view and self.exists():
+            point_view(self.view, *self._current())
+
     def superseded_folders(self) -> list[Folder]:
         """Earlier versions and failed writes, which no new reader will open."""
         names = [name for name in self.folder.names() if name.startswith(_DATA_PREFIX)]
@@ -113,7 +126,8 @@ class Table:
         return rows.write
 
     def _merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.replace(null_safe_join(self.read(), rows, keys, "anti").unionByName(rows))
+        kept = null_safe_join(self.read(), rows, keys, "anti")
+        self.replace(kept.unionByName(rows).hint("rebalance"))
 
 
 @dataclass(frozen=True)
@@ -126,33 +140,73 @@ class DailyTable(Table):
 
     day_column: str
 
+    def read(self) -> DataFrame:
+        """The current rows. Raises `UnfinishedSwapError` rather than return part of a day."""
+        if days := self._half_swapped_days():
+            raise UnfinishedSwapError(
+                f"{len(days)} days of {self.folder.path} are half replaced. If that job is no "
+                "longer running, repeat it; any job that changes the table restores them first."
+            )
+        return super().read()
+
     def days(self) -> list[date]:
         """The days that have a partition, found without reading rows."""
         prefix = f"{self.day_column}="
         names = [name for name in self.location().names() if name.startswith(prefix)]
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
-    def fragmented_days(self, max_small_files: int) -> list[date]:
-        """The days that have more small files than that, found without opening any."""
-        if not self.days():
-            return []
-        files = self.folder.spark.read.format("binaryFile").load(self.location().path)
-        small = files.where(F.col("length") < _SMALL_FILE_BYTES).groupBy(self.day_column).count()
-        return distinct_days(small.where(F.col("count") > max_small_files), self.day_column)
+    def day_sizes(self) -> DataFrame:
+        """Each day's number of `files` and their `bytes`, found without opening any."""
+        spark = self.folder.spark
+        files = no_rows(spark, StructType.fromDDL(f"{self.day_column} date, length bigint"))
+        if self.days():
+            files = spark.read.format("binaryFile").load(self.location().path)
+        sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return files.groupBy(self.day_column).agg(*sizes)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days; no other partition is scanned."""
-        return self.read().where(F.col(self.day_column).isin(list(days)))
+        return self.read().where(F.col(self.day_column).isin(sorted(days)))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows`, which must all fall on `days`, the only rows of those days.
 
         Spark swaps the days in only after every task has succeeded, so `rows` may be computed
-        from the very days that they replace.
+        from the very days that they replace. It swaps them one after another, though. Until it has
+        finished, a marker points to a copy of their old rows, from which `recover` restores them.
         """
         if not days:
             return
-        location = self._checked_location(rows)
+        self._checked_location(rows)
+        old_files = self._listings(map(str, days))
+        with self.folder.working_folder(_DATA_PREFIX) as copy:
+            self.read_days(days).write.mode("append").parquet(copy.path)
+            self._swaps.add({"copy": copy.name, "old_files": old_files})
+            self._overwrite_days(rows, days)
+            self._swaps.add({})
+
+    def recover(self) -> None:
+        """Undo a replacement of days that was cut short. Only the table's writer may call this."""
+        if days := self._half_swapped_days():
+            copy = self.folder / self._swaps.latest()["copy"]
+            old_rows = copy.spark.read.schema(self._current()[1]).parquet(copy.path)
+            self._overwrite_days(old_rows.where(F.col(self.day_column).isin(days)), days)
+        if self.exists() and self._swaps.latest():
+            self._swaps.add({})
+
+    @property
+    def _swaps(self) -> Journal:
+        return Journal(self.location() / "_swaps")
+
+    def _half_swapped_days(self) -> list[date]:
+        marker = self.exists() and self._swaps.latest()
+        if not marker:
+            return []
+        changed = self._listings(marker["old_files"]).items() - marker["old_files"].items()
+        return sorted(date.fromisoformat(day) for day, _ in changed)
+
+    def _overwrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        location = self.location()
         partitions = [location / f"{self.day_column}={day}" for day in days]
         old_files = {partition: partition.names() for partition in partitions}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -161,6 +215,17 @@ class DailyTable(Table):
         for partition, names in old_files.items():
             if names and partition.names() == names:
                 rows.drop(self.day_column).limit(0).write.mode("overwrite").parquet(partition.path)
+        self.point_view()
+
+    def _listings(self, days: Iterable[str]) -> dict[str, str]:
+        """A digest of each day's file names."""
+        location = self.location()
+        names = {day: "/".join((location / f"{self.day_column}={day}").names()) for day in days}
+        return {day: hashlib.sha256(own.encode()).hexdigest() for day, own in names.items()}
+
+    def _checked_location(self, rows: DataFrame) -> Folder:
+        self.recover()
+        return super()._checked_location(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.day_column)

@@ -52,8 +52,8 @@ def route_late_rows(
     closed_at = _closing_time(grace_hours)
     is_late = F.col(INGESTED_AT) >= closed_at
     late_rows = bronze.where(is_late).withColumn("closed_at", closed_at)
-    late.start(late_rows).awaitTermination()
-    on_time.start(bronze.where(fails(is_late))).awaitTermination()
+    late.append(late_rows)
+    on_time.append(bronze.where(fails(is_late)))
 
 
 def _closing_time(grace_hours: int) -> Column:

@@ -52,7 +52,7 @@ class Bronze:
         allow = (ADDED, MISSING) if self.evolve_schema else ()
         schema = self.schema_store.track(self.landing, allow)
         if schema is not None:
-            self.table.start(self.arrivals(schema)).awaitTermination()
+            self.table.append(self.arrivals(schema))
         return report_table("bronze", self.read())
 
     def read(self) -> DataFrame:

@@ -5,19 +5,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripmill.schema import no_rows
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.tables import Table
+from tripmill.sources.views import point_view
 
 # About a terabyte, so that a failure in a large backlog costs little repeated work.
 FILES_PER_BATCH = 10_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 16
-
 
 class ProgressMismatchError(RuntimeError):
     """A checkpoint is not the record of the table that it was about to be used with."""
@@ -50,6 +48,7 @@ class AppendOnlyTable:
 
     folder: Folder
     checkpoint: Folder
+    view: str | None = None
 
     def exists(self) -> bool:
         """Whether a stream has ever been started on the table."""
@@ -70,13 +69,20 @@ class AppendOnlyTable:
         """The same rows as a stream."""
         return file_stream(self.folder, self.schema(), files_per_batch)
 
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        """Start appending what the stream has available."""
+    def append(self, stream: DataFrame) -> None:
+        """Append what the stream has available, then stop."""
         self._claim_checkpoint()
         if self._layouts.latest() != stream.schema.jsonValue():
             self._layouts.add(stream.schema.jsonValue())
         writer = stream.writeStream.format("parquet").option("path", self.folder.path)
-        return _start(writer, self.checkpoint)
+        _drain(writer, self.checkpoint)
+        self.point_view()
+
+    def point_view(self) -> None:
+        """Make the view, if the table has one, show the current columns."""
+        if self.view and self.exists():
+            has_evolved = bool(self._layouts.records(after=1))
+            point_view(self.view, self.folder, self.schema(), has_evolved)
 
     @property
     def _layouts(self) -> Journal:
@@ -107,7 +113,7 @@ def for_each_batch(
     stream: DataFrame, checkpoint: Folder, store: Callable[[DataFrame, int], object]
 ) -> None:
     """Hand each available batch of a stateless stream to `store`, which must be safe to repeat."""
-    _start(stream.writeStream.foreachBatch(store), checkpoint).awaitTermination()
+    _drain(stream.writeStream.foreachBatch(store), checkpoint)
 
 
 def upsert_aggregate(
@@ -124,35 +130,14 @@ def upsert_aggregate(
         else:
             table.upsert(changed, keys)
 
-    _run_aggregate(aggregate, "update", store, checkpoint)
-
-
-def publish_aggregate(
-    aggregate: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame], checkpoint: Folder
-) -> None:
-    """After each batch, replace `table` with `finish` applied to all groups of an aggregation."""
-    _run_aggregate(aggregate, "complete", lambda rows, _: table.replace(finish(rows)), checkpoint)
-
-
-def _run_aggregate(
-    aggregate: DataFrame, mode: str, store: Callable[[DataFrame, int], None], checkpoint: Folder
-) -> None:
-    # The state has one row per group, not per trip. A partition count chosen for shuffling
-    # trips would open as many state stores for good.
-    spark = aggregate.sparkSession
-    partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), _STATE_PARTITIONS))
-    try:
-        query = _start(aggregate.writeStream.outputMode(mode).foreachBatch(store), checkpoint)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    query.awaitTermination()
+    _drain(aggregate.writeStream.outputMode("update").foreachBatch(store), checkpoint)
     if _last_batch(checkpoint / "commits") < 0:
-        store(no_rows(spark, aggregate.schema), 0)
+        store(no_rows(aggregate.sparkSession, aggregate.schema), 0)
 
 
-def _start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+def _drain(writer: DataStreamWriter, checkpoint: Folder) -> None:
+    writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
+    writer.start().awaitTermination()
 
 
 def _last_batch(log_folder: Folder) -> int:

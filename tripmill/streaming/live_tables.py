@@ -1,75 +1,142 @@
 """Tables that follow silver as trips arrive.
 
-Silver holds each trip once, so these streams only aggregate. Their state has a row per zone or
-per zone and time slot of silver's months, whatever the number of trips. That is why they need no
-watermark, and why no trip is ever too late for them.
+These streams read silver's list of loads, which says what days have changed. Each batch sums those
+days again into a stored table of totals or time slots, and redoes only the results that rest on
+them. That table is their whole state. It is kept per day, so nothing builds up in memory and no
+trip is ever too late. Withdrawn trips leave as others arrive, a batch that is repeated after a
+restart counts once, and a compaction, which changes no day, costs nothing.
 """
 
-from functools import partial
+import uuid
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
+from math import ceil, gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.measures import measures
-from tripmill.operators.marts import REVENUE_BY_ZONE, Mart
-from tripmill.operators.spells import pickup_slots, spells_from_slots
+from tripmill.functions.clock import MINUTES_PER_DAY, local_time, minutes
+from tripmill.operators.joins import null_safe_join
+from tripmill.operators.marts import REVENUE_BY_ZONE, Mart, daily_totals
+from tripmill.operators.spells import pickup_slots, spells_from_slots, windows_from_slots
 from tripmill.plans.silver import Silver
-from tripmill.schema import ORIGIN, PICKUP
-from tripmill.sources.folders import Folder
-from tripmill.sources.tables import DailyTable, Table
-from tripmill.streaming.files import file_stream, publish_aggregate, upsert_aggregate
+from tripmill.schema import ORIGIN
+from tripmill.sources.folders import Folder, Journal
+from tripmill.sources.scratch import materialize
+from tripmill.sources.tables import DailyTable, Table, distinct_days, gather_days
+from tripmill.streaming.files import for_each_batch
 
 
 def follow_mart(silver: Silver, folder: Folder, mart: Mart = REVENUE_BY_ZONE) -> DataFrame:
     """Upsert the groups of a gold table that new trips have changed; returns the table."""
-    trips, checkpoint = _new_trips(silver, folder)
     table = Table(folder)
-    upsert_aggregate(mart.aggregate(trips), table, mart.keys, checkpoint)
+
+    def update(totals: DailyTable, _days: list[date]) -> None:
+        current = materialize(mart.roll_up(totals.read()), mart.name)
+        if null_safe_join(table.read(), current, mart.keys, "anti").isEmpty():
+            table.upsert(current.subtract(table.read()), mart.keys)
+        else:
+            table.replace(current)
+
+    _follow(
+        silver,
+        _state_folder(folder, *mart.keys, *mart.measures),
+        summarize=lambda trips: daily_totals(trips, [mart]),
+        create=lambda totals: table.replace(mart.roll_up(totals)),
+        update=update,
+    )
     return table.read()
 
 
 def follow_zone_demand(
     silver: Silver, folder: Folder, window_minutes: int = 60, step_minutes: int = 15
 ) -> DataFrame:
-    """Upsert pickups and revenue per location and sliding window; returns the table."""
-    trips, checkpoint = _new_trips(silver, folder, window_minutes, step_minutes)
-    window = F.window(PICKUP, f"{window_minutes} minutes", f"{step_minutes} minutes")
-    demand = (
-        trips.groupBy(ORIGIN, window)
-        .agg(*measures("trip_count", "total_revenue"))
-        .select(
-            ORIGIN,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trip_count",
-            "total_revenue",
-            F.to_date("window.start").alias("window_date"),
-        )
-        # One file per day; a day has a row per location and window, however many trips.
-        .repartition("window_date")
+    """Keep pickups and revenue per location and sliding window current; returns the table."""
+    table, reach = DailyTable(folder, "window_date"), ceil(window_minutes / MINUTES_PER_DAY)
+
+    def windows(slots: DataFrame) -> DataFrame:
+        rows = windows_from_slots(slots, window_minutes, step_minutes)
+        return gather_days(rows.withColumn("window_date", F.to_date("window_start")), "window_date")
+
+    def update(slots: DailyTable, days: list[date]) -> None:
+        starts = _with_neighbours(days, range(-reach, 1))
+        rows = windows(slots.read_days(_with_neighbours(starts, range(reach + 1))))
+        table.replace_days(rows.where(F.col("window_date").isin(starts)), starts)
+
+    _follow(
+        silver,
+        _state_folder(folder, window_minutes, step_minutes),
+        summarize=lambda trips: pickup_slots(trips, gcd(window_minutes, step_minutes)),
+        create=lambda slots: table.replace(windows(slots)),
+        update=update,
     )
-    table = DailyTable(folder, "window_date")
-    upsert_aggregate(demand, table, ["window_start", ORIGIN], checkpoint)
     return table.read().drop("window_date")
 
 
 def follow_busy_spells(silver: Silver, folder: Folder, gap_minutes: int = 15) -> DataFrame:
-    """Store each location's unbroken spells of pickups; returns the table.
+    """Keep each location's unbroken spells of pickups current; returns the table.
 
-    A late trip can join two spells, so they are derived again from the slots after each batch.
+    A late trip can lengthen or join the spells next to it. Those that come within the gap of the
+    changed days are derived again, each over its whole length, and all others stay as they are.
     """
-    trips, checkpoint = _new_trips(silver, folder, gap_minutes)
-    table, spells = Table(folder), partial(spells_from_slots, gap_minutes=gap_minutes)
-    publish_aggregate(pickup_slots(trips, gap_minutes), table, spells, checkpoint)
-    return table.read()
+    table, first, last = DailyTable(folder, "last_date"), F.col("first_pickup"), F.col("last_pickup")
 
+    def spells(slots: DataFrame) -> DataFrame:
+        return spells_from_slots(slots, gap_minutes).withColumn("last_date", F.to_date(last))
 
-def _new_trips(silver: Silver, folder: Folder, *settings: int) -> tuple[DataFrame, Folder]:
-    """Silver as a stream, and the checkpoint to resume it from.
+    def update(slots: DailyTable, days: list[date]) -> None:
+        table.recover()
+        start = local_time(days[0]) - minutes(gap_minutes)
+        end = local_time(days[-1]) + minutes(MINUTES_PER_DAY + gap_minutes)
+        is_near = (F.col("last_date") >= F.to_date(start)) & (last >= start) & (first <= end)
+        outdated = table.read().where(is_near)
+        reach = outdated.groupBy(ORIGIN).agg(F.min(first).alias("since"), F.max(last).alias("until"))
+        in_reach = (last >= F.least("since", start)) & (first <= F.greatest("until", end))
+        fresh = spells(slots.read().join(reach, ORIGIN, "left").where(in_reach))
+        fresh = materialize(fresh, "spells")
+        touched = distinct_days(outdated.unionByName(fresh), "last_date")
+        rows = table.read_days(touched).where(~is_near).unionByName(fresh)
+        table.replace_days(gather_days(rows, "last_date"), touched)
 
-    Rewritten files would be counted on top of those they replace, and state is only good for the
-    settings it was built with. When either changes, a new checkpoint starts the count afresh.
-    """
-    schema = silver.read().drop(silver.table.day_column).schema
-    name = "-".join(map(str, ["load", silver.last_load().last_rewrite, *settings]))
-    return file_stream(silver.table.location(), schema), folder / "_checkpoints" / name
+    _follow(
+        silver,
+        _state_folder(folder, gap_minutes),
+        summarize=lambda trips: pickup_slots(trips.dropna(subset=[ORIGIN]), gap_minutes),
+        create=lambda slots: table.replace(gather_days(spells(slots), "last_date")),
+        update=update,
+    )
+    return table.read().drop("last_date")
+
+
+def _follow(
+    silver: Silver,
+    state: Folder,
+    summarize: Callable[[DataFrame], DataFrame],
+    create: Callable[[DataFrame], None],
+    update: Callable[[DailyTable, list[date]], None],
+) -> None:
+    """Keep sums per `trip_date` current, and have the result made from them or brought up to date."""
+    sums = DailyTable(state / "sums", "trip_date")
+
+    def store(loads: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            sums.replace(gather_days(summarize(silver.read()), "trip_date"))
+            create(sums.read())
+        elif days := distinct_days(loads, F.explode("days")):
+            trips = silver.table.read_days(days)
+            sums.replace_days(gather_days(summarize(trips), "trip_date"), days)
+            update(sums, days)
+
+    for_each_batch(silver.load_stream(), state / "checkpoint", store)
+
+
+def _state_folder(folder: Folder, *settings: int | str) -> Folder:
+    """Sums are only good for the settings that they were made with; new ones start afresh."""
+    journal = Journal(folder / "_settings")
+    if (journal.latest() or {}).get("settings") != list(settings):
+        journal.add({"settings": settings, "state": f"_state-{uuid.uuid4().hex}"})
+    return folder / journal.latest()["state"]
+
+
+def _with_neighbours(days: Collection[date], distances: range) -> list[date]:
+    return sorted({day + timedelta(days=distance) for day in days for distance in distances})
