@@ -31,6 +31,7 @@ def map_batches(
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
+            pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(_named_after(map_partition, function), schema)
@@ -41,11 +42,12 @@ def map_texts(
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
     piece_bytes: int = PIECE_BYTES,
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `function` returns for each piece of rows, sized by their column `text`."""
+    """The rows that `function` returns for each piece of rows, sized by their `text_col`."""
 
     def map_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (function(batch[piece]) for piece in pieces(batch["text"], piece_bytes))
+        return (function(batch[piece]) for piece in pieces(batch[text_col], piece_bytes))
 
     return map_batches(rows, _named_after(map_batch, function), schema)
 
@@ -58,12 +60,12 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function that gives `function` pieces of a text column, and of any after it."""
 
-    def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = [
-            function(texts[piece], *(column[piece] for column in others))
-            for piece in pieces(texts, piece_bytes)
-        ]
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for piece in pieces(columns[0], piece_bytes):
+                yield function(*(column[piece] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     ship_package(spark)
     return F.arrow_udf(_named_after(apply, function), result_type)

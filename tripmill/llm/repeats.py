@@ -40,7 +40,7 @@ from tripmill.llm.batches import map_batches, map_texts, text_function
 from tripmill.llm.documents import KEY, KEY_SCHEMA, attach, document_key, utf8, with_fields
 from tripmill.sources.scratch import materialize
 
-BUCKET_BYTES = 1 << 21
+BUCKET_BYTES = 1 << 20
 
 _SLOT_WINDOWS = 1 << 19
 _WINDOW_RECORD = np.dtype(
@@ -188,11 +188,12 @@ def _lone_fingerprints(spans: DataFrame) -> DataFrame:
     """The windows whose 128-bit fingerprint occurs once, counted in slots of bounded size."""
     length = F.col("span").bitwiseAND(0xFFFFFFFF) - F.shiftright("span", 32)
     n_slots = (spans.agg(F.sum(length)).first()[0] or 0) // _SLOT_WINDOWS + 1
-    slots = map_batches(spans, partial(_deal_windows, n_slots), "slot long, records binary")
+    deal = partial(_deal_windows, n_slots)
+    slots = map_texts(spans, deal, "slot long, records binary", BUCKET_BYTES, "fingerprints")
     return slots.groupBy("slot").applyInArrow(_lone_records, _UNIQUE_SCHEMA)
 
 
-def _deal_windows(n_slots: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _deal_windows(n_slots: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     spans = _unpack(np.arange(len(batch)), batch["span"].to_numpy())
     row = owners(offsets_of(spans.stops - spans.starts))
     records = np.empty(len(row), _WINDOW_RECORD)
@@ -207,7 +208,7 @@ def _deal_windows(n_slots: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
     order = np.argsort(slots, kind="stable")
     begin, _ = runs(slots[order])
     dealt = Ragged(records[order], np.append(begin, len(order)))
-    yield pa.record_batch({"slot": slots[order[begin]], "records": dealt.to_binary()})
+    return pa.record_batch({"slot": slots[order[begin]], "records": dealt.to_binary()})
 
 
 def _lone_records(slot: pa.Table) -> pa.Table:
