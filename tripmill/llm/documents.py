@@ -25,15 +25,18 @@ def document_key(id_col: str, *content_cols: str) -> list[Column]:
     return [F.coalesce(identifier, F.lit(0)).alias("key_id"), content.alias("key_hash")]
 
 
-def attach(docs: DataFrame, key: list[Column], results: DataFrame) -> tuple[DataFrame, str]:
+def attach(
+    docs: DataFrame, key: list[Column], results: DataFrame, may_be_small: bool = True
+) -> tuple[DataFrame, str]:
     """Join a stored table with at most one row per `KEY` to the documents.
 
     Returns the documents and the name of their one new column, which clashes with no other. It
-    holds the table's row as a struct, or null. The texts stay where they are if the table is
-    small, and are shuffled by their evenly spread key otherwise.
+    holds the table's row as a struct, or null. The texts stay where they are if the table
+    `may_be_small` and is, and are shuffled by their evenly spread key otherwise.
     """
     name = spare_name()
-    lookup = broadcast_if_small(results).select(F.struct("*").alias(name))
+    lookup = broadcast_if_small(results) if may_be_small else results.hint("merge")
+    lookup = lookup.select(F.struct("*").alias(name))
     condition = [own == F.col(name)[part] for own, part in zip(key, KEY)]
     return docs.join(lookup, condition, "left"), name
 

@@ -16,13 +16,14 @@ millions of occurrences of a popular passage.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import (
@@ -42,6 +43,7 @@ from tripmill.sources.scratch import materialize
 
 BUCKET_BYTES = 1 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLOT_WINDOWS = 1 << 19
 _WINDOW_RECORD = np.dtype(
     [("high", "u8"), ("low", "u8"), ("key_id", "i8"), ("key_hash", "i8"), ("position", "i4")]
@@ -91,13 +93,14 @@ def remove_repeats(
     """Add `size_col`, `n_removed`, `removed_spans` and `kept`, all in the units of `read`."""
     key = document_key(id_col, text_col)
     texts = docs.select(*key, utf8(text_col).alias("text"))
-    by_landmark = _gather(_lone_landmarks(texts, read))
-    compared = _compare_stretches(texts, by_landmark, read, bucket_bytes)
-    by_comparison = compared.where(F.col("fingerprints").isNull()).select(*KEY, _one_span())
-    by_fingerprint = _lone_fingerprints(compared.where(F.col("fingerprints").isNotNull()))
-    unique = _gather(by_landmark.union(by_comparison).union(by_fingerprint))
-
-    docs, found = attach(docs, key, unique)
+    with _shuffles_released(docs.sparkSession):
+        by_landmark = _gather(_lone_landmarks(texts, read))
+        compared = _compare_stretches(texts, by_landmark, read, bucket_bytes)
+        by_comparison = compared.where(F.col("fingerprints").isNull()).select(*KEY, _one_span())
+        by_fingerprint = _lone_fingerprints(compared.where(F.col("fingerprints").isNotNull()))
+        unique = _gather(by_landmark.union(by_comparison).union(by_fingerprint))
+
+    docs, found = attach(docs, key, unique, may_be_small=False)
     cut = text_function(
         docs.sparkSession,
         partial(_cut, read, size_col),
@@ -107,6 +110,17 @@ def remove_repeats(
     return with_fields(docs, cut(utf8(text_col), F.col(found)["unique"])).drop(found)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its table is stored, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _lone_landmarks(texts: DataFrame, read: partial[WindowedTexts]) -> DataFrame:
     schema = f"{KEY_SCHEMA}, span long, landmark long, copies long"
     landmarks = map_texts(texts, partial(_list_landmarks, read), schema)
@@ -126,7 +140,7 @@ def _compare_stretches(
     texts: DataFrame, unique: DataFrame, read: partial[WindowedTexts], bucket_bytes: int
 ) -> DataFrame:
     """Spans of unique windows, and spans with `fingerprints` that other buckets may hold too."""
-    texts, found = attach(texts, [F.col(part) for part in KEY], unique)
+    texts, found = attach(texts, [F.col(part) for part in KEY], unique, may_be_small=False)
     stretches = map_texts(
         texts.select(*KEY, "text", F.col(found)["unique"].alias("unique")),
         partial(_list_stretches, read),
