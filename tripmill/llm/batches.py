@@ -14,6 +14,19 @@ from tripmill.shipping import ship_package
 # Array code takes some tens of bytes for each byte of text, and is fastest in the CPU's cache.
 PIECE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and unless the session has a limit of its own, keep Arrow batches small.
+
+    Each task holds several copies of a batch outside the heap, in the JVM and in Python. Texts fill
+    the default of 64 MB, which adds up to more than an executor's usual memory overhead.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most `piece_bytes` of text before their last one."""
@@ -31,9 +44,8 @@ def map_batches(
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
-            pa.default_memory_pool().release_unused()
 
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(_named_after(map_partition, function), schema)
 
 
@@ -65,9 +77,8 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for piece in pieces(columns[0], piece_bytes):
                 yield function(*(column[piece] for column in columns))
-            pa.default_memory_pool().release_unused()
 
-    ship_package(spark)
+    prepare_session(spark)
     return F.arrow_udf(_named_after(apply, function), result_type)
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import Ragged, lists_of, objects_of, offsets_of
-from tripmill.llm.batches import text_function
+from tripmill.llm.batches import prepare_session, text_function
 from tripmill.llm.documents import utf8, with_fields
 from tripmill.llm.merges import Merges, byte_symbols
 from tripmill.llm.tokenizing import TOKENIZED_BYTES, Encoder, ids_array, ids_type
-from tripmill.shipping import ship_package
 
 
 def encode_documents(
@@ -56,7 +55,7 @@ def decode_documents(docs: DataFrame, tokenizer_path: str, ids_col: str = "token
     def decode(ids: pa.Array) -> pa.Array:
         return shared.value.decode(Ragged.of_lists(ids))
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.withColumn("decoded", decode(F.array_compact(ids_col)))
 
 

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import Ragged, gather, offsets_of, runs
-from tripmill.llm.batches import map_batches, pieces
+from tripmill.llm.batches import map_batches, pieces, prepare_session
 from tripmill.llm.documents import utf8
 from tripmill.llm.files import create_file, open_file
 from tripmill.llm.seekable import Shard, write_shard
 from tripmill.llm.tokenizing import TOKENIZED_BYTES, Encoder, LibraryEncoder, ids_array, ids_type
-from tripmill.shipping import ship_package
 from tripmill.sources.folders import Folder
 
 _MANIFEST_SCHEMA = "shard string, first_id long, last_id long, n_documents long, n_tokens long"
@@ -61,7 +60,7 @@ def write_token_shards(
                 write_shard(stream, in_shard, id_bytes, level)
             yield _describe(root, name)
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     (
         docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))

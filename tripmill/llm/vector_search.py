@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import Ragged
+from tripmill.llm.batches import prepare_session
 from tripmill.llm.kd_tree import LOWEST, KdTree, Leaders
-from tripmill.shipping import ship_package
 from tripmill.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def top_k_by_inner_product(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_package(queries.sparkSession)
+    prepare_session(queries.sparkSession)
 
     def stored(rows: DataFrame, size: int, pack: partial[bytes], name: str) -> DataFrame:
         vector = F.col(vector_col).cast("array<long>")
