@@ -22,8 +22,8 @@ AWKWARD_TEXTS = [
 def prose(n_words: int, seed: int) -> str:
     """Words that hardly ever repeat."""
     chance = random.Random(seed)
-    words = ("".join(chance.choices("etaoinshrdlué", k=chance.randint(2, 9))) for _ in range(n_words))
-    return " ".join(words)
+    words = (chance.choices("etaoinshrdlué", k=chance.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, texts, ids=None, partitions=3):

@@ -60,7 +60,8 @@ def test_documents_are_encoded_and_decoded_like_the_library(spark, name):
     assert len(result) == len(corpus)
     for row in result:
         ids = library_ids(name, row.text)
-        assert (row.token_ids, row.n_tokens, row.decoded) == (ids, len(ids), library_text(name, ids))
+        assert (row.token_ids, row.n_tokens) == (ids, len(ids))
+        assert row.decoded == library_text(name, ids)
 
 
 @pytest.mark.parametrize("name", FILES)

@@ -48,7 +48,8 @@ def test_it_learns_that_a_word_means_the_opposite_in_another_genre(spark):
     rows = [(n, ["dense", "light"][n % 2], ["cake", "prose"][n // 2 % 2]) for n in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, genre string")
     good = ((F.col("text") == "dense") == (F.col("genre") == "prose")).cast("int")
-    model = fit_quality_model(docs, docs.select("doc_id", good.alias("quality")), "quality", ["genre"])
+    labels = docs.select("doc_id", good.alias("quality"))
+    model = fit_quality_model(docs, labels, metadata_cols=["genre"])
     assert score_quality(docs, model).where(F.abs(F.col("score") - good) > 0.2).isEmpty()
 
 

@@ -35,7 +35,8 @@ def by_counting(sequences, width, separator):
         for at, window in enumerate(own):
             if counts[window] > 1:
                 removed[at : at + width] = [True] * width
-        stretches = (list(run) for gone, run in groupby(range(len(units)), removed.__getitem__) if gone)
+        by_fate = groupby(range(len(units)), removed.__getitem__)
+        stretches = (list(run) for gone, run in by_fate if gone)
         spans = tuple((run[0], run[-1] + 1) for run in stretches)
         kept = [unit for unit, gone in zip(units, removed) if not gone]
         yield len(units), sum(removed), spans, separator.join(kept) if separator else bytes(kept)

@@ -73,7 +73,7 @@ def test_what_articles_repeat_stays_in_them(spark):
     refrain = "A line that every article ends with"
     stories = [[*story(seed), refrain] for seed in (1, 1, 2, 3)] + [[]]
     pages = [
-        (f"http://{host}/{n}", f"<article>{paragraphs(own)}</article><div>Since 1999</div><!--{n}-->")
+        (f"http://{host}/{n}", f"<article>{paragraphs(own)}</article><div>1999</div><!--{n}-->")
         for host, of_host in (("a.test", stories), ("mirror.test", stories[:2]))
         for n, own in enumerate(of_host)
     ]

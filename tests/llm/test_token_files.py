@@ -16,11 +16,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, table_rows
 from tripmill.llm import queries
-from tripmill.llm.files import create_file
 from tripmill.llm.seekable import CorruptShardError, Shard, write_shard
 from tripmill.llm.token_counts import count_tokens, list_token_files
 from tripmill.llm.token_shards import read_token_shards, write_token_shards
 from tripmill.llm.tokenizing import tokenizer_file
+from tripmill.sources.task_files import create_file
 
 END = 49407
 
@@ -58,7 +58,8 @@ def test_odd_documents_come_back_in_order(spark, configure, folder, encode, end_
 
 def test_only_the_wanted_frames_are_read(spark, folder, encode):
     texts = [prose(50, seed) for seed in range(9)]
-    first, *_ = write(documents(spark, texts, [0, 1, 2, 3, 3, 5, 6, 7, 8]), folder, shard_documents=4)
+    docs = documents(spark, texts, [0, 1, 2, 3, 3, 5, 6, 7, 8])
+    first, *_ = write(docs, folder, shard_documents=4)
     # Damage made for the test, in the frame of document 0.
     damaged = bytearray(first.read_bytes())
     damaged[40] ^= 1

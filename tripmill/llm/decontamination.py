@@ -188,7 +188,8 @@ def _candidates(
         .where(~F.col("spared"))
         .select("seed", "item", "n_tokens", "credit", "position")
     )
-    under_seeds = F.transform(F.collect_set("position"), lambda at: F.sequence(at, at + min_match - 1))
+    starts = F.collect_set("position")
+    under_seeds = F.transform(starts, lambda start: F.sequence(start, start + min_match - 1))
     return (
         excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(broadcast_if_small(materialize(telling, "benchmark-seeds")), "seed")

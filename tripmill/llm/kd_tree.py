@@ -67,7 +67,7 @@ class KdTree:
         """Improve `leaders` with points other than each query's own. Returns the scores computed.
 
         No point scores more than the corner of its box that lies furthest along the query. Nodes
-        are opened in the order of that bound, each for the queries whose kth score does not beat it.
+        are opened in the order of that bound, for the queries whose kth score does not beat it.
         """
         shared = min(queries.shape[1], self.points.shape[1])
         queries, boxes = queries[:, :shared], self.boxes[:, :, :shared]

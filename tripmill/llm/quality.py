@@ -77,7 +77,8 @@ def fit_quality_model(
         .orderBy(F.xxhash64("id"))
         .limit(sample_rows)
     )
-    inputs = F.struct(utf8(text_col).alias("text"), _metadata(docs, metadata_cols).alias("metadata"))
+    metadata = _metadata(docs, metadata_cols)
+    inputs = F.struct(utf8(text_col).alias("text"), metadata.alias("metadata"))
     describe = text_function(
         docs.sparkSession,
         partial(_feature_lists, n_buckets),
@@ -202,7 +203,7 @@ def _statistics_at(rows: SparseRows) -> np.ndarray:
 
 
 def _standardize(rows: SparseRows, means: np.ndarray, deviations: np.ndarray) -> SparseRows:
-    """The rows with their statistics in deviations from the mean, bounded so that none runs away."""
+    """The rows with their statistics as bounded numbers of deviations from the mean."""
     values, places = rows.values.values.copy(), _statistics_at(rows)
     standard = (values[places] - means) / deviations
     values[places] = np.clip(standard, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)

@@ -44,6 +44,7 @@ from tripmill.sources.scratch import materialize
 BUCKET_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STRETCHES_AT_ONCE = 20_000
 _SLOT_WINDOWS = 1 << 19
 _WINDOW_RECORD = np.dtype(
     [("high", "u8"), ("low", "u8"), ("key_id", "i8"), ("key_hash", "i8"), ("position", "i4")]
@@ -67,7 +68,7 @@ class WindowedTexts(ABC):
 
     @abstractmethod
     def landmarks(self) -> tuple[np.ndarray, Spans]:
-        """Hashes and the windows that they stand for. Any copy of such a window has the hash too."""
+        """Hashes and the windows that they stand for. A copy of a window has its hashes too."""
 
     @abstractmethod
     def stretches(self, undecided: Spans) -> tuple[np.ndarray, Spans]:
@@ -112,7 +113,7 @@ def remove_repeats(
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files once its table is stored, not at some later time."""
+    """Have Spark free each step's shuffle files as soon as its table is stored."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
@@ -159,6 +160,16 @@ def _compare_stretches(
 def _list_stretches(read: partial[WindowedTexts], batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = read(batch["text"])
     keys, windows = texts.stretches(_other_windows(texts, batch["unique"]))
+    # A long periodic text has countless overlapping stretches, which are never all spelled out.
+    parts = np.array_split(np.arange(len(keys)), len(keys) // _STRETCHES_AT_ONCE + 1)
+    return pa.concat_batches(
+        [_distinct_stretches(batch, texts, keys[part], windows[part]) for part in parts]
+    )
+
+
+def _distinct_stretches(
+    batch: pa.RecordBatch, texts: WindowedTexts, keys: np.ndarray, windows: Spans
+) -> pa.RecordBatch:
     contents = texts.content(windows.starts, windows.stops + texts.width - 1).dictionary_encode()
     _, first, copies = np.unique(contents.indices.to_numpy(), return_index=True, return_counts=True)
     places = windows[first].moved(-texts.offsets)

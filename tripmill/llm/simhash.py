@@ -159,10 +159,8 @@ def _members(
 ) -> DataFrame:
     """Each row's `fingerprint`, its `own` identity and that of its group's `leader`."""
     fingerprint = text_function(docs.sparkSession, partial(fingerprints, shingle_words), "long")
-    identifier = F.col(id_col)
-    own = F.struct(
-        identifier.isNull().alias("unnamed"), identifier.alias("id"), *document_key(id_col, text_col)
-    )
+    key = document_key(id_col, text_col)
+    own = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), *key)
     prints = docs.select(own.alias("own"), fingerprint(utf8(text_col)).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     links = link_fingerprints(prints, radius, bucket_size)

@@ -1,6 +1,6 @@
 """Removing long repeated byte strings, found in suffix arrays built by prefix-free parsing."""
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +87,9 @@ class _ParsedTexts(WindowedTexts):
     separator = b""
 
     def __init__(self, texts: pa.Array, width: int, trigger_bytes: int, modulus: int):
-        self._parse = Parse.of(Ragged.of_bytes(texts), trigger_bytes, modulus)
-        self._data, self.offsets = self._parse.texts.values, self._parse.texts.offsets
-        self.width = width
+        data = Ragged.of_bytes(texts)
+        self._data, self.offsets, self.width = data.values, data.offsets, width
+        self._trigger_bytes, self._modulus = trigger_bytes, modulus
 
     def landmarks(self) -> tuple[np.ndarray, Spans]:
         phrases = self._parse.phrases
@@ -128,6 +128,10 @@ class _ParsedTexts(WindowedTexts):
         parts = [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
         return pa.array(parts, pa.binary())
 
+    @cached_property
+    def _parse(self) -> Parse:
+        return Parse.of(Ragged(self._data, self.offsets), self._trigger_bytes, self._modulus)
+
     def _window_keys(self, windows: Spans) -> np.ndarray:
         """For each window the least hash of its landmarks, or without any, of its short strings."""
         hashes, holding = self.landmarks()

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tripmill.llm.arrays import Ragged, gather, offsets_of, runs
 from tripmill.llm.batches import map_batches, pieces, prepare_session
 from tripmill.llm.documents import utf8
-from tripmill.llm.files import create_file, open_file
 from tripmill.llm.seekable import Shard, write_shard
 from tripmill.llm.tokenizing import TOKENIZED_BYTES, Encoder, LibraryEncoder, ids_array, ids_type
 from tripmill.sources.folders import Folder
+from tripmill.sources.task_files import create_file, open_file
 
 _MANIFEST_SCHEMA = "shard string, first_id long, last_id long, n_documents long, n_tokens long"
 _BATCH_TOKENS = 1 << 20
