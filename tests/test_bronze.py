@@ -66,7 +66,8 @@ def test_drift_stops_ingestion_before_any_row(spark, lake, evolve, change):
 
 @pytest.mark.parametrize("written_by", ["spark", "another tool"])
 def test_a_complete_file_does_not_hide_what_another_lacks(spark, lake, written_by):
-    good, lacking = source_of(spark, *LATER), source_of(spark, trip("2024-01-04")).drop("fare_amount")
+    good = source_of(spark, *LATER)
+    lacking = source_of(spark, trip("2024-01-04")).drop("fare_amount")
     for name, rows in {"a": good, "b": lacking, "c": good.limit(0)}.items():
         if written_by == "spark":
             lake.landing.write(rows)

@@ -75,7 +75,7 @@ def test_quarantined_rows_show_what_the_source_sent(spark, request, tables):
 
 
 def test_copies_ingested_together_go_to_the_smaller_path(run):
-    copies = [trip(_source_file=path) for path in ("b", "B", "B")] + [trip(_source_file="A", **LATER)]
+    copies = [trip(_source_file=path) for path in "bBB"] + [trip(_source_file="A", **LATER)]
     found = run(quality.duplicate_trips, *copies, trip(tip_amount=2.01))
     assert bag(found, "copies", "source_files", "first_source_file") == rows((4, 3, "B"))
 
@@ -95,7 +95,8 @@ def test_repeated_invalid_rows_are_invalid_and_not_duplicates(run):
 
 
 def test_a_trip_can_be_unmatched_at_both_ends(run):
-    assert bag(run(quality.unmatched_locations, trip(route=(None, 3)), trip(route=(1, 99)))) == rows(
+    found = run(quality.unmatched_locations, trip(route=(None, 3)), trip(route=(1, 99)))
+    assert bag(found) == rows(
         ("pickup", None, "null_id", 1, 13.0),
         ("dropoff", 3, "unnamed", 1, 13.0),
         ("dropoff", 99, "unlisted", 1, 13.0),
@@ -110,7 +111,7 @@ def test_exactly_two_days_is_not_late(run):
 
 
 def test_empty_text_is_a_value_and_null_is_not(run):
-    trips = [trip(store_and_fwd_flag=flag, extra=extra) for flag, extra in (("", -1.0), (None, 2.0))]
+    trips = trip(store_and_fwd_flag="", extra=-1.0), trip(store_and_fwd_flag=None, extra=2.0)
     profile = bag(run(quality.column_profile, *trips).drop("ingest_date"))
     assert ("store_and_fwd_flag", 2, 1, 1, None, None) in profile
     assert {("extra", 2, 0, 2, -1.0, 2.0), ("airport_fee", 2, 2, 0, None, None)} < set(profile)
@@ -163,7 +164,8 @@ def test_the_level_tells_a_subtotal_from_a_null_borough(run):
 
 def test_trends_start_after_a_week_and_ties_share_a_rank(run):
     trips = trip("2024-01-01", total_amount=14.0), trip("2024-01-08", route=(2, 1))
-    trend = run(revenue.zone_daily_trend, *trips).where("pulocationid = 1 AND day(trip_date) IN (6, 7, 8)")
+    trend = run(revenue.zone_daily_trend, *trips)
+    trend = trend.where("pulocationid = 1 AND day(trip_date) IN (6, 7, 8)")
     assert bag(trend, "revenue_to_date", "revenue_7d_avg", "week_change", "day_rank") == rows(
         (14.0, None, None, 1), (14.0, 2.0, None, 1), (14.0, 0.0, -14.0, 2)
     )
@@ -172,25 +174,30 @@ def test_trends_start_after_a_week_and_ties_share_a_rank(run):
 def test_flows_round_halves_away_from_zero_and_share_out_their_origin(run):
     inner = [trip(trip_distance=miles) for miles in (1.0, 1.01)]
     flows = run(revenue.borough_flows, *inner, *several(6, route=(2, None)))
-    assert bag(flows) == rows(("North", "North", 2, 26.0, 1.01, 0.25), ("North", None, 6, 78.0, 2.0, 0.75))
+    assert bag(flows) == rows(
+        ("North", "North", 2, 26.0, 1.01, 0.25), ("North", None, 6, 78.0, 2.0, 0.75)
+    )
 
 
 def test_tip_rates_leave_out_cash_and_free_rides(run):
     tipped = [trip(tip_amount=tip) for tip in (-1.0, 0.0, 5.0, 6.0)]
     others = trip(payment_type=2), trip(fare_amount=0.0), trip(tip_amount=None)
-    assert bag(run(revenue.card_tip_rates, *tipped, *others)) == rows(("North", 8, 4, 0.5, 0.25, 0.25))
+    found = run(revenue.card_tip_rates, *tipped, *others)
+    assert bag(found) == rows(("North", 8, 4, 0.5, 0.25, 0.25))
 
 
 def test_a_band_includes_its_start(run):
     readings = ((0.0, 3.0), (2.0, 10.0), (4.99, 3.98), (5.0, 20.0))
     trips = (trip(trip_distance=miles, fare_amount=fare) for miles, fare in readings)
-    found = bag(run(revenue.fares_by_distance, *trips), "band_start", "median_fare", "fare_per_mile")
+    bands = run(revenue.fares_by_distance, *trips)
+    found = bag(bands, "band_start", "median_fare", "fare_per_mile")
     assert found == rows((0, 3.0, None), (2, 6.99, 2.0), (5, 20.0, 4.0))
 
 
 def test_one_cent_is_a_mismatch_and_a_rounding_error_is_not(run):
     exact = trip(fare_amount=0.1, extra=0.2, tip_amount=None, total_amount=0.3)
-    found = run(revenue.fare_total_mismatches, exact, trip(total_amount=12.99), trip(total_amount=None))
+    wrong = trip(total_amount=12.99), trip(total_amount=None)
+    found = run(revenue.fare_total_mismatches, exact, *wrong)
     assert bag(found, "charges_sum", "difference") == rows((13.0, -0.01), (13.0, None))
 
 
@@ -199,7 +206,8 @@ def test_a_reversal_may_come_first_but_must_negate_both_amounts(run):
     reversals = trip(ingested="2024-01-15", **negated), trip(**LATER, **negated)
     trips = trip(vendor_id=None), trip(vendor_id=None, total_amount=13.01), trip()
     found = run(revenue.match_fare_reversals, *reversals, *trips)
-    assert bag(found, "vendor_id", "total_amount", "reversed_at") == rows((None, 13.0, at("2024-01-15")))
+    expected = rows((None, 13.0, at("2024-01-15")))
+    assert bag(found, "vendor_id", "total_amount", "reversed_at") == expected
 
 
 def test_a_fare_on_the_fence_is_no_outlier_and_nine_trips_are_too_few(run):
@@ -212,7 +220,9 @@ def test_a_fare_on_the_fence_is_no_outlier_and_nine_trips_are_too_few(run):
 
 def test_routes_with_equal_names_stay_apart(run):
     found = run(demand.route_summary, trip(route=(3, 3)), trip(route=(3, None), total_amount=None))
-    assert bag(found) == rows((3, 3, None, None, 1, 13.0, 10.0, 2.0), (3, None, None, None, 1, None, 10.0, 2.0))
+    assert bag(found) == rows(
+        (3, 3, None, None, 1, 13.0, 10.0, 2.0), (3, None, None, None, 1, None, 10.0, 2.0)
+    )
 
 
 def test_tied_destinations_go_to_the_lower_id_and_shares_count_the_rest(run):
@@ -230,8 +240,8 @@ def test_travel_times_take_the_nearest_rank(run):
 
 def test_january_has_five_wednesdays_and_four_thursdays(run):
     found = run(demand.weekday_hour_demand, trip("2024-01-31 23:59"), trip("2024-01-04 00:00"))
-    assert found.count() == 168
-    assert bag(found.where("trip_count > 0")) == rows(("North", 3, 23, 1, 0.2), ("North", 4, 0, 1, 0.25))
+    expected = rows(("North", 3, 23, 1, 0.2), ("North", 4, 0, 1, 0.25))
+    assert (found.count(), bag(found.where("trip_count > 0"))) == (168, expected)
 
 
 def test_the_balance_starts_again_at_midnight(run):

@@ -204,7 +204,7 @@ def test_a_large_day_is_compacted_into_as_many_files_as_it_fills(spark, silver):
 
 
 @pytest.mark.parametrize("job", ["renaming", "compaction"])
-def test_a_swap_that_is_killed_halfway_loses_no_trip(spark, bronze, zones, silver, monkeypatch, job):
+def test_a_swap_killed_halfway_loses_no_trip(spark, bronze, zones, silver, monkeypatch, job):
     merge_new_rows(bronze, zones, silver)
     revised = zones_of(spark, (1, "West", "Alpha"))
     run = compact_days if job == "compaction" else partial(refresh_zone_names, revised)

@@ -5,7 +5,7 @@ saves a vehicle, so the smallest fleet is the number of trips less a maximum mat
 to later pickups (Vazifeh et al. 2018).
 
 Trips are never compared in pairs. Spark counts dropoffs and pickups per zone and minute, and each
-day is matched on those counts, whose size depends on the locations and the clock alone. Dropoffs and
+day is matched on those counts, whose size depends on the places and the clock alone. Dropoffs and
 drives are rounded up and pickups down, so every handover is possible in true time as well.
 """
 

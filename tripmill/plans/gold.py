@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Gold:
-    """One table per mart, under a common folder, each with a view in `namespace` if there is one."""
+    """One table per mart, under a common folder, with a view in `namespace` if there is one."""
 
     folder: Folder
     marts: Sequence[Mart] = MARTS
@@ -68,13 +68,15 @@ class Gold:
         All days are read the first time, for other marts than last time, or with `everything`.
         """
         marts = [[mart.name, *mart.keys, *mart.measures] for mart in self.marts]
-        before, now = self._progress.latest(), {"silver_load": silver.built().number, "marts": marts}
+        before = self._progress.latest()
+        now = {"silver_load": silver.built().number, "marts": marts}
         if everything or not before or before.get("marts") != marts:
             days = silver.table.days()
             self.totals.replace(self._totals_of(silver.read()), allow=[ADDED, MISSING, RETYPED])
             self._publish_all(self.totals.read())
         else:
-            touched = {day for load in silver.loads_after(before["silver_load"]) for day in load.days}
+            loads = silver.loads_after(before["silver_load"])
+            touched = {day for load in loads for day in load.days}
             days = sorted(touched & {*silver.table.days(), *self.totals.days()})
             if days:
                 self.totals.replace_days(self._totals_of(silver.table.read_days(days)), days)

@@ -163,8 +163,9 @@ class Landing:
         pattern = "source_month=*" if is_whole else _folders_of(day for _, day in self.days)
         if not self.folder.count(pattern):
             return no_rows(spark, with_day.add(SOURCE_FILE, StringType()))
-        reader = spark.read.format(file_format).schema(with_day).option("basePath", self.folder.path)
-        rows = reader.load((self.folder if is_whole else self.folder / pattern).path)
+        reader = spark.read.format(file_format).option("basePath", self.folder.path)
+        files = self.folder if is_whole else self.folder / pattern
+        rows = reader.schema(with_day).load(files.path)
         # A path cannot tell empty text from null, and a source month is never null.
         rows = rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path")).fillna("", "source_month")
         return rows if is_whole else rows.where(_is_one_of(self.days))

@@ -79,7 +79,8 @@ def follow_busy_spells(silver: Silver, folder: Folder, gap_minutes: int = 15) ->
     A late trip can lengthen or join the spells next to it. Those that come within the gap of the
     changed days are derived again, each over its whole length, and all others stay as they are.
     """
-    table, first, last = DailyTable(folder, "last_date"), F.col("first_pickup"), F.col("last_pickup")
+    table = DailyTable(folder, "last_date")
+    first, last = F.col("first_pickup"), F.col("last_pickup")
 
     def spells(slots: DataFrame) -> DataFrame:
         return spells_from_slots(slots, gap_minutes).withColumn("last_date", F.to_date(last))
@@ -90,7 +91,8 @@ def follow_busy_spells(silver: Silver, folder: Folder, gap_minutes: int = 15) ->
         end = local_time(days[-1]) + minutes(MINUTES_PER_DAY + gap_minutes)
         is_near = (F.col("last_date") >= F.to_date(start)) & (last >= start) & (first <= end)
         outdated = table.read().where(is_near)
-        reach = outdated.groupBy(ORIGIN).agg(F.min(first).alias("since"), F.max(last).alias("until"))
+        reach = outdated.groupBy(ORIGIN).agg(F.min(first), F.max(last))
+        reach = reach.toDF(ORIGIN, "since", "until")
         in_reach = (last >= F.least("since", start)) & (first <= F.greatest("until", end))
         fresh = spells(slots.read().join(reach, ORIGIN, "left").where(in_reach))
         fresh = materialize(fresh, "spells")
@@ -115,7 +117,7 @@ def _follow(
     create: Callable[[DataFrame], None],
     update: Callable[[DailyTable, list[date]], None],
 ) -> None:
-    """Keep sums per `trip_date` current, and have the result made from them or brought up to date."""
+    """Keep sums per `trip_date` current, and have the result created or updated from them."""
     sums = DailyTable(state / "sums", "trip_date")
 
     def store(loads: DataFrame, batch_id: int) -> None:
