@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column operation costs ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Incremental jobs run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolated sessions would compile that code anew for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unattended jobs open no web port; use event logs to look into them.
     "spark.ui.enabled": "false",
 }
@@ -23,6 +27,14 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Listing a local folder is quicker than starting a task to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Without Hadoop's native library, every local file that is made or renamed starts a process.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    # Writing a file for each day takes longer than its bytes suggest, so all cores should share it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
