@@ -124,8 +124,9 @@ class _ParsedTexts(WindowedTexts):
         return classes
 
     def content(self, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
-        data = memoryview(self._data)
-        parts = [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+        # Arrow never lets go of a memoryview that it converts, so these must be copies.
+        ranges = zip(starts.tolist(), stops.tolist())
+        parts = [self._data[start:stop].tobytes() for start, stop in ranges]
         return pa.array(parts, pa.binary())
 
     @cached_property
