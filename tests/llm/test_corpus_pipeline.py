@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.builders import bag
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, table_rows
 from tripmill.llm import queries
+from tripmill.operators import joins
 from tripmill.queries.inputs import read_table
 from tripmill.sources.scratch import materialize
 
@@ -91,3 +93,16 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, small_tables, name, s
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query", [queries.html_main_text, queries.simhash_near_dedup, queries.benchmark_contamination]
+)
+def test_results_are_the_same_where_nothing_is_small_enough_to_broadcast(
+    spark, medium_tables, configure, monkeypatch, query
+):
+    expected = bag(query(spark, medium_tables))
+    monkeypatch.setattr(joins, "_BROADCAST_FILES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert bag(query(spark, medium_tables)) == expected
