@@ -218,6 +218,7 @@ def test_a_swap_killed_halfway_loses_no_trip(spark, bronze, zones, silver, monke
         run(silver)
     with pytest.raises(UnfinishedSwapError):
         silver.read()
+    assert silver.table.superseded_folders() == []
 
     run(silver)
 

@@ -188,19 +188,27 @@ class DailyTable(Table):
     def recover(self) -> None:
         """Undo a replacement of days that was cut short. Only the table's writer may call this."""
         if days := self._half_swapped_days():
-            copy = self.folder / self._swaps.latest()["copy"]
+            copy = self.folder / self._marker()["copy"]
             old_rows = copy.spark.read.schema(self._current()[1]).parquet(copy.path)
             self._overwrite_days(old_rows.where(F.col(self.day_column).isin(days)), days)
-        if self.exists() and self._swaps.latest():
+        if self._marker():
             self._swaps.add({})
 
+    def superseded_folders(self) -> list[Folder]:
+        """Earlier versions and failed writes, but for a copy that `recover` may still need."""
+        needed = self._marker().get("copy")
+        return [folder for folder in super().superseded_folders() if folder.name != needed]
+
     @property
     def _swaps(self) -> Journal:
         return Journal(self.location() / "_swaps")
 
+    def _marker(self) -> dict:
+        """The note of a swap that has begun and not ended; empty if there is none."""
+        return (self._swaps.latest() or {}) if self.exists() else {}
+
     def _half_swapped_days(self) -> list[date]:
-        marker = self.exists() and self._swaps.latest()
-        if not marker:
+        if not (marker := self._marker()):
             return []
         changed = self._listings(marker["old_files"]).items() - marker["old_files"].items()
         return sorted(date.fromisoformat(day) for day, _ in changed)
