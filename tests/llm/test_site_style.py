@@ -69,6 +69,16 @@ def test_a_site_of_one_page_is_judged_by_its_markup(spark):
     assert extract(spark, [("a.test/1", html)]) == ["\n\n".join([title, *body, "first", "second"])]
 
 
+def test_of_all_that_stands_beside_the_article_only_its_headline_stays(spark):
+    def page(seed):
+        title, *body = story(seed)
+        beside = f"<div>{prose(60, f'reply {seed}')}</div>"
+        return f"<main><h1>{title}</h1><article>{paragraphs(body)}</article>{beside}</main>"
+
+    found = extract(spark, [(f"a.test/{seed}", page(seed)) for seed in range(4)])
+    assert found == ["\n\n".join(story(seed)) for seed in range(4)]
+
+
 def test_what_articles_repeat_stays_in_them(spark):
     refrain = "A line that every article ends with"
     stories = [[*story(seed), refrain] for seed in (1, 1, 2, 3)] + [[]]

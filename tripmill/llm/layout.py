@@ -32,6 +32,8 @@ _SURROUNDINGS = set(
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming what it is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
+# Tags and roles that point to the main text, and how closely.
+_FOCUS = {"main": 1, "article": 2}
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -47,7 +49,7 @@ class _Element(NamedTuple):
     # The tag with its class, id and role, less any numbers, which tend to differ between pages.
     signature: str
     is_hidden: bool
-    is_article: bool
+    focus: int
     is_header: bool
     is_surrounding: bool
 
@@ -58,7 +60,9 @@ class Node:
 
     path: int
     parent: "Node | None" = None
-    in_article: bool = False
+    # 1 within the page's main part, and 2 within an article.
+    focus: int = 0
+    has_headline: bool = False
     in_prose: bool = False
     is_marked: bool = False
     # How it presents its content: the signatures of the blocks directly inside.
@@ -79,7 +83,6 @@ class Page:
         self.blocks: list[tuple[Node, str]] = []
         self._open, self._open_tags = [("", self.nodes[0])], Counter()
         self._parts, self._n_linked, self._in_link = [], 0, False
-        self._headline: Node | None = None
 
         first, *rest = _MARKUP.split(html)
         self._add_text(first)
@@ -100,7 +103,9 @@ class Page:
         held = {node: node.n_chars for node in self.nodes}
         for node in reversed(self.nodes[1:]):
             held[node.parent] += held[node]
-        wrappers, node = set(), self._headline
+        leads = [node for node in self.nodes if node.focus or node.has_headline]
+        node = max(leads, key=lambda lead: (lead.has_headline, lead.focus > 0), default=None)
+        wrappers = set()
         while node is not None:
             if 2 * held[node] > held[self.nodes[0]]:
                 wrappers.add(node)
@@ -136,10 +141,7 @@ class Page:
             is_plain = element.signature == tag and (tag in _PARAGRAPHS or node.in_prose)
             if tag in _REGIONS or not is_plain:
                 node = self._add_node(node, element)
-            if tag == "h1" or element.is_article:
-                earlier = self._headline
-                if earlier is None or (node.in_article and not earlier.in_article):
-                    self._headline = node
+            node.has_headline |= tag == "h1"
         if tag not in _EMPTY:
             self._push(tag, node)
 
@@ -148,9 +150,9 @@ class Page:
         node = Node(
             xxh3_64_intdigest(f"{element.signature} {number}".encode(), parent.path),
             parent,
-            in_article=parent.in_article or element.is_article,
-            in_prose=parent.in_prose or element.is_article,
-            is_marked=element.is_surrounding or (element.is_header and not parent.in_article),
+            focus=max(parent.focus, element.focus),
+            in_prose=parent.in_prose or element.focus > 0,
+            is_marked=element.is_surrounding or (element.is_header and not parent.focus),
         )
         self.nodes.append(node)
         return node
@@ -194,11 +196,10 @@ def _describe(tag: str, attributes: str) -> _Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", names)))
-    is_article = not {tag, values.get("role")}.isdisjoint(("article", "main"))
     return _Element(
         signature=".".join([tag, *sorted(words)]),
         is_hidden="hidden" in values or "display:none" in values.get("style", "").replace(" ", ""),
-        is_article=is_article,
+        focus=_FOCUS.get(tag) or _FOCUS.get(values.get("role"), 0),
         is_header="header" in {tag, *words} and words.isdisjoint(_ARTICLE_WORDS),
         is_surrounding=not _SURROUNDINGS.isdisjoint({tag, *words}),
     )

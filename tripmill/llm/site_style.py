@@ -144,9 +144,11 @@ def _outline(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _priors(page: Page) -> list[float]:
     marked, priors = page.marked_nodes(), []
-    has_article = any(node.in_article and node not in marked for node in page.nodes)
+    unmarked = [node for node in page.nodes if node not in marked]
+    focus = max(node.focus for node in unmarked)
+    headline = max(unmarked, key=lambda node: (node.has_headline, node.focus))
     for node in page.nodes:
-        place = _OUTSIDE_ARTICLE_PRIOR if has_article and not node.in_article else 1.0
+        place = 1.0 if node.focus == focus or node is headline else _OUTSIDE_ARTICLE_PRIOR
         unlinked = 1 - node.n_linked / max(node.n_chars, 1)
         priors.append(0.0 if node in marked else place * min(2 * unlinked, 1.0))
     return priors
