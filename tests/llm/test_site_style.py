@@ -34,8 +34,10 @@ def paragraphs(blocks):
         ("<p title='a > b'>1 < 2</p></div></span>x", ["1 < 2", "x"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>f", list("abcdef")),
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button></p><p hidden>g", ["ae"]),
+        ("a&#" + "9" * 5_000 + ";b&#xD800;", ["a\ufffdb\ufffd"]),
         ("<div>" * 5_000 + "deep<script>never closed", ["deep"]),
     ],
+    ids=["inline", "unrendered", "stray", "implied ends", "hidden", "references", "deep"],
 )
 def test_markup_is_read_as_a_browser_would(html, blocks):
     assert [text for _, text in Page(html).blocks] == blocks

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     | [!?/][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Far beyond Unicode, and possibly beyond what Python agrees to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -174,7 +176,8 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
-            self._parts.append(text := unescape(text))
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._parts.append(text)
             if self._in_link:
                 self._n_linked += len(text.strip())
 

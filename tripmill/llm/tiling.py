@@ -26,17 +26,20 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
     finds the matches of at least that length by their hashes, and marks them longest first.
     """
     free_pattern, free_text = np.ones(len(pattern), bool), np.ones(len(text), bool)
-    tiles, search = [], max(len(pattern), min_length)
-    while free_pattern.sum() >= min_length:
+    tiles, n_free, search = [], len(pattern), max(len(pattern), min_length)
+    while n_free >= min_length:
         queue = list(_maximal_matches(pattern, text, free_pattern, free_text, search))
         heapq.heapify(queue)
-        while queue:
+        while queue and n_free >= search:
             negated, start, at = heapq.heappop(queue)
             in_pattern, in_text = slice(start, start - negated), slice(at, at - negated)
             free = free_pattern[in_pattern] & free_text[in_text]
+            # So far only the hashes of the first `search` tokens have been compared.
+            free &= pattern[in_pattern] == text[in_text]
             if free.all():
                 free_pattern[in_pattern] = free_text[in_text] = False
                 tiles.append(Tile(start, at, -negated))
+                n_free -= tiles[-1].length
             elif free.any():
                 # A longer tile took part of this match; the rest competes again.
                 for begin, end in np.column_stack(runs(free)).tolist():
@@ -70,8 +73,7 @@ def _maximal_matches(
         for start in starts_of[text_hashes[at]]:
             if agree(start - 1, at - 1):
                 continue
-            length = 0
+            length = search
             while agree(start + length, at + length):
                 length += 1
-            if length >= search:
-                yield -length, start, at
+            yield -length, start, at
