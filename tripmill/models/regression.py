@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,8 @@ Factors = Mapping[str, Column]
 
 # The ridge penalty, as the number of average trips that every category is assumed to have seen.
 _PRIOR_TRIPS = 5.0
+# Each step about doubles the number of correct digits.
+_NEWTON_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,12 @@ class FactorModel:
             return cls(mean if trips else default, nothing)
 
         cells = CountVectorizerModel.from_vocabulary(names, "levels", "features").transform(cells)
+        penalty = _PRIOR_TRIPS / trips
+        regression = LinearRegression(weightCol="trips", regParam=penalty, standardization=False)
         if family == "binomial":
-            fitted = _fit_odds(cells, _PRIOR_TRIPS / trips)
+            fitted = _fit_odds(cells, regression)
         else:
-            fitted = _fit_robustly(cells, _PRIOR_TRIPS / trips, outlier_scale)
+            fitted = _fit_robustly(cells, regression, outlier_scale)
         effects = pa.table({"level": names, "effect": fitted.coefficients.toArray()})
         effects = materialize(spark.createDataFrame(effects).hint("rebalance"), "model-effects")
         return cls(fitted.intercept, effects, log_odds=family == "binomial")
@@ -91,7 +94,7 @@ class FactorModel:
                 .withColumn("_total", total + F.coalesce("_effect", F.lit(0.0)))
                 .drop("_level", "_effect")
             )
-        prediction = 1 / (1 + F.exp(-total)) if self.log_odds else total
+        prediction = _chance(total) if self.log_odds else total
         return scored.select(*rows.columns, prediction.alias("prediction"))
 
 
@@ -100,13 +103,29 @@ def _level(factor: str, value: Column) -> Column:
     return F.concat(F.lit(f"{factor}="), F.array(value).cast("string"))
 
 
-def _fit_odds(cells: DataFrame, penalty: float) -> LogisticRegressionModel:
-    return LogisticRegression(weightCol="trips", regParam=penalty, standardization=False).fit(cells)
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_robustly(cells: DataFrame, penalty: float, scale: float) -> LinearRegressionModel:
-    regression = LinearRegression(weightCol="trips", regParam=penalty, standardization=False)
+def _fit_odds(cells: DataFrame, regression: LinearRegression) -> LinearRegressionModel:
+    """Newton's method as reweighted least squares, which unlike Spark's own has no size limit."""
+    label, log_odds = F.col("label"), F.col("prediction")
+    variance = _chance(log_odds) * _chance(-log_odds)
+    linearized = {
+        "trips": F.col("trips") * variance,
+        "label": log_odds + (label - _chance(log_odds)) / variance,
+    }
+    scored = cells.withColumn("prediction", F.lit(0.0))
+    for _ in range(_NEWTON_STEPS):
+        fitted = regression.fit(scored.withColumns(linearized).drop("prediction"))
+        scored = fitted.transform(cells)
+    return fitted
+
+
+def _fit_robustly(
+    cells: DataFrame, regression: LinearRegression, scale: float
+) -> LinearRegressionModel:
     miss = (F.col("label") - F.col("prediction")) / scale
-    weighed = regression.fit(cells).transform(cells)
-    weighed = weighed.withColumn("trips", F.col("trips") / (1 + miss * miss)).drop("prediction")
-    return regression.fit(weighed)
+    scored = regression.fit(cells).transform(cells)
+    weighed = scored.withColumn("trips", F.col("trips") / (1 + miss * miss))
+    return regression.fit(weighed.drop("prediction"))

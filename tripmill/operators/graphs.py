@@ -9,7 +9,6 @@ from tripmill.operators.joins import broadcast_if_small, union_all
 from tripmill.sources.scratch import materialize
 
 _STEPS_BETWEEN_CHECKS = 8
-_HOPS_BETWEEN_CHECKS = 4
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -65,22 +64,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each two connected nodes with their least `distance`. Weights must not be negative.
 
     `hops` is the fewest edges that achieve that distance, and `direct` the weight of the pair's
-    own edge, if it has one.
+    own edge, if it has one. Each pass extends only the pairs that the one before has improved, and
+    stores only what it improves in turn. The search ends when that is nothing.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")), "edges")
-    # A step without a weight leads nowhere, and so keeps a path whether or not it is extended.
-    stops = edges.selectExpr("dst", "explode(array(true, false)) AS extended").distinct()
-    onward = edges.selectExpr("src AS dst", "true AS extended", "dst AS next", "weight")
-    steps = broadcast_if_small(union_all([onward, stops]))
-    paths = edges.selectExpr("src", "dst", "weight AS distance", "1 AS hops", "weight AS direct")
-    for first in count(1, _HOPS_BETWEEN_CHECKS):
-        if paths.where(F.col("hops") == first).isEmpty():
-            return paths
-        # Paths never change their source, so while the edges are broadcast one shuffle serves all.
-        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "src")
-        for hops in range(first, first + _HOPS_BETWEEN_CHECKS):
-            paths = _extend(paths, steps, hops)
-        paths = materialize(paths, "paths")
+    onward = broadcast_if_small(edges).selectExpr("src AS dst", "dst AS next", "weight")
+    known = improved = edges.selectExpr("src", "dst", "weight AS distance", "1 AS hops")
+    while not improved.isEmpty():
+        longer = (
+            improved.join(onward, "dst")
+            .where(F.col("src") != F.col("next"))
+            .groupBy("src", F.col("next").alias("dst"))
+            .agg(F.expr("min(distance + weight) AS distance"), F.expr("max(hops) + 1 AS hops"))
+        )
+        earlier = broadcast_if_small(known).toDF("origin", "target", "earlier", "earlier_hops")
+        no_better = F.expr("src = origin AND dst = target AND distance >= earlier")
+        improved = materialize(longer.join(earlier, no_better, "anti"), "paths")
+        known = known.union(improved)
+    return known.groupBy("src", "dst").agg(
+        F.min("distance").alias("distance"),
+        F.max("hops").alias("hops"),
+        F.min(F.when(F.col("hops") == 1, F.col("distance"))).alias("direct"),
+    )
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -103,22 +108,3 @@ def follow_chains(links: DataFrame) -> DataFrame:
         chains = unfinished.join(known.toDF("head", "further", "more"), "head").selectExpr(
             "node", "further AS head", "steps + more AS steps"
         )
-
-
-def _extend(paths: DataFrame, steps: DataFrame, hops: int) -> DataFrame:
-    """Add an edge to the paths of `hops` hops, the only ones that the last pass has improved."""
-    known, known_hops, direct = (
-        F.expr(f"min(if(weight IS NULL, {name}, NULL))") for name in ("distance", "hops", "direct")
-    )
-    detour = F.expr("min(distance + weight)")
-    return (
-        paths.withColumn("extended", F.col("hops") == hops)
-        .join(steps, ["dst", "extended"])
-        .where("src IS DISTINCT FROM next")
-        .groupBy("src", F.coalesce("next", "dst").alias("dst"))
-        .agg(
-            F.least(known, detour).alias("distance"),
-            F.when(known == F.least(known, detour), known_hops).otherwise(hops + 1).alias("hops"),
-            direct.alias("direct"),
-        )
-    )
