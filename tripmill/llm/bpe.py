@@ -15,7 +15,10 @@ from tripmill.llm.arrays import Ragged, lists_of, objects_of, offsets_of
 from tripmill.llm.batches import prepare_session, text_function
 from tripmill.llm.documents import utf8, with_fields
 from tripmill.llm.merges import Merges, byte_symbols
-from tripmill.llm.tokenizing import TOKENIZED_BYTES, Encoder, ids_array, ids_type
+from tripmill.llm.tokenizing import Encoder, ids_array, ids_type
+
+# Merging and decoding take much memory for each byte of text.
+_PIECE_BYTES = 1 << 20
 
 
 def encode_documents(
@@ -43,7 +46,7 @@ def encode_documents(
         return pa.record_batch(columns).to_struct_array()
 
     fields = f"n_tokens long, token_ids {ids_type(packed)}" + (", decoded string" if decode else "")
-    encoded = text_function(docs.sparkSession, encode, fields, TOKENIZED_BYTES)
+    encoded = text_function(docs.sparkSession, encode, fields, _PIECE_BYTES)
     return with_fields(docs, encoded(utf8(text_col)))
 
 

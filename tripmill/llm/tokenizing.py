@@ -14,7 +14,7 @@ from tripmill.llm.arrays import Ragged, objects_of, offsets_of
 from tripmill.llm.words import is_white_space
 
 # Large pieces hold more repeats of each word.
-TOKENIZED_BYTES = 1 << 20
+TOKENIZED_BYTES = 1 << 22
 
 _REMEMBERED_CHUNKS = 600_000
 _REMEMBERED_CHUNK_BYTES = 32
