@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tripmill.llm.quality import fit_quality_model, score_quality
 from tripmill.queries.inputs import read_table
 
 FEATURES, VALUES = [[0, 2, 3, 4], [1], [4, 1]], [[1.0, -2.0, 0.5, 0.3], [3.0], [0.2, 0.7]]
-ROWS = SparseRows(Ragged.of_rows(FEATURES, int), Ragged.of_rows(VALUES, float))
+ROWS = SparseRows(Ragged.of_lists(pa.array(FEATURES)), Ragged.of_lists(pa.array(VALUES)))
 
 
 def some_machine():
