@@ -9,7 +9,7 @@ from tripmill.functions.money import added_cents, from_cents, to_cents
 from tripmill.functions.trips import has_route, trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import passing_rows
-from tripmill.operators.joins import broadcast_if_small, null_safe_join
+from tripmill.operators.joins import broadcast_if_small, salted_join
 from tripmill.operators.quantiles import exact_quantiles, percentile
 from tripmill.operators.versions import ride_versions
 from tripmill.schema import CHARGES, INGESTED_AT, RIDE, ROUTE
@@ -33,7 +33,7 @@ def reversed_trips(trips: DataFrame, bronze: DataFrame) -> DataFrame:
 
     Cleaning drops the negative row but keeps the trip, which then still counts as revenue.
     """
-    return null_safe_join(trips, _reversals(bronze), _REVERSAL_KEY)
+    return salted_join(trips, _reversals(bronze), _REVERSAL_KEY, counted=bronze)
 
 
 def net_revenue_by_day(bronze: DataFrame, months: Collection[Month]) -> DataFrame:
@@ -42,7 +42,8 @@ def net_revenue_by_day(bronze: DataFrame, months: Collection[Month]) -> DataFram
     Gold counts every version of a corrected ride and keeps reversed trips. Here `gold` is split
     into `superseded` versions, current ones that were `reversed`, and the `net` rest.
     """
-    versions = ride_versions(passing_rows(bronze, months))
+    rows = passing_rows(bronze, months)
+    versions = ride_versions(rows)
     current, cancelled = F.col("is_current"), F.col("reversed_at").isNotNull()
     kinds = {
         "gold": F.lit(True),
@@ -55,7 +56,7 @@ def net_revenue_by_day(bronze: DataFrame, months: Collection[Month]) -> DataFram
         cents = F.sum(F.when(belongs, added_cents("total_amount")).otherwise(0))
         totals.append(F.count_if(belongs).alias(f"{name}_trips"))
         totals.append(from_cents(cents).alias(f"{name}_revenue"))
-    marked = null_safe_join(versions, _reversals(bronze), _REVERSAL_KEY, "left")
+    marked = salted_join(versions, _reversals(bronze), _REVERSAL_KEY, "left", counted=rows)
     return marked.groupBy(trip_date()).agg(*totals)
 
 

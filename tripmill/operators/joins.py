@@ -1,4 +1,4 @@
-"""Joins and unions: lookups broadcast behind a size check, and keys for which null is a value."""
+"""Joins and unions: broadcasts behind a size check, busy keys, and null as a key's value."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.sources.folders import Folder
+from tripmill.sources.scratch import materialize
 
 BROADCAST_BYTES = 4 << 20
 _BROADCAST_FILES = 64
 # This many hashes take some tens of megabytes to broadcast.
 _BROADCAST_HASHES = 2_000_000
+# Parts well under a task's share of the rows even out when they are hashed to the tasks.
+_PARTS_PER_TASK = 8
+# With this many more slots than parts, copying the busy slots adds little to a lookup.
+_SLOTS_PER_PART = 8
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -21,10 +26,47 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     Trips then stay where they are, so a busy key costs nothing, also where automatic broadcasts
     are switched off. A larger lookup is left to Spark, which shuffles and splits hot keys.
     """
-    files = [Folder(lookup.sparkSession, unquote(uri)) for uri in lookup.inputFiles()]
-    if 0 < len(files) <= _BROADCAST_FILES and sum(map(Folder.size_bytes, files)) <= max_bytes:
-        return F.broadcast(lookup)
-    return lookup
+    return F.broadcast(lookup) if _is_small(lookup, max_bytes) else lookup
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left `null_safe_join` whose tasks stay even, however many `rows` share a key.
+
+    A lookup that passes the check of `broadcast_if_small` is broadcast. Otherwise the keys are
+    hashed into a fixed number of slots, and a first scan counts the rows of each. Those of a busy
+    slot are dealt into parts, and every part gets a copy of that slot of the lookup. Only the list
+    of busy slots is broadcast, which has fewer than `_PARTS_PER_TASK` rows per shuffle partition.
+
+    The counts affect no result. If `rows` are costly to compute twice, pass a cheaper table with
+    about the same keys as `counted`.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("Only inner and left joins can be salted")
+    if _is_small(lookup, BROADCAST_BYTES):
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
+
+    n_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal values hash alike only if they have the same type.
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    slot = F.pmod(F.xxhash64(*typed), n_parts * _SLOTS_PER_PART)
+    busy = F.broadcast(_busy_slots(rows if counted is None else counted, slot, n_parts))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(busy, slot == F.col("_slot"), "left")
+        return sized.withColumn("_salt", salt).drop("_slot", "_parts")
+
+    # Unlike a random number, this deals the same way when a lost task is run again.
+    dealt = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def possible_matches(
@@ -52,3 +94,16 @@ def null_safe_join(
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _is_small(lookup: DataFrame, max_bytes: int) -> bool:
+    files = [Folder(lookup.sparkSession, unquote(uri)) for uri in lookup.inputFiles()]
+    return 0 < len(files) <= _BROADCAST_FILES and sum(map(Folder.size_bytes, files)) <= max_bytes
+
+
+def _busy_slots(rows: DataFrame, slot: Column, n_parts: int) -> DataFrame:
+    """Each `_slot` that has more than one in `n_parts` of the rows, and the `_parts` it fills."""
+    sizes = materialize(rows.groupBy(slot.alias("_slot")).count(), "key-slots")
+    part_rows = (sizes.agg(F.sum("count")).first()[0] or 0) // n_parts + 1
+    parts = sizes.select("_slot", F.ceil(F.col("count") / part_rows).alias("_parts"))
+    return parts.where(F.col("_parts") > 1)

@@ -7,7 +7,7 @@ that it was meant to replace. Here the version that was first seen last is the c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import null_safe_join
+from tripmill.operators.joins import salted_join
 from tripmill.schema import INGESTED_AT, RIDE, business_columns
 
 
@@ -15,7 +15,7 @@ def ride_versions(rows: DataFrame) -> DataFrame:
     """Each distinct bronze row with `first_seen`, `is_current` and its ride's `superseded` count.
 
     A ride is summed up by aggregates, which unlike a window cope with a huge one. Only the few
-    rides that have been corrected are joined back.
+    rides that have been corrected are joined back, and a huge one is split over tasks for that.
     """
     trip = business_columns(rows)
     versions = rows.groupBy(trip).agg(F.min(INGESTED_AT).alias("first_seen"))
@@ -29,7 +29,7 @@ def ride_versions(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("superseded") > 0)
     )
-    return null_safe_join(versions, corrected_rides, RIDE, "left").select(
+    return salted_join(versions, corrected_rides, RIDE, "left", counted=rows).select(
         *trip,
         "first_seen",
         F.coalesce("superseded", F.lit(0)).alias("superseded"),
