@@ -1,12 +1,10 @@
 """Connected components of a graph that is too large for one machine."""
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import salted_join
 from tripmill.sources.scratch import materialize
 
 
@@ -16,15 +14,19 @@ def rename_to_components(rows: DataFrame, node_col: str, links: DataFrame) -> Da
     In every pass each node moves to its hub: the one among itself and its neighbours that comes
     first in a fresh random order. Nodes with one hub become one node, so even a long chain shrinks
     by a constant factor. Hubs are found by an aggregation, and no task ever holds a component.
+    The moves are then composed from the last pass back, so that `rows` are joined only once.
     """
-    for seed in count():
-        pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(pairs.where(F.col("a") != F.col("b")).distinct(), "links")
-        if links.isEmpty():
-            return rows
-        hubs = broadcast_if_small(materialize(_hubs(links, seed), "hubs"))
-        rows = _move(rows, node_col, hubs)
-        links = _move(_move(links, "a", hubs), "b", hubs)
+    passes = []
+    while not (links := _distinct_links(links)).isEmpty():
+        hubs = materialize(_hubs(links, seed=len(passes)), "hubs")
+        passes.append(hubs)
+        links = _move(_move(links, "a", hubs), "b", hubs, counted=links)
+    if not passes:
+        return rows
+    final_hubs = passes.pop()
+    for hubs in reversed(passes):
+        final_hubs = materialize(_move(hubs, "hub", final_hubs), "final-hubs")
+    return _move(rows, node_col, final_hubs)
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +42,11 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[moved], nodes[roots[moved]]
 
 
+def _distinct_links(links: DataFrame) -> DataFrame:
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(pairs.where(F.col("a") != F.col("b")).distinct(), "links")
+
+
 def _hubs(links: DataFrame, seed: int) -> DataFrame:
     order_a, order_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
     ends = links.select(
@@ -50,7 +57,9 @@ def _hubs(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first", "order").alias("hub"))
 
 
-def _move(rows: DataFrame, node_col: str, hubs: DataFrame) -> DataFrame:
-    """Beyond broadcasting, this is a plain shuffle join, in which Spark splits a busy node."""
-    moved = rows.join(hubs.toDF(node_col, "_hub"), node_col, "left")
+def _move(
+    rows: DataFrame, node_col: str, hubs: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
+    """Replace each node by its hub, if it has one."""
+    moved = salted_join(rows, hubs.toDF(node_col, "_hub"), [node_col], "left", counted=counted)
     return moved.withColumn(node_col, F.coalesce("_hub", node_col)).drop("_hub")

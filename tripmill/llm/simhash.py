@@ -16,7 +16,7 @@ from tripmill.llm.batches import map_batches, text_function
 from tripmill.llm.components import rename_to_components, spanning_links
 from tripmill.llm.documents import KEY, attach, document_key, utf8
 from tripmill.llm.words import Words
-from tripmill.operators.joins import broadcast_if_small, union_all
+from tripmill.operators.joins import salted_join, union_all
 from tripmill.sources.scratch import materialize
 
 _SEED = 42
@@ -133,7 +133,7 @@ def link_fingerprints(prints: DataFrame, radius: int, bucket_size: int) -> DataF
         entries = entries.distinct() if settled else entries
         sizes = entries.groupBy(_BUCKET).count()
         shared = materialize(sizes.where(F.col("count") > 1), "shared-buckets")
-        entries = entries.join(broadcast_if_small(shared), _BUCKET)
+        entries = materialize(salted_join(entries, shared, _BUCKET), "bucket-members")
         crowded = F.col("count") > bucket_size
         settled.append(entries.where(~crowded))
         undivided = entries.where(crowded)
@@ -168,7 +168,7 @@ def _members(
     members = materialize(members, "group-members")
     groups = members.groupBy("group").agg(F.min("own").alias("first"), F.count("*").alias("rows"))
     leaders = materialize(groups.where(F.col("rows") > 1).drop("rows"), "group-leaders")
-    return members.join(broadcast_if_small(leaders), "group", "left").select(
+    return salted_join(members, leaders, ["group"], "left").select(
         "own",
         "fingerprint",
         F.coalesce("first", "own").alias("leader"),
