@@ -15,7 +15,7 @@ from tripmill.llm.arrays import Ragged, lists_of, objects_of
 from tripmill.llm.batches import map_texts, text_function
 from tripmill.llm.documents import KEY, KEY_SCHEMA, attach, document_key, utf8
 from tripmill.llm.layout import Page
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import salted_join
 from tripmill.sources.scratch import materialize
 
 _NODE = ["site", "path"]
@@ -58,15 +58,14 @@ def extract_main_text(
     outlines = materialize(map_texts(keyed, _outline, _OUTLINE_SCHEMA), "page-outlines")
 
     tree = materialize(_style_tree(outlines.dropDuplicates(["site", "edition"])), "style-tree")
-    weighed = F.col("importance") * F.col("prior")
-    main = F.max(F.struct(weighed * F.col("n_chars"), weighed.alias("importance")))["importance"]
-    sites = tree.groupBy("site").agg((main * min_importance).alias("threshold"))
-    kept = (
+    page_nodes = (
         outlines.select(*KEY, "site", F.inline("nodes"))
         .where((F.col("n_chars") > 0) & (F.col("prior") > 0))
-        .join(broadcast_if_small(tree).select(*_NODE, "importance"), _NODE)
-        .join(broadcast_if_small(materialize(sites, "site-thresholds")), "site")
-        .where(weighed >= F.col("threshold"))
+        .select(*KEY, *_NODE, "prior")
+    )
+    kept = (
+        salted_join(page_nodes, _important_nodes(tree, min_importance), _NODE)
+        .where(F.col("importance") * F.col("prior") >= F.col("threshold"))
         .groupBy(KEY)
         .agg(F.collect_set("path").alias("paths"))
     )
@@ -75,6 +74,16 @@ def extract_main_text(
     return pages.withColumn("text", prune(html, F.col(found)["paths"])).drop(found)
 
 
+def _important_nodes(tree: DataFrame, min_importance: float) -> DataFrame:
+    """The nodes whose `importance` reaches their site's `threshold`. A prior can only lower it."""
+    weighed = F.col("importance") * F.col("prior")
+    main = F.max(F.struct(weighed * F.col("n_chars"), weighed.alias("importance")))["importance"]
+    sites = tree.groupBy("site").agg((main * min_importance).alias("threshold"))
+    sites = materialize(sites, "site-thresholds")
+    judged = salted_join(tree.select(*_NODE, "importance"), sites, ["site"])
+    return materialize(judged.where(F.col("importance") >= F.col("threshold")), "important-nodes")
+
+
 def _style_tree(outlines: DataFrame) -> DataFrame:
     """Each site's nodes with their `importance`, from 0 to 1, their text's size and mean prior.
 
@@ -106,8 +115,7 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         .agg((F.sum(n_chars * F.ln(pages)) / F.sum(n_chars)).alias("block_entropy"))
     )
     nodes = materialize(nodes.join(contents, _NODE, "left"), "style-nodes")
-    roots = broadcast_if_small(nodes).where(F.col("path") == 0)
-    roots = roots.select("site", F.ln(pages).alias("most_entropy"))
+    roots = nodes.where(F.col("path") == 0).select("site", F.ln(pages).alias("most_entropy"))
 
     def share(entropy: str) -> Column:
         return F.try_divide(entropy, "most_entropy")
@@ -117,10 +125,8 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         + _PRESENTATION_WEIGHT * share("style_entropy")
         + _CONTENT_WEIGHT * (1 - share("block_entropy"))
     )
-    return (
-        nodes.where(n_chars > 0)
-        .join(roots, "site")
-        .select(*_NODE, "n_chars", "prior", F.coalesce(importance, F.lit(1.0)).alias("importance"))
+    return salted_join(nodes.where(n_chars > 0), roots, ["site"]).select(
+        *_NODE, "n_chars", "prior", F.coalesce(importance, F.lit(1.0)).alias("importance")
     )
 
 
