@@ -23,7 +23,7 @@ from tripmill.llm.batches import map_batches, map_texts, text_function
 from tripmill.llm.documents import KEY, KEY_SCHEMA, attach, document_key, utf8
 from tripmill.llm.hashing import rolling_hashes, row_hashes
 from tripmill.llm.tiling import greedy_tiles
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import salted_join
 from tripmill.sources.scratch import materialize
 
 # A fuller filter lets more through to the join, and changes no result.
@@ -72,12 +72,14 @@ def flag_contamination(
     )
     excerpts = materialize(excerpts.dropDuplicates(KEY), "excerpts")
 
-    pairs = (
-        _candidates(excerpts, item_seeds, min_match, min_coverage)
-        .join(excerpts.drop("seeds"), KEY)
-        .join(broadcast_if_small(items).select("item", "item_id", "tokens"), "item")
-        .select(*KEY, "item_id", "tokens", "excerpt")
-    )
+    candidates = _candidates(excerpts, item_seeds, min_match, min_coverage)
+    candidates = materialize(candidates, "leak-candidates")
+    pairs = salted_join(
+        candidates.join(excerpts.drop("seeds"), KEY),
+        items.select("item", "item_id", "tokens"),
+        ["item"],
+        counted=candidates,
+    ).select(*KEY, "item_id", "tokens", "excerpt")
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"{KEY_SCHEMA}, item_id {id_type}, coverage double, n_tiles long"
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "n_tiles")).alias("worst")
@@ -190,9 +192,9 @@ def _candidates(
     )
     starts = F.collect_set("position")
     under_seeds = F.transform(starts, lambda start: F.sequence(start, start + min_match - 1))
+    doc_seeds = excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
     return (
-        excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(broadcast_if_small(materialize(telling, "benchmark-seeds")), "seed")
+        salted_join(doc_seeds, materialize(telling, "benchmark-seeds"), ["seed"])
         .groupBy(*KEY, "item", "n_tokens", "credit")
         .agg(F.size(F.array_distinct(F.flatten(under_seeds))).alias("covered"))
         .where((F.col("covered") + F.col("credit")) / F.col("n_tokens") >= min_coverage)
