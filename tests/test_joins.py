@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag
 from tripmill.operators import joins
 from tripmill.operators.joins import null_safe_join, salted_join
-from tripmill.queries import revenue
+from tripmill.queries import revenue, silver
 
 N_ROWS = 30_000
 
@@ -59,7 +59,10 @@ def test_joins_that_would_return_the_copies_are_refused(spark):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-@pytest.mark.parametrize("query", [revenue.match_fare_reversals, revenue.net_revenue_by_day])
+@pytest.mark.parametrize(
+    "query",
+    [revenue.match_fare_reversals, revenue.net_revenue_by_day, silver.silver_apply_corrections],
+)
 def test_reports_are_the_same_beyond_broadcasting(spark, small_tables, request, query):
     expected = bag(query(spark, small_tables))
     request.getfixturevalue("nothing_is_small")
