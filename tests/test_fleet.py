@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, bag, trip, trips_of, zones_of
 from tests.comparison import connect
+from tripmill.analytics import schedules
 from tripmill.analytics.fleet import minimum_fleet_size
 from tripmill.analytics.rebalancing import least_cost_flow, plan_empty_moves
 from tripmill.analytics.schedules import vehicle_schedules
+from tripmill.operators.graphs import follow_chains
 from tripmill.operators.handovers import Cells, match_cabs
 from tripmill.operators.numbering import number_within
 from tripmill.queries import demand, network, sql
@@ -86,6 +88,12 @@ def test_salted_groups_are_numbered_without_gaps(spark):
     assert bag(numbered, "cell", "turn") == Counter(expected)
 
 
+def test_small_groups_get_the_same_numbers_without_being_split(spark):
+    rows = spark.range(300).selectExpr("id", "least(id div 20, 3) AS cell")
+    mixed = number_within(rows, ["cell"], "id", "turn", salts=7, large=F.col("cell") == 3)
+    assert bag(mixed) == bag(number_within(rows, ["cell"], "id", "turn", salts=7))
+
+
 def test_a_cab_is_reused_only_if_it_can_get_there_in_time(spark):
     trips = [
         *(trip("2024-01-10 08:00", 10, (2, 3)), trip("2024-01-10 08:25", 10, (1, 1))),
@@ -126,6 +134,30 @@ def test_schedules_do_not_depend_on_partitioning(spark):
     assert bag(vehicle_schedules(trips)) == bag(vehicle_schedules(reordered))
 
 
+def test_only_one_row_per_vehicle_and_block_is_chained_by_joins(spark, monkeypatch):
+    chained = []
+
+    def counting(links, *arguments):
+        chained.append(links.count())
+        return follow_chains(links, *arguments)
+
+    monkeypatch.setattr(schedules, "follow_chains", counting)
+    hourly = [trip(f"2024-01-15 {n // 2:02d}:00", route=(1, 1), extra=float(n)) for n in range(40)]
+
+    found = vehicle_schedules(trips_of(spark, *hourly))
+
+    assert bag(found, "position") == {(position,): 2 for position in range(1, 21)}
+    assert chained == [2]
+
+
+def test_schedules_do_not_depend_on_how_days_and_crowded_minutes_are_cut(spark):
+    rush = [trip(f"2024-01-15 {8 + n % 3:02d}:00", route=(1, 1), extra=float(n)) for n in range(32)]
+    routes = [(1, 2), (2, 3), (3, None), (None, 1), (2, 1)]
+    steady = [trip(f"2024-01-15 {n // 3:02d}:{n % 3}0", 25, routes[n % 5]) for n in range(72)]
+    trips = trips_of(spark, *ROADS, *rush, *steady)
+    assert bag(vehicle_schedules(trips, block_trips=4)) == bag(vehicle_schedules(trips))
+
+
 @TABLES
 def test_moves_fit_every_hours_surplus_and_shortage(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -88,6 +88,13 @@ def test_every_link_of_a_chain_finds_its_head(spark):
     assert sorted(map(tuple, follow_chains(links).collect())) == expected
 
 
+def test_links_of_any_length_add_up_along_a_chain(spark):
+    line = [(0, None, None), (1, 0, 2), (2, 1, 0), (3, 2, 5), (4, 3, 1), (5, 4, 8)]
+    links = table_of(spark, "node bigint, previous bigint, length int", *line)
+    expected = [(node, 0, steps) for node, steps in enumerate([0, 2, 2, 7, 8, 16])]
+    assert sorted(map(tuple, follow_chains(links, "length").collect())) == expected
+
+
 @TABLES
 def test_no_move_or_merger_improves_the_communities(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -2,6 +2,9 @@
 
 `plan_handovers` says how many cabs go from one zone and minute to another. Trips take turns within
 those cells, which pairs them off one to one, and following the pairs gives each vehicle's day.
+
+A day is cut by time into blocks of a bounded number of trips. The pairs inside a block are followed
+in one task, which leaves a stint per vehicle and block. Only the stints are then chained by joins.
 """
 
 from collections.abc import Sequence
@@ -11,66 +14,134 @@ from pyspark.sql import functions as F
 
 from tripmill.analytics.drive_times import drive_times
 from tripmill.analytics.fleet import minute_cells, plan_handovers, with_cells
+from tripmill.functions.integers import floor_div
 from tripmill.operators.graphs import follow_chains
-from tripmill.operators.numbering import number_by_content, number_within
+from tripmill.operators.joins import broadcast_if_small, union_all
+from tripmill.operators.numbering import number_by_content, number_within, salt_of
+from tripmill.operators.stints import STINTS, chain_block
 from tripmill.schema import DROPOFF, PICKUP, ROUTE
 from tripmill.sources.scratch import materialize
 
+BLOCK_TRIPS = 1_500_000
+
 _PICKUP_CELL = ("pickup_minute", "pickup_place", "trip_date")
 _FREE_CELL = ("free_minute", "free_place", "trip_date")
+_CAB = (*_FREE_CELL, "free_turn")
 _DRIVE = ("drive_minutes", "drive_is_assumed")
-# A handover of many cabs is spread into rows a block at a time, to keep arrays small.
-_BLOCK = 10_000
+_BLOCK = ("trip_date", "period", "crowded_place", "part")
 
 
-def vehicle_schedules(trips: DataFrame) -> DataFrame:
+def vehicle_schedules(trips: DataFrame, block_trips: int = BLOCK_TRIPS) -> DataFrame:
     """Add `vehicle_id`, the trip's `position` in that vehicle's day, and the empty drive before it.
 
     A day has as many vehicles as `minimum_fleet_size` reports. Their ids only tell them apart, but
-    the same trips get the same ones however they are partitioned.
+    the same trips get the same ones however they are partitioned. A task chains about
+    `block_trips` at a time, and never twice as many; that affects the cost and not the result.
     """
+    if block_trips < 1:
+        raise ValueError("block_trips must be positive")
     numbered = materialize(number_by_content(trips, "node"), "numbered-trips")
     movements = numbered.select("node", PICKUP, DROPOFF, *ROUTE)
-    links = materialize(_previous_trips(movements), "trip-links")
-    return numbered.join(follow_chains(links).join(links, "node"), "node").select(
-        *trips.columns,
+    stints = materialize(_stints(movements, block_trips), "stints")
+    served = stints.join(follow_chains(_stint_links(stints), "length"), "node").select(
+        "head", "steps", F.posexplode(F.arrays_zip("nodes", *_DRIVE)).alias("step", "trip")
+    )
+    assigned = served.select(
+        F.col("trip.nodes").alias("node"),
         F.col("head").alias("vehicle_id"),
-        (F.col("steps") + 1).alias("position"),
-        F.coalesce("drive_minutes", F.lit(0)).alias("empty_minutes"),
-        F.coalesce("drive_is_assumed", F.lit(False)).alias("drive_is_assumed"),
+        (F.col("steps") + F.col("step") + 1).alias("position"),
+        F.col("trip.drive_minutes").alias("empty_minutes"),
+        "trip.drive_is_assumed",
     )
+    return numbered.join(assigned, "node").drop("node")
 
 
-def _previous_trips(movements: DataFrame) -> DataFrame:
-    """Each trip's `node`, with the `previous` trip of its cab and the `drive_minutes` between."""
-    placed = with_cells(movements)
-
-    def turns(cell: Sequence[str], name: str) -> DataFrame:
-        return number_within(placed.select("node", *cell), cell, "node", name)
+def _stints(movements: DataFrame, block_trips: int) -> DataFrame:
+    """The runs of trips that one cab serves within one block, as `chain_block` describes them.
 
-    freed = turns(_FREE_CELL, "free_turn").withColumnRenamed("node", "previous")
-    cabs = _single_cabs(plan_handovers(minute_cells(placed), drive_times(movements)))
+    A block is a period of a day. A minute that is too crowded for that is split by place and turn.
+    """
+    placed = with_cells(movements).drop(PICKUP, DROPOFF, *ROUTE)
+    cells = materialize(minute_cells(placed), "minute-cells")
+    starts, ends = _minutes(cells, block_trips)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        place = F.when(F.col("crowded"), F.col("pickup_place"))
+        return rows.withColumn("crowded_place", place).drop("crowded")
+
+    timed = placed.join(starts, ["trip_date", "pickup_minute"])
+    queued = number_within(timed.where("crowded"), _PICKUP_CELL, "node", "turn")
+    queued = queued.withColumn("part", floor_div(F.col("turn") - 1, block_trips)).drop("turn")
+    dealt = timed.where("NOT crowded").withColumn("part", F.lit(0)).unionByName(queued)
+    dealt = in_blocks(dealt).join(ends, ["trip_date", "free_minute"])
+    dealt = number_within(dealt, _FREE_CELL, "node", "free_turn", large=F.col("crowded"))
+
+    handovers = _with_turns(plan_handovers(cells, drive_times(movements)), block_trips)
+    handovers = in_blocks(handovers.join(starts, ["trip_date", "pickup_minute"]))
+    # Both sides have columns of `starts`, which a cogroup can only tell apart once renamed.
+    handovers = handovers.toDF(*handovers.columns)
     return (
-        turns(_PICKUP_CELL, "pickup_turn")
-        .join(cabs.join(freed, [*_FREE_CELL, "free_turn"]), [*_PICKUP_CELL, "pickup_turn"], "left")
-        .select("node", "previous", *_DRIVE)
+        dealt.drop("crowded")
+        .withColumn("salt", salt_of("node"))
+        .groupBy(*_BLOCK)
+        .cogroup(handovers.groupBy(*_BLOCK))
+        .applyInArrow(chain_block, STINTS)
+    )
+
+
+def _minutes(cells: DataFrame, block_trips: int) -> tuple[DataFrame, DataFrame]:
+    """Whether each pickup minute and each free minute is `crowded`, and the former's `period`."""
+    pickups, freed = F.col("pickups"), F.col("freed")
+    earlier = F.sum(pickups).over(Window.partitionBy("trip_date").orderBy("minute")) - pickups
+    minutes = (
+        cells.groupBy("trip_date", "minute")
+        .agg(F.sum(pickups).alias("pickups"), F.sum(freed).alias("freed"))
+        .withColumn("period", floor_div(earlier, block_trips))
     )
+    minutes = broadcast_if_small(materialize(minutes, "minutes"))
+
+    def of(name: str, cabs: Column, *more: str) -> DataFrame:
+        crowded = (cabs > block_trips).alias("crowded")
+        return minutes.select("trip_date", F.col("minute").alias(name), crowded, *more)
 
+    return of("pickup_minute", pickups, "period"), of("free_minute", freed)
 
-def _single_cabs(handovers: DataFrame) -> DataFrame:
-    """One row per cab handed over, with its turn in the cell it leaves and the one it serves."""
-    cabs, block = F.col("cabs"), F.col("block")
+
+def _with_turns(handovers: DataFrame, block_trips: int) -> DataFrame:
+    """Cut handovers where a `part` of their pickup cell ends, and count the cabs before theirs.
+
+    `free_turn` counts those in the cell that they leave, `pickup_turn` in the part that they serve.
+    """
+    cabs, turn = F.col("cabs"), F.col("pickup_turn")
 
     def cabs_before(cell: Sequence[str], other: Sequence[str]) -> Column:
         so_far = Window.partitionBy(*cell).orderBy(*other)
         return F.sum(cabs).over(so_far) - cabs
 
+    parts = F.sequence(floor_div(turn, block_trips), floor_div(turn + cabs - 1, block_trips))
+    part_start = F.col("part") * block_trips
+    start, stop = F.greatest(turn, part_start), F.least(turn + cabs, part_start + block_trips)
     return (
-        handovers.groupBy(*_PICKUP_CELL, "free_place", "free_minute", *_DRIVE)
+        # Cells bound a day's handovers, so one shuffle can serve the sum and both windows.
+        handovers.repartition("trip_date")
+        .groupBy(*_PICKUP_CELL, "free_place", "free_minute", *_DRIVE)
         .agg(F.sum(cabs).alias("cabs"))
         .withColumn("free_turn", cabs_before(_FREE_CELL, _PICKUP_CELL))
         .withColumn("pickup_turn", cabs_before(_PICKUP_CELL, _FREE_CELL))
-        .withColumn("block", F.explode(F.sequence(F.lit(1), cabs, F.lit(_BLOCK))))
-        .withColumn("cab", F.explode(F.sequence(block, F.least(block + (_BLOCK - 1), cabs))))
-        .withColumns({turn: F.col(turn) + F.col("cab") for turn in ("free_turn", "pickup_turn")})
+        .withColumn("part", F.explode(parts))
+        .withColumns(
+            {
+                "free_turn": F.col("free_turn") + start - turn,
+                "pickup_turn": start - part_start,
+                "cabs": stop - start,
+            }
+        )
     )
+
+
+def _stint_links(stints: DataFrame) -> DataFrame:
+    """Each stint's `node`, with the `previous` stint of its cab and the `length` of that one."""
+    ends = stints.selectExpr(*_CAB, "node AS previous", "size(nodes) AS length")
+    starts = stints.select("node", "trip_date", "cab.*")
+    goes_on = F.col("free_turn").isNotNull()
+    return union_all([starts.where(goes_on).join(ends, list(_CAB)), starts.where(~goes_on)])

@@ -88,23 +88,30 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
+def follow_chains(links: DataFrame, length: str | None = None) -> DataFrame:
     """Each `node` with the `head` of its chain and its `steps` from there.
 
     `links` names each node's `previous` one, null for a head. It must hold no cycle. Every pass
     doubles how far back a node can see, so a chain of a thousand takes ten joins. A node that has
     seen its head is stored once and takes no further part, but for being looked up.
+
+    A link counts as one step, or as many as the column `length` says.
     """
-    chains = links.selectExpr(
-        "node", "coalesce(previous, node) AS head", "if(previous IS NULL, 0, 1) AS steps"
+    is_head = F.col("previous").isNull()
+    chains = links.select(
+        "node",
+        F.coalesce("previous", "node").alias("head"),
+        F.when(is_head, 0).otherwise(F.col(length) if length else 1).alias("steps"),
+        F.when(is_head, 0).otherwise(1).alias("hops"),
     )
     finished = []
     for doublings in count():
-        chains, goes_on = materialize(chains, "chains"), F.col("steps") == 2**doublings
+        chains, goes_on = materialize(chains, "chains"), F.col("hops") == 2**doublings
         known, unfinished = union_all([*finished, chains]), chains.where(goes_on)
         if unfinished.isEmpty():
-            return known
+            return known.drop("hops")
         finished.append(chains.where(~goes_on))
-        chains = unfinished.join(known.toDF("head", "further", "more"), "head").selectExpr(
-            "node", "further AS head", "steps + more AS steps"
+        earlier = known.toDF("head", "further", "more_steps", "more_hops")
+        chains = unfinished.join(earlier, "head").selectExpr(
+            "node", "further AS head", "steps + more_steps AS steps", "hops + more_hops AS hops"
         )

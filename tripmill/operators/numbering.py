@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import fingerprint
 
+SALTS = 256
+
 
 def number_by_content(rows: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: a unique number that depends on the rows, not on their partitioning.
@@ -20,16 +22,34 @@ def number_by_content(rows: DataFrame, name: str) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame, keys: Sequence[str], unique: str, name: str, salts: int = 256
+    rows: DataFrame,
+    keys: Sequence[str],
+    unique: str,
+    name: str,
+    salts: int = SALTS,
+    *,
+    large: Column | None = None,
 ) -> DataFrame:
-    """Add the column `name`, which counts each group's rows from 1 in no particular order.
+    """Add the column `name`, which counts each group's rows from 1, by `salt_of` and then `unique`.
 
     A group is split into `salts` parts by its `unique` column. Each part is numbered on its own
     and moved up by the sizes of the parts before it. The keys must not be null.
+
+    That takes several shuffles. If `large` tells which groups need it, the others get the same
+    numbers in one. It must be true for all rows of a group or false for all.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique), salts))
+    if large is not None:
+        whole = Window.partitionBy(*keys).orderBy(salt_of(unique, salts), unique)
+        small = rows.where(~large).withColumn(name, F.row_number().over(whole))
+        return small.unionByName(number_within(rows.where(large), keys, unique, name, salts))
+    salted = rows.withColumn("_salt", salt_of(unique, salts))
     part = [*keys, "_salt"]
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_salt")) - F.col("count")
     offsets = salted.groupBy(part).count().select(*part, before.alias("_before"))
     number = F.col("_before") + F.row_number().over(Window.partitionBy(part).orderBy(unique))
     return salted.join(offsets, part).select(*rows.columns, number.alias(name))
+
+
+def salt_of(unique: str, salts: int = SALTS) -> Column:
+    """The part of its group in which `number_within` counts a row."""
+    return F.pmod(F.xxhash64(unique), salts)
