@@ -21,6 +21,7 @@ from tripmill.operators.cleaning import (
     passing_rows,
     trip_identity,
 )
+from tripmill.operators.grouping import per_trip
 from tripmill.operators.joins import union_all
 from tripmill.operators.zones import TRIP_ENDS
 from tripmill.schema import INGESTED_AT, SOURCE_FILE, business_columns
@@ -74,6 +75,10 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
 
     Copies are first counted per file, so no task has to hold all the files of one trip.
     """
+    return per_trip(_repeated_trips, bronze)
+
+
+def _repeated_trips(bronze: DataFrame) -> DataFrame:
     identity = trip_identity(bronze)
     per_file = bronze.groupBy(*identity, SOURCE_FILE).agg(
         F.count("*").alias("copies"),
@@ -125,7 +130,8 @@ def source_file_scorecard(bronze: DataFrame, months: Collection[Month]) -> DataF
 
 def revenue_reconciliation(bronze: DataFrame, months: Collection[Month]) -> DataFrame:
     """Per day, bronze's rows and amount split into invalid, duplicate and published."""
-    trips = bronze.where(in_months(months)).groupBy(business_columns(bronze)).count()
+    trip = business_columns(bronze)
+    trips = per_trip(lambda rows: rows.groupBy(trip).count(), bronze.where(in_months(months)))
     copies, valid = F.col("count"), is_valid()
     shares = {
         ("bronze_rows", "bronze_amount"): copies,

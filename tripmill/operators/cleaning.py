@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.months import Month
-from tripmill.operators.joins import union_all
+from tripmill.operators.grouping import per_trip
 from tripmill.schema import DROPOFF, INGESTED_AT, PICKUP, SOURCE_FILE, business_columns
 
 Rules = Mapping[str, str]
@@ -62,10 +62,11 @@ def rejected_rows(
 def clean_trips(bronze: DataFrame, months: Iterable[Month], rules: Rules = TRIP_RULES) -> DataFrame:
     """Each valid trip of the months once, without lineage.
 
-    Every task collapses its own copies before the shuffle, so a trip repeated a billion times
-    costs one shuffled row per task.
+    Every task collapses its own copies of a much repeated trip before the shuffle, so a billion of
+    them cost one shuffled row per task.
     """
-    return passing_rows(bronze, months, rules).select(business_columns(bronze)).distinct()
+    trips = passing_rows(bronze, months, rules).select(business_columns(bronze))
+    return per_trip(lambda copies: copies.distinct(), trips)
 
 
 def trip_identity(rows: DataFrame) -> list[str]:
@@ -78,7 +79,8 @@ def trip_identity(rows: DataFrame) -> list[str]:
 
 def earliest_copies(rows: DataFrame) -> DataFrame:
     """One row per trip: the copy ingested first, ties going to the smallest source path."""
-    first = rows.groupBy(trip_identity(rows)).agg(F.min(_metadata(rows)).alias("_first"))
+    identity, earliest = trip_identity(rows), F.min(_metadata(rows)).alias("_first")
+    first = per_trip(lambda copies: copies.groupBy(identity).agg(earliest), rows)
     return first.select("*", "_first.*").select(rows.columns)
 
 
@@ -96,10 +98,9 @@ def _compared_copies(rows: DataFrame, trips: DataFrame) -> DataFrame:
     """Deduplicate and compare in one shuffle; a join would take a second one."""
     identity = trip_identity(rows)
     offered = rows.select(*identity, _metadata(rows).alias("_first"))
+    found = F.min("_first").alias("_first"), F.bool_or(F.isnull("_first")).alias("_held")
     return (
-        union_all([offered, trips.select(identity)])
-        .groupBy(identity)
-        .agg(F.min("_first").alias("_first"), F.bool_or(F.isnull("_first")).alias("_held"))
+        per_trip(lambda both: both.groupBy(identity).agg(*found), offered, trips.select(identity))
         .where(F.col("_first").isNotNull())
         .select("*", "_first.*")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.trips import trip_date
 from tripmill.operators.cleaning import passing_rows, trip_identity
+from tripmill.operators.grouping import per_trip
 from tripmill.plans.gold import Gold
 from tripmill.plans.silver import Silver
 from tripmill.plans.silver_updates import rebuild_days
@@ -21,17 +22,16 @@ def audit_silver(bronze: DataFrame, silver: Silver) -> DataFrame:
 
     Missing are the clean trips of bronze that silver lacks. Surplus are silver's rows beyond one
     for each clean trip, among them rows that match none or are filed under the wrong day. Both
-    tables meet in one aggregation over the trips' own columns, in which copies collapse early.
+    tables meet in one aggregation over the trips' own columns.
     """
     load = silver.built()
     expected = passing_rows(silver.admitted(bronze, load), load.months, load.rules)
     trip = ["trip_date", *trip_identity(expected)]
-    both = expected.withColumn("trip_date", trip_date()).selectExpr(*trip, "1 AS due", "0 AS held")
-    both = both.unionByName(silver.read().selectExpr(*trip, "0 AS due", "1 AS held"))
-    excess = F.col("excess")
+    due = expected.withColumn("trip_date", trip_date()).selectExpr(*trip, "1 AS due", "0 AS held")
+    held = silver.read().selectExpr(*trip, "0 AS due", "1 AS held")
+    balance, excess = (F.sum("held") - F.max("due")).alias("excess"), F.col("excess")
     return (
-        both.groupBy(trip)
-        .agg((F.sum("held") - F.max("due")).alias("excess"))
+        per_trip(lambda both: both.groupBy(trip).agg(balance), due, held)
         .groupBy("trip_date")
         .agg(
             F.count_if(excess < 0).alias("missing_rows"),
