@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import bag, table_of, values
@@ -31,6 +32,26 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, folder):
     assert values(Table(folder).read(), "id") == [0, 1, 2]
 
 
+def test_a_task_writes_a_month_of_days_without_sorting_its_rows(spark, folder, monkeypatch):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+
+    def recording(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    table, day = DailyTable(folder, "day"), F.expr("date_add(DATE '2024-01-01', int(id % 40))")
+    mixed = spark.range(400, numPartitions=1).withColumn("day", day)
+
+    table.replace(mixed)
+    with pytest.raises(Exception, match="is not true"):
+        table.replace(mixed.where(F.assert_true(F.col("id") < 9).isNull()))
+
+    assert min(open_files) > 31 and spark.conf.get(setting) == "0"
+    assert bag(table.read()) == bag(mixed) and len(table.read().inputFiles()) == 40
+
+
 def test_an_open_reader_outlives_a_replacement(spark, folder):
     table = Table(folder)
     table.replace(spark.range(3))
