@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, equivalent_sql
 from tripmill.operators import grouping
 from tripmill.operators.cleaning import clean_trips, earliest_copies, earliest_copies_not_in
 from tripmill.operators.grouping import per_trip
-from tripmill.queries import gold, layers, quality, silver
+from tripmill.queries import gold, layers, quality, silver, streams
 from tripmill.schema import DROPOFF, PICKUP
 
 TASK_ROWS = 40
@@ -75,6 +75,7 @@ def test_rows_with_much_repeated_times_are_not_dealt_to_one_task(spark, small_ta
         layers.serve_layers_by_name,
         gold.build_gold,
         silver.build_silver,
+        streams.stream_revenue_by_zone,
         quality.duplicate_trips,
         quality.revenue_reconciliation,
     ],
