@@ -76,6 +76,7 @@ def test_rows_with_much_repeated_times_are_not_dealt_to_one_task(spark, small_ta
         gold.build_gold,
         silver.build_silver,
         streams.stream_revenue_by_zone,
+        streams.stream_silver,
         quality.duplicate_trips,
         quality.revenue_reconciliation,
     ],
