@@ -77,6 +77,7 @@ def test_rows_with_much_repeated_times_are_not_dealt_to_one_task(spark, small_ta
         silver.build_silver,
         streams.stream_revenue_by_zone,
         streams.stream_silver,
+        streams.stream_zone_demand,
         quality.duplicate_trips,
         quality.revenue_reconciliation,
     ],
