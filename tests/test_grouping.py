@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, equivalent_sql
 from tripmill.operators import grouping
 from tripmill.operators.cleaning import clean_trips, earliest_copies, earliest_copies_not_in
 from tripmill.operators.grouping import per_trip
+from tripmill.operators.versions import first_sightings
 from tripmill.queries import gold, layers, quality, silver, streams
 from tripmill.schema import DROPOFF, PICKUP
 
@@ -46,6 +47,7 @@ def task_sizes(rows):
         earliest_copies,
         lambda rows: clean_trips(rows, [JANUARY]),
         lambda rows: earliest_copies_not_in(rows, rows.withColumn("extra", F.lit(9.0))),
+        first_sightings,
     ],
 )
 def test_more_trips_get_more_tasks_and_not_larger_ones(spark, small_tasks, collapse):
@@ -81,6 +83,7 @@ def test_rows_with_much_repeated_times_are_not_dealt_to_one_task(spark, small_ta
         quality.source_file_scorecard,
         quality.duplicate_trips,
         quality.revenue_reconciliation,
+        quality.gold_restatement_history,
     ],
 )
 def test_query_groups_trips_in_small_tasks(spark, small_tables, tasks_by_time, query):

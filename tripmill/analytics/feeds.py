@@ -20,6 +20,7 @@ from tripmill.months import Month
 from tripmill.operators.cleaning import in_months, passing_rows
 from tripmill.operators.joins import union_all
 from tripmill.operators.quantiles import exact_quantiles, percentile
+from tripmill.operators.versions import first_sightings
 from tripmill.schema import DROPOFF, INGESTED_AT, ORIGIN, PICKUP, SOURCE_MONTH, business_columns
 
 
@@ -168,10 +169,8 @@ def distribution_drift(source: DataFrame, earlier: Month, later: Month) -> DataF
 def restatement_history(bronze: DataFrame, months: Collection[Month]) -> DataFrame:
     """Each day's published trips and revenue as of every ingestion run that changed them."""
     gains = (
-        passing_rows(bronze, months)
-        .groupBy(business_columns(bronze))
-        .agg(F.min(INGESTED_AT).alias("known_at"))
-        .groupBy(trip_date(), "known_at")
+        first_sightings(passing_rows(bronze, months))
+        .groupBy(trip_date(), F.col("first_seen").alias("known_at"))
         .agg(F.count("*").alias("new_trips"), sum_cents("total_amount").alias("cents"))
     )
     so_far = Window.partitionBy("trip_date").orderBy("known_at")

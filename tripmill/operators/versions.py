@@ -7,18 +7,24 @@ that it was meant to replace. Here the version that was first seen last is the c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.grouping import per_trip
 from tripmill.operators.joins import salted_join
 from tripmill.schema import INGESTED_AT, RIDE, business_columns
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct bronze row with `first_seen`, the time at which its earliest copy came."""
+    trip, first_seen = business_columns(rows), F.min(INGESTED_AT).alias("first_seen")
+    return per_trip(lambda copies: copies.groupBy(trip).agg(first_seen), rows)
+
+
 def ride_versions(rows: DataFrame) -> DataFrame:
     """Each distinct bronze row with `first_seen`, `is_current` and its ride's `superseded` count.
 
     A ride is summed up by aggregates, which unlike a window cope with a huge one. Only the few
     rides that have been corrected are joined back, and a huge one is split over tasks for that.
     """
-    trip = business_columns(rows)
-    versions = rows.groupBy(trip).agg(F.min(INGESTED_AT).alias("first_seen"))
+    trip, versions = business_columns(rows), first_sightings(rows)
     corrected_rides = (
         versions.groupBy(*RIDE, "first_seen")
         .count()
