@@ -67,6 +67,36 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_tables):
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
 
 
+def test_repeated_passages_of_short_words_are_cut(spark, small_tables):
+    # Made-up passages: 53 and 49 words in well under 400 bytes, and one word of 400.
+    shared, brief = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("é", 53), ("b", 49)))
+    word = prose(99, 1).replace("é", "e").replace(" ", "-")[:400]
+    kept_of = {
+        f"one\n\n{shared}\ttwo": "one\n\n\ttwo",
+        shared.replace(" ", "\n") + " three": " three",
+        f"four {shared} {word}": "four",
+        f"five {shared} {word}": "five",
+        f"six{word}": "six",
+        f"seven {brief}": f"seven {brief}",
+        f"eight {brief}": f"eight {brief}",
+    }
+    docs = documents(spark, list(kept_of)).withColumn("n_chars", F.length("text"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, small_tables).orderBy("doc_id")
+    assert cut.collect() == [(n, kept, len(kept)) for n, kept in enumerate(kept_of.values())]
+
+
+def test_cutting_passages_does_not_hide_a_much_quoted_benchmark_item(spark, tmp_path):
+    # A made-up item and a made-up passage, each of 55 words in under 400 bytes.
+    item, shared = (" ".join(f"{letter}{n}" for n in range(55)) for letter in "qp")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [f"one {item}", f"two {item}", f"three {shared}", f"four {shared}"])
+    docs = docs.withColumn("n_chars", F.length("text"))
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = materialize(stage(spark, docs, str(tmp_path)), stage.__name__)
+    assert dict(docs.select("doc_id", "text").collect()) == {2: "three ", 3: "four "}
+
+
 def test_run_ends_in_tokens(spark, small_tables):
     result = corpus_pipeline.run(spark, small_tables).collect()
     assert 0.5 < len(result) / len(table_rows(small_tables, "documents")) < 1

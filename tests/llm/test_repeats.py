@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -107,6 +108,25 @@ def test_words_match_counting(spark, width, options):
     check_words(spark, patchwork(width) + AWKWARD_TEXTS, width, **options)
 
 
+@pytest.mark.parametrize("min_bytes, min_words", [(400, 50), (60, 8)])
+def test_bytes_and_words_together_match_counting(spark, min_bytes, min_words):
+    texts = patchwork(min_words) + AWKWARD_TEXTS
+    data = [(text or "").encode() for text in texts]
+    by_bytes = by_counting(data, min_bytes, b"")
+    by_words = by_counting([tuple(own.split()) for own in data], min_words, b" ")
+    result = remove_repeated_bytes(documents(spark, texts), min_bytes, min_words=min_words)
+    rows = result.orderBy("doc_id").collect()
+    for row, own, of_bytes, of_words in zip(rows, data, by_bytes, by_words, strict=True):
+        words = list(re.finditer(rb"\S+", own))
+        spans = [*of_bytes[2], *((words[a].start(), words[b - 1].end()) for a, b in of_words[2])]
+        gone = {at for span in spans for at in range(*span)}
+        assert [at for span in row.removed_spans for at in range(*span)] == sorted(gone)
+        assert len(row.removed_spans) == sum(at - 1 not in gone for at in gone)
+        assert row.n_removed == len(gone)
+        assert tuple(map(tuple, row.byte_spans)) == of_bytes[2]
+        assert row.kept == bytes(byte for at, byte in enumerate(own) if at not in gone)
+
+
 def test_a_repeat_must_reach_the_length_within_one_document(spark):
     shared, short, halves = (prose(99, seed).replace("é", "e")[:400] for seed in range(3))
     texts = [f"1{shared}2", f"3{shared}4", f"5{short[1:]}6", f"7{short[1:]}8"]
