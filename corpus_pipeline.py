@@ -32,15 +32,15 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeat of 400 bytes or 50 words. A document stays even if nothing is left.
 
-    One that quotes a benchmark item keeps its repeats of under 400 bytes. The quotation is often
-    among them, and without it `drop_benchmark_leaks` would let the document through.
+    Only one that quotes a benchmark item and has a repeat of under 400 bytes goes whole. The
+    quotation is often that repeat, and without it `drop_benchmark_leaks` would keep the rest.
     """
     docs, key = _set_aside(docs), document_key("doc_id", "text")
     flagged = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     leaks = materialize(flagged.where("contaminated").select(key).distinct(), "leaks")
     cut, leak = attach(remove_repeated_bytes(docs, min_bytes=400, min_words=50), key, leaks)
-    spans = F.when(F.isnull(leak), F.col("removed_spans")).otherwise(F.col("byte_spans"))
-    cut = cut.withColumn("removed_spans", spans).withColumn("text", kept_text())
+    stays = F.isnull(leak) | (F.col("removed_spans") == F.col("byte_spans"))
+    cut = cut.where(stays).withColumn("text", kept_text())
     n_chars = F.when(F.size("removed_spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cut.select(document.alias("document")).select("document.*")

@@ -97,6 +97,29 @@ def test_cutting_passages_does_not_hide_a_much_quoted_benchmark_item(spark, tmp_
     assert dict(docs.select("doc_id", "text").collect()) == {2: "three ", 3: "four "}
 
 
+def test_no_repeated_passage_survives_in_a_document_that_quotes_a_benchmark_item(spark, tmp_path):
+    # Made-up items and a made-up passage, each of 55 words in under 400 bytes, and a word of 400.
+    popular, rare, embedded, shared = (" ".join(f"{c}{n}" for n in range(55)) for c in "abcd")
+    word = prose(99, 1).replace("é", "e").replace(" ", "-")[:400]
+    items = list(enumerate([popular, rare, embedded]))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [
+        f"one {popular}",
+        f"two {popular}",
+        f"three {shared} and{word} {embedded}",
+        f"four{word} {embedded}",
+        f"five {shared}",
+        f"six {rare}",
+    ]
+    docs = documents(spark, texts, [1, 2, None, None, 1, 2]).withColumn("n_chars", F.length("text"))
+
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)), "cut")
+    assert sorted(row.text for row in cut.collect()) == ["five ", "four", f"six {rare}"]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    assert bag(clean, "doc_id", "text") == {(1, "five "): 1, (None, "four"): 1}
+
+
 def test_run_ends_in_tokens(spark, small_tables):
     result = corpus_pipeline.run(spark, small_tables).collect()
     assert 0.5 < len(result) / len(table_rows(small_tables, "documents")) < 1
