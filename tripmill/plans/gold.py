@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.marts import MARTS, Mart, daily_totals
 from tripmill.plans.silver import Silver
-from tripmill.reporting import TableReport, report_table
+from tripmill.reporting import TableReport, report_table, write_and_count
 from tripmill.schema import ADDED, MISSING, RETYPED
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.scratch import materialize
@@ -47,12 +47,12 @@ class Gold:
 
     def publish(self, mart: Mart, rows: DataFrame, days: list[date] | None = None) -> TableReport:
         """Store one table's finished rows. If only `days` have changed, other dates are spared."""
-        table = self.table(mart)
+        table, row_count = self.table(mart), None
         if days is not None and isinstance(table, DailyTable):
             table.replace_days(rows.where(F.col("trip_date").isin(days)), days)
         else:
-            table.replace(rows)
-        return report_table(mart.name, table.read(), mart.preview_rows, mart.order())
+            row_count = write_and_count(rows, table.replace)
+        return report_table(mart.name, table.read(), mart.preview_rows, mart.order(), row_count)
 
     def rebuild(self, trips: DataFrame) -> list[TableReport]:
         """Replace all tables from one scan of any clean trips, keeping nothing for later."""

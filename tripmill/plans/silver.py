@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from tripmill.operators.cleaning import (
 )
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.zones import with_zone_names
-from tripmill.reporting import TableReport, report_table
+from tripmill.reporting import TableReport, report_table, write_and_count
 from tripmill.schema import INGESTED_AT, SOURCE_FILE, raw_columns
 from tripmill.sources.folders import Folder, Journal
 from tripmill.sources.tables import DailyTable, Table, gather_days
@@ -173,10 +174,11 @@ def rebuild_silver(
         ingested_through=intake.ingested_through,
     )
     trips = earliest_copies(passing_rows(bronze, months, rules))
-    silver.table.replace(as_silver_rows(trips, zones, load), allow)
+    rows = as_silver_rows(trips, zones, load)
+    row_count = write_and_count(rows, partial(silver.table.replace, allow=allow))
     silver.record(load)
 
-    table = report_table("silver", silver.read())
+    table = report_table("silver", silver.read(), row_count=row_count)
     report = RebuildReport(
         out_of_month=intake.row_count - intake.in_month,
         invalid=intake.in_month - intake.valid,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.changes import with_action
 from tripmill.operators.zones import latest_updates, require_unique_ids
-from tripmill.reporting import TableReport, report_table
+from tripmill.reporting import TableReport, report_table, write_and_count
 from tripmill.sources import zone_csv
 from tripmill.sources.tables import Table
 
@@ -26,8 +26,8 @@ def zones_from_csv(lines: DataFrame) -> DataFrame:
 def store_zones(zones: DataFrame, lookup: Table) -> TableReport:
     """Replace the stored lookup. One that lists a location twice is refused."""
     require_unique_ids(zones)
-    lookup.replace(zones)
-    return report_table("zone lookup", lookup.read(), order=["locationid"])
+    row_count = write_and_count(zones, lookup.replace)
+    return report_table("zone lookup", lookup.read(), order=["locationid"], row_count=row_count)
 
 
 def apply_zone_updates(updates: DataFrame, lookup: Table) -> DataFrame:

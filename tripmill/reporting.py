@@ -1,10 +1,11 @@
 """What a job tells its operator about a table it has written."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +28,31 @@ def preview(
     return (rows.orderBy(*order) if order else rows).limit(size)
 
 
+def write_and_count(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Hand rows to `write`, which must store them as they are, and return how many there were.
+
+    They are counted in the stage that writes them. Unlike in the stages before a shuffle, Spark
+    takes the figures of only one attempt of each task there, so a repeated task counts once.
+    """
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 def report_table(
-    name: str, rows: DataFrame, size: int = PREVIEW_ROWS, order: Sequence[Column | str] = ()
+    name: str,
+    rows: DataFrame,
+    size: int = PREVIEW_ROWS,
+    order: Sequence[Column | str] = (),
+    row_count: int | None = None,
 ) -> TableReport:
     """Log and return the row count and a preview.
 
-    Pass the table as read back from storage: the count then comes from Parquet footers and the
-    plan that produced the rows does not run again.
+    Pass the table as read back from storage, so that the plan that produced the rows does not run
+    again. Unless its `row_count` is given, every file is opened to count them.
     """
-    report = TableReport(name, rows.count(), preview(rows, size, order).collect())
+    row_count = rows.count() if row_count is None else row_count
+    report = TableReport(name, row_count, preview(rows, size, order).collect())
     lines = "".join(f"\n  {row.asDict()}" for row in report.preview)
     log.info("%s holds %d rows%s", name, report.row_count, lines)
     return report
