@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.months import Month
-from tripmill.operators.grouping import per_trip
+from tripmill.operators.grouping import SlotSizes, per_trip
 from tripmill.schema import DROPOFF, INGESTED_AT, PICKUP, SOURCE_FILE, business_columns
 
 Rules = Mapping[str, str]
@@ -77,10 +77,13 @@ def trip_identity(rows: DataFrame) -> list[str]:
     return sorted(business_columns(rows), key=lambda name: name.lower() != PICKUP)
 
 
-def earliest_copies(rows: DataFrame) -> DataFrame:
-    """One row per trip: the copy ingested first, ties going to the smallest source path."""
+def earliest_copies(rows: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
+    """One row per trip: the copy ingested first, ties going to the smallest source path.
+
+    `sizes` are the slot counts of the rows, if known; see `per_trip`.
+    """
     identity, earliest = trip_identity(rows), F.min(_metadata(rows)).alias("_first")
-    first = per_trip(lambda copies: copies.groupBy(identity).agg(earliest), rows)
+    first = per_trip(lambda copies: copies.groupBy(identity).agg(earliest), rows, sizes=sizes)
     return first.select("*", "_first.*").select(rows.columns)
 
 

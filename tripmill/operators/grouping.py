@@ -1,9 +1,9 @@
 """Grouping rows by trip, where there are nearly as many groups as rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import is_small, union_all
@@ -15,8 +15,23 @@ TASK_ROWS = 500_000
 _UNCOUNTED_BYTES = 8 << 20
 _SLOTS = 4096
 
+# The number of rows in each `time_slot` that has any.
+SlotSizes = Mapping[int, int]
 
-def per_trip(collapse: Callable[[DataFrame], DataFrame], *tables: DataFrame) -> DataFrame:
+
+def time_slot() -> Column:
+    """One of a fixed number of slots, which all rows with the same pickup and dropoff share."""
+    return F.pmod(F.xxhash64(PICKUP, DROPOFF), _SLOTS)
+
+
+def count_slots(rows: DataFrame) -> SlotSizes:
+    """Count rows by `time_slot`, in a scan of their times."""
+    return dict(rows.groupBy(time_slot()).count().collect())
+
+
+def per_trip(
+    collapse: Callable[[DataFrame], DataFrame], *tables: DataFrame, sizes: SlotSizes | None = None
+) -> DataFrame:
     """Apply a grouping, whose keys must include pickup and dropoff, to the rows of all `tables`.
 
     Left to itself, Spark groups each task's whole share of the files before the shuffle. That
@@ -25,19 +40,18 @@ def per_trip(collapse: Callable[[DataFrame], DataFrame], *tables: DataFrame) ->
 
     A first scan counts them in a fixed number of slots, by their times. The rows of a busy slot
     are still grouped before their shuffle, and dealt by all keys, so they never meet in one task.
-    The counts affect no result.
+    The counts affect no result. Pass them as `sizes` if they are known, which saves that scan.
     """
     rows = union_all(tables)
     if rows.isStreaming or all(is_small(table, _UNCOUNTED_BYTES) for table in tables):
         return collapse(rows)
-    slot = F.pmod(F.xxhash64(PICKUP, DROPOFF), _SLOTS)
-    sizes = dict(rows.groupBy(slot).count().collect())
+    sizes = count_slots(rows) if sizes is None else sizes
     total = sum(sizes.values())
     if total <= TASK_ROWS:
         return collapse(rows)
 
     busy = [number for number, size in sizes.items() if size > total / _SLOTS + TASK_ROWS / 4]
-    is_busy = slot.isin(busy)
+    is_busy = time_slot().isin(busy)
     tasks = max(ceil(total / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
     calm = collapse(rows.where(~is_busy).repartition(tasks, PICKUP, DROPOFF))
     return calm.unionByName(collapse(rows.where(is_busy))) if busy else calm

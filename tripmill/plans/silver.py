@@ -22,6 +22,7 @@ from tripmill.operators.cleaning import (
     is_valid,
     passing_rows,
 )
+from tripmill.operators.grouping import SlotSizes, time_slot
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.zones import with_zone_names
 from tripmill.reporting import TableReport, report_table, write_and_count
@@ -139,6 +140,7 @@ class Intake(NamedTuple):
     valid: int
     days: list[date]
     ingested_through: str | None
+    slot_sizes: SlotSizes | None
 
 
 class RebuildReport(NamedTuple):
@@ -166,14 +168,14 @@ def rebuild_silver(
     months, previous = sorted(set(months)), silver.last_load()
     rules = previous.rules if rules is None else rules
     bronze = silver.admitted(bronze, previous)
-    intake = measure_intake(bronze, months, rules)
+    intake = measure_intake(bronze, months, rules, by_slot=True)
     load = previous.next(
         days={*intake.days, *(day for month in previous.months for day in month.days)},
         months=months,
         rules=rules,
         ingested_through=intake.ingested_through,
     )
-    trips = earliest_copies(passing_rows(bronze, months, rules))
+    trips = earliest_copies(passing_rows(bronze, months, rules), intake.slot_sizes)
     rows = as_silver_rows(trips, zones, load)
     row_count = write_and_count(rows, partial(silver.table.replace, allow=allow))
     silver.record(load)
@@ -197,23 +199,36 @@ def as_silver_rows(trips: DataFrame, zones: DataFrame | None, load: Load) -> Dat
     return named.withColumn(LOAD_NO, F.lit(load.number))
 
 
-def measure_intake(bronze: DataFrame, months: Iterable[Month], rules: Rules) -> Intake:
-    """Count rows by cleaning stage.
+def measure_intake(
+    bronze: DataFrame, months: Iterable[Month], rules: Rules, by_slot: bool = False
+) -> Intake:
+    """Count rows by cleaning stage and, with `by_slot`, the passing ones by `time_slot` as well.
 
-    This is a scan of its own because metrics observed during the write would count the rows of
-    a lost and repeated task twice.
+    This is a scan of its own because metrics observed ahead of the write's shuffles would count
+    the rows of a lost and repeated task twice.
     """
     in_month = in_months(months)
-    # One group per day of the months, and a null group for all rows that do not pass.
-    groups = (
-        bronze.groupBy(F.when(in_month & is_valid(rules), trip_date()).alias("day"))
+    passes = in_month & is_valid(rules)
+    keys = ["day", "slot"] if by_slot else ["day"]
+    # One group per day of the months and per slot, and null groups for the rows that do not pass.
+    counts = (
+        bronze.select(
+            F.when(passes, trip_date()).alias("day"),
+            F.when(passes, time_slot()).alias("slot"),
+            in_month.alias("in_month"),
+            INGESTED_AT,
+        )
+        .groupingSets([[key] for key in keys], *keys)
         .agg(
+            (F.grouping("day") == 0).alias("by_day"),
             F.count("*").alias("rows"),
-            F.count_if(in_month).alias("in_month"),
+            F.count_if("in_month").alias("in_month"),
             F.max(INGESTED_AT).alias("latest"),
         )
         .collect()
     )
+    groups = [group for group in counts if group.by_day]
+    slot_sizes = {g.slot: g.rows for g in counts if g.slot is not None} if by_slot else None
     passing = {group.day: group.rows for group in groups if group.day}
     zoned = isinstance(bronze.schema[INGESTED_AT].dataType, TimestampType)
     latest = max((g.latest.astimezone() if zoned else g.latest for g in groups), default=None)
@@ -223,6 +238,7 @@ def measure_intake(bronze: DataFrame, months: Iterable[Month], rules: Rules) ->
         valid=sum(passing.values()),
         days=sorted(passing),
         ingested_through=latest.isoformat() if latest else None,
+        slot_sizes=slot_sizes,
     )
 
 
