@@ -1,13 +1,17 @@
 """How often the jobs pass over their input, and that shared counts change no result."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from tests.builders import FEBRUARY, JANUARY, bag, bronze_of, trip
-from tripmill.operators import grouping
+from tripmill.operators import grouping, joins
 from tripmill.operators.cleaning import TRIP_RULES, passing_rows
+from tripmill.plans.corrections import RideVersions
 from tripmill.plans.silver import Silver, measure_intake, rebuild_silver
 from tripmill.plans.silver_updates import backfill_month
-from tripmill.schema import TRIP_COLUMNS
+from tripmill.schema import INGESTED_AT, RIDE, TRIP_COLUMNS
+from tripmill.sources.tables import DailyTable
 
 MONTHS = [JANUARY, FEBRUARY]
 ORDINARY = [trip(f"2024-01-15 {n // 60:02d}:{n % 60:02d}") for n in range(1440)]
@@ -15,6 +19,13 @@ REJECTED = [trip(None), trip(minutes=None), trip(fare_amount=None), trip("2023-1
 UNNAMED = {"route": (None, None), "vendor_id": None}
 MIXED = [*ORDINARY, *ORDINARY[:9], *REJECTED, *[trip(**UNNAMED)] * 2, trip("2024-02-01 08:00")]
 BUSY = [*MIXED, *(trip(extra=float(n % 150), **UNNAMED) for n in range(400))]
+LATER = [
+    *REJECTED,
+    *[trip(tip_amount=5.0, ingested="2024-01-28", **UNNAMED)] * 2,
+    trip(tip_amount=None, ingested="2024-01-28", **UNNAMED),
+    trip(ingested="2024-01-29", **UNNAMED),
+    trip("2024-01-27 08:00", ingested="2024-01-28"),
+]
 
 every_kind_of_bronze = pytest.mark.parametrize(
     "trips", [MIXED, BUSY, REJECTED, []], ids=["mixed", "busy", "rejected", "empty"]
@@ -22,9 +33,10 @@ every_kind_of_bronze = pytest.mark.parametrize(
 
 
 @pytest.fixture(autouse=True)
-def small_tasks(monkeypatch):
+def nothing_is_small(monkeypatch):
     monkeypatch.setattr(grouping, "TASK_ROWS", 200)
     monkeypatch.setattr(grouping, "_UNCOUNTED_BYTES", 0)
+    monkeypatch.setattr(joins, "_BROADCAST_FILES", 0)
 
 
 def metered(rows):
@@ -69,3 +81,49 @@ def test_a_rebuild_and_a_backfill_store_each_clean_trip_once(spark, folder, trip
     assert bag(silver.read(), *TRIP_COLUMNS) == expected
     backfill_month(bronze, None, silver, JANUARY)
     assert bag(silver.read(), *TRIP_COLUMNS) == expected
+
+
+def test_an_upsert_reads_its_delivery_once_to_count_and_once_to_write(spark, folder):
+    versions = RideVersions(folder)
+    for trips in (MIXED, [*MIXED, *LATER]):
+        delivery, read = metered(bronze_of(spark, *trips))
+        versions.upsert(delivery, MONTHS)
+        assert read.value == 2 * len(trips)
+
+
+@pytest.mark.parametrize(
+    "first, second, salted",
+    [(MIXED, LATER, False), (BUSY, ORDINARY, True), (ORDINARY, BUSY, True)],
+    ids=["nowhere", "stored", "delivered"],
+)
+def test_an_upsert_splits_a_busy_ride(spark, folder, monkeypatch, capsys, first, second, salted):
+    versions = RideVersions(folder)
+    versions.upsert(bronze_of(spark, *first), MONTHS)
+    monkeypatch.setattr(DailyTable, "replace_days", lambda _table, rows, _days: rows.explain())
+
+    versions.upsert(bronze_of(spark, *second), MONTHS)
+
+    assert ("_salt" in capsys.readouterr().out) == salted
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [(MIXED, LATER), (BUSY, LATER), (LATER, REJECTED), ([], LATER), ([], [])],
+    ids=["mixed", "busy", "then rejected", "first empty", "both empty"],
+)
+def test_upserts_keep_the_newest_versions_of_each_ride(spark, folder, first, second):
+    rides, expected = defaultdict(dict), Counter()
+    rows = passing_rows(bronze_of(spark, *first, *second), MONTHS).collect()
+    for row in sorted(rows, key=lambda row: row[INGESTED_AT]):
+        first_seen = rides[tuple(row[name] for name in RIDE)]
+        first_seen.setdefault(tuple(row[name] for name in TRIP_COLUMNS), row[INGESTED_AT])
+    for first_seen in rides.values():
+        latest = max(first_seen.values())
+        kept = [version for version, seen in first_seen.items() if seen == latest]
+        expected.update((*version, latest, len(first_seen) - len(kept)) for version in kept)
+
+    versions = RideVersions(folder)
+    for trips in (first, second):
+        versions.upsert(bronze_of(spark, *trips), MONTHS)
+
+    assert bag(versions.current()) == expected

silver_apply_corrections: count each delivery once

Symptom: An upsert scanned its delivery up to three times before the write: for its days, to size the grouping, and to find busy rides for the join. The stored days were counted twice too.
Evidence: On 3.1 million trips these five counting passes were 17.5 of the 28.0 million rows read.
Fix: One scan of the delivery gives its days and its counts by time slot, and the stored days are counted once. The grouping and the join share those counts. The join counts and salts as before when they show a busy ride.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 783 s, shuffle 5.69 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3457 -> 3390 s, shuffle 34.25 -> 34.17 GB, spill 3.80 -> 3.79 GB, read 27.08 -> 18.02 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 774 -> 803 s, shuffle 5.85 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.27 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -29,6 +29,11 @@ def count_slots(rows: DataFrame) -> SlotSizes:
     return dict(rows.groupBy(time_slot()).count().collect())
 
 
+def busiest_share(sizes: SlotSizes) -> float:
+    """About what share of the rows have the most repeated times, from the fullest slot's excess."""
+    return max(sizes.values()) / sum(sizes.values()) - 1 / _SLOTS if sizes else 0.0
+
+
 def per_trip(
     collapse: Callable[[DataFrame], DataFrame], *tables: DataFrame, sizes: SlotSizes | None = None
 ) -> DataFrame:

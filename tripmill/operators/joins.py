@@ -36,6 +36,7 @@ def salted_join(
     how: str = "inner",
     *,
     counted: DataFrame | None = None,
+    key_share: float = 1.0,
 ) -> DataFrame:
     """An inner or left `null_safe_join` whose tasks stay even, however many `rows` share a key.
 
@@ -45,7 +46,8 @@ def salted_join(
     of busy slots is broadcast, which has fewer than `_PARTS_PER_TASK` rows per shuffle partition.
 
     The counts affect no result. If `rows` are costly to compute twice, pass a cheaper table with
-    about the same keys as `counted`.
+    about the same keys as `counted`. If the busiest key's share of the rows is known, pass it as
+    `key_share`: where even that key fits into one part, nothing is counted or dealt.
     """
     if how not in ("inner", "left"):
         raise ValueError("Only inner and left joins can be salted")
@@ -53,6 +55,9 @@ def salted_join(
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
 
     n_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if key_share * n_parts <= 1:
+        return null_safe_join(rows, lookup, keys, how)
+
     # Equal values hash alike only if they have the same type.
     typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     slot = F.pmod(F.xxhash64(*typed), n_parts * _SLOTS_PER_PART)

@@ -7,24 +7,29 @@ that it was meant to replace. Here the version that was first seen last is the c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.grouping import per_trip
-from tripmill.operators.joins import salted_join
+from tripmill.operators.grouping import SlotSizes, busiest_share, count_slots, per_trip
+from tripmill.operators.joins import BROADCAST_BYTES, is_small, salted_join
 from tripmill.schema import INGESTED_AT, RIDE, business_columns
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
+def first_sightings(rows: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
     """Each distinct bronze row with `first_seen`, the time at which its earliest copy came."""
     trip, first_seen = business_columns(rows), F.min(INGESTED_AT).alias("first_seen")
-    return per_trip(lambda copies: copies.groupBy(trip).agg(first_seen), rows)
+    return per_trip(lambda copies: copies.groupBy(trip).agg(first_seen), rows, sizes=sizes)
 
 
-def ride_versions(rows: DataFrame) -> DataFrame:
+def ride_versions(rows: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
     """Each distinct bronze row with `first_seen`, `is_current` and its ride's `superseded` count.
 
     A ride is summed up by aggregates, which unlike a window cope with a huge one. Only the few
     rides that have been corrected are joined back, and a huge one is split over tasks for that.
+
+    A ride's rows share their times, so one `count_slots` finds the busy ones for both the grouping
+    and the join. Pass it as `sizes` if it is known.
     """
-    trip, versions = business_columns(rows), first_sightings(rows)
+    if sizes is None and not is_small(rows, BROADCAST_BYTES):
+        sizes = count_slots(rows)
+    trip, versions = business_columns(rows), first_sightings(rows, sizes)
     corrected_rides = (
         versions.groupBy(*RIDE, "first_seen")
         .count()
@@ -35,7 +40,9 @@ def ride_versions(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("superseded") > 0)
     )
-    return salted_join(versions, corrected_rides, RIDE, "left", counted=rows).select(
+    key_share = 1.0 if sizes is None else busiest_share(sizes)
+    marked = salted_join(versions, corrected_rides, RIDE, "left", counted=rows, key_share=key_share)
+    return marked.select(
         *trip,
         "first_seen",
         F.coalesce("superseded", F.lit(0)).alias("superseded"),

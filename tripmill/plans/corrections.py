@@ -1,16 +1,21 @@
 """The stored table of ride versions, in which a correction replaces the record before it."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tripmill.functions.trips import trip_date
 from tripmill.months import Month
 from tripmill.operators.cleaning import passing_rows
+from tripmill.operators.grouping import SlotSizes, count_slots, time_slot
+from tripmill.operators.joins import BROADCAST_BYTES, is_small
 from tripmill.operators.versions import ride_versions
 from tripmill.schema import INGESTED_AT, business_columns
 from tripmill.sources.folders import Folder
+from tripmill.sources.scratch import materialize
 from tripmill.sources.tables import DailyTable, distinct_days, gather_days
 
 
@@ -40,11 +45,24 @@ class RideVersions:
             self.table.replace(_versions_by_day(rows))
             return
         self.table.recover()
-        days = distinct_days(rows, trip_date())
+        days, sizes = _days_and_slot_sizes(rows)
         stored = self.table.read_days(days).withColumnRenamed("first_seen", INGESTED_AT)
         known = stored.select(rows.columns)
-        self.table.replace_days(_versions_by_day(known.unionByName(rows)), days)
+        if sizes is not None:
+            sizes = Counter(sizes) + Counter(count_slots(known))
+        self.table.replace_days(_versions_by_day(known.unionByName(rows), sizes), days)
 
 
-def _versions_by_day(rows: DataFrame) -> DataFrame:
-    return gather_days(ride_versions(rows).select("*", trip_date()), "trip_date")
+def _days_and_slot_sizes(rows: DataFrame) -> tuple[list[date], SlotSizes | None]:
+    """The days that a delivery touches and, unless it is small, its slot counts, from one scan."""
+    if is_small(rows, BROADCAST_BYTES):
+        return distinct_days(rows, trip_date()), None
+    keys = rows.select(trip_date(), time_slot().alias("slot"))
+    counts = keys.groupingSets([["trip_date"], ["slot"]], "trip_date", "slot").count()
+    counts = materialize(counts, "delivery-counts")
+    sizes = dict(counts.where("slot IS NOT NULL").select("slot", "count").collect())
+    return distinct_days(counts.where("slot IS NULL"), "trip_date"), sizes
+
+
+def _versions_by_day(rows: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
+    return gather_days(ride_versions(rows, sizes).select("*", trip_date()), "trip_date")
